@@ -20,8 +20,8 @@ from frontage.runtime import LINK_POINTS, materialize, materialize_with
 
 CELL = [f"cell_{axis}" for axis in AXES]
 BLOCK = [f"block_{axis}" for axis in AXES]
-# A link spans at most two cells along an axis, so a cell's partners lie in two blocks of four.
-LINK_SPAN, BLOCK_CELLS = 2, 4
+# A link spans at most two cells along an axis. Cells meet their neighbours in blocks.
+LINK_SPAN, BLOCK_CELLS = 2, 8
 REGION_CELLS = 512
 REGION_HASHES = 64
 
@@ -35,19 +35,33 @@ def with_clusters(points: DataFrame, point_id: str, radius_m: float, within: Seq
     if radius_m <= 0:
         raise ValueError("the linking distance must be positive")
     reach = chord_length(radius_m)
-    key = [*within, *CELL]
-    placed = points.withColumns({cell: F.floor(F.col(axis) / (reach / math.sqrt(3))) for cell, axis in zip(CELL, AXES)})
+    key, side = [*within, *CELL], reach / math.sqrt(3)
+    placed = points.withColumns({cell: F.floor(F.col(axis) / side) for cell, axis in zip(CELL, AXES)})
     cells = _cells(placed, key, point_id)
 
     pairs, figures = materialize_with(_close_cells(cells, within, reach), open=F.expr("count_if(NOT linked)"))
-    links = pairs.where("linked")
+    clusters = _merged(cells.selectExpr(*key, "node", "node AS cluster_id"), pairs.where("linked"))
     if figures["open"]:
-        settled = _settle(pairs.where("NOT linked"), placed, cells, key, point_id, reach)
-        links = links.unionByName(settled)
+        # In a dense area nearly all open pairs are connected through other cells, and need no closer look.
+        clusters = materialize(clusters)
+        doubtful = materialize(_between_clusters(pairs.where("NOT linked"), clusters))
+        if not doubtful.isEmpty():
+            links = _settle(doubtful, placed, cells, key, point_id, reach)
+            clusters = _merged(clusters, links.selectExpr("cluster_a AS a", "cluster_b AS b", "region"))
+    return join_lookup(placed, clusters.drop("node"), key, point_id).select(*points.columns, "cluster_id")
 
-    clusters = cells.select(*key, "node").join(connected_components(links), "node", "left")
-    clusters = clusters.select(*key, F.coalesce("component", "node").alias("cluster_id"))
-    return join_lookup(placed, clusters, key, point_id).select(*points.columns, "cluster_id")
+
+def _merged(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """``clusters`` after joining up the cluster ids that ``links`` connects."""
+    merges = connected_components(links).toDF("cluster_id", "merged_id")
+    merged = join_lookup(clusters, merges, ["cluster_id"], "node")
+    return merged.withColumn("cluster_id", F.coalesce("merged_id", "cluster_id")).drop("merged_id")
+
+
+def _between_clusters(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(clusters.selectExpr(f"node AS {end}", f"cluster_id AS cluster_{end}"), end)
+    return pairs.where("cluster_a != cluster_b")
 
 
 def _cells(placed: DataFrame, key: list[str], point_id: str) -> DataFrame:
@@ -66,21 +80,22 @@ def _cells(placed: DataFrame, key: list[str], point_id: str) -> DataFrame:
 
 def _close_cells(cells: DataFrame, within: Sequence[str], reach: float) -> DataFrame:
     """Pairs of neighbouring cells that their first points link, or that further points still might."""
-    filed = cells.selectExpr(
-        *within, *(f"floor({cell} / {BLOCK_CELLS}) AS {block}" for cell, block in zip(CELL, BLOCK)),
-        f"struct(node, members, crowded, {', '.join(CELL)}) AS other",
-    )
+    blocks = [f"floor({cell} / {BLOCK_CELLS}) AS {block}" for cell, block in zip(CELL, BLOCK)]
+    filed = cells.selectExpr(*within, *blocks, f"struct(node, members, crowded, {', '.join(CELL)}) AS other")
+    # Each pair is wanted once, so cells look only ahead along the first axis.
     probes = cells
-    for cell, block in zip(CELL, BLOCK):
-        first, last = (f"floor(({cell} + {step}) / {BLOCK_CELLS})" for step in (-LINK_SPAN, LINK_SPAN))
-        probes = probes.withColumn(block, F.expr(f"explode(array({first}, {last}))"))
+    for cell, block, behind in zip(CELL, BLOCK, (0, LINK_SPAN, LINK_SPAN)):
+        first, last = (f"floor(({cell} + {step}) / {BLOCK_CELLS})" for step in (-behind, LINK_SPAN))
+        probes = probes.withColumn(block, F.expr(f"explode(sequence({first}, {last}))"))
 
+    is_ahead = "(cell_x < other.cell_x OR cell_x = other.cell_x AND node < other.node)"
     adjacent = " AND ".join(f"abs({cell} - other.{cell}) <= {LINK_SPAN}" for cell in CELL)
-    squared = " + ".join(f"(p.{axis} - q.{axis}) * (p.{axis} - q.{axis})" for axis in AXES)
-    region = [f"{cell} div {REGION_CELLS}" for cell in CELL] + [f"pmod(xxhash64({name}), {REGION_HASHES})" for name in within]
+    squared = " + ".join(f"pow(p.{axis} - q.{axis}, 2)" for axis in AXES)
+    region = [f"{cell} div {REGION_CELLS}" for cell in CELL]
+    region += [f"pmod(xxhash64({name}), {REGION_HASHES})" for name in within]
     return (
         probes.join(filed, [*within, *BLOCK])
-        .where(f"node < other.node AND {adjacent}")
+        .where(f"{is_ahead} AND {adjacent}")
         .selectExpr(
             "node AS a",
             "other.node AS b",
@@ -88,19 +103,22 @@ def _close_cells(cells: DataFrame, within: Sequence[str], reach: float) -> DataF
             f"exists(members, p -> exists(other.members, q -> {squared} <= {reach * reach}D)) AS linked",
             "crowded OR other.crowded AS crowded",
         )
-        .where("linked OR crowded")
+        .where("crowded OR linked")
     )
 
 
-def _settle(pairs: DataFrame, placed: DataFrame, cells: DataFrame, key: list[str], point_id: str, reach: float) -> DataFrame:
+def _settle(
+    pairs: DataFrame, placed: DataFrame, cells: DataFrame, key: list[str], point_id: str, reach: float
+) -> DataFrame:
     """The open pairs that are linked after all: some point of ``a`` has its nearest in ``b`` within reach."""
-    members = join_lookup(placed, cells.select(*key, "node"), key, point_id)
+    involved = cells.join(pairs.selectExpr("explode(array(a, b)) AS node"), "node", "semi").select(*key, "node")
+    members = join_lookup(placed, involved, key, point_id, "inner")
     members = materialize(members.groupBy("node", *AXES).agg(F.min(point_id).alias(point_id)))
-    asking = join_lookup(members, pairs.selectExpr("a AS node", "b"), ["node"], point_id, "inner").select(
-        F.struct(point_id, "b").alias("query_id"), F.col("node").alias("a"), "b", point_in_group(F.col("b"), AXES).alias("point")
+    asking = join_lookup(members, pairs.selectExpr("a AS node", "a", "b"), ["node"], point_id, "inner").select(
+        F.struct(point_id, "b").alias("query_id"), "a", "b", point_in_group(F.col("b"), AXES).alias("point")
     )
     asked = join_lookup(members, pairs.selectExpr("b AS node").distinct(), ["node"], point_id, "semi").select(
         point_id, point_in_group(F.col("node"), AXES).alias("point")
     )
-    close = nearest_join(asking, asked, "query_id", point_id, 1).where(F.col("distance") <= reach)
+    close = nearest_join(asking, asked, "query_id", point_id, 1, reach=reach).where(F.col("distance") <= reach)
     return pairs.join(close.select("a", "b").distinct(), ["a", "b"])

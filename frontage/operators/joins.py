@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frontage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, materialize_with
+from frontage.functions.randomness import uniform
+from frontage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, materialize_with, shuffle_tasks
 
 # Beyond this many, a hot key holds under a ten-thousandth of the rows and joins like any other.
 MAX_HOT_KEYS = 10_000
+# Shares are hashed to tasks, and it takes several per task for that to come out even.
+SHARES_PER_TASK = 8
+SAMPLED_PER_TASK = 400
 
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:
@@ -55,16 +59,23 @@ def join_lookup(
     if lookup.size_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup.rows), keys, how)
 
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows, keys, spread_by)
     dealt = _with_shares(rows, hot, keys).withColumn("_share", F.pmod(F.xxhash64(spread_by), "_shares"))
     copied = _with_shares(lookup.rows, hot, keys).withColumn("_share", F.expr("explode(sequence(0L, _shares - 1))"))
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The hashes of the keys that are too frequent for one task, and the number of tasks each needs."""
-    per_task = ROWS_PER_TASK.of(rows.sparkSession)
-    shares = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(F.count("*") / per_task).alias("_shares"))
+def _hot_keys(rows: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """The hashes of the keys that are too frequent for one task, and the number of shares to cut each into.
+
+    Frequencies are estimated from a sample. They only steer where rows are joined, so no result depends on them.
+    """
+    spark = rows.sparkSession
+    per_task = ROWS_PER_TASK.of(spark)
+    rate = min(SAMPLED_PER_TASK / per_task, 1.0)
+    tasks = F.least(F.count("*") / (rate * per_task), F.lit(shuffle_tasks(spark)))
+    sample = rows.where(uniform("hot keys", spread_by) < rate)
+    shares = sample.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(tasks * SHARES_PER_TASK).alias("_shares"))
     return materialize(shares.where("_shares > 1").orderBy(F.desc("_shares"), "_key").limit(MAX_HOT_KEYS))
 
 

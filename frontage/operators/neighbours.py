@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from frontage.functions.randomness import uniform
 from frontage.operators import kdtree
 from frontage.operators.kdtree import KdTree
 from frontage.operators.rows import top_per_key
-from frontage.runtime import TILE_POINTS, concurrently, materialize, materialize_with
+from frontage.runtime import TILE_POINTS, concurrently, materialize, materialize_with, shuffle_tasks
 
 cloudpickle.register_pickle_by_value(kdtree)
 
@@ -43,18 +44,24 @@ def point_in_group(group: Column, coordinates: Sequence[str | Column]) -> Column
 
 
 def nearest_join(
-    queries: DataFrame, targets: DataFrame, query_id: str, target_id: str, k: int, distance: Column | None = None
+    queries: DataFrame,
+    targets: DataFrame,
+    query_id: str,
+    target_id: str,
+    k: int,
+    distance: Column | None = None,
+    reach: float = GROUP_SPACING / 2,
 ) -> DataFrame:
     """Pair each query with its ``k`` nearest targets; ties go to the lowest ``target_id``.
 
     Both sides have a unique id and a ``point`` of finite doubles, and share no other column name.
     The result has all their other columns, ``distance`` and ``neighbour_rank``. ``distance`` is
-    Euclidean unless an expression is given, which must grow with the Euclidean distance.
+    Euclidean unless an expression is given, which must grow with the Euclidean distance. Targets
+    beyond the Euclidean distance ``reach`` are not looked for.
     """
-    spark = queries.sparkSession
-    everywhere = F.lit(GROUP_SPACING / 2)
+    asking = queries.withColumn("reach", F.lit(reach))
     tiles, queries = concurrently(
-        spark, [lambda: _cut_into_tiles(targets, target_id, k), lambda: materialize(queries.withColumn("reach", everywhere))]
+        queries.sparkSession, [lambda: _cut_into_tiles(targets, target_id, k), lambda: materialize(asking)]
     )
     found = _search(queries.withColumn("tile", tiles.home), tiles, query_id, k, forward=True)
     if tiles.index.depth:
@@ -85,8 +92,8 @@ def _cut_into_tiles(targets: DataFrame, target_id: str, k: int) -> _Tiles:
     if tile_count <= 1:
         return _Tiles(targets.withColumn("tile", F.lit(0)), KdTree.build(np.zeros((1, 1))), F.lit(0))
 
-    one_in = max(figures["rows"] // (tile_count * SAMPLE_PER_TILE), 1)
-    sample = targets.where(F.xxhash64(target_id) % one_in == 0).select("point").toArrow()["point"].combine_chunks()
+    is_sampled = uniform("tile planes", target_id) < tile_count * SAMPLE_PER_TILE / figures["rows"]
+    sample = targets.where(is_sampled).select("point").toArrow()["point"].combine_chunks()
     sample = sample.flatten().to_numpy().reshape(len(sample), -1)
     index = KdTree.build(sample, math.ceil(1.5 * len(sample) / tile_count))
 
@@ -106,18 +113,20 @@ def _cut_into_tiles(targets: DataFrame, target_id: str, k: int) -> _Tiles:
 def _search(queries: DataFrame, tiles: _Tiles, query_id: str, k: int, forward: bool) -> DataFrame:
     """Bring each query together with the targets of its ``tile``, in groups of even size."""
     spark = queries.sparkSession
-    group_rows = np.maximum(tiles.index.size, TILE_POINTS.of(spark))
-    copies = np.zeros(len(group_rows), dtype=int)
+    asked_by = np.zeros(len(tiles.index.size), dtype=int)
     for tile, count in queries.groupBy("tile").count().collect():
-        copies[tile] = math.ceil(count / group_rows[tile])
-    copies_of_tile = _constants(copies, "int")[F.col("tile")]
-    tasks = min(4 * int(copies.sum()) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def grouped(rows: DataFrame, copy: Column):
-        return rows.withColumn("copy", copy).repartition(tasks, "tile", "copy").groupBy("tile", "copy")
-
-    asking = grouped(queries, F.pmod(F.hash(query_id), copies_of_tile))
-    asked = grouped(tiles.targets.where(copies_of_tile > 0), F.explode(F.sequence(F.lit(0), copies_of_tile - 1)))
+        asked_by[tile] = count
+    copies = np.ceil(asked_by / np.maximum(tiles.index.size, TILE_POINTS.of(spark))).astype(int)
+    first_group, group_count = (_constants(of, "int")[F.col("tile")] for of in (copies.cumsum() - copies, copies))
+    tasks = int(np.clip(copies.sum(), 1, shuffle_tasks(spark)))
+
+    def grouped(rows: DataFrame, group: Column):
+        # Numbered groups are dealt to the tasks in turn; hashing so few would leave some tasks idle.
+        return rows.withColumn("group", group).repartitionById(tasks, "group").groupBy("group")
+
+    asking = grouped(queries, first_group + F.pmod(F.hash(query_id), group_count))
+    every_copy = F.explode(F.sequence(first_group, first_group + group_count - 1))
+    asked = grouped(tiles.targets.where(group_count > 0), every_copy)
     schema = StructType([*queries.drop("tile").schema, *tiles.targets.drop("point", "tile").schema])
     schema = schema.add("distance", "double").add("tile", "integer").toNullable()
     return asking.cogroup(asked).applyInArrow(_tile_search(k, tiles.index if forward else None), schema)
@@ -129,18 +138,19 @@ def _tile_search(k: int, index: KdTree | None) -> Callable:
     def points_of(table: pa.Table) -> np.ndarray:
         return table["point"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
-    def search(key: tuple, queries: pa.Table, targets: pa.Table) -> pa.Table:
+    def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
         asking, stored, reach = points_of(queries), points_of(targets), queries["reach"].to_numpy().copy()
         asker, target, distance = KdTree.build(stored).nearest(stored, asking, reach, k)
-        queries = queries.drop_columns(["reach", "tile", "copy"])
-        sides = queries.drop_columns("point").take(asker), targets.drop_columns(["point", "tile", "copy"]).take(target)
+        home, queries = queries["tile"][0].as_py(), queries.drop_columns(["reach", "tile", "group"])
+        sides = queries.drop_columns("point").take(asker), targets.drop_columns(["point", "tile", "group"]).take(target)
         matches = pa.table({name: side[name] for side in sides for name in side.column_names} | {"distance": distance})
 
         visitor = tile = np.zeros(0, dtype=int)
         if index is not None and index.depth:
             visitor, tile = index.leaves_in_reach(asking, reach, k)
-            visitor, tile = visitor[tile != key[0].as_py()], tile[tile != key[0].as_py()]
-        visits = queries.take(visitor).append_column("reach", [reach[visitor]]).append_column("tile", [tile.astype("int32")])
+            visitor, tile = visitor[tile != home], tile[tile != home]
+        visits = queries.take(visitor).append_column("reach", [reach[visitor]])
+        visits = visits.append_column("tile", [tile.astype("int32")])
         return pa.concat_tables([matches, visits], promote_options="default")
 
     return search

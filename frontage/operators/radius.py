@@ -6,7 +6,7 @@ wholly inside the circle contribute their ready totals, parts outside are droppe
 the rim are looked into again. The work per centre thus stays small in the densest downtown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from frontage.functions.geo import AXES, chord_length
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.rows import stacked
-from frontage.runtime import CUBE_POINTS, concurrently, materialize
+from frontage.runtime import CUBE_POINTS, concurrently, materialize, shuffle_tasks
 
 CUBE = [f"cube_{axis}" for axis in AXES]
 PART = [f"part_{axis}" for axis in AXES]
@@ -23,41 +23,51 @@ SMALLEST_SIDE_M = 1e-9
 
 
 def sums_within_radius(
-    centres: DataFrame, points: DataFrame, centre_id: str, radius_m: float, by: Sequence[str], amounts: Sequence[str]
+    centres: DataFrame, points: DataFrame, centre_id: str, radius_m: float, by: Sequence[str], terms: Mapping[str, str]
 ) -> DataFrame:
-    """Partial sums of the points' ``amounts`` within ``radius_m`` of each centre, for the caller to add up.
+    """For each centre, the sum of each of the ``terms`` over the points within ``radius_m``; null over none.
 
-    Both sides have x, y and z. A result row holds a centre's other columns, the ``by`` columns and the
-    amounts of one or more points; each point in reach of a centre is in exactly one of its rows.
+    Both sides have x, y and z. The points' other columns are the ``by`` columns and amounts that can be
+    added up. A term is SQL that takes an amount or leaves it, depending on the centre and the ``by`` columns.
     """
     spark = centres.sparkSession
-    reach = chord_length(radius_m)
-    totals = [F.sum(amount).alias(amount) for amount in amounts]
-    output = [*(column for column in centres.columns if column not in AXES), *by, *amounts]
+    totals = [F.sum(amount).alias(amount) for amount in points.drop(*AXES, *by).columns]
     pooled = points.groupBy(*(F.col(axis).alias(f"point_{axis}") for axis in AXES), *by).agg(*totals)
-    spread = centres.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), centre_id)
-    points, probes = concurrently(spark, [lambda: materialize(pooled), lambda: materialize(spread)])
-
+    spread = centres.repartition(shuffle_tasks(spark), centre_id)
+    points, centres = concurrently(spark, [lambda: materialize(pooled), lambda: materialize(spread)])
+
+    # Summing each join on its own keeps its matches inside one generated loop; they never become rows.
+    partial_sums = stacked(
+        matches.groupBy(centre_id).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+        for matches in _matches(centres, points, centre_id, chord_length(radius_m), by, totals)
+    )
+    everyone = partial_sums.unionByName(centres.select(centre_id), allowMissingColumns=True)
+    return everyone.groupBy(centre_id).agg(*(F.sum(name).alias(name) for name in terms))
+
+
+def _matches(
+    probes: DataFrame, points: DataFrame, centre_id: str, reach: float, by: Sequence[str], totals: Sequence[Column]
+) -> Iterator[DataFrame]:
+    """Centres joined to single points or to the totals of parts, so that each point in reach counts once."""
+    crowd = CUBE_POINTS.of(probes.sparkSession)
     side = max(2 * reach, SMALLEST_SIDE_M)
     for axis, cube in zip(AXES, CUBE):
         first, last = (F.floor((F.col(axis) + end) / side) for end in (-reach, reach))
         probes = probes.withColumn(cube, F.explode(F.sequence(first, last)))
 
-    sums = []
     while True:
         points = points.withColumns(_cubes(CUBE, side))
-        crowded = Lookup.of(points.groupBy(*CUBE).count().where(F.col("count") > CUBE_POINTS.of(spark)).drop("count"))
+        crowded = Lookup.of(points.groupBy(*CUBE).count().where(f"count > {crowd}").drop("count"))
         is_last = crowded.size_bytes == 0 or side <= SMALLEST_SIDE_M
         sparse = points if is_last else join_lookup(points, crowded, CUBE, "point_x", "anti")
-        sums.append(join_lookup(probes, sparse, CUBE, centre_id, "inner").where(_within(reach, "{a} - point_{a}")))
+        yield join_lookup(probes, sparse, CUBE, centre_id, "inner").where(_within(reach, "{a} - point_{a}"))
         if is_last:
-            return stacked(found.select(*output) for found in sums)
+            return
 
         side /= PARTS_PER_SIDE
         points = materialize(join_lookup(points, crowded, CUBE, "point_x", "semi").withColumns(_cubes(PART, side)))
         touched = _parts_in_reach(probes, points, centre_id, reach)
-        part_totals = points.groupBy(*PART, *by).agg(*totals)
-        sums.append(join_lookup(touched.where("covered"), part_totals, PART, centre_id, "inner"))
+        yield join_lookup(touched.where("covered"), points.groupBy(*PART, *by).agg(*totals), PART, centre_id, "inner")
         probes = touched.where("NOT covered").drop("covered").withColumnsRenamed(dict(zip(PART, CUBE)))
 
 

@@ -85,19 +85,19 @@ def surroundings_within_radius(spark: SparkSession, data_dir: str, radius_m: flo
     def located(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.where(usable_position()).withColumns(cartesian()).selectExpr(*AXES, *columns)
 
-    sites = materialize(located(_sites(raw), "property_id", "category_name AS own_category"))
-    places = located(categorized_places(raw), "category_name", "1 AS places", "int(rating IS NOT NULL) AS rated", "rating")
-    points = places.unionByName(located(raw["transit_stations"], "1 AS stations"), allowMissingColumns=True)
-    found = sums_within_radius(sites, points, "property_id", radius_m, ["category_name"], ["places", "stations", "rated", "rating"])
-
-    of_rivals = "FILTER (WHERE category_name = own_category)"
-    return (
-        found.unionByName(sites.select("property_id"), allowMissingColumns=True)
-        .groupBy("property_id")
-        .agg(
-            F.expr("coalesce(sum(places), 0) AS place_count"),
-            F.expr("coalesce(sum(stations), 0) AS station_count"),
-            F.expr(f"coalesce(sum(places) {of_rivals}, 0) AS rival_count"),
-            F.expr(f"try_divide(sum(rating) {of_rivals}, sum(rated) {of_rivals}) AS mean_rival_rating"),
-        )
+    sites = located(_sites(raw), "property_id", "category_name AS own_category")
+    places = located(
+        categorized_places(raw), "category_name", "1 AS places", "int(rating IS NOT NULL) AS rated", "rating"
     )
+    points = places.unionByName(located(raw["transit_stations"], "1 AS stations"), allowMissingColumns=True)
+    of_rivals = "if(category_name = own_category, {}, 0)"
+    terms = {
+        "place_count": "places",
+        "station_count": "stations",
+        "rival_count": of_rivals.format("places"),
+        "rated_rivals": of_rivals.format("rated"),
+        "rival_ratings": of_rivals.format("rating"),
+    }
+    found = sums_within_radius(sites, points, "property_id", radius_m, ["category_name"], terms).fillna(0)
+    mean_rating = F.try_divide("rival_ratings", "rated_rivals").alias("mean_rival_rating")
+    return found.select("property_id", "place_count", "station_count", "rival_count", mean_rating)

@@ -87,7 +87,7 @@ class DerivedStar(Star):
             case "categories":
                 return tables.categories(raw["property_listings"])
             case "business_types":
-                return tables.business_types(raw["competitor_places"], self.type_categories())
+                return tables.business_types(raw["competitor_places"], raw["type_taxonomy"], self["categories"])
             case "dim_demographics":
                 return tables.demographics(raw["property_demographics"], self.tract_areas)
             case "dim_traffic":
@@ -102,4 +102,5 @@ class DerivedStar(Star):
         return tables.current_listings(self.raw["property_listings"])
 
     def type_categories(self) -> DataFrame:
-        return tables.type_categories(self.raw["type_taxonomy"], self["categories"])
+        # A semi join keeps the taxonomy's known size, so Spark can plan to broadcast the result.
+        return self.raw["type_taxonomy"].join(self["categories"], "category_name", "semi")

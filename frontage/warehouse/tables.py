@@ -66,16 +66,11 @@ def categories(listings: DataFrame) -> DataFrame:
     return names.withColumn("category_id", name_id("category_name"))
 
 
-def type_categories(taxonomy: DataFrame, known_categories: DataFrame) -> DataFrame:
-    """The taxonomy with category ids, limited to the categories that properties are listed under."""
-    return taxonomy.join(known_categories, "category_name").select("business_type_name", "category_name", "category_id")
-
-
-def business_types(search_results: DataFrame, categorized_types: DataFrame) -> DataFrame:
-    """Every type that any competitor has, with its category where it has one."""
+def business_types(search_results: DataFrame, taxonomy: DataFrame, known_categories: DataFrame) -> DataFrame:
+    """Every type that any competitor has, with its category if properties are listed under that."""
     names = search_results.where("type IS NOT NULL").select(cleaning.type_name().alias("business_type_name")).distinct()
     keyed = names.withColumn("business_type_id", name_id("business_type_name"))
-    return keyed.join(categorized_types, "business_type_name", "left")
+    return keyed.join(taxonomy.join(known_categories, "category_name"), "business_type_name", "left")
 
 
 def tract_areas(area_rows: DataFrame) -> DataFrame:
