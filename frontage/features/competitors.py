@@ -8,12 +8,12 @@ from frontage.functions.labels import success_category, success_code
 from frontage.functions.randomness import SEED, held_out, uniform
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import column_quantiles, quantile
-from frontage.operators.rows import vocabulary, without_repeats
+from frontage.operators.rows import vocabularies, without_repeats
 from frontage.operators.scaling import materialize_with_ranges, position_in
-from frontage.runtime import concurrently, materialize
+from frontage.runtime import concurrently, materialize_with
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
-from frontage.warehouse.star import DerivedStar, Star
+from frontage.warehouse.star import Source, Star, star_of
 
 # The four measures that a label is made from.
 SUCCESS_MEASURES = ["rating", "aggregate_sentiment", "user_ratings_total", "business_age"]
@@ -76,11 +76,12 @@ def rivalry(labelled: DataFrame) -> DataFrame:
     return labelled.where("property_id IS NOT NULL").groupBy("property_id").agg(F.count("*").alias("competitor_count"))
 
 
-def _median_density(labelled: DataFrame, areas: Lookup) -> float | None:
+def _median_density(labelled: DataFrame, row_count: int, areas: Lookup) -> float | None:
     populations = labelled.groupBy("census_tract", "total_population").count()
     densities = join_lookup(populations, areas, ["census_tract"], "total_population")
     densities = densities.withColumn("density", measures.population_density())
-    return column_quantiles(densities, ["density"], {"median": quantile(0.5)}, "count").get("density", {}).get("median")
+    found = column_quantiles(densities, ["density"], {"median": quantile(0.5)}, "count", row_count)
+    return found["density"]["median"] if found else None
 
 
 def training_table(star: Star) -> DataFrame:
@@ -96,8 +97,12 @@ def training_table(star: Star) -> DataFrame:
     )
     own = own.select("census_tract", *(name for name in own.columns if name in TRAINING_COLUMNS))
 
-    rows, areas = concurrently(star.spark, [lambda: materialize(own), lambda: star.tract_areas])
-    counts, median = concurrently(star.spark, [lambda: Lookup.of(rivalry(rows)), lambda: _median_density(rows, areas)])
+    (rows, size), areas = concurrently(
+        star.spark, [lambda: materialize_with(own, rows=F.count("*")), lambda: star.tract_areas]
+    )
+    counts, median = concurrently(
+        star.spark, [lambda: Lookup.of(rivalry(rows)), lambda: _median_density(rows, size["rows"], areas)]
+    )
     rows = join_lookup(rows, areas, ["census_tract"], "competitor_id")
     rows = join_lookup(rows, counts, ["property_id"], "competitor_id")
     density = F.coalesce(measures.population_density(), F.lit(median))
@@ -107,8 +112,8 @@ def training_table(star: Star) -> DataFrame:
 def scaled_features(table: DataFrame) -> DataFrame:
     """The :func:`training_table` with its names as codes and its magnitudes from 0 to 1."""
     table, ranges = materialize_with_ranges(table, SCALED_COLUMNS)
-    names = materialize(table.select(*ENCODED_COLUMNS.values()).distinct())
-    codes = {code: position_in(name, vocabulary(names, name)) for code, name in ENCODED_COLUMNS.items()}
+    names = vocabularies(table, list(ENCODED_COLUMNS.values()))
+    codes = {code: position_in(name, names[name]) for code, name in ENCODED_COLUMNS.items()}
     scaled = {name: extent.unit(name) for name, extent in ranges.items()}
     return table.withColumns(codes | scaled).withColumns(measures.spending_ratios())
 
@@ -119,14 +124,14 @@ def label_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("competitor_id", success_category().alias("success_category")).withColumn("success_code", success_code())
 
 
-def competitor_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_training_table(spark: SparkSession, source: Source) -> DataFrame:
     """Build the labelled table that analysis and training start from."""
-    return training_table(DerivedStar.over(spark, data_dir))
+    return training_table(star_of(spark, source))
 
 
-def scale_competitor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_competitor_features(spark: SparkSession, source: Source) -> DataFrame:
     """Encode and scale the whole training table, for methods that compare rows by distance."""
-    return scaled_features(training_table(DerivedStar.over(spark, data_dir))).select(
+    return scaled_features(training_table(star_of(spark, source))).select(
         "competitor_id",
         *ENCODED_COLUMNS,
         *SCALED_COLUMNS,
@@ -138,7 +143,7 @@ def scale_competitor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def split_train_test(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def split_train_test(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
     """Mark the fifth of the labelled competitors that no model is trained on."""
-    labelled = labelled_competitors(DerivedStar.over(spark, data_dir))
+    labelled = labelled_competitors(star_of(spark, source))
     return labelled.select("competitor_id", "success_category", held_out("competitor_id", seed).alias("held_out"))

@@ -7,7 +7,7 @@ from frontage.functions.labels import POTENTIAL, SUCCESSFUL, success_category_sq
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.scaling import materialize_with_ranges, with_sorted_codes
 from frontage.runtime import concurrently, materialize
-from frontage.warehouse.star import DerivedStar, Star
+from frontage.warehouse.star import Source, Star, star_of
 
 TRAFFIC_SQL = """
     SELECT property_id, traffic_id, nearest_station, distance_to_station_km,
@@ -107,15 +107,15 @@ def with_category_spending(profile: DataFrame) -> DataFrame:
     return spending.withColumns(measures.spending_ratios()).fillna(0.0, SPENDING_FEATURES)
 
 
-def property_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_market_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each property by its traffic, its tract and its competitors."""
-    return published_profile(DerivedStar.over(spark, data_dir))
+    return published_profile(star_of(spark, source))
 
 
-def property_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_model_features(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the shared features of each property, scaled and encoded over all properties."""
     magnitudes = [*SPENDING_FEATURES, "median_household_income", "total_aadt", "population_density"]
-    features = with_category_spending(market_profile(DerivedStar.over(spark, data_dir)))
+    features = with_category_spending(market_profile(star_of(spark, source)))
     features = features.select("property_id", "category_name", "foot_traffic_proxy", "competitor_count", *magnitudes)
     features, ranges = materialize_with_ranges(features, magnitudes)
     encoded = with_sorted_codes(features, "category_name", "category_encoded", "property_id")

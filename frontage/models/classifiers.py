@@ -4,7 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Any, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontage.functions.labels import LABELS, PROBABILITIES, most_probable, success_code
@@ -24,9 +24,14 @@ from frontage.runtime import concurrently, materialize
 from frontage.sources.store import Store
 
 SAVED_MODEL = "success_model"
+MOST_EXAMPLES_PER_TASK = 2_000_000
 
-# Tree learners run a job per tree level, so small inputs are best kept in few partitions.
-FEWEST_EXAMPLES_PER_TASK, MOST_EXAMPLES_PER_TASK = 40_000, 2_000_000
+# The part of Spark ML's saved tree format that is read here. A leaf's children are -1.
+SAVED_NODE = """
+    treeID int,
+    nodeData struct<id: int, gain: double, rawCount: bigint, impurityStats: array<double>,
+                    leftChild: int, rightChild: int,
+                    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
 @dataclass(frozen=True)
@@ -47,21 +52,10 @@ FOREST_SIZES = {"short": ForestSize(20, 10), "full": ForestSize(100, 30), "tuned
 BOOSTING_SIZES = {"short": BoostingSize(20, 5), "full": BoostingSize(200, 10)}
 
 
-def as_examples(prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int) -> DataFrame:
-    """Prepared rows as ``keys``, ``features`` and ``label``, laid out so that a seed gives the same model again.
-
-    Spark draws its bootstrap samples and split candidates per partition, so the partitions and their
-    order are fixed by the keys.
-    """
-    cores = prepared.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(row_count / FEWEST_EXAMPLES_PER_TASK), cores), math.ceil(row_count / MOST_EXAMPLES_PER_TASK))
-    three_classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-    examples = prepared.select(
-        *keys,
-        array_to_vector(F.array(*preparation.features)).alias("features"),
-        success_code().cast("double").alias("label", metadata=three_classes),
-    )
-    return materialize(examples.repartition(tasks, *keys).sortWithinPartitions(*keys))
+def saved_nodes(spark: SparkSession, *folders: str) -> DataFrame:
+    """One row per node of the tree ensembles that are saved in ``folders``."""
+    nodes = spark.read.schema(SAVED_NODE).parquet(*(f"{folder}/data" for folder in folders))
+    return nodes.select("treeID", "nodeData.*")
 
 
 def normalized(importances: dict[str, float]) -> dict[str, float]:
@@ -74,86 +68,136 @@ def normalized(importances: dict[str, float]) -> dict[str, float]:
 
 @dataclass(frozen=True)
 class SuccessModel(ABC):
+    """Trees together with the preparation of the features they were trained on."""
+
+    # Tree learners run a job per tree level, so a task must have this many rows to be worth starting.
+    FEWEST_EXAMPLES_PER_TASK: ClassVar[int]
+
     preparation: Preparation
     size: ForestSize | BoostingSize
 
+    @classmethod
+    def examples(cls, prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int) -> DataFrame:
+        """Prepared rows as ``keys``, ``features`` and ``label``, laid out so that a seed gives the same model again.
+
+        Spark draws its bootstrap samples and split candidates per partition, so the partitions and their
+        order are fixed by the keys.
+        """
+        cores = prepared.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(math.ceil(row_count / cls.FEWEST_EXAMPLES_PER_TASK), cores)
+        tasks = max(worthwhile, math.ceil(row_count / MOST_EXAMPLES_PER_TASK))
+        three_classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
+        width = {"ml_attr": {"num_attrs": len(preparation.features)}}
+        examples = prepared.select(
+            *keys,
+            array_to_vector(F.array(*preparation.features)).alias("features", metadata=width),
+            success_code().cast("double").alias("label", metadata=three_classes),
+        )
+        return materialize(examples.repartition(tasks, *keys).sortWithinPartitions(*keys))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each label's probability, the most probable label and its probability to unprepared rows."""
         require_columns(rows, input_columns(self.preparation.features), "prediction")
         featured = rows.withColumn("features", array_to_vector(F.array(*self.preparation.columns())))
-        total = " + ".join(f"label_scores[{code}]" for code in range(len(LABELS)))
-        shares = [f"label_scores[{code}] / ({total}) AS {name}" for code, name in enumerate(PROBABILITIES)]
-        return self._with_label_scores(featured).selectExpr(*rows.columns, *shares).withColumns(most_probable())
+        return self._with_probabilities(featured).select(*rows.columns, *PROBABILITIES).withColumns(most_probable())
 
     @abstractmethod
-    def _with_label_scores(self, featured: DataFrame) -> DataFrame:
-        """Add ``label_scores``: an array that is proportional to the labels' probabilities."""
+    def _with_probabilities(self, featured: DataFrame) -> DataFrame:
+        """Add the :data:`PROBABILITIES` to rows that have a ``features`` vector."""
 
 
 @dataclass(frozen=True)
 class Forest(SuccessModel):
+    """A random forest over the three labels."""
+
+    FEWEST_EXAMPLES_PER_TASK = 12_000
+
     trees: RandomForestClassificationModel
 
     @classmethod
     def fit(cls, examples: DataFrame, preparation: Preparation, size: ForestSize, seed: int = SEED) -> Self:
         learner = RandomForestClassifier(
-            numTrees=size.trees, maxDepth=size.depth, minInstancesPerNode=size.min_leaf_rows, seed=seed
+            numTrees=size.trees,
+            maxDepth=size.depth,
+            minInstancesPerNode=size.min_leaf_rows,
+            cacheNodeIds=True,
+            seed=seed,
         )
         return cls(preparation, size, learner.fit(examples))
 
     def importances(self) -> dict[str, float]:
         return normalized(dict(zip(self.preparation.features, self.trees.featureImportances.toArray().tolist())))
 
-    def _with_label_scores(self, featured: DataFrame) -> DataFrame:
-        return self.trees.transform(featured).withColumn("label_scores", vector_to_array(F.col("rawPrediction")))
+    def _with_probabilities(self, featured: DataFrame) -> DataFrame:
+        voted = self.trees.transform(featured).withColumn("votes", vector_to_array(F.col("rawPrediction")))
+        votes = [F.col("votes")[code] for code in range(len(LABELS))]
+        return voted.withColumns({name: of_label / sum(votes) for name, of_label in zip(PROBABILITIES, votes)})
 
 
 @dataclass(frozen=True)
 class BoostedTrees(SuccessModel):
-    """Spark boosts two classes only, so each label has its own ensemble that tells it from the rest."""
+    """Gradient-boosted trees over the three labels, as nested dichotomies (Frank and Kramer, 2004).
+
+    Spark boosts two classes only. The labels are ordered, so one ensemble learns whether a business gets
+    beyond Not Successful, and a second whether one that does also gets beyond Potential. The probabilities
+    sum to 1 as they are, and training takes about half the work of one ensemble per label.
+    """
+
+    FEWEST_EXAMPLES_PER_TASK = 30_000
+    STEPS: ClassVar[range] = range(len(LABELS) - 1)
 
     ensembles: list[GBTClassificationModel]
 
     @classmethod
     def fit(cls, examples: DataFrame, preparation: Preparation, size: BoostingSize, seed: int = SEED) -> Self:
-        def fit_label(code: int) -> GBTClassificationModel:
+        def fit_step(step: int) -> GBTClassificationModel:
+            arrived = examples.where(f"label >= {step}")
+            # If no business came this far, all of them serve to learn that none goes further.
+            taught_by = examples if arrived.isEmpty() else arrived
             learner = GBTClassifier(maxIter=size.rounds, maxDepth=size.depth, seed=seed)
-            return learner.fit(examples.selectExpr("features", f"double(label = {code}) AS label"))
+            return learner.fit(taught_by.selectExpr("features", f"double(label > {step}) AS label"))
 
-        fits = [partial(fit_label, code) for code in range(len(LABELS))]
+        fits = [partial(fit_step, step) for step in cls.STEPS]
         return cls(preparation, size, concurrently(examples.sparkSession, fits))
 
     def save(self, store: Store, name: str = SAVED_MODEL, **notes: Any) -> None:
         """Commit the trees, their size and the fitted preparation as one version."""
 
-        def write_ensembles(folder: str) -> None:
-            saves = [partial(trees.save, f"{folder}/label-{code}") for code, trees in enumerate(self.ensembles)]
+        def write_ensembles(version: str) -> None:
+            saves = [partial(trees.save, folder) for trees, folder in zip(self.ensembles, self._folders(version))]
             concurrently(store.spark, saves)
 
         store.publish(name, write_ensembles, size=asdict(self.size), preparation=self.preparation.to_json(), **notes)
 
     @classmethod
     def load(cls, store: Store, name: str = SAVED_MODEL) -> Self:
-        folder, notes = store.folder(name), store.notes(name)
-        loads = [partial(GBTClassificationModel.load, f"{folder}/label-{code}") for code in range(len(LABELS))]
-        return cls(Preparation.from_json(notes["preparation"]), BoostingSize(**notes["size"]), concurrently(store.spark, loads))
+        version, notes = store.current(name)
+        loads = [partial(GBTClassificationModel.load, folder) for folder in cls._folders(version)]
+        ensembles = concurrently(store.spark, loads)
+        return cls(Preparation.from_json(notes["preparation"]), BoostingSize(**notes["size"]), ensembles)
 
-    @staticmethod
-    def load_importances(store: Store, name: str = SAVED_MODEL) -> dict[str, float]:
+    @classmethod
+    def load_importances(cls, store: Store, name: str = SAVED_MODEL) -> dict[str, float]:
         """Each feature's share of the impurity reduction in all the trees of a saved model.
 
         This is summed over the saved nodes, because Spark reports only shares within one ensemble,
-        and those would give the rare label's ensemble the weight of the others.
+        and those would give an ensemble that explains little the weight of the other.
         """
-        node = "nodeData struct<gain: double, rawCount: bigint, leftChild: int, split: struct<featureIndex: int>>"
-        nodes = store.spark.read.schema(node).parquet(*(f"{store.folder(name)}/label-{code}/data" for code in range(len(LABELS))))
-        splits = nodes.select("nodeData.*").where("leftChild >= 0")
+        version, notes = store.current(name)
+        splits = saved_nodes(store.spark, *cls._folders(version)).where("leftChild >= 0")
         gains = dict(splits.groupBy("split.featureIndex").agg(F.expr("sum(gain * rawCount)")).collect())
-        features = store.notes(name)["preparation"]["features"]
+        features = notes["preparation"]["features"]
         return normalized({feature: gains.get(index, 0.0) for index, feature in enumerate(features)})
 
-    def _with_label_scores(self, featured: DataFrame) -> DataFrame:
-        for code, trees in enumerate(self.ensembles):
-            is_label = vector_to_array(F.col("probability"))[1].alias(f"is_label_{code}")
-            featured = trees.transform(featured).select(*featured.columns, is_label)
-        return featured.withColumn("label_scores", F.array(*(f"is_label_{code}" for code in range(len(LABELS)))))
+    @classmethod
+    def _folders(cls, version: str) -> list[str]:
+        return [f"{version}/step-{step}" for step in cls.STEPS]
+
+    def _with_probabilities(self, featured: DataFrame) -> DataFrame:
+        rows, arrives, chances = featured, F.lit(1.0), []
+        for step, trees in enumerate(self.ensembles):
+            goes_on = f"beyond_label_{step}"
+            rows = trees.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(goes_on))
+            chances.append(arrives * (1 - F.col(goes_on)))
+            arrives *= F.col(goes_on)
+        return rows.withColumns(dict(zip(PROBABILITIES, [*chances, arrives])))

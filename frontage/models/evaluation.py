@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frontage.features.competitors import labelled_competitors
 from frontage.functions.labels import LABELS, label_by_rating
-from frontage.warehouse.star import DerivedStar
+from frontage.warehouse.star import Source, star_of
 
 SCORES = ["precision_score", "recall_score", "f1_score"]
 MACRO_AVERAGE, WEIGHTED_AVERAGE = "macro avg", "weighted avg"
@@ -40,7 +40,7 @@ def label_report(rows: DataFrame, truth: str = "success_category", prediction: s
     )
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report how far the rating alone gets in telling a competitor's label."""
-    labelled = labelled_competitors(DerivedStar.over(spark, data_dir))
+    labelled = labelled_competitors(star_of(spark, source))
     return label_report(labelled.withColumn("success_label", label_by_rating()))

@@ -10,18 +10,20 @@ from frontage.features.competitors import scaled_features, training_table
 from frontage.features.properties import SHARED_FEATURES
 from frontage.functions.labels import LABELS, success_code
 from frontage.functions.randomness import SEED, held_out, uniform
-from frontage.operators.joins import join_lookup
+from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.neighbours import nearest_join, point_in_group
 from frontage.operators.quantiles import with_ranks
-from frontage.operators.rows import literal_table, stacked
+from frontage.operators.rows import literal_table
 from frontage.operators.scaling import column_ranges
-from frontage.runtime import materialize, materialize_with
+from frontage.runtime import concurrently, materialize, materialize_with, shuffle_tasks
 from frontage.sources.store import Store
-from frontage.warehouse.star import DerivedStar
+from frontage.warehouse.star import Source, star_of
 
 log = logging.getLogger(__name__)
 
 NEIGHBOURS = 5
+# A base that needs more synthetic rows than this has them made by several tasks.
+COPIES_AT_ONCE = 1000
 
 
 def oversample(
@@ -48,37 +50,60 @@ def oversample(
     return balanced.selectExpr("base_id", "copy_no", "success_category", "neighbour_id", "gap", *spread), counts
 
 
-def _synthesize(originals: DataFrame, counts: dict[str, tuple[int, int]], width: int, seed: int) -> DataFrame:
-    """The missing rows of each label. Its originals take turns as the base, in a shuffled order."""
-    spark = originals.sparkSession
-    shuffled = originals.withColumns({"draw": F.xxhash64(F.lit(seed), "base_id"), "frequency": F.lit(1)})
-    has_a_turn = " OR ".join(f"success_category = '{label}' AND turn < {goal - count}" for label, (count, goal) in counts.items())
-    bases = with_ranks(shuffled, ["success_category"], "draw").selectExpr(*originals.columns, "rows_before AS turn")
-    bases = materialize(bases.where(has_a_turn))
+def _with_copy_counts(originals: DataFrame, counts: dict[str, tuple[int, int]], seed: int) -> DataFrame:
+    """Share out each label's missing rows evenly as ``copies``. The remainder goes to those with the lowest draws."""
+    drawn = originals.withColumn("draw", F.xxhash64(F.lit(seed), "base_id"))
+    draws = drawn.selectExpr("success_category", "draw", "1 AS frequency")
+    ranked = with_ranks(draws, ["success_category"], "draw", at_most=max(count for count, _ in counts.values()))
+    label = F.col("success_category")
+    remainder = F.coalesce(*(F.when(label == name, goal % count) for name, (count, goal) in counts.items()))
+    first_left_out = dict(ranked.where(F.col("rows_before") == remainder).select(label, "draw").collect())
+    copies = (
+        F.when(label == name, goal // count - 1 + (F.col("draw") < first_left_out[name]).cast("int"))
+        for name, (count, goal) in counts.items()
+    )
+    return drawn.withColumn("copies", F.coalesce(*copies)).drop("draw")
+
 
+def _nearest_of_same_label(bases: DataFrame, originals: DataFrame, width: int) -> DataFrame:
+    """Each base's ``nearest``: the ids of its closest other originals, closest first."""
     point = point_in_group(success_code(), [F.col("base")[index] for index in range(width)]).alias("point")
     candidates = originals.select(F.col("base_id").alias("neighbour_id"), point)
-    nearest = (
+    closest_first = F.expr("sort_array(collect_list((neighbour_rank, neighbour_id))).neighbour_id")
+    return (
         nearest_join(bases.select("base_id", point), candidates, "base_id", "neighbour_id", NEIGHBOURS + 1)
         .where("base_id != neighbour_id")
         .groupBy("base_id")
-        .agg(F.expr(f"slice(sort_array(collect_list((neighbour_rank, neighbour_id))).neighbour_id, 1, {NEIGHBOURS}) AS nearest"))
+        .agg(F.slice(closest_first, 1, NEIGHBOURS).alias("nearest"))
     )
-    draws = stacked(
-        spark.range(goal - count).selectExpr(
-            f"'{label}' AS success_category", f"id % {count} AS turn", f"int(id div {count} + 1) AS copy_no"
-        )
-        for label, (count, goal) in counts.items()
+
+
+def _numbered_copies(bases: DataFrame, most_copies: int) -> DataFrame:
+    """Each base as often as its ``copies`` says, with ``copy_no`` from 1."""
+    batches = bases.withColumn("first_no", F.expr(f"explode(sequence(1, copies, {COPIES_AT_ONCE}))"))
+    if most_copies > COPIES_AT_ONCE:
+        batches = batches.repartition(shuffle_tasks(bases.sparkSession), "base_id", "first_no")
+    numbers = f"explode(sequence(first_no, least(first_no + {COPIES_AT_ONCE - 1}, copies)))"
+    return batches.withColumn("copy_no", F.expr(numbers)).drop("first_no", "copies")
+
+
+def _synthesize(originals: DataFrame, counts: dict[str, tuple[int, int]], width: int, seed: int) -> DataFrame:
+    """The missing rows of the labels in ``counts``, from the originals of those labels."""
+    bases = _with_copy_counts(originals, counts, seed).where("copies > 0")
+    neighbours = originals.selectExpr("base_id AS neighbour_id", "base AS neighbour")
+    nearest, neighbours = concurrently(
+        originals.sparkSession,
+        [lambda: materialize(_nearest_of_same_label(bases, originals, width)), lambda: Lookup.of(neighbours)],
     )
+    copies = _numbered_copies(bases.join(nearest, "base_id"), max(goal // count for count, goal in counts.values()))
     pick = F.floor(uniform("neighbour", "base_id", "copy_no", seed=seed) * F.size("nearest"))
-    drawn = join_lookup(draws, bases.join(nearest, "base_id"), ["success_category", "turn"], "copy_no", "inner").withColumns(
+    drawn = copies.withColumns(
         {"neighbour_id": F.col("nearest")[pick], "gap": uniform("gap", "base_id", "copy_no", seed=seed)}
     )
-    neighbours = originals.selectExpr("base_id AS neighbour_id", "base AS neighbour")
     return (
-        join_lookup(drawn, neighbours, ["neighbour_id"], "gap")
+        join_lookup(drawn.drop("nearest"), neighbours, ["neighbour_id"], "gap")
         .withColumn("base", F.expr("zip_with(base, neighbour, (here, there) -> here + gap * (there - here))"))
-        .drop("turn", "nearest", "neighbour")
+        .drop("neighbour")
     )
 
 
@@ -87,9 +112,9 @@ def write_balance(store: Store, counts: dict[str, tuple[int, int]]) -> None:
     store.write("label_balance", literal_table(store.spark, records, "success_category string, rows_before long, rows_after long"))
 
 
-def oversample_minority_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def oversample_minority_labels(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Balance the scaled training rows, and store the label counts before and after."""
-    training = scaled_features(training_table(DerivedStar.over(spark, data_dir))).where(~held_out("competitor_id"))
+    training = scaled_features(training_table(star_of(spark, source))).where(~held_out("competitor_id"))
     density = column_ranges(training, ["population_density"])["population_density"].unit("population_density")
     balanced, counts = oversample(training.withColumn("population_density", density).fillna(0.0, SHARED_FEATURES), SHARED_FEATURES)
     write_balance(Store.at(spark, output_dir), counts)

@@ -22,15 +22,14 @@ from frontage.models.classifiers import (
     Forest,
     ForestSize,
     SuccessModel,
-    as_examples,
 )
 from frontage.models.evaluation import MACRO_AVERAGE, label_report
 from frontage.models.oversampling import oversample, write_balance
-from frontage.models.preparation import Preparation
+from frontage.models.preparation import Preparation, input_columns
 from frontage.operators.rows import literal_table, stacked
 from frontage.runtime import concurrently, materialize, materialize_with
 from frontage.sources.store import Store
-from frontage.warehouse.star import DerivedStar, Star
+from frontage.warehouse.star import Source, Star, star_of
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +60,12 @@ class Dataset:
     @classmethod
     def of(cls, star: Star) -> Self:
         rows = training_table(star).withColumns({**spending_ratios(), "held_out": held_out("competitor_id")})
-        per_label = {label: F.expr(f"count_if(NOT held_out AND success_category = '{label}')") for label in LABELS}
-        rows, counts = materialize_with(rows, everything=F.count("*"), **per_label)
+        inputs = dict.fromkeys(input_columns([*ALL_FEATURES, *SHARED_FEATURES]))
+        rows, counts = materialize_with(
+            rows.select("competitor_id", "success_category", "held_out", *inputs),
+            everything=F.count("*"),
+            **{label: F.expr(f"count_if(NOT held_out AND success_category = '{label}')") for label in LABELS},
+        )
         if not any(counts[label] for label in LABELS):
             raise ValueError("there are no labelled competitors to train on")
         return cls(rows, counts["everything"], {label: counts[label] for label in LABELS})
@@ -72,16 +75,17 @@ class Dataset:
         preparation = Preparation.fit(training, features)
         return training.select("competitor_id", "success_category", *preparation.columns()), preparation
 
-    def examples(self, features: Sequence[str]) -> tuple[DataFrame, Preparation]:
+    def examples(self, learner: type[SuccessModel], features: Sequence[str]) -> tuple[DataFrame, Preparation]:
         """The training rows as a learner takes them, and the preparation that was fitted on them."""
         prepared, preparation = self._prepared(features)
-        return as_examples(prepared, preparation, ["competitor_id"], sum(self.training_counts.values())), preparation
+        row_count = sum(self.training_counts.values())
+        return learner.examples(prepared, preparation, ["competitor_id"], row_count), preparation
 
     def fit_forest(self, features: Sequence[str], size: ForestSize) -> Forest:
-        return Forest.fit(*self.examples(features), size)
+        return Forest.fit(*self.examples(Forest, features), size)
 
     def fit_boosted(self, size: BoostingSize) -> BoostedTrees:
-        return BoostedTrees.fit(*self.examples(SHARED_FEATURES), size)
+        return BoostedTrees.fit(*self.examples(BoostedTrees, SHARED_FEATURES), size)
 
     def fit_balanced(self, size: BoostingSize, store: Store) -> BoostedTrees:
         """Like :meth:`fit_boosted`, on training rows that oversampling has balanced."""
@@ -89,7 +93,8 @@ class Dataset:
         balanced, counts = oversample(prepared, SHARED_FEATURES)
         write_balance(store, counts)
         row_count = sum(after for _, after in counts.values())
-        return BoostedTrees.fit(as_examples(balanced, preparation, ["base_id", "copy_no"], row_count), preparation, size)
+        examples = BoostedTrees.examples(balanced, preparation, ["base_id", "copy_no"], row_count)
+        return BoostedTrees.fit(examples, preparation, size)
 
     def predictions(self, model: SuccessModel) -> DataFrame:
         return model.predict(self.rows).selectExpr(
@@ -101,15 +106,22 @@ class Dataset:
         )
 
     def evaluate(self, model: SuccessModel, store: Store, name: str) -> DataFrame:
-        """Predict every row. The held-out report is logged, and stored as ``<name>_report`` with the model's size."""
+        """Predict every row, and report on the held-out ones."""
         predictions = materialize(self.predictions(model))
-        size = {setting: F.lit(value) for setting, value in asdict(model.size).items()}
-        report = store.write(f"{name}_report", label_report(predictions.where("held_out")).withColumns(size))
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s on held-out rows:\n%s", name, report.toPandas().sort_values("report_line").to_string(index=False))
+        write_report(predictions, model, store, name)
         return predictions
 
 
+def write_report(predictions: DataFrame, model: SuccessModel, store: Store, name: str) -> DataFrame:
+    """Log the five report lines on the held-out rows, and store them as ``<name>_report`` with the model's size."""
+    size = {setting: F.lit(value) for setting, value in asdict(model.size).items()}
+    report = store.write(f"{name}_report", label_report(predictions.where("held_out")).withColumns(size))
+    if log.isEnabledFor(logging.INFO):
+        lines = report.toPandas().sort_values("report_line").to_string(index=False)
+        log.info("%s on held-out rows:\n%s", name, lines)
+    return report
+
+
 def write_held_out_predictions(data: Dataset, model: SuccessModel, store: Store, **notes: Any) -> DataFrame:
     """Evaluate the model that scores properties, and store what it says of the held-out competitors."""
     predictions = data.evaluate(model, store, SAVED_MODEL)
@@ -118,47 +130,47 @@ def write_held_out_predictions(data: Dataset, model: SuccessModel, store: Store,
 
 
 def competitor_success_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
 ) -> DataFrame:
     """Train, save and evaluate the boosted model that properties are scored with."""
-    data, store = Dataset.of(DerivedStar.over(spark, data_dir)), Store.at(spark, output_dir)
+    data, store = Dataset.of(star_of(spark, source)), Store.at(spark, output_dir)
     model = data.fit_boosted(size)
     _, predictions = concurrently(spark, [lambda: model.save(store), lambda: write_held_out_predictions(data, model, store)])
     return predictions
 
 
 def boosted_after_oversampling(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
 ) -> DataFrame:
     """Train the boosted model on balanced labels, trading accuracy for finding more successful businesses."""
-    data, store = Dataset.of(DerivedStar.over(spark, data_dir)), Store.at(spark, output_dir)
+    data, store = Dataset.of(star_of(spark, source)), Store.at(spark, output_dir)
     return data.evaluate(data.fit_balanced(size, store), store, "balanced_model")
 
 
 def forest_all_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: ForestSize = FOREST_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, size: ForestSize = FOREST_SIZES["short"]
 ) -> DataFrame:
     """Train and evaluate a forest that also sees a business's own ratings, sentiment and age."""
-    data = Dataset.of(DerivedStar.over(spark, data_dir))
+    data = Dataset.of(star_of(spark, source))
     return data.evaluate(data.fit_forest(ALL_FEATURES, size), Store.at(spark, output_dir), "all_feature_forest")
 
 
 def forest_site_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: ForestSize = FOREST_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, size: ForestSize = FOREST_SIZES["short"]
 ) -> DataFrame:
     """Train and evaluate a forest that sees only what is known of a vacant site."""
-    data = Dataset.of(DerivedStar.over(spark, data_dir))
+    data = Dataset.of(star_of(spark, source))
     return data.evaluate(data.fit_forest(SITE_FEATURES, size), Store.at(spark, output_dir), "site_forest")
 
 
 def model_comparison(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     forest_size: ForestSize = FOREST_SIZES["short"],
     boosting_size: BoostingSize = BOOSTING_SIZES["short"],
 ) -> DataFrame:
     """Set the site forest and the boosted model against always guessing the commonest label."""
-    data = Dataset.of(DerivedStar.over(spark, data_dir))
+    data = Dataset.of(star_of(spark, source))
     forest, boosted = concurrently(
         spark, [lambda: data.fit_forest(SITE_FEATURES, forest_size), lambda: data.fit_boosted(boosting_size)]
     )
@@ -184,13 +196,13 @@ def model_comparison(
 
 def feature_importance_ranking(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     forest_size: ForestSize = FOREST_SIZES["short"],
     boosting_size: BoostingSize = BOOSTING_SIZES["short"],
 ) -> DataFrame:
     """Rank the features that the all-feature forest and the saved boosted model rely on."""
-    data, store = Dataset.of(DerivedStar.over(spark, data_dir)), Store.at(spark, output_dir)
+    data, store = Dataset.of(star_of(spark, source)), Store.at(spark, output_dir)
     forest, _ = concurrently(
         spark, [lambda: data.fit_forest(ALL_FEATURES, forest_size), lambda: data.fit_boosted(boosting_size).save(store)]
     )

@@ -87,7 +87,9 @@ def _constants(values: Sequence, kind: str) -> Column:
 
 
 def _cut_into_tiles(targets: DataFrame, target_id: str, k: int) -> _Tiles:
-    targets, figures = materialize_with(top_per_key(targets, ["point"], [target_id], k), rows=F.count("*"))
+    # Sorting by a hash first spares nearly all comparisons of whole arrays.
+    contenders = top_per_key(targets, [F.xxhash64("point"), "point"], [target_id], k)
+    targets, figures = materialize_with(contenders, rows=F.count("*"))
     tile_count = min(math.ceil(figures["rows"] / TILE_POINTS.of(targets.sparkSession)), MAX_TILES)
     if tile_count <= 1:
         return _Tiles(targets.withColumn("tile", F.lit(0)), KdTree.build(np.zeros((1, 1))), F.lit(0))

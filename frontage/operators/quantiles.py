@@ -6,7 +6,7 @@ are counted first, and the distinct ones are ranked by a range-partitioned sort.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from frontage.operators.rows import long_form
@@ -15,14 +15,16 @@ from frontage.runtime import ROWS_PER_TASK, materialize, materialize_with
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def with_ranks(counts: DataFrame, by: Sequence[str], order: str = "value") -> DataFrame:
+def with_ranks(counts: DataFrame, by: Sequence[str], order: str = "value", at_most: int | None = None) -> DataFrame:
     """Add ``rows_before`` and ``group_rows``: the sum of ``frequency`` before a row and over its group.
 
-    ``order`` must be unique within a group.
+    ``order`` must be unique within a group. ``at_most`` bounds the rows of a group; without it they are counted.
     """
-    counts, figures = materialize_with(counts, rows=F.count("*"))
+    if at_most is None:
+        counts, figures = materialize_with(counts, rows=F.count("*"))
+        at_most = figures["rows"]
     group = Window.partitionBy(*by)
-    if figures["rows"] <= ROWS_PER_TASK.of(counts.sparkSession):
+    if at_most <= ROWS_PER_TASK.of(counts.sparkSession):
         return counts.withColumns(_running_sums(group, order))
 
     sliced = materialize(counts.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id()))
@@ -34,21 +36,23 @@ def with_ranks(counts: DataFrame, by: Sequence[str], order: str = "value") -> Da
     return ranked.drop("_run", "_slice")
 
 
-def _running_sums(group, order: str) -> dict[str, Column]:
+def _running_sums(group: WindowSpec, order: str) -> dict[str, Column]:
     so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("frequency")
     return {"rows_before": total.over(so_far) - F.col("frequency"), "group_rows": total.over(whole)}
 
 
-def ranked_values(values: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+def ranked_values(values: DataFrame, by: Sequence[str], weight: str = "1", row_count: int | None = None) -> DataFrame:
     """One ranked row per group and distinct ``value``, to be aggregated with :func:`quantile`.
 
     ``weight`` is the number of observations that an input row stands for. Null values stay with a
-    frequency of 0, so that a group without any value still has a row.
+    frequency of 0, so that a group without any value still has a row. Giving the ``row_count`` of
+    the largest group saves small inputs a pass.
     """
     frequency = F.expr(f"sum(if(value IS NULL, 0, {weight}))").alias("frequency")
-    return with_ranks(values.groupBy(*by, "value").agg(frequency), by)
+    is_small = row_count is not None and row_count <= ROWS_PER_TASK.of(values.sparkSession)
+    return with_ranks(values.groupBy(*by, "value").agg(frequency), by, at_most=row_count if is_small else None)
 
 
 def _value_at(position: str) -> str:
@@ -68,12 +72,16 @@ def lower_median() -> Column:
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], wanted: Mapping[str, Column], weight: str | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    wanted: Mapping[str, Column],
+    weight: str | None = None,
+    row_count: int | None = None,
 ) -> dict[str, dict[str, float]]:
     """The ``wanted`` quantiles of each column, by column and name. A column without values is left out."""
     values = long_form(rows, columns, [weight] if weight else []).where("value IS NOT NULL")
     found = (
-        ranked_values(values, ["feature"], weight or "1")
+        ranked_values(values, ["feature"], weight or "1", row_count)
         .groupBy("feature")
         .agg(*(figure.alias(name) for name, figure in wanted.items()))
     )

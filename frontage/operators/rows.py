@@ -21,7 +21,7 @@ def require_columns(rows: DataFrame, columns: Iterable[str], purpose: str) -> No
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, rank: str | None = None
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int, rank: str | None = None
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank`` if one is named.
 
@@ -57,12 +57,16 @@ def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
     return numbers.unpivot(list(keep), list(features), "feature", "value")
 
 
+def vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted distinct values of columns that hold a closed list, such as the taxonomy's types and categories."""
+    entries = rows.select(*columns).distinct().orderBy(*columns).take(MAX_VOCABULARY + 1)
+    if len(entries) > MAX_VOCABULARY:
+        raise ValueError(f"{', '.join(columns)} has more than {MAX_VOCABULARY} values and is not a closed list")
+    return {column: sorted({entry[column] for entry in entries} - {None}) for column in columns}
+
+
 def vocabulary(rows: DataFrame, column: str) -> list[str]:
-    """The sorted distinct values of a column that holds a closed list, such as the taxonomy's categories."""
-    values = rows.select(column).dropna().distinct().take(MAX_VOCABULARY + 1)
-    if len(values) > MAX_VOCABULARY:
-        raise ValueError(f"{column} has more than {MAX_VOCABULARY} values and is not a closed list")
-    return sorted(value for (value,) in values)
+    return vocabularies(rows, [column])[column]
 
 
 def literal_table(spark: SparkSession, records: Iterable[Sequence], columns: str) -> DataFrame:

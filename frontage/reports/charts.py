@@ -10,7 +10,7 @@ from frontage.operators.distributions import Bins, histograms, spanning_bins, ta
 from frontage.operators.scaling import column_ranges, materialize_with_ranges
 from frontage.runtime import concurrently, materialize, materialize_with
 from frontage.scoring.formulas import scaled_market
-from frontage.warehouse.star import DerivedStar
+from frontage.warehouse.star import Source, star_of
 
 # Feature -> number of bins.
 COMPETITOR_BINS = {"distance_to_station_km": 20, "weighted_rating": 30, "business_age": 30, "aggregate_sentiment": 30}
@@ -20,9 +20,9 @@ SATURATION_BINS = {"competitor_density": 30, "market_saturation_index": 20}
 CURVE_MEASURES = ["weighted_rating", "user_ratings_total", "business_age", "aggregate_sentiment"]
 
 
-def competitor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Bin the labelled competitors by their number of rivals, station distance, rating, age and sentiment."""
-    labelled = labelled_competitors(DerivedStar.over(spark, data_dir)).select("property_id", *COMPETITOR_BINS)
+    labelled = labelled_competitors(star_of(spark, source)).select("property_id", *COMPETITOR_BINS)
     labelled, ranges = materialize_with_ranges(labelled, list(COMPETITOR_BINS))
     own = histograms(labelled, spanning_bins(ranges, COMPETITOR_BINS), {"row_count": "1"})
     # All the competitors of a property share its count, so the property stands in for them.
@@ -30,9 +30,9 @@ def competitor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return own.unionByName(histograms(counts, spanning_bins(ranges, RIVALRY_BINS), {"row_count": "competitor_count"}))
 
 
-def review_count_histogram(spark: SparkSession, data_dir: str, up_to: int = 500, bins: int = 30) -> DataFrame:
+def review_count_histogram(spark: SparkSession, source: Source, up_to: int = 500, bins: int = 30) -> DataFrame:
     """Bin the number of ratings where most competitors lie, as a share of all whose number is known."""
-    known = labelled_competitors(DerivedStar.over(spark, data_dir)).where("user_ratings_total IS NOT NULL")
+    known = labelled_competitors(star_of(spark, source)).where("user_ratings_total IS NOT NULL")
     counts, figures = materialize_with(known.groupBy("user_ratings_total").count(), rows=F.sum("count"))
     binned = counts.where(F.col("user_ratings_total").between(0, up_to)).selectExpr(
         "'user_ratings_total' AS feature", f"int(least(user_ratings_total * {bins}L div {up_to}, {bins - 1})) AS bin_no", "count"
@@ -41,17 +41,17 @@ def review_count_histogram(spark: SparkSession, data_dir: str, up_to: int = 500,
     return tallied.drop("feature").withColumn("row_share", F.try_divide("row_count", F.lit(figures["rows"] or 0)))
 
 
-def saturation_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def saturation_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Bin the properties by competitor density and by saturation, apart for those without competitors."""
-    market = scaled_market(market_profile(DerivedStar.over(spark, data_dir), traffic=False))
+    market = scaled_market(market_profile(star_of(spark, source), traffic=False))
     bins = spanning_bins(column_ranges(market, list(SATURATION_BINS)), SATURATION_BINS)
     tallies = {"property_count": "1", "with_competitors": "has_competitors", "without_competitors": "1 - has_competitors"}
     return histograms(market, bins, tallies)
 
 
-def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate smooth distributions of the competitor measures and of market saturation."""
-    star = DerivedStar.over(spark, data_dir)
+    star = star_of(spark, source)
     measures, market = concurrently(
         spark,
         [

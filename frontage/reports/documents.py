@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from frontage.operators.rows import top_per_key
 from frontage.sources.store import Store
-from frontage.warehouse.star import DerivedStar, Star
+from frontage.warehouse.star import Source, Star, star_of
 
 EXPORT = "site_documents"
 
@@ -34,9 +34,9 @@ def site_documents(star: Star, strongest: int) -> DataFrame:
     )
 
 
-def export_site_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None, strongest: int = 5) -> DataFrame:
+def export_site_documents(spark: SparkSession, source: Source, output_dir: str | None = None, strongest: int = 5) -> DataFrame:
     """Write the documents as JSON lines, replacing the last export, and read them back as flat rows."""
-    documents = site_documents(DerivedStar.over(spark, data_dir), strongest)
+    documents = site_documents(star_of(spark, source), strongest)
     return Store.at(spark, output_dir).write(EXPORT, documents, "json").selectExpr(
         "property_id",
         "address",

@@ -11,7 +11,7 @@ from frontage.functions.measures import SITE_SPENDING, site_spending
 from frontage.operators.quantiles import QUARTILES, column_quantiles, quantile, with_ranks
 from frontage.runtime import concurrently, materialize
 from frontage.spatial.proximity import categorized_places
-from frontage.warehouse.star import DerivedStar
+from frontage.warehouse.star import Source, star_of
 
 # Band -> the figure whose quartiles define it.
 BANDS = {"income_band": "median_household_income", "traffic_band": "total_aadt"}
@@ -24,9 +24,9 @@ def _band(figure: str, cuts: dict[str, float]) -> Column:
     return F.when(value.isNull(), 0).otherwise(sum(((value > cut).cast("int") for cut in cuts.values()), F.lit(1)))
 
 
-def success_by_income_and_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_by_income_and_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each category's businesses fare in each quarter of local income and of road traffic."""
-    labelled = labelled_competitors(DerivedStar.over(spark, data_dir))
+    labelled = labelled_competitors(star_of(spark, source))
     rows = materialize(labelled.select("category_name", "success_category", "weighted_rating", *BANDS.values()))
     cuts = column_quantiles(rows, list(BANDS.values()), {name: quantile(share) for name, share in QUARTILES.items()})
     bands = [_band(figure, cuts.get(figure, {})).alias(band) for band, figure in BANDS.items()]
@@ -38,9 +38,9 @@ def success_by_income_and_traffic(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def tract_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def tract_category_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Find underserved markets: the spending that each business of a tract and category would get if one more opened."""
-    star, market = DerivedStar.over(spark, data_dir), ["census_tract", "category_name"]
+    star, market = star_of(spark, source), ["census_tract", "category_name"]
     counted = categorized_places(star.raw).groupBy(*market).agg(F.count("*").alias("place_count"))
     supply, tracts = concurrently(spark, [lambda: materialize(counted), lambda: star.sql(TRACT_SQL)])
     demand = tracts.withColumn("category_name", F.explode(F.lit(list(SITE_SPENDING))))
@@ -52,13 +52,13 @@ def tract_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     """Summarize properties, prices, traffic and competition by city, by state and overall.
 
     All figures are first summed per area and price. That is the frequency table the exact medians need,
     and the other figures add up from it.
     """
-    star = DerivedStar.over(spark, data_dir)
+    star = star_of(spark, source)
     named = {"state": state_name(), "city": city_name()}
     sites = with_competition(with_traffic(star.listings(), star), star).withColumns(
         {level: F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_AREA)) for level, name in named.items()}

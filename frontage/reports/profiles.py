@@ -10,7 +10,7 @@ from frontage.operators.statistics import correlations, describe, label_counts,
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.formulas import scaled_market
 from frontage.warehouse import tables
-from frontage.warehouse.star import DerivedStar
+from frontage.warehouse.star import Source, star_of
 
 DRIFT_FEATURES = [
     "foot_traffic_proxy",
@@ -22,14 +22,14 @@ DRIFT_FEATURES = [
 ]
 
 
-def success_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_label_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the labelled competitors divide among the labels."""
-    return label_counts(labelled_competitors(DerivedStar.over(spark, data_dir)), "success_category", "competitor_count")
+    return label_counts(labelled_competitors(star_of(spark, source)), "success_category", "competitor_count")
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count what is still missing, after cleaning, in each column of the competitors and the property profile."""
-    star = DerivedStar.over(spark, data_dir)
+    star = star_of(spark, source)
 
     def gaps(dataset: str, rows: DataFrame) -> DataFrame:
         return materialize(null_counts(rows).select(F.lit(dataset).alias("dataset"), "*"))
@@ -45,26 +45,26 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Describe the measures that define success, and the density of competitors around properties."""
-    star = DerivedStar.over(spark, data_dir)
+    star = star_of(spark, source)
     measures = long_form(labelled_competitors(star), SUCCESS_MEASURES)
     densities = long_form(scaled_market(market_profile(star, traffic=False)), ["competitor_density"])
     values = with_every_feature(measures.unionByName(densities), [*SUCCESS_MEASURES, "competitor_density"])
     return describe(values, ["feature"])
 
 
-def stats_by_success_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_by_success_label(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the measures that define success across the labels."""
-    values = long_form(labelled_competitors(DerivedStar.over(spark, data_dir)), SUCCESS_MEASURES, ["success_category"])
+    values = long_form(labelled_competitors(star_of(spark, source)), SUCCESS_MEASURES, ["success_category"])
     return describe(values, ["success_category", "feature"]).selectExpr(
         "success_category", "feature", "value_count", "mean_value", "std_value", "q50 AS median_value"
     )
 
 
-def competitor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate the measures that define success with each other."""
-    return correlations(labelled_competitors(DerivedStar.over(spark, data_dir)), SUCCESS_MEASURES)
+    return correlations(labelled_competitors(star_of(spark, source)), SUCCESS_MEASURES)
 
 
 def drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
     )
 
 
-def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     """Check whether the properties being scored resemble the competitors that the model learned from."""
-    star = DerivedStar.over(spark, data_dir)
+    star = star_of(spark, source)
     return drift(*concurrently(spark, [lambda: training_table(star), lambda: with_category_spending(market_profile(star))]))

@@ -10,25 +10,25 @@ from frontage.functions.labels import PROBABILITIES
 from frontage.operators.rows import top_per_key
 from frontage.scoring import formulas
 from frontage.scoring.formulas import scaled_market, with_baseline_prediction, with_scores
-from frontage.warehouse.star import DerivedStar
+from frontage.warehouse.star import Source, star_of
 
 
-def _market(spark: SparkSession, data_dir: str, traffic: bool = True) -> DataFrame:
-    return with_baseline_prediction(scaled_market(market_profile(DerivedStar.over(spark, data_dir), traffic)))
+def _market(spark: SparkSession, source: Source, traffic: bool = True) -> DataFrame:
+    return with_baseline_prediction(scaled_market(market_profile(star_of(spark, source), traffic)))
 
 
-def baseline_property_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_property_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Give each property success probabilities from the labels of its competitors alone."""
-    star = DerivedStar.over(spark, data_dir)
+    star = star_of(spark, source)
     listed = star.raw["property_listings"].select("property_id").distinct()
     return with_baseline_prediction(with_competition(listed, star)).select(
         "property_id", "competitor_count", *PROBABILITIES, "success_prediction", "prob_of_predicted_label"
     )
 
 
-def market_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_saturation(spark: SparkSession, source: Source) -> DataFrame:
     """Measure from 0 to 10 how crowded each property's market is."""
-    return _market(spark, data_dir, traffic=False).select(
+    return _market(spark, source, traffic=False).select(
         "property_id",
         "competitor_count",
         "estimated_area",
@@ -39,15 +39,15 @@ def market_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def foot_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def foot_traffic_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score from 1 to 100 how many people can be expected to pass each property."""
-    scored = with_scores(_market(spark, data_dir), "expected_foot_traffic")
+    scored = with_scores(_market(spark, source), "expected_foot_traffic")
     return scored.select("property_id", "raw_expected_foot_traffic", "expected_foot_traffic")
 
 
-def suitability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def suitability_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score how well a business would do at each property (1 to 100) and how long it would last (1 to 10)."""
-    return with_scores(_market(spark, data_dir), "business_suitability_score", "longevity_score").selectExpr(
+    return with_scores(_market(spark, source), "business_suitability_score", "longevity_score").selectExpr(
         "property_id",
         "successful_prob",
         f"{formulas.TRAFFIC} AS transformed_traffic",
@@ -58,18 +58,18 @@ def suitability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_fit_scores(spark: SparkSession, data_dir: str, category_weight: float = 1 / len(SHARED_FEATURES)) -> DataFrame:
+def category_fit_scores(spark: SparkSession, source: Source, category_weight: float = 1 / len(SHARED_FEATURES)) -> DataFrame:
     """Score from 1 to 10 how well each property's category suits its market.
 
     ``category_weight`` is the category's share of a model's feature importance; by default an equal share.
     """
-    market = _market(spark, data_dir, traffic=False).withColumn("category_weight", F.lit(category_weight))
+    market = _market(spark, source, traffic=False).withColumn("category_weight", F.lit(category_weight))
     return with_scores(market, "category_fit_score").select("property_id", "raw_category_fit_score", "category_fit_score")
 
 
-def fallback_scores_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_scores_clipped(spark: SparkSession, source: Source) -> DataFrame:
     """Score the properties without competitors from price, income and traffic, within the usual ranges."""
-    alone = _market(spark, data_dir).where("competitor_count = 0")
+    alone = _market(spark, source).where("competitor_count = 0")
     return alone.withColumns(formulas.fallback_scores()).selectExpr(
         "property_id",
         "business_suitability_score",
@@ -80,9 +80,9 @@ def fallback_scores_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fallback_scores_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_scores_density(spark: SparkSession, source: Source) -> DataFrame:
     """Score the properties without competitors with population density as well, and without clipping."""
-    alone = _market(spark, data_dir).where("competitor_count = 0")
+    alone = _market(spark, source).where("competitor_count = 0")
     return alone.selectExpr("property_id", *(f"{formula} AS {name}" for name, formula in formulas.DENSITY_FALLBACKS.items()))
 
 
@@ -97,14 +97,14 @@ def score_means(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_means_by_label(spark: SparkSession, source: Source) -> DataFrame:
     """Check the scores against the baseline's labels."""
-    return score_means(with_scores(_market(spark, data_dir), "business_suitability_score", "longevity_score"))
+    return score_means(with_scores(_market(spark, source), "business_suitability_score", "longevity_score"))
 
 
-def suitability_heatmap(spark: SparkSession, data_dir: str, cells_per_degree: int = 100) -> DataFrame:
+def suitability_heatmap(spark: SparkSession, source: Source, cells_per_degree: int = 100) -> DataFrame:
     """Sum the raw business scores on a map grid, and say where to centre the map."""
-    scored = formulas.with_raw_scores(_market(spark, data_dir), "business_suitability_score")
+    scored = formulas.with_raw_scores(_market(spark, source), "business_suitability_score")
     shown = scored.where(F.isnotnull("business_score") & usable_position())
     cells = shown.groupBy(
         F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("lat_cell"),
@@ -117,9 +117,9 @@ def suitability_heatmap(spark: SparkSession, data_dir: str, cells_per_degree: in
     return cells.withColumns({f"center_{axis}": shown.agg(F.avg(axis)).scalar() for axis in ("latitude", "longitude")})
 
 
-def top_sites_per_city(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_sites_per_city(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """Shortlist the most suitable properties of each city and category."""
-    scored = formulas.with_fallbacks(with_scores(_market(spark, data_dir), "business_suitability_score"))
+    scored = formulas.with_fallbacks(with_scores(_market(spark, source), "business_suitability_score"))
     candidates = scored.withColumns({"state": state_name(), "city": city_name()}).where(
         "business_suitability_score IS NOT NULL AND state != '' AND city != '' AND category_name != ''"
     )

@@ -12,7 +12,7 @@ from frontage.operators.rows import top_per_key, vocabulary
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.prediction import profile_and_model, scored_properties, with_prediction
 from frontage.sources.store import Store
-from frontage.warehouse.star import DerivedStar, Star
+from frontage.warehouse.star import Source, Star, star_of
 
 OUTLOOKS = {
     SUCCESSFUL: "is likely to succeed",
@@ -34,10 +34,10 @@ def ranked_categories(profile: DataFrame, model: SuccessModel, taxonomy: DataFra
 
 
 def recommend_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
 ) -> DataFrame:
     """Rank the business categories for each property with the saved model."""
-    star = DerivedStar.over(spark, data_dir)
+    star = star_of(spark, source)
     return ranked_categories(*profile_and_model(star, Store.at(spark, output_dir), size), star.raw["type_taxonomy"])
 
 
@@ -69,9 +69,9 @@ def ranked_business_types(star: Star, count: int) -> DataFrame:
     )
 
 
-def recommend_business_types(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def recommend_business_types(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """Recommend business types for each property from their record in its county."""
-    return ranked_business_types(DerivedStar.over(spark, data_dir), count)
+    return ranked_business_types(star_of(spark, source), count)
 
 
 def _sentence(template: str, *values: str, only_if: str = "true") -> Column:
@@ -116,10 +116,10 @@ def summary_text() -> Column:
 
 
 def site_recommendation_summaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
 ) -> DataFrame:
     """Write a plain-language recommendation for every property, beside the figures it rests on."""
-    star, store = DerivedStar.over(spark, data_dir), Store.at(spark, output_dir)
+    star, store = star_of(spark, source), Store.at(spark, output_dir)
     profile, model = profile_and_model(star, store, size)
     scored = scored_properties(profile, model, BoostedTrees.load_importances(store))
     best_use = (

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from frontage.functions.cleaning import finite_sql
-from frontage.runtime import concurrently
+from frontage.runtime import concurrently, locate
 from frontage.sources.csv_files import header_faults, read_csv
 from frontage.sources.schemas import raw_schema, schema_faults
 
@@ -24,16 +24,15 @@ class RawTables:
 
     spark: SparkSession
     folder: str
-    file_format: str = "parquet"
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.{self.file_format}"
+    def path(self, table: str, file_format: str) -> str:
+        return f"{self.folder}/{table}.{file_format}"
 
     def as_delivered(self, table: str) -> DataFrame:
         """A table under its declared schema, with every value as it came."""
-        if self.file_format == "csv":
-            return read_csv(self.spark, table, self.path(table))
-        return self.spark.read.load(self.path(table), self.file_format, raw_schema(table))
+        if self._is_csv(table):
+            return read_csv(self.spark, table, self.path(table, "csv"))
+        return self.spark.read.schema(raw_schema(table)).parquet(self.path(table, "parquet"))
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table under its declared schema, with null for every missing number."""
@@ -49,8 +48,11 @@ class RawTables:
         if faults:
             raise ValueError("; ".join(faults))
 
+    def _is_csv(self, table: str) -> bool:
+        file_system, path = locate(self.spark, self.path(table, "csv"))
+        return file_system.exists(path)
+
     def _faults(self, table: str) -> list[str]:
-        declared = raw_schema(table)
-        if self.file_format == "csv":
-            return header_faults(self.spark, table, self.path(table))
-        return schema_faults(declared, self.spark.read.load(self.path(table), self.file_format).schema)
+        if self._is_csv(table):
+            return header_faults(self.spark, table, self.path(table, "csv"))
+        return schema_faults(raw_schema(table), self.spark.read.parquet(self.path(table, "parquet")).schema)

@@ -16,7 +16,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from frontage.runtime import scratch_folder
+from frontage.runtime import locate, scratch_folder
 
 COMMIT_FILE = "_COMMIT.json"
 
@@ -48,8 +48,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table, under the schema it was written with."""
-        folder = self.folder(name)
-        notes = self._notes_in(folder)
+        folder, notes = self.current(name)
         return self.spark.read.load(folder, notes["file_format"], StructType.fromJson(notes["schema"]))
 
     def publish(self, name: str, fill: Callable[[str], Any], **notes: Any) -> str:
@@ -61,15 +60,19 @@ class Store:
         self._commit(folder, notes)
         return folder
 
+    def record(self, name: str, **notes: Any) -> None:
+        """Commit a version that consists of ``notes`` alone."""
+        self.publish(name, lambda folder: None, **notes)
+
     def exists(self, name: str) -> bool:
         return bool(self._committed(name))
 
-    def folder(self, name: str) -> str:
-        """Where the current version's files are."""
+    def current(self, name: str) -> tuple[str, dict[str, Any]]:
+        """The folder of the current version, and what its writer recorded."""
         versions = self._committed(name)
         if not versions:
             raise FileNotFoundError(f"{name} has not been written under {self.root}")
-        return versions[-1]
+        return versions[-1], self._notes_in(versions[-1])
 
     def notes(self, name: str) -> dict[str, Any]:
         """What the writer of the current version recorded; empty if there is no version."""
@@ -80,16 +83,12 @@ class Store:
         """The committed names of the form ``<name>/<part>``, sorted: a table that grows by appending."""
         return sorted({f"{name}/{folder.split('/')[-2]}" for folder in self._committed(f"{name}/*")})
 
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def _committed(self, pattern: str) -> list[str]:
-        file_system, path = self._locate(f"{self.root}/{pattern}/v*/{COMMIT_FILE}")
+        file_system, path = locate(self.spark, f"{self.root}/{pattern}/v*/{COMMIT_FILE}")
         return sorted(found.getPath().getParent().toString() for found in file_system.globStatus(path) or [])
 
     def _commit(self, folder: str, notes: dict[str, Any]) -> None:
-        file_system, final = self._locate(f"{folder}/{COMMIT_FILE}")
+        file_system, final = locate(self.spark, f"{folder}/{COMMIT_FILE}")
         draft = final.suffix(".draft")
         stream = file_system.create(draft, False)
         try:
@@ -100,7 +99,7 @@ class Store:
             raise OSError(f"could not commit {folder}")
 
     def _notes_in(self, folder: str) -> dict[str, Any]:
-        file_system, path = self._locate(f"{folder}/{COMMIT_FILE}")
+        file_system, path = locate(self.spark, f"{folder}/{COMMIT_FILE}")
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -12,7 +12,7 @@ from frontage.runtime import concurrently, materialize
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.warehouse import tables
-from frontage.warehouse.star import TABLE_IDS, DerivedStar, Star
+from frontage.warehouse.star import TABLE_IDS, Source, Star, star_of
 
 # The ids by which a table refers to others.
 FOREIGN_IDS = {
@@ -127,6 +127,6 @@ def link_report(star: Star) -> DataFrame:
     )
 
 
-def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows that each link of the star schema leaves without a partner."""
-    return link_report(DerivedStar.over(spark, data_dir))
+    return link_report(star_of(spark, source))

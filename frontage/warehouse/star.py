@@ -1,13 +1,13 @@
-"""The star schema as the analysis jobs see it: read from a store, or derived from raw tables on demand."""
+"""The star schema as the analysis jobs see it: in a store, in a database, or derived from raw tables on demand."""
 
 import re
 from abc import ABC, abstractmethod
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from frontage.operators.joins import Lookup
+from frontage.sources.database import Database
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.warehouse import tables
@@ -34,13 +34,13 @@ class Star(ABC):
     def __getitem__(self, table: str) -> DataFrame:
         """One of the tables in :data:`TABLE_IDS`."""
 
-    @abstractmethod
     def listings(self) -> DataFrame:
         """The properties, for jobs that need nothing but what their listings say."""
+        return self["dim_properties"]
 
-    @abstractmethod
     def type_categories(self) -> DataFrame:
-        """The business types that have a category, with that category."""
+        """The business types that have a category, with that category. They are no more than the taxonomy's."""
+        return self["business_types"].where("category_name IS NOT NULL")
 
     @cached_property
     def tract_areas(self) -> Lookup:
@@ -64,11 +64,16 @@ class StoredStar(Star):
     def __getitem__(self, table: str) -> DataFrame:
         return self.store.read(table)
 
-    def listings(self) -> DataFrame:
-        return self["dim_properties"]
 
-    def type_categories(self) -> DataFrame:
-        return self["business_types"].where("category_name IS NOT NULL")
+class DatabaseStar(Star):
+    """The tables as they were published to a relational database."""
+
+    def __init__(self, raw: RawTables, database: Database):
+        super().__init__(raw)
+        self.database = database
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.database.read(self.spark, table, TABLE_IDS[table])
 
 
 class DerivedStar(Star):
@@ -77,10 +82,6 @@ class DerivedStar(Star):
     They are linked by their natural keys; the ids of other tables are looked up only when they are stored.
     """
 
-    @classmethod
-    def over(cls, spark: SparkSession, data_dir: str) -> Self:
-        return cls(RawTables(spark, data_dir))
-
     def __getitem__(self, table: str) -> DataFrame:
         raw = self.raw
         match table:
@@ -104,3 +105,11 @@ class DerivedStar(Star):
     def type_categories(self) -> DataFrame:
         # A semi join keeps the taxonomy's known size, so Spark can plan to broadcast the result.
         return self.raw["type_taxonomy"].join(self["categories"], "category_name", "semi")
+
+
+# What an analysis job reads: a folder of raw tables, or a warehouse that is already loaded.
+Source = str | Star
+
+
+def star_of(spark: SparkSession, source: Source) -> Star:
+    return source if isinstance(source, Star) else DerivedStar(RawTables(spark, source))

@@ -11,7 +11,7 @@ from frontage.functions import cleaning, measures
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import column_quantiles, lower_median
 from frontage.operators.rows import latest_per_key, without_repeats
-from frontage.runtime import materialize
+from frontage.runtime import materialize_with
 
 # Warehouse column -> SQL over the census columns. Pacific Islanders are also counted among Asians.
 RESIDENT_COUNTS = {
@@ -99,12 +99,16 @@ def demographics(lookups: DataFrame, areas: DataFrame | Lookup) -> DataFrame:
         "median_household_income",
         *(F.expr(f"{source} AS {name}") for name, source in RESIDENT_COUNTS.items()),
     )
-    current = materialize(join_lookup(current, areas, ["census_tract"], "property_id"))
-    mean_income = F.lit(current.agg(F.avg("median_household_income")).first()[0]).cast("double")
+    current, overall = materialize_with(
+        join_lookup(current, areas, ["census_tract"], "property_id"),
+        rows=F.count("*"),
+        mean_income=F.avg("median_household_income"),
+    )
+    mean_income = F.lit(overall["mean_income"]).cast("double")
     figures = current.withColumns(
         {"population_density": measures.population_density(), **measures.income_adjusted_spending(mean_income)}
     )
-    medians = column_quantiles(figures, TRACT_FIGURES, {"median": lower_median()})
+    medians = column_quantiles(figures, TRACT_FIGURES, {"median": lower_median()}, row_count=overall["rows"])
     kept = latest_per_key(figures.where("census_tract IS NOT NULL"), "census_tract", "property_id")
     kept = kept.select("census_tract", demographic_id(), *TRACT_FIGURES)
     return kept.fillna({name: found["median"] for name, found in medians.items()}) if medians else kept
@@ -185,10 +189,10 @@ def clean_search_results(search_results: DataFrame) -> DataFrame:
 
 def competitors(search_results: DataFrame) -> DataFrame:
     """One cleaned row per competitor, with spending relative to the mean income of them all."""
-    rows = without_repeats(search_results, "competitor_id")
-    mean_income = rows.agg(F.avg("median_household_income")).scalar()
+    incomes = search_results.select("competitor_id", "median_household_income").distinct()
+    mean_income = incomes.agg(F.avg("median_household_income")).scalar()
     return (
-        clean_search_results(rows)
+        clean_search_results(without_repeats(search_results, "competitor_id"))
         .withColumn("mean_income", mean_income)
         .withColumns(measures.income_adjusted_spending(F.col("mean_income")))
         .select("competitor_id", "property_id", "name", "business_type_name", *COMPETITOR_FIGURES)
