@@ -20,12 +20,8 @@ def _used_by(sql: str) -> list[str]:
     return list(dict.fromkeys(used for name in direct for used in [*_used_by(_texts()[name]), name]))
 
 
-def with_definitions(sql: str) -> str:
-    """``sql`` as one statement that needs only the raw tables."""
-    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{_texts()[name]})" for name in _used_by(sql))
-    return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
-
-
 def definition(name: str) -> str:
-    """The self-contained SQL of a named result."""
-    return with_definitions(_texts()[name])
+    """The SQL of a named result, as one statement that needs only the raw tables."""
+    sql = _texts()[name]
+    steps = ",\n".join(f"{used} AS MATERIALIZED (\n{_texts()[used]})" for used in _used_by(sql))
+    return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql

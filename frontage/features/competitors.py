@@ -120,8 +120,9 @@ def scaled_features(table: DataFrame) -> DataFrame:
 
 def label_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every competitor, of any type, as Successful, Potential or Not Successful."""
-    rows = tables.clean_search_results(without_repeats(RawTables(spark, data_dir)["competitor_places"], "competitor_id"))
-    return rows.select("competitor_id", success_category().alias("success_category")).withColumn("success_code", success_code())
+    rows = without_repeats(RawTables(spark, data_dir)["competitor_places"], "competitor_id")
+    labels = tables.clean_search_results(rows).select("competitor_id", success_category().alias("success_category"))
+    return labels.withColumn("success_code", success_code())
 
 
 def competitor_training_table(spark: SparkSession, source: Source) -> DataFrame:

@@ -119,4 +119,5 @@ def property_model_features(spark: SparkSession, source: Source) -> DataFrame:
     features = features.select("property_id", "category_name", "foot_traffic_proxy", "competitor_count", *magnitudes)
     features, ranges = materialize_with_ranges(features, magnitudes)
     encoded = with_sorted_codes(features, "category_name", "category_encoded", "property_id")
-    return encoded.withColumns({name: ranges[name].unit(name) for name in magnitudes}).select("property_id", *SHARED_FEATURES)
+    scaled = encoded.withColumns({name: ranges[name].unit(name) for name in magnitudes})
+    return scaled.select("property_id", *SHARED_FEATURES)

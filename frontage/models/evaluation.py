@@ -24,7 +24,8 @@ def label_report(rows: DataFrame, truth: str = "success_category", prediction: s
         for label in LABELS
     )
     accuracy = _ratio(f"count_if({truth} = {prediction})", "count(*)")
-    labels = rows.selectExpr(f"array({tallies}) AS tallies", f"{accuracy} AS accuracy").select(F.inline("tallies"), "accuracy")
+    overall = rows.selectExpr(f"array({tallies}) AS tallies", f"{accuracy} AS accuracy")
+    labels = overall.select(F.inline("tallies"), "accuracy")
     weighted_lines = labels.selectExpr(
         f"{_ratio('hits', 'predicted')} AS precision_score",
         f"{_ratio('hits', 'support')} AS recall_score",

@@ -109,13 +109,15 @@ def _synthesize(originals: DataFrame, counts: dict[str, tuple[int, int]], width:
 
 def write_balance(store: Store, counts: dict[str, tuple[int, int]]) -> None:
     records = [(label, *sizes) for label, sizes in counts.items()]
-    store.write("label_balance", literal_table(store.spark, records, "success_category string, rows_before long, rows_after long"))
+    columns = "success_category string, rows_before long, rows_after long"
+    store.write("label_balance", literal_table(store.spark, records, columns))
 
 
 def oversample_minority_labels(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Balance the scaled training rows, and store the label counts before and after."""
     training = scaled_features(training_table(star_of(spark, source))).where(~held_out("competitor_id"))
     density = column_ranges(training, ["population_density"])["population_density"].unit("population_density")
-    balanced, counts = oversample(training.withColumn("population_density", density).fillna(0.0, SHARED_FEATURES), SHARED_FEATURES)
+    complete = training.withColumn("population_density", density).fillna(0.0, SHARED_FEATURES)
+    balanced, counts = oversample(complete, SHARED_FEATURES)
     write_balance(Store.at(spark, output_dir), counts)
     return balanced

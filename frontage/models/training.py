@@ -130,37 +130,45 @@ def write_held_out_predictions(data: Dataset, model: SuccessModel, store: Store,
 
 
 def competitor_success_model(
-    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
 ) -> DataFrame:
     """Train, save and evaluate the boosted model that properties are scored with."""
     data, store = Dataset.of(star_of(spark, source)), Store.at(spark, output_dir)
-    model = data.fit_boosted(size)
-    _, predictions = concurrently(spark, [lambda: model.save(store), lambda: write_held_out_predictions(data, model, store)])
+    model = data.fit_boosted(boosting_size)
+    _, predictions = concurrently(
+        spark, [lambda: model.save(store), lambda: write_held_out_predictions(data, model, store)]
+    )
     return predictions
 
 
 def boosted_after_oversampling(
-    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
 ) -> DataFrame:
     """Train the boosted model on balanced labels, trading accuracy for finding more successful businesses."""
     data, store = Dataset.of(star_of(spark, source)), Store.at(spark, output_dir)
-    return data.evaluate(data.fit_balanced(size, store), store, "balanced_model")
+    return data.evaluate(data.fit_balanced(boosting_size, store), store, "balanced_model")
 
 
 def forest_all_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, size: ForestSize = FOREST_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, forest_size: ForestSize = FOREST_SIZES["short"]
 ) -> DataFrame:
     """Train and evaluate a forest that also sees a business's own ratings, sentiment and age."""
     data = Dataset.of(star_of(spark, source))
-    return data.evaluate(data.fit_forest(ALL_FEATURES, size), Store.at(spark, output_dir), "all_feature_forest")
+    return data.evaluate(data.fit_forest(ALL_FEATURES, forest_size), Store.at(spark, output_dir), "all_feature_forest")
 
 
 def forest_site_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, size: ForestSize = FOREST_SIZES["short"]
+    spark: SparkSession, source: Source, output_dir: str | None = None, forest_size: ForestSize = FOREST_SIZES["short"]
 ) -> DataFrame:
     """Train and evaluate a forest that sees only what is known of a vacant site."""
     data = Dataset.of(star_of(spark, source))
-    return data.evaluate(data.fit_forest(SITE_FEATURES, size), Store.at(spark, output_dir), "site_forest")
+    return data.evaluate(data.fit_forest(SITE_FEATURES, forest_size), Store.at(spark, output_dir), "site_forest")
 
 
 def model_comparison(

@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "root AS a", "component AS b", f"transform(region, at -> at div {REGION_GROWTH}) AS region"
     )
     merged = connected_components(seams.distinct()).toDF("component", "merged")
-    return join_lookup(labels, merged, ["component"], "node").selectExpr("node", "coalesce(merged, component) AS component")
+    relabelled = join_lookup(labels, merged, ["component"], "node")
+    return relabelled.selectExpr("node", "coalesce(merged, component) AS component")
 
 
 def _union_find() -> Callable:

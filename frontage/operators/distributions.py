@@ -25,7 +25,7 @@ class Bins(NamedTuple):
     @classmethod
     def spanning(cls, values: Range, count: int) -> Self:
         margin = 0.5 if values.is_flat else 0.0
-        return cls(values.low - margin, values.high + margin, count)
+        return cls((values.low or 0.0) - margin, (values.high or 0.0) + margin, count)
 
     def number_of(self, column: str) -> Column:
         position = F.floor((F.col(column) - self.low) / (self.high - self.low) * self.count)
@@ -49,7 +49,8 @@ def histograms(rows: DataFrame, bins: Mapping[str, Bins], tallies: Mapping[str,
 
 def tally_bins(binned: DataFrame, bins: Mapping[str, Bins], tallies: Mapping[str, str]) -> DataFrame:
     """Sum rows that carry a ``feature`` and a ``bin_no``, and add the edges and the empty bins."""
-    sums = binned.groupBy("feature", "bin_no").agg(*(F.expr(f"sum({term}) AS {name}") for name, term in tallies.items()))
+    totals = [F.expr(f"sum({term}) AS {name}") for name, term in tallies.items()]
+    sums = binned.groupBy("feature", "bin_no").agg(*totals)
     edges = literal_table(
         binned.sparkSession,
         [(name, i, of.edge(i), of.edge(i + 1)) for name, of in bins.items() for i in range(of.count)],

@@ -83,7 +83,8 @@ class KdTree:
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             some, their_reach = queries[first : first + QUERIES_AT_ONCE], reach[first : first + QUERIES_AT_ONCE]
             self._scan(points, some, their_reach, k, np.arange(len(some)), self._home_leaves(some))
-            asker, point, distance = self._scan(points, some, their_reach, k, *self.leaves_in_reach(some, their_reach, k))
+            visits = self.leaves_in_reach(some, their_reach, k)
+            asker, point, distance = self._scan(points, some, their_reach, k, *visits)
             found.append((asker + first, point, distance))
         return tuple(map(np.concatenate, zip(*found)))
 

@@ -47,6 +47,11 @@ def without_repeats(rows: DataFrame, key: str) -> DataFrame:
     return top_per_key(rows, [key], [key], 1)
 
 
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """A preview that is the same on every run: the first rows in the order of their columns."""
+    return rows.orderBy(*rows.columns).limit(count)
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -9,7 +9,8 @@ from frontage.operators import distributions
 from frontage.operators.distributions import Bins, histograms, spanning_bins, tally_bins
 from frontage.operators.scaling import column_ranges, materialize_with_ranges
 from frontage.runtime import concurrently, materialize, materialize_with
-from frontage.scoring.formulas import scaled_market
+from frontage.scoring.formulas import scaled_market, with_raw_scores, with_scores
+from frontage.scoring.market import EQUAL_CATEGORY_WEIGHT, baseline_market
 from frontage.warehouse.star import Source, star_of
 
 # Feature -> number of bins.
@@ -17,6 +18,9 @@ COMPETITOR_BINS = {"distance_to_station_km": 20, "weighted_rating": 30, "busines
 RIVALRY_BINS = {"competitor_count": 20}
 SATURATION_BINS = {"competitor_density": 30, "market_saturation_index": 20}
 
+# Figure -> the number of its cell along that axis.
+SCATTER_AXES = {"competitor_density": "density_cell", "business_score": "score_cell"}
+
 CURVE_MEASURES = ["weighted_rating", "user_ratings_total", "business_age", "aggregate_sentiment"]
 
 
@@ -35,7 +39,9 @@ def review_count_histogram(spark: SparkSession, source: Source, up_to: int = 500
     known = labelled_competitors(star_of(spark, source)).where("user_ratings_total IS NOT NULL")
     counts, figures = materialize_with(known.groupBy("user_ratings_total").count(), rows=F.sum("count"))
     binned = counts.where(F.col("user_ratings_total").between(0, up_to)).selectExpr(
-        "'user_ratings_total' AS feature", f"int(least(user_ratings_total * {bins}L div {up_to}, {bins - 1})) AS bin_no", "count"
+        "'user_ratings_total' AS feature",
+        f"int(least(user_ratings_total * {bins}L div {up_to}, {bins - 1})) AS bin_no",
+        "count",
     )
     tallied = tally_bins(binned, {"user_ratings_total": Bins(0.0, float(up_to), bins)}, {"row_count": "count"})
     return tallied.drop("feature").withColumn("row_share", F.try_divide("row_count", F.lit(figures["rows"] or 0)))
@@ -45,10 +51,31 @@ def saturation_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Bin the properties by competitor density and by saturation, apart for those without competitors."""
     market = scaled_market(market_profile(star_of(spark, source), traffic=False))
     bins = spanning_bins(column_ranges(market, list(SATURATION_BINS)), SATURATION_BINS)
-    tallies = {"property_count": "1", "with_competitors": "has_competitors", "without_competitors": "1 - has_competitors"}
+    tallies = {
+        "property_count": "1",
+        "with_competitors": "has_competitors",
+        "without_competitors": "1 - has_competitors",
+    }
     return histograms(market, bins, tallies)
 
 
+def suitability_by_density(spark: SparkSession, source: Source, cells_per_side: int = 50) -> DataFrame:
+    """Set the raw business score against competitor density, with the mean category fit as the colour.
+
+    A scatter plot cannot show millions of properties, so they are pooled into the cells of a grid.
+    """
+    market = with_raw_scores(baseline_market(spark, source), "business_suitability_score")
+    shown = with_scores(market.withColumn("category_weight", F.lit(EQUAL_CATEGORY_WEIGHT)), "category_fit_score")
+    shown = shown.where("business_score IS NOT NULL")
+    ranges = column_ranges(shown, list(SCATTER_AXES))
+    bins = {axis: Bins.spanning(extent, cells_per_side) for axis, extent in ranges.items()}
+    cells = [bins[axis].number_of(axis).alias(cell) for axis, cell in SCATTER_AXES.items()]
+    return shown.groupBy(*cells).agg(
+        F.count("*").alias("property_count"),
+        *(F.avg(figure).alias(f"mean_{figure}") for figure in (*SCATTER_AXES, "category_fit_score")),
+    )
+
+
 def density_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate smooth distributions of the competitor measures and of market saturation."""
     star = star_of(spark, source)

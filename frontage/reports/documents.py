@@ -14,10 +14,10 @@ def site_documents(star: Star, strongest: int) -> DataFrame:
     """Each property with its location and its competition: how many, and the best rated of them."""
     competitors = star["competitors"].where("property_id IS NOT NULL")
     counts = competitors.groupBy("property_id").count()
-    best = top_per_key(competitors, ["property_id"], [F.desc_nulls_last("weighted_rating"), "competitor_id"], strongest, "rank")
-    listed = best.groupBy("property_id").agg(
-        F.expr("sort_array(collect_list(struct(rank, competitor_id, coalesce(name, '') AS name, weighted_rating))) AS best")
-    )
+    best_first = [F.desc_nulls_last("weighted_rating"), "competitor_id"]
+    best = top_per_key(competitors, ["property_id"], best_first, strongest, "rank")
+    entry = F.expr("struct(rank, competitor_id, coalesce(name, '') AS name, weighted_rating)")
+    listed = best.groupBy("property_id").agg(F.sort_array(F.collect_list(entry)).alias("best"))
     return (
         star.listings()
         .join(star["dim_traffic"].select("property_id", "nearest_station"), "property_id", "left")
@@ -34,7 +34,9 @@ def site_documents(star: Star, strongest: int) -> DataFrame:
     )
 
 
-def export_site_documents(spark: SparkSession, source: Source, output_dir: str | None = None, strongest: int = 5) -> DataFrame:
+def export_site_documents(
+    spark: SparkSession, source: Source, output_dir: str | None = None, strongest: int = 5
+) -> DataFrame:
     """Write the documents as JSON lines, replacing the last export, and read them back as flat rows."""
     documents = site_documents(star_of(spark, source), strongest)
     return Store.at(spark, output_dir).write(EXPORT, documents, "json").selectExpr(

@@ -9,6 +9,7 @@ from frontage.functions.cleaning import city_name, state_name
 from frontage.functions.labels import POTENTIAL, SUCCESSFUL, label_share
 from frontage.functions.measures import SITE_SPENDING, site_spending
 from frontage.operators.quantiles import QUARTILES, column_quantiles, quantile, with_ranks
+from frontage.operators.rows import literal_table
 from frontage.runtime import concurrently, materialize
 from frontage.spatial.proximity import categorized_places
 from frontage.warehouse.star import Source, star_of
@@ -39,7 +40,7 @@ def success_by_income_and_traffic(spark: SparkSession, source: Source) -> DataFr
 
 
 def tract_category_demand(spark: SparkSession, source: Source) -> DataFrame:
-    """Find underserved markets: the spending that each business of a tract and category would get if one more opened."""
+    """Find underserved markets: the spending per business of a tract and category, if one more opened."""
     star, market = star_of(spark, source), ["census_tract", "category_name"]
     counted = categorized_places(star.raw).groupBy(*market).agg(F.count("*").alias("place_count"))
     supply, tracts = concurrently(spark, [lambda: materialize(counted), lambda: star.sql(TRACT_SQL)])
@@ -87,6 +88,9 @@ def market_dashboard(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*area, "value")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
     )
+    # The overall row is there even when no property is.
+    nothing = literal_table(spark, [("all", ALL_AREAS, ALL_AREAS)], "area_level string, state string, city string")
+    per_price = per_price.unionByName(nothing.withColumns(dict.fromkeys(sums, F.lit(0))), allowMissingColumns=True)
     return with_ranks(per_price, area).groupBy(*area).agg(
         F.expr("sum(sites) AS property_count"),
         F.expr("sum(contested) AS with_competitors"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontage.features.competitors import SUCCESS_MEASURES, labelled_competitors, training_table
-from frontage.features.properties import market_profile, published_profile, with_category_spending
+from frontage.features.properties import market_profile, published_profile, with_category_spending, with_competition
 from frontage.operators.rows import long_form, stacked
 from frontage.operators.statistics import correlations, describe, label_counts, null_counts, with_every_feature
 from frontage.runtime import concurrently, materialize
@@ -27,6 +27,12 @@ def success_label_counts(spark: SparkSession, source: Source) -> DataFrame:
     return label_counts(labelled_competitors(star_of(spark, source)), "success_category", "competitor_count")
 
 
+def competition_presence_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many properties have competitors, and how many must do with fallback scores."""
+    star = star_of(spark, source)
+    return label_counts(with_competition(star.listings(), star), "has_competitors", "property_count")
+
+
 def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count what is still missing, after cleaning, in each column of the competitors and the property profile."""
     star = star_of(spark, source)
@@ -92,4 +98,5 @@ def drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
 def feature_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     """Check whether the properties being scored resemble the competitors that the model learned from."""
     star = star_of(spark, source)
-    return drift(*concurrently(spark, [lambda: training_table(star), lambda: with_category_spending(market_profile(star))]))
+    training, profile = concurrently(spark, [lambda: training_table(star), lambda: market_profile(star)])
+    return drift(training, with_category_spending(profile))

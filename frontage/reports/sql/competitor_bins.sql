@@ -11,6 +11,7 @@ WITH observed AS (
            unnest(range(bins))::INT AS bin_no
     FROM observed WHERE x IS NOT NULL GROUP BY feature, bins
 )
-SELECT feature, bin_no, low + (high - low) * bin_no / bins AS bin_low, low + (high - low) * (bin_no + 1) / bins AS bin_high,
+SELECT feature, bin_no, low + (high - low) * bin_no / bins AS bin_low,
+       low + (high - low) * (bin_no + 1) / bins AS bin_high,
        count(x) FILTER (least(floor((x - low) / (high - low) * bins), bins - 1) = bin_no) AS row_count
 FROM edges JOIN observed USING (feature, bins) GROUP BY ALL

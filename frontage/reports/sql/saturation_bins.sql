@@ -11,7 +11,9 @@ WITH observed AS (
     SELECT *, least(floor((x - low) / (high - low) * bins), bins - 1) = bin_no AS inside
     FROM edges JOIN observed USING (feature, bins)
 )
-SELECT feature, bin_no, low + (high - low) * bin_no / bins AS bin_low, low + (high - low) * (bin_no + 1) / bins AS bin_high,
-       count(*) FILTER (inside) AS property_count, count(*) FILTER (inside AND competitor_count > 0) AS with_competitors,
+SELECT feature, bin_no, low + (high - low) * bin_no / bins AS bin_low,
+       low + (high - low) * (bin_no + 1) / bins AS bin_high,
+       count(*) FILTER (inside) AS property_count,
+       count(*) FILTER (inside AND competitor_count > 0) AS with_competitors,
        count(*) FILTER (inside AND competitor_count = 0) AS without_competitors
 FROM placed GROUP BY ALL

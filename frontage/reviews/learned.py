@@ -40,7 +40,8 @@ def learned_sentiment(reviews: DataFrame) -> DataFrame:
         negative=F.expr("count_if(NOT is_positive AND NOT held_out)"),
     )
     if seen["positive"] and seen["negative"]:
-        examples = featured.where("NOT held_out AND is_positive IS NOT NULL").selectExpr("features", "double(is_positive) AS label")
+        taught_by = featured.where("NOT held_out AND is_positive IS NOT NULL")
+        examples = taught_by.selectExpr("features", "double(is_positive) AS label")
         featured, chance = NaiveBayes().fit(examples).transform(featured), vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((seen["positive"] + 1) / (seen["positive"] + seen["negative"] + 2))
@@ -49,7 +50,8 @@ def learned_sentiment(reviews: DataFrame) -> DataFrame:
 
 def held_out_auc(scored: DataFrame) -> float:
     """The area under the ROC curve over the labelled reviews that the model has not seen."""
-    tested = scored.where("held_out AND is_positive IS NOT NULL").selectExpr("sentiment", "double(is_positive) AS label")
+    unseen = scored.where("held_out AND is_positive IS NOT NULL")
+    tested = unseen.selectExpr("sentiment", "double(is_positive) AS label")
     return BinaryClassificationEvaluator(rawPredictionCol="sentiment").evaluate(tested)
 
 

@@ -59,4 +59,5 @@ def place_review_summary(spark: SparkSession, data_dir: str, as_of: date = date(
         )
     )
     age = F.datediff(F.lit(as_of), utc_date("first_posted_at")) / DAYS_PER_YEAR
-    return places.withColumns({"aggregate_sentiment": aggregate_sentiment(), "business_age": age}).drop("first_posted_at")
+    summaries = places.withColumns({"aggregate_sentiment": aggregate_sentiment(), "business_age": age})
+    return summaries.drop("first_posted_at")

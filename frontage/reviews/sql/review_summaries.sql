@@ -1,6 +1,7 @@
 -- The rating, sentiment and age that each business's reviews give it.
 WITH reviews AS (
-    SELECT DISTINCT *, stars BETWEEN 1 AND 5 AS rated FROM place_reviews JOIN review_polarity USING (review_id, place_id)
+    SELECT DISTINCT *, stars BETWEEN 1 AND 5 AS rated
+    FROM place_reviews JOIN review_polarity USING (review_id, place_id)
 )
 SELECT place_id, count(*) AS review_count,
        coalesce(sum(stars) FILTER (rated), 0) / (count(*) FILTER (rated) + 1) AS weighted_rating,

@@ -130,9 +130,8 @@ def fallback_scores() -> Mapping[str, Column]:
 def with_fallbacks(scored: DataFrame) -> DataFrame:
     """For properties without competitors, replace each score by its fallback where that is known."""
     is_alone, present = F.col("competitor_count") == 0, scored.columns
-    return scored.withColumns(
-        {name: F.coalesce(F.when(is_alone, score), name) for name, score in fallback_scores().items() if name in present}
-    )
+    stand_ins = {name: F.when(is_alone, score) for name, score in fallback_scores().items() if name in present}
+    return scored.withColumns({name: F.coalesce(stand_in, name) for name, stand_in in stand_ins.items()})
 
 
 def with_baseline_prediction(profile: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ from frontage.scoring import formulas
 from frontage.scoring.formulas import scaled_market, with_baseline_prediction, with_scores
 from frontage.warehouse.star import Source, star_of
 
+EQUAL_CATEGORY_WEIGHT = 1 / len(SHARED_FEATURES)
 
-def _market(spark: SparkSession, source: Source, traffic: bool = True) -> DataFrame:
+
+def baseline_market(spark: SparkSession, source: Source, traffic: bool = True) -> DataFrame:
+    """Each property's scaled market figures, with the baseline's prediction."""
     return with_baseline_prediction(scaled_market(market_profile(star_of(spark, source), traffic)))
 
 
@@ -28,7 +31,7 @@ def baseline_property_labels(spark: SparkSession, source: Source) -> DataFrame:
 
 def market_saturation(spark: SparkSession, source: Source) -> DataFrame:
     """Measure from 0 to 10 how crowded each property's market is."""
-    return _market(spark, source, traffic=False).select(
+    return baseline_market(spark, source, traffic=False).select(
         "property_id",
         "competitor_count",
         "estimated_area",
@@ -41,13 +44,13 @@ def market_saturation(spark: SparkSession, source: Source) -> DataFrame:
 
 def foot_traffic_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score from 1 to 100 how many people can be expected to pass each property."""
-    scored = with_scores(_market(spark, source), "expected_foot_traffic")
+    scored = with_scores(baseline_market(spark, source), "expected_foot_traffic")
     return scored.select("property_id", "raw_expected_foot_traffic", "expected_foot_traffic")
 
 
 def suitability_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score how well a business would do at each property (1 to 100) and how long it would last (1 to 10)."""
-    return with_scores(_market(spark, source), "business_suitability_score", "longevity_score").selectExpr(
+    return with_scores(baseline_market(spark, source), "business_suitability_score", "longevity_score").selectExpr(
         "property_id",
         "successful_prob",
         f"{formulas.TRAFFIC} AS transformed_traffic",
@@ -58,18 +61,21 @@ def suitability_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def category_fit_scores(spark: SparkSession, source: Source, category_weight: float = 1 / len(SHARED_FEATURES)) -> DataFrame:
+def category_fit_scores(
+    spark: SparkSession, source: Source, category_weight: float = EQUAL_CATEGORY_WEIGHT
+) -> DataFrame:
     """Score from 1 to 10 how well each property's category suits its market.
 
     ``category_weight`` is the category's share of a model's feature importance; by default an equal share.
     """
-    market = _market(spark, source, traffic=False).withColumn("category_weight", F.lit(category_weight))
-    return with_scores(market, "category_fit_score").select("property_id", "raw_category_fit_score", "category_fit_score")
+    market = baseline_market(spark, source, traffic=False).withColumn("category_weight", F.lit(category_weight))
+    scored = with_scores(market, "category_fit_score")
+    return scored.select("property_id", "raw_category_fit_score", "category_fit_score")
 
 
 def fallback_scores_clipped(spark: SparkSession, source: Source) -> DataFrame:
     """Score the properties without competitors from price, income and traffic, within the usual ranges."""
-    alone = _market(spark, source).where("competitor_count = 0")
+    alone = baseline_market(spark, source).where("competitor_count = 0")
     return alone.withColumns(formulas.fallback_scores()).selectExpr(
         "property_id",
         "business_suitability_score",
@@ -82,8 +88,9 @@ def fallback_scores_clipped(spark: SparkSession, source: Source) -> DataFrame:
 
 def fallback_scores_density(spark: SparkSession, source: Source) -> DataFrame:
     """Score the properties without competitors with population density as well, and without clipping."""
-    alone = _market(spark, source).where("competitor_count = 0")
-    return alone.selectExpr("property_id", *(f"{formula} AS {name}" for name, formula in formulas.DENSITY_FALLBACKS.items()))
+    alone = baseline_market(spark, source).where("competitor_count = 0")
+    scores = [f"{formula} AS {name}" for name, formula in formulas.DENSITY_FALLBACKS.items()]
+    return alone.selectExpr("property_id", *scores)
 
 
 def score_means(scored: DataFrame) -> DataFrame:
@@ -99,12 +106,12 @@ def score_means(scored: DataFrame) -> DataFrame:
 
 def score_means_by_label(spark: SparkSession, source: Source) -> DataFrame:
     """Check the scores against the baseline's labels."""
-    return score_means(with_scores(_market(spark, source), "business_suitability_score", "longevity_score"))
+    return score_means(with_scores(baseline_market(spark, source), "business_suitability_score", "longevity_score"))
 
 
 def suitability_heatmap(spark: SparkSession, source: Source, cells_per_degree: int = 100) -> DataFrame:
     """Sum the raw business scores on a map grid, and say where to centre the map."""
-    scored = formulas.with_raw_scores(_market(spark, source), "business_suitability_score")
+    scored = formulas.with_raw_scores(baseline_market(spark, source), "business_suitability_score")
     shown = scored.where(F.isnotnull("business_score") & usable_position())
     cells = shown.groupBy(
         F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("lat_cell"),
@@ -119,7 +126,7 @@ def suitability_heatmap(spark: SparkSession, source: Source, cells_per_degree: i
 
 def top_sites_per_city(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """Shortlist the most suitable properties of each city and category."""
-    scored = formulas.with_fallbacks(with_scores(_market(spark, source), "business_suitability_score"))
+    scored = formulas.with_fallbacks(with_scores(baseline_market(spark, source), "business_suitability_score"))
     candidates = scored.withColumns({"state": state_name(), "city": city_name()}).where(
         "business_suitability_score IS NOT NULL AND state != '' AND city != '' AND category_name != ''"
     )

@@ -1,6 +1,6 @@
 """What to open at each property, and a few sentences that say why."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frontage.features.competitors import labelled_competitors
@@ -30,15 +30,20 @@ def ranked_categories(profile: DataFrame, model: SuccessModel, taxonomy: DataFra
     chances = with_prediction(as_if, model).selectExpr(
         "property_id", "category_name", "category_name <=> listed_category AS is_listed_category", "successful_prob"
     )
-    return top_per_key(chances, ["property_id"], [F.desc("successful_prob"), "category_name"], len(categories), "category_rank")
+    best_first = Window.partitionBy("property_id").orderBy(F.desc("successful_prob"), "category_name")
+    return chances.withColumn("category_rank", F.row_number().over(best_first))
 
 
 def recommend_categories(
-    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
 ) -> DataFrame:
     """Rank the business categories for each property with the saved model."""
     star = star_of(spark, source)
-    return ranked_categories(*profile_and_model(star, Store.at(spark, output_dir), size), star.raw["type_taxonomy"])
+    profile, model = profile_and_model(star, Store.at(spark, output_dir), boosting_size)
+    return ranked_categories(profile, model, star.raw["type_taxonomy"])
 
 
 def ranked_business_types(star: Star, count: int) -> DataFrame:
@@ -57,7 +62,7 @@ def ranked_business_types(star: Star, count: int) -> DataFrame:
         F.count("*").alias("evidence_count"),
         F.expr(f"(count_if(success_category = '{SUCCESSFUL}') + 1) / (count(*) + {len(LABELS)}) AS success_rate"),
     )
-    best_first = F.struct(-F.col("success_rate"), "business_type_name", "evidence_count", "success_rate")
+    best_first = F.expr("struct(-success_rate AS shortfall, business_type_name, evidence_count, success_rate)")
     by_county = Lookup.of(records.groupBy("county").agg(F.sort_array(F.collect_list(best_first)).alias("candidates")))
     taken = labelled.groupBy("property_id").agg(F.collect_set("business_type_name").alias("taken"))
 
@@ -65,7 +70,8 @@ def ranked_business_types(star: Star, count: int) -> DataFrame:
     return (
         join_lookup(sites.join(taken, "property_id", "left"), by_county, ["county"], "property_id", "inner")
         .selectExpr("property_id", f"posexplode(slice({open_types}, 1, {count})) AS (position, type)")
-        .selectExpr("property_id", "position + 1 AS type_rank", "type.business_type_name", "type.evidence_count", "type.success_rate")
+        .selectExpr("property_id", "position + 1 AS type_rank", "type.*")
+        .drop("shortfall")
     )
 
 
@@ -82,7 +88,8 @@ def _sentence(template: str, *values: str, only_if: str = "true") -> Column:
 
 def summary_text() -> Column:
     """A short recommendation, from a scored property and its ``recommended_category``."""
-    outlook = "CASE success_prediction " + " ".join(f"WHEN '{label}' THEN '{text}'" for label, text in OUTLOOKS.items()) + " END"
+    phrases = " ".join(f"WHEN '{label}' THEN '{text}'" for label, text in OUTLOOKS.items())
+    outlook = f"CASE success_prediction {phrases} END"
     kind = "concat_ws(' ', lower(size_category), nullif(trim(category_name), ''))"
     town = "coalesce(' in ' || initcap(nullif(trim(city), '')), '')"
     return F.concat_ws(
@@ -90,7 +97,10 @@ def summary_text() -> Column:
         _sentence("A business at this %s property%s %s.", kind, town, outlook),
         _sentence("It scores %.1f of 100 for suitability.", "business_suitability_score"),
         _sentence("Its staying power is %.1f of 10.", "longevity_score"),
-        _sentence("No competitors were found, so the scores rest on price, income and traffic.", only_if="competitor_count = 0"),
+        _sentence(
+            "No competitors were found, so the scores rest on price, income and traffic.",
+            only_if="competitor_count = 0",
+        ),
         _sentence(
             "It faces %,d %s, and market saturation is %.1f of 10.",
             "competitor_count",
@@ -98,7 +108,11 @@ def summary_text() -> Column:
             "market_saturation_index",
             only_if="competitor_count > 0",
         ),
-        _sentence("Its tract has %,.0f residents, with a median income of $%,.0f.", "total_population", "median_household_income"),
+        _sentence(
+            "Its tract has %,.0f residents, with a median income of $%,.0f.",
+            "total_population",
+            "median_household_income",
+        ),
         _sentence(
             "The nearest station, %s, is about %.1f km away.",
             "nearest_station",
@@ -116,11 +130,14 @@ def summary_text() -> Column:
 
 
 def site_recommendation_summaries(
-    spark: SparkSession, source: Source, output_dir: str | None = None, size: BoostingSize = BOOSTING_SIZES["short"]
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
 ) -> DataFrame:
     """Write a plain-language recommendation for every property, beside the figures it rests on."""
     star, store = star_of(spark, source), Store.at(spark, output_dir)
-    profile, model = profile_and_model(star, store, size)
+    profile, model = profile_and_model(star, store, boosting_size)
     scored = scored_properties(profile, model, BoostedTrees.load_importances(store))
     best_use = (
         ranked_categories(profile, model, star.raw["type_taxonomy"])

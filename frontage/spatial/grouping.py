@@ -20,8 +20,8 @@ def merge_duplicate_places(spark: SparkSession, data_dir: str, within_m: float =
     can_link = usable_position() & F.isnotnull("name_key")
 
     linked = with_clusters(places.where(can_link).withColumns(cartesian()), "place_id", within_m, ["name_key"])
-    businesses = linked.selectExpr("place_id", "cluster_id AS business_id")
-    businesses = materialize(businesses.unionByName(places.where(~can_link).selectExpr("place_id", "place_id AS business_id")))
+    loners = places.where(~can_link).selectExpr("place_id", "place_id AS business_id")
+    businesses = materialize(linked.selectExpr("place_id", "cluster_id AS business_id").unionByName(loners))
     merged = businesses.groupBy("business_id").agg(F.count("*").alias("place_count")).where("place_count > 1")
     return join_lookup(businesses, merged, ["business_id"], "place_id").selectExpr(
         "place_id", "business_id", "coalesce(place_count, 1) AS place_count"
@@ -31,7 +31,8 @@ def merge_duplicate_places(spark: SparkSession, data_dir: str, within_m: float =
 def business_districts(spark: SparkSession, data_dir: str, within_m: float = 100.0) -> DataFrame:
     """Group businesses that are chained by short distances into districts, and say how well each does."""
     places = tables.places(RawTables(spark, data_dir)["competitor_places"]).where(usable_position())
-    places = materialize(places.select("place_id", "latitude", "longitude", success_category().alias("success_category")))
+    label = success_category().alias("success_category")
+    places = materialize(places.select("place_id", "latitude", "longitude", label))
     return (
         with_clusters(places.withColumns(cartesian()), "place_id", within_m)
         .groupBy(F.col("cluster_id").alias("district_id"))

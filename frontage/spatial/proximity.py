@@ -1,6 +1,7 @@
 """What is near a property or a business. Distances are great-circle metres."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from frontage.operators.neighbours import nearest_join, point_in_group
 from frontage.operators.radius import sums_within_radius
 from frontage.operators.rows import latest_per_key, vocabulary
 from frontage.operators.scaling import position_in
-from frontage.runtime import materialize
+from frontage.runtime import concurrently, materialize
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 
@@ -27,7 +28,12 @@ def categorized_places(raw: RawTables) -> DataFrame:
 
 
 def nearest_on_earth(
-    queries: DataFrame, query_id: str, targets: DataFrame, target_columns: Sequence[str], k: int, group: Column | None = None
+    queries: DataFrame,
+    query_id: str,
+    targets: DataFrame,
+    target_columns: Sequence[str],
+    k: int,
+    group: Column | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest targets, however far away, among rows that have a usable position.
 
@@ -46,7 +52,8 @@ def nearest_on_earth(
 def _with_nearest(queries: DataFrame, query_id: str, targets: DataFrame, target_columns: Sequence[str]) -> DataFrame:
     """Every query with its one nearest target, or with nulls."""
     queries = materialize(queries.select(query_id, "latitude", "longitude"))
-    return queries.select(query_id).join(nearest_on_earth(queries, query_id, targets, target_columns, 1), query_id, "left")
+    nearest = nearest_on_earth(queries, query_id, targets, target_columns, 1)
+    return queries.select(query_id).join(nearest, query_id, "left")
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +77,45 @@ def nearest_traffic_point(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def measure_property_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each property's traffic lookup from stations and counting points, in place of the supplier's.
+
+    The result has the columns of the raw table ``property_traffic``, so the traffic load can read it.
+    """
+    raw = RawTables(spark, data_dir)
+    sites = latest_per_key(raw["property_listings"], "property_id")
+    sites = materialize(sites.select("property_id", "latitude", "longitude", "fetched_at"))
+    nearest = partial(nearest_on_earth, sites, "property_id", k=1)
+    stations, points = concurrently(
+        spark,
+        [
+            lambda: nearest(raw["transit_stations"], ["station_id", "station_name"]),
+            lambda: nearest(raw["traffic_points"], ["point_id", "back_aadt", "ahead_aadt"]),
+        ],
+    )
+    return (
+        sites.join(stations.withColumnRenamed("distance", "distance_to_station_m"), "property_id", "left")
+        .join(points, "property_id", "left")
+        .selectExpr(
+            "property_id",
+            "station_name AS nearest_station",
+            "distance_to_station_m",
+            "distance AS distance_to_nearest_traffic_point_m",
+            "back_aadt AS nearest_traffic_back_aadt",
+            "ahead_aadt AS nearest_traffic_ahead_aadt",
+            "fetched_at",
+        )
+    )
+
+
 def nearest_rivals(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List each property's nearest businesses of its own category."""
     raw = RawTables(spark, data_dir)
     category = position_in("category_name", vocabulary(raw["type_taxonomy"], "category_name"))
-    rivals = nearest_on_earth(_sites(raw), "property_id", categorized_places(raw), ["place_id", "name"], count, category)
-    return rivals.selectExpr("property_id", "neighbour_rank AS rival_rank", "place_id", "name", "distance AS distance_m")
+    places = categorized_places(raw)
+    return nearest_on_earth(_sites(raw), "property_id", places, ["place_id", "name"], count, category).selectExpr(
+        "property_id", "neighbour_rank AS rival_rank", "place_id", "name", "distance AS distance_m"
+    )
 
 
 def surroundings_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 1000.0) -> DataFrame:

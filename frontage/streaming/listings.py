@@ -35,7 +35,8 @@ def merge_histories(histories: DataFrame) -> DataFrame:
     totals = histories.groupBy("property_id").agg(
         F.min("first_fetched_at").alias("first_fetched_at"), F.sum("scrape_count").alias("scrape_count")
     )
-    return recent.join(totals, "property_id").select("property_id", "latest.*", "first_fetched_at", "scrape_count", "previous")
+    merged = recent.join(totals, "property_id")
+    return merged.select("property_id", "latest.*", "first_fetched_at", "scrape_count", "previous")
 
 
 class CurrentListings(StreamJob):
@@ -88,7 +89,8 @@ class ListingScores(StreamJob):
     def _score_batch(self, scrapes: DataFrame, batch_id: int) -> None:
         sites = latest_per_key(scrapes, "property_id").join(self.surroundings, "property_id", "left")
         scored = with_prediction(sites.fillna(0, ["competitor_count"]), self.model)
-        self.table.upsert(scored.select(*scrapes.columns, "competitor_count", "success_prediction", "successful_prob"), batch_id)
+        changes = scored.select(*scrapes.columns, "competitor_count", "success_prediction", "successful_prob")
+        self.table.upsert(changes, batch_id)
 
     def stored(self) -> DataFrame:
         return self.table.read()

@@ -1,5 +1,7 @@
 """Checks on what goes into the warehouse and on how well its tables link up."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def with_broken_rules(search_results: DataFrame, listings: DataFrame, taxonomy:
         "bad_tract": cleaning.tract_code().isNull(),
         "bad_rating": _outside(1, 5, "rating"),
         "bad_sentiment": _outside(-1, 1, "top_review_sentiment", "low_review_sentiment"),
-        "negative_value": _outside(0, float("inf"), "double(user_ratings_total)", "business_age", "distance_to_station"),
+        "negative_value": _outside(0, math.inf, "double(user_ratings_total)", "business_age", "distance_to_station"),
         "bad_position": ~usable_position(),
     }
     listed = listings.select("property_id").distinct().withColumn("is_listed", F.lit(True))

@@ -3,7 +3,8 @@ SELECT competitor_id, rule_name, property_id
 FROM (
     SELECT competitor_id, property_id,
            property_id IS NULL AS missing_property,
-           property_id IS NOT NULL AND property_id NOT IN (SELECT property_id FROM property_listings) AS unlisted_property,
+           property_id IS NOT NULL AND property_id NOT IN (SELECT property_id
+           FROM property_listings) AS unlisted_property,
            type IS NULL OR business_type_name NOT IN (SELECT business_type_name FROM type_taxonomy) AS unmapped_type,
            census_tract IS NULL AS bad_tract,
            rating < 1 OR rating > 5 AS bad_rating,

@@ -1,7 +1,8 @@
 -- Every distinct scrape with a numeric price and size. The price per square foot is rounded in integers.
 WITH parsed AS (
     SELECT DISTINCT *,
-           nullif(regexp_extract(trim(replace(replace(price, '$', ''), ',', ''), ' '), '^[0-9]+(\.[0-9]+)?$'), '') AS digits,
+           nullif(regexp_extract(trim(replace(replace(price, '$', ''), ',', ''), ' '), '^[0-9]+(\.[0-9]+)?$'),
+               '') AS digits,
            try_cast(trunc(abs(square_foot)) AS INT) AS area
     FROM property_listings
 ), scaled AS (

@@ -3,6 +3,7 @@
 import re
 from abc import ABC, abstractmethod
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,9 @@ TABLE_IDS = {
     "competitors": "competitor_id",
 }
 
+# View names belong to the session, and jobs on different warehouses may share one.
+_VIEW_NAMES = Lock()
+
 
 class Star(ABC):
     """The warehouse tables by name, as in ``star["competitors"]``."""
@@ -48,10 +52,11 @@ class Star(ABC):
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL text that refers to the warehouse tables by name."""
-        for table in TABLE_IDS:
-            if re.search(rf"\b{table}\b", text, re.IGNORECASE):
-                self[table].createOrReplaceTempView(table)
-        return self.spark.sql(text)
+        named = {table: self[table] for table in TABLE_IDS if re.search(rf"\b{table}\b", text, re.IGNORECASE)}
+        with _VIEW_NAMES:
+            for table, rows in named.items():
+                rows.createOrReplaceTempView(table)
+            return self.spark.sql(text)
 
 
 class StoredStar(Star):

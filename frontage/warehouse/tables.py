@@ -81,7 +81,11 @@ def tract_areas(area_rows: DataFrame) -> DataFrame:
     return (
         parsed.where("census_tract IS NOT NULL")
         .groupBy("census_tract")
-        .agg(F.max("area").alias("area_sq_miles"), F.count("*").alias("source_rows"), F.count("area").alias("valid_rows"))
+        .agg(
+            F.max("area").alias("area_sq_miles"),
+            F.count("*").alias("source_rows"),
+            F.count("area").alias("valid_rows"),
+        )
     )
 
 
@@ -201,8 +205,9 @@ def competitors(search_results: DataFrame) -> DataFrame:
 
 def with_competitor_keys(rows: DataFrame, types: DataFrame) -> DataFrame:
     """:func:`competitors` with the ids that the type dimension has for them."""
-    rows = join_lookup(rows, types.select("business_type_name", "business_type_id"), ["business_type_name"], "competitor_id")
-    return rows.select("competitor_id", "property_id", "name", "business_type_name", "business_type_id", *COMPETITOR_FIGURES)
+    type_ids = types.select("business_type_name", "business_type_id")
+    rows = join_lookup(rows, type_ids, ["business_type_name"], "competitor_id")
+    return rows.select("competitor_id", "property_id", "name", *type_ids.columns, *COMPETITOR_FIGURES)
 
 
 def places(search_results: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ TRACT_COLUMNS = {"competitor_places": "census_tract", "property_demographics": "
 def tract_spellings(raw: RawTables, *sources: str) -> DataFrame:
     """Each source's distinct tract texts with their codes. Counting first means that each is parsed once."""
     texts = stacked(
-        raw[source].selectExpr(f"'{source}' AS source_table", f"{TRACT_COLUMNS[source]} AS raw_tract") for source in sources
+        raw[source].selectExpr(f"'{source}' AS source_table", f"{TRACT_COLUMNS[source]} AS raw_tract")
+        for source in sources
     )
-    counts = texts.where("raw_tract IS NOT NULL").groupBy("source_table", "raw_tract").agg(F.count("*").alias("row_count"))
+    counts = texts.dropna().groupBy("source_table", "raw_tract").agg(F.count("*").alias("row_count"))
     return counts.withColumn("census_tract", tract_code("raw_tract"))
 
 

@@ -127,7 +127,9 @@ def backfill_deliveries(
     return delivery_history(stacked([nothing, *map(store.read, store.parts(DELIVERIES))]))
 
 
-def refresh_competition_fact(store: Store, listings: DataFrame, search_results: DataFrame, run_time: datetime) -> DataFrame:
+def refresh_competition_fact(
+    store: Store, listings: DataFrame, search_results: DataFrame, run_time: datetime
+) -> DataFrame:
     """Recompute each property's competitor measures; ``updated_at`` moves where the count has changed."""
     competition = (
         without_repeats(search_results, "competitor_id")

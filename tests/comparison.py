@@ -5,9 +5,12 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from frontage.definitions import definition
+
 
 @cache
 def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -44,3 +47,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for found, wanted in zip(_sorted_rows(actual, columns), _sorted_rows(expected, columns)):
         differences = {name: (found[name], wanted[name]) for name in columns if not _agree(found[name], wanted[name])}
         assert not differences, f"{differences} in {found}"
+
+
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
+def by_key(rows: DataFrame | pa.Table, key: str | list[str]) -> pd.DataFrame:
+    """Rows as a pandas table with a sorted index, which must be unique."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.to_pandas().set_index(key, verify_integrity=True).sort_index()
+
+
+def defined(name: str, data_dir: str, key: str) -> pd.DataFrame:
+    """The rows of a SQL definition, indexed by their key."""
+    return by_key(run_sql(definition(name), data_dir), key)
