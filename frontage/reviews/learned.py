@@ -1,15 +1,18 @@
-"""Review sentiment learned from the stars that reviewers gave, without any word list."""
+"""Review sentiment learned from the stars that reviewers gave, without any word list.
+
+The model is naive Bayes over the distinct words of a review. It is a table of one weight per word, so
+training is one aggregation and scoring one join, for a vocabulary of any size.
+"""
 
 import logging
+import math
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontage.functions.randomness import held_out
+from frontage.operators.joins import join_lookup
 from frontage.operators.rows import literal_table, without_repeats
 from frontage.reviews.lexicon import words
 from frontage.runtime import materialize, materialize_with
@@ -18,34 +21,45 @@ from frontage.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-HASHED_WORDS = 2**18
+# Weights are whole billionths, so that their sum does not depend on the order in which they are added.
+WEIGHT_UNIT = 1e-9
+
+
+def word_weights(examples: DataFrame) -> DataFrame:
+    """How much each word of the examples adds to the log odds of a positive review, with Laplace smoothing."""
+    counts, totals = materialize_with(
+        examples.select("is_positive", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.expr("count_if(is_positive) AS positive"), F.expr("count_if(NOT is_positive) AS negative")),
+        positive=F.expr("coalesce(sum(positive + 1), 1)"),
+        negative=F.expr("coalesce(sum(negative + 1), 1)"),
+    )
+    in_positive, in_negative = (F.log((F.col(side) + 1) / totals[side]) for side in ("positive", "negative"))
+    return counts.select("word", ((in_positive - in_negative) / WEIGHT_UNIT).cast("long").alias("weight"))
 
 
 def learned_sentiment(reviews: DataFrame) -> DataFrame:
-    """Each review that has a text, with a ``sentiment`` from -1 to 1.
+    """Each review that has a text, with a ``sentiment`` from -1 to 1: twice its chance of being positive, less 1.
 
-    The model is naive Bayes over hashed words: it trains in one pass and has a fixed size for any
-    vocabulary. It learns from the clearly good and clearly bad reviews that are not held out.
+    The model learns from the clearly good and clearly bad reviews that are not held out.
     """
-    texts = without_repeats(reviews.where("review_text != ''"), "review_id").select(
-        "review_id",
-        F.expr("CASE WHEN stars IN (4, 5) THEN true WHEN stars IN (1, 2) THEN false END AS is_positive"),
-        held_out("review_id").alias("held_out"),
-        words().alias("words"),
-    )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    featured, seen = materialize_with(
-        hashing.transform(texts).drop("words"),
+    texts, seen = materialize_with(
+        without_repeats(reviews.where("review_text != ''"), "review_id").select(
+            "review_id",
+            F.expr("CASE WHEN stars IN (4, 5) THEN true WHEN stars IN (1, 2) THEN false END AS is_positive"),
+            held_out("review_id").alias("held_out"),
+            # Going through upper case makes "ß" and "SS" the same word.
+            F.array_distinct(words(F.upper("review_text"))).alias("words"),
+        ),
         positive=F.expr("count_if(is_positive AND NOT held_out)"),
         negative=F.expr("count_if(NOT is_positive AND NOT held_out)"),
     )
-    if seen["positive"] and seen["negative"]:
-        taught_by = featured.where("NOT held_out AND is_positive IS NOT NULL")
-        examples = taught_by.selectExpr("features", "double(is_positive) AS label")
-        featured, chance = NaiveBayes().fit(examples).transform(featured), vector_to_array(F.col("probability"))[1]
-    else:
-        chance = F.lit((seen["positive"] + 1) / (seen["positive"] + seen["negative"] + 2))
-    return featured.select("review_id", "is_positive", "held_out", (chance * 2 - 1).alias("sentiment"))
+    weights = word_weights(texts.where("NOT held_out AND is_positive IS NOT NULL"))
+    prior = math.log((seen["positive"] + 1) / (seen["negative"] + 1))
+    review = ["review_id", "is_positive", "held_out"]
+    weighed = join_lookup(texts.select(*review, F.explode_outer("words").alias("word")), weights, ["word"], "review_id")
+    log_odds = F.zeroifnull(F.sum("weight")) * WEIGHT_UNIT + prior
+    return weighed.groupBy(*review).agg(F.tanh(log_odds / 2).alias("sentiment"))
 
 
 def held_out_auc(scored: DataFrame) -> float:

@@ -13,7 +13,7 @@ from frontage.sources.raw import RawTables
 DAYS_PER_YEAR = 365.25
 
 
-def words(text: str = "review_text") -> Column:
+def words(text: str | Column = "review_text") -> Column:
     """The lower-cased runs of letters in a text, in any script."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 

@@ -51,6 +51,8 @@ def read_csv(spark: SparkSession, table: str, folder: str) -> DataFrame:
 
 def header_faults(spark: SparkSession, table: str, folder: str) -> list[str]:
     """The declared headers that the first file lacks: a cheap check before a long job starts."""
+    if not read_csv(spark, table, folder).inputFiles():
+        return []
     found = spark.read.options(**DIALECT, recursiveFileLookup=True).csv(folder).columns
     headers = {header.lower() for header in found}
     return [f"column {name} is missing" for name in display_schema(table).names if name.lower() not in headers]

@@ -27,6 +27,8 @@ class LiveTable:
         """Commit a batch's rows, unless a run before a restart already did."""
         part, parts = f"{self.name}/batch-{batch_id:010d}", self._current_parts()
         if parts and parts[-1].startswith(part):
+            # The stream saves its state for a batch only when the batch's rows are computed.
+            changes.write.save(format="noop", mode="overwrite")
             return
         if parts and parts[-1] > part:
             raise RuntimeError(f"{self.name} is ahead of its stream, whose saved progress must have been lost")
