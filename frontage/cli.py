@@ -21,17 +21,13 @@ from frontage.sources.listing_drops import ingest_lines, read_lines
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.streaming.competitors import CompetitorLoad, CompetitorRollup, DailyLabelCounts
-from frontage.streaming.job import read_inbox
+from frontage.streaming.job import FILES_PER_BATCH
 from frontage.streaming.listings import CurrentListings, ListingScores
 from frontage.warehouse.publishing import publish_tables
 from frontage.warehouse.star import TABLE_IDS, DatabaseStar, DerivedStar, Star, StoredStar
 
 STREAMS = {
-    CompetitorLoad.name: lambda raw, store: CompetitorLoad(store, raw["type_taxonomy"]),
-    CompetitorRollup.name: lambda raw, store: CompetitorRollup(store),
-    DailyLabelCounts.name: lambda raw, store: DailyLabelCounts(store),
-    CurrentListings.name: lambda raw, store: CurrentListings(store),
-    ListingScores.name: lambda raw, store: ListingScores(store, StoredStar(raw, store)),
+    kind.name: kind for kind in (CompetitorLoad, CompetitorRollup, DailyLabelCounts, CurrentListings, ListingScores)
 }
 
 
@@ -114,7 +110,9 @@ def sql(options: Namespace) -> None:
 
 def show(options: Namespace) -> None:
     """Print the first rows of a stored table."""
-    first_rows(_store(options).read(options.table), options.rows).show(options.rows)
+    store = _store(options)
+    rows = STREAMS[options.table].stored(store) if options.table in STREAMS else store.read(options.table)
+    first_rows(rows, options.rows).show(options.rows)
 
 
 def ingest(options: Namespace) -> None:
@@ -130,10 +128,8 @@ def publish(options: Namespace) -> None:
 
 def stream(options: Namespace) -> None:
     """Keep a stored table current with the Parquet files that arrive in an inbox."""
-    raw = _raw(options)
-    stream_job = STREAMS[options.name](raw, _store(options))
-    arrivals = read_inbox(raw.spark, stream_job.source, options.inbox, options.files_per_batch)
-    stream_job.start(arrivals, options.every).awaitTermination()
+    stream_job = STREAMS[options.name](_store(options), _star(options))
+    stream_job.start(options.inbox, options.files_per_batch, options.every).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -169,11 +165,11 @@ def _parser() -> ArgumentParser:
     command(show, "--store", "--rows").add_argument("table")
     command(ingest, "--store").add_argument("drops")
     command(publish, "--store")
-    one_stream = command(stream, "--input", "--store")
+    one_stream = command(stream, "--input", "--store", "--warehouse")
     one_stream.add_argument("name", choices=list(STREAMS))
     one_stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
     one_stream.add_argument("--every", help='as in "5 minutes" (default: process what is there and end)')
-    one_stream.add_argument("--files-per-batch", type=int, default=1000, help="default: 1000")
+    one_stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
     return parser
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from frontage.functions import measures
 from frontage.functions.labels import success_category, success_code
-from frontage.functions.randomness import SEED, held_out, uniform
+from frontage.functions.randomness import SEED, held_out
+from frontage.operators.imputation import fill_uniform
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import column_quantiles, quantile
 from frontage.operators.rows import vocabularies, without_repeats
@@ -86,12 +87,10 @@ def _median_density(labelled: DataFrame, row_count: int, areas: Lookup) -> float
 
 def training_table(star: Star) -> DataFrame:
     """:func:`labelled_competitors` with the market around each: rivals, density and category spending."""
-    nearest, farthest = UNKNOWN_STATION_KM
-    guessed_km = uniform("station distance", "competitor_id") * (farthest - nearest) + nearest
     own = labelled_competitors(star).withColumns(
         {
             "distance_filled": F.isnull("distance_to_station_km"),
-            "distance_to_station_km": F.coalesce("distance_to_station_km", guessed_km),
+            "distance_to_station_km": fill_uniform("distance_to_station_km", "competitor_id", *UNKNOWN_STATION_KM),
             "spending_adjusted": measures.business_spending(),
         }
     )

@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has bigint ends ``a`` and ``b``, and a ``region``: an array of grid coordinates that is
     the same or close for edges that meet.
     """
-    local = edges.select("a", "b", "region").repartition("region")
+    # Unlike repartitioning, rebalancing splits a region that has too many edges for one task.
+    local = edges.select("a", "b", "region").hint("rebalance", "region")
     seen = local.mapInArrow(_union_find(), "node long, root long, region array<long>")
     of_node = Window.partitionBy("node")
     seen = seen.withColumns({"component": F.min("root").over(of_node), "region": F.min("region").over(of_node)})

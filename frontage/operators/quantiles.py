@@ -4,16 +4,21 @@ Spark's ``percentile`` and ``median`` hold all the values of a group in one task
 are counted first, and the distinct ones are ranked by a range-partitioned sort.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from frontage.functions.randomness import uniform
 from frontage.operators.rows import long_form
 from frontage.runtime import ROWS_PER_TASK, materialize, materialize_with
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# These quantiles of a sample of this size lie six standard errors to either side of the median.
+BRACKET_SAMPLE, BRACKET = 10_000, (0.47, 0.53)
+
 
 def with_ranks(counts: DataFrame, by: Sequence[str], order: str = "value", at_most: int | None = None) -> DataFrame:
     """Add ``rows_before`` and ``group_rows``: the sum of ``frequency`` before a row and over its group.
@@ -86,3 +91,28 @@ def column_quantiles(
         .agg(*(figure.alias(name) for name, figure in wanted.items()))
     )
     return {row.feature: {name: row[name] for name in wanted} for row in found.collect()}
+
+
+def lower_medians(rows: DataFrame, columns: Sequence[str], key: str, row_count: int) -> dict[str, float]:
+    """The exact lower median of each column that has a value. ``rows`` are finite, and are read more than once.
+
+    In a large table, a sample by the unique ``key`` first brackets each median. Values outside the bracket
+    only need counting, so they become infinite and are hardly shuffled. If a bracket misses, all are ranked.
+    """
+
+    def medians_of(values: DataFrame, names: Sequence[str]) -> dict[str, float]:
+        found = column_quantiles(values, names, {"median": lower_median()}, row_count=row_count)
+        return {name: of_column["median"] for name, of_column in found.items()}
+
+    if row_count <= 4 * BRACKET_SAMPLE:
+        return medians_of(rows, columns)
+    sample = rows.where(uniform("median bracket", key) < BRACKET_SAMPLE / row_count)
+    brackets = sample.select(*(F.percentile_approx(name, list(BRACKET), 1000) for name in columns)).first()
+    narrowed = {
+        name: F.when(F.col(name) < ends[0], -math.inf).when(F.col(name) > ends[1], math.inf).otherwise(F.col(name))
+        for name, ends in zip(columns, brackets)
+        if ends
+    }
+    medians = medians_of(rows.withColumns(narrowed), columns)
+    missed = [name for name, median in medians.items() if math.isinf(median)]
+    return medians | medians_of(rows, missed) if missed else medians

@@ -52,6 +52,12 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(*rows.columns).limit(count)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """A scanned table, spread out before costly work on each row if it has fewer parts than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

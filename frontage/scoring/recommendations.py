@@ -66,7 +66,8 @@ def ranked_business_types(star: Star, count: int) -> DataFrame:
     by_county = Lookup.of(records.groupBy("county").agg(F.sort_array(F.collect_list(best_first)).alias("candidates")))
     taken = labelled.groupBy("property_id").agg(F.collect_set("business_type_name").alias("taken"))
 
-    open_types = "filter(candidates, type -> array_contains(taken, type.business_type_name) IS NOT TRUE)"
+    contenders = f"slice(candidates, 1, {count} + coalesce(array_size(taken), 0))"
+    open_types = f"filter({contenders}, type -> array_contains(taken, type.business_type_name) IS NOT TRUE)"
     return (
         join_lookup(sites.join(taken, "property_id", "left"), by_county, ["county"], "property_id", "inner")
         .selectExpr("property_id", f"posexplode(slice({open_types}, 1, {count})) AS (position, type)")

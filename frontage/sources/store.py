@@ -3,8 +3,9 @@
 Each write goes to a new folder, ``<root>/<name>/v<number>-<token>``, and ends by adding a small
 commit file to it. Readers take the highest committed version. So a rerun replaces a table instead
 of doubling it, a stop in mid-write leaves the old table in force, and a job can read the table it
-is about to replace. Nothing is ever deleted; expiring old versions is left to the storage's
-retention rules. One job writes a name at a time.
+is about to replace. One job writes a name at a time.
+
+Nothing is ever deleted. The folders that are still needed are the current version and its ``parts``.
 """
 
 import json
@@ -16,6 +17,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from frontage.operators.rows import stacked
 from frontage.runtime import locate, scratch_folder
 
 COMMIT_FILE = "_COMMIT.json"
@@ -46,15 +48,25 @@ class Store:
         )
         return self.spark.read.load(folder, file_format, rows.schema)
 
+    def append(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **notes: Any) -> None:
+        """Add ``rows`` to a Parquet table. The new version lists the earlier ones as its ``parts``."""
+        earlier = self._latest(name)
+        parts = [*self._notes_in(earlier).get("parts", []), earlier.rsplit("/", 1)[1]] if earlier else []
+        self.write(name, rows, split_by=split_by, parts=parts, **notes)
+
     def read(self, name: str) -> DataFrame:
         """The current content of a table, under the schema it was written with."""
         folder, notes = self.current(name)
-        return self.spark.read.load(folder, notes["file_format"], StructType.fromJson(notes["schema"]))
+        if "schema" not in notes:
+            raise ValueError(f"{name} is not a table")
+        schema = StructType.fromJson(notes["schema"])
+        folders = [*(f"{self.root}/{name}/{part}" for part in notes.get("parts", [])), folder]
+        return stacked(self.spark.read.load(part, notes["file_format"], schema) for part in folders)
 
     def publish(self, name: str, fill: Callable[[str], Any], **notes: Any) -> str:
         """Let ``fill`` write a new version's folder, then commit it together with ``notes``."""
-        versions = self._committed(name)
-        number = int(versions[-1].rsplit("/v", 1)[1].split("-")[0]) + 1 if versions else 1
+        earlier = self._latest(name)
+        number = int(earlier.rsplit("/v", 1)[1].split("-")[0]) + 1 if earlier else 1
         folder = f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         fill(folder)
         self._commit(folder, notes)
@@ -65,27 +77,29 @@ class Store:
         self.publish(name, lambda folder: None, **notes)
 
     def exists(self, name: str) -> bool:
-        return bool(self._committed(name))
+        return self._latest(name) is not None
 
     def current(self, name: str) -> tuple[str, dict[str, Any]]:
         """The folder of the current version, and what its writer recorded."""
-        versions = self._committed(name)
-        if not versions:
+        folder = self._latest(name)
+        if folder is None:
             raise FileNotFoundError(f"{name} has not been written under {self.root}")
-        return versions[-1], self._notes_in(versions[-1])
+        return folder, self._notes_in(folder)
 
     def notes(self, name: str) -> dict[str, Any]:
         """What the writer of the current version recorded; empty if there is no version."""
-        versions = self._committed(name)
-        return self._notes_in(versions[-1]) if versions else {}
-
-    def parts(self, name: str) -> list[str]:
-        """The committed names of the form ``<name>/<part>``, sorted: a table that grows by appending."""
-        return sorted({f"{name}/{folder.split('/')[-2]}" for folder in self._committed(f"{name}/*")})
-
-    def _committed(self, pattern: str) -> list[str]:
-        file_system, path = locate(self.spark, f"{self.root}/{pattern}/v*/{COMMIT_FILE}")
-        return sorted(found.getPath().getParent().toString() for found in file_system.globStatus(path) or [])
+        folder = self._latest(name)
+        return self._notes_in(folder) if folder else {}
+
+    def _latest(self, name: str) -> str | None:
+        """The folder of the highest committed version. Hadoop lists the matches of a pattern by name."""
+        file_system, pattern = locate(self.spark, f"{self.root}/{name}/v[0-9]*")
+        versions = file_system.globStatus(pattern) or []
+        for at in reversed(range(len(versions))):
+            folder = versions[at].getPath()
+            if file_system.exists(folder.suffix(f"/{COMMIT_FILE}")):
+                return folder.toString()
+        return None
 
     def _commit(self, folder: str, notes: dict[str, Any]) -> None:
         file_system, final = locate(self.spark, f"{folder}/{COMMIT_FILE}")

@@ -8,8 +8,9 @@ from frontage.functions.cleaning import utc_date
 from frontage.functions.labels import success_category
 from frontage.operators.rows import top_per_key
 from frontage.sources.store import Store
-from frontage.streaming.job import StreamJob
+from frontage.streaming.job import StreamJob, UpsertJob
 from frontage.streaming.live_table import LiveTable
+from frontage.warehouse.star import Star
 from frontage.warehouse.tables import clean_search_results
 
 
@@ -25,25 +26,21 @@ class CompetitorLoad(StreamJob):
     name, source = "streamed_competitors", "competitor_places"
     FIGURES = ("census_tract", "weighted_rating", "aggregate_sentiment", "foot_traffic_proxy", "success_category")
 
-    def __init__(self, store: Store, taxonomy: DataFrame):
-        super().__init__(store)
-        self.taxonomy = taxonomy
-        self.folder = f"{store.root}/{self.name}"
-
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return (
             _new_competitors(arrivals, "property_id", "business_type_name", *self.FIGURES)
-            .join(self.taxonomy, "business_type_name", "left")
+            .join(self.star.raw["type_taxonomy"], "business_type_name", "left")
             .select("competitor_id", "property_id", "business_type_name", "category_name", *self.FIGURES)
             .writeStream.format("parquet")
-            .option("path", self.folder)
+            .option("path", f"{self.store.root}/{self.name}")
         )
 
-    def stored(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.folder)
+    @classmethod
+    def stored(cls, store: Store) -> DataFrame:
+        return store.spark.read.parquet(f"{store.root}/{cls.name}")
 
 
-class CompetitorRollup(StreamJob):
+class CompetitorRollup(UpsertJob):
     """Keeps each property's number of competitors and their averages."""
 
     name, source = "competitor_rollup", "competitor_places"
@@ -54,14 +51,10 @@ class CompetitorRollup(StreamJob):
         "avg_competitor_weighted_rating": "weighted_rating",
     }
 
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.table = LiveTable(store, self.name, self._newest)
-
     @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
+    def merge(rows: DataFrame) -> DataFrame:
         """A property's row changes only when it gains a competitor."""
-        return top_per_key(versions, ["property_id"], [F.desc("competitor_count")], 1)
+        return top_per_key(rows, ["property_id"], [F.desc("competitor_count")], 1)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         known = arrivals.where("property_id IS NOT NULL")
@@ -74,30 +67,26 @@ class CompetitorRollup(StreamJob):
                 F.max("fetched_at").alias("last_fetched_at"),
             )
         )
-        return rollup.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+        return rollup.writeStream.outputMode("update").foreachBatch(self.upsert)
 
-    def stored(self) -> DataFrame:
-        return self.table.read()
 
-
-class DailyLabelCounts(StreamJob):
+class DailyLabelCounts(UpsertJob):
     """Counts competitors by the day they were fetched and by label, and sets aside those delivered late.
 
     Lateness is read from the row and not from a watermark, so it does not depend on how rows were batched.
     """
 
     name, source = "daily_label_counts", "competitor_places"
+    LATE_ROWS = LiveTable("late_competitors", lambda rows: rows)
 
-    def __init__(self, store: Store, allowed_delay_days: int = 7):
-        super().__init__(store)
+    def __init__(self, store: Store, star: Star, allowed_delay_days: int = 7):
+        super().__init__(store, star)
         self.allowed_delay_days = allowed_delay_days
-        self.counts = LiveTable(store, self.name, self._added_up)
-        self.late_rows = LiveTable(store, "late_competitors", lambda rows: rows)
 
     @staticmethod
-    def _added_up(counts: DataFrame) -> DataFrame:
+    def merge(rows: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("on_time_count", "late_count"))
-        return counts.groupBy("fetch_day", "success_category").agg(*totals)
+        return rows.groupBy("fetch_day", "success_category").agg(*totals)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         rows = _new_competitors(arrivals, "property_id", "place_id", "success_category", "fetched_at", "delivered_on")
@@ -108,10 +97,7 @@ class DailyLabelCounts(StreamJob):
         rows.persist()
         try:
             tallied = rows.withColumns({"on_time_count": (~is_late).cast("long"), "late_count": is_late.cast("long")})
-            self.counts.upsert(self._added_up(tallied), batch_id)
-            self.late_rows.upsert(rows.where(is_late), batch_id)
+            self.upsert(self.merge(tallied), batch_id)
+            self.LATE_ROWS.upsert(self.store, rows.where(is_late), batch_id)
         finally:
             rows.unpersist()
-
-    def stored(self) -> DataFrame:
-        return self.counts.read()

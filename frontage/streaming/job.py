@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from frontage.sources.raw import with_missing_as_null
 from frontage.sources.schemas import raw_schema
 from frontage.sources.store import Store
+from frontage.streaming.live_table import LiveTable
+from frontage.warehouse.star import Star
 
 # A repeat may come at any time, so no watermark can expire the ids that were seen. RocksDB keeps them on
 # disk and uploads only each batch's changes. These apply where the session has not chosen otherwise.
@@ -21,14 +23,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A backlog is taken in batches of this many files, which also bounds the copies of a row that one task can get.
+FILES_PER_BATCH = 1000
 
 
-def read_inbox(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_inbox(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that appear under ``folder``, at any depth, as a stream of the raw table ``table``."""
-    reader = spark.readStream.schema(raw_schema(table)).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_missing_as_null(reader.parquet(folder))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return with_missing_as_null(reader.schema(raw_schema(table)).parquet(folder))
 
 
 @contextmanager
@@ -48,29 +50,49 @@ class StreamJob(ABC):
     """Keeps the table ``name`` in a store current with a stream of the raw table ``source``.
 
     Progress is saved beside the table, so a job that is started again goes on where it stopped.
+    ``star`` holds the tables that do not change while the job runs.
     """
 
     name: ClassVar[str]
     source: ClassVar[str]
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, star: Star):
         self.store = store
+        self.star = star
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """The transformation and its sink."""
 
+    @classmethod
     @abstractmethod
-    def stored(self) -> DataFrame:
-        """The table as it stands."""
+    def stored(cls, store: Store) -> DataFrame:
+        """The table as it stands, whether or not the job is running."""
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files ``every`` so often, as in "5 minutes"; or process what is there and end."""
-        writer = self.writer(arrivals).option("checkpointLocation", f"{self.store.root}/_progress/{self.name}")
+    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
+        """Look for new files in ``inbox`` ``every`` so often, as in "5 minutes"; or process what is there and end."""
+        spark = self.store.spark
+        writer = self.writer(read_inbox(spark, self.source, inbox, files_per_batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(arrivals.sparkSession, STATE_SETTINGS):
-            return writer.start()
+        with _defaults(spark, STATE_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.store.root}/_progress/{self.name}")
 
-    def catch_up(self, arrivals: DataFrame) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(arrivals).awaitTermination()
+        self.start(inbox, files_per_batch).awaitTermination()
+
+
+class UpsertJob(StreamJob):
+    """A job whose batches change rows that earlier ones have stored."""
+
+    @staticmethod
+    @abstractmethod
+    def merge(rows: DataFrame) -> DataFrame:
+        """One row per key, from the rows that any number of batches gave."""
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        LiveTable(self.name, self.merge).upsert(self.store, changes, batch_id)
+
+    @classmethod
+    def stored(cls, store: Store) -> DataFrame:
+        return LiveTable(cls.name, cls.merge).read(store)

@@ -11,42 +11,36 @@ from frontage.operators.rows import latest_per_key, top_per_key
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.prediction import with_prediction
 from frontage.sources.store import Store
-from frontage.streaming.job import StreamJob
-from frontage.streaming.live_table import LiveTable
+from frontage.streaming.job import UpsertJob
 from frontage.warehouse.star import Star
 from frontage.warehouse.tables import LISTING_TERMS, MARKET_FIGURES, clean_scrapes
 
 
-def merge_histories(histories: DataFrame) -> DataFrame:
-    """One history per property, from histories that cover different scrapes of it.
-
-    A history holds the latest scrape, the time and price of the one before, and totals. The two latest
-    scrapes overall are within the two latest histories.
-    """
-    latest = [*LISTING_TERMS, "fetched_at"]
-    recent = (
-        top_per_key(histories, ["property_id"], [F.desc("fetched_at")], 2, "recency")
-        .groupBy("property_id")
-        .agg(
-            F.max_by(F.struct(*latest), "fetched_at").alias("latest"),
-            F.expr("max(if(recency = 1, previous, struct(fetched_at, price))) AS previous"),
-        )
-    )
-    totals = histories.groupBy("property_id").agg(
-        F.min("first_fetched_at").alias("first_fetched_at"), F.sum("scrape_count").alias("scrape_count")
-    )
-    merged = recent.join(totals, "property_id")
-    return merged.select("property_id", "latest.*", "first_fetched_at", "scrape_count", "previous")
-
-
-class CurrentListings(StreamJob):
+class CurrentListings(UpsertJob):
     """Keeps each property's latest cleaned scrape, how often it was scraped, and its price before."""
 
     name, source = "current_listings", "property_listings"
 
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.table = LiveTable(store, self.name, merge_histories)
+    @staticmethod
+    def merge(rows: DataFrame) -> DataFrame:
+        """One history per property, from histories that cover different scrapes of it.
+
+        A history holds the latest scrape, the time and price of the one before, and totals. The two latest
+        scrapes overall are within the two latest histories.
+        """
+        recent = (
+            top_per_key(rows, ["property_id"], [F.desc("fetched_at")], 2, "recency")
+            .groupBy("property_id")
+            .agg(
+                F.max_by(F.struct(*LISTING_TERMS, "fetched_at"), "fetched_at").alias("latest"),
+                F.expr("max(if(recency = 1, previous, struct(fetched_at, price))) AS previous"),
+            )
+        )
+        totals = rows.groupBy("property_id").agg(
+            F.min("first_fetched_at").alias("first_fetched_at"), F.sum("scrape_count").alias("scrape_count")
+        )
+        merged = recent.join(totals, "property_id")
+        return merged.select("property_id", "latest.*", "first_fetched_at", "scrape_count", "previous")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         scrapes = clean_scrapes(arrivals).select("property_id", *LISTING_TERMS, "fetched_at")
@@ -56,13 +50,14 @@ class CurrentListings(StreamJob):
             "1L AS scrape_count",
             "CAST(NULL AS struct<fetched_at: timestamp, price: double>) AS previous",
         )
-        return histories.writeStream.foreachBatch(self.table.upsert)
+        return histories.writeStream.foreachBatch(self.upsert)
 
-    def stored(self) -> DataFrame:
-        return self.table.read().withColumn("previous_price", F.col("previous.price")).drop("previous")
+    @classmethod
+    def stored(cls, store: Store) -> DataFrame:
+        return super().stored(store).withColumn("previous_price", F.col("previous.price")).drop("previous")
 
 
-class ListingScores(StreamJob):
+class ListingScores(UpsertJob):
     """Predicts each scrape's success under its own category, with the saved model and a fixed warehouse.
 
     A property that the warehouse does not know yet is scored as one without competitors or figures.
@@ -72,8 +67,7 @@ class ListingScores(StreamJob):
     SURROUNDINGS = ("competitor_count", "foot_traffic_proxy", "total_aadt", *MARKET_FIGURES, *SITE_SPENDING.values())
 
     def __init__(self, store: Store, star: Star):
-        super().__init__(store)
-        self.table = LiveTable(store, self.name, lambda scores: latest_per_key(scores, "property_id"))
+        super().__init__(store, star)
         self.model, self.surroundings = concurrently(
             store.spark,
             [
@@ -90,7 +84,8 @@ class ListingScores(StreamJob):
         sites = latest_per_key(scrapes, "property_id").join(self.surroundings, "property_id", "left")
         scored = with_prediction(sites.fillna(0, ["competitor_count"]), self.model)
         changes = scored.select(*scrapes.columns, "competitor_count", "success_prediction", "successful_prob")
-        self.table.upsert(changes, batch_id)
+        self.upsert(changes, batch_id)
 
-    def stored(self) -> DataFrame:
-        return self.table.read()
+    @staticmethod
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, "property_id")

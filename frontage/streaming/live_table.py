@@ -5,44 +5,38 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from frontage.operators.rows import stacked
 from frontage.sources.store import Store
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch commits only the rows it changes, and reading merges them with the earlier ones.
+    """Each batch appends only the rows it changes, and reading merges them with the earlier ones.
 
     ``merge`` reduces any number of stored rows to one per key, in any grouping and order: it may take
-    the latest, or add up counts. Once ``max_parts`` commits have piled up, the next one stores the
-    merged whole, so that a reader never opens more than that.
+    the latest, or add up counts. When more than ``max_parts`` batches have piled up, the merged
+    whole is stored in their place.
     """
 
-    store: Store
     name: str
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 32
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+    @property
+    def _log(self) -> str:
+        return f"{self.name}/changes"
+
+    def upsert(self, store: Store, changes: DataFrame, batch_id: int) -> None:
         """Commit a batch's rows, unless a run before a restart already did."""
-        part, parts = f"{self.name}/batch-{batch_id:010d}", self._current_parts()
-        if parts and parts[-1].startswith(part):
+        last_batch = store.notes(self._log).get("batch_id", -1)
+        if last_batch > batch_id:
+            raise RuntimeError(f"{self.name} is ahead of its stream, whose saved progress must have been lost")
+        if last_batch == batch_id:
             # The stream saves its state for a batch only when the batch's rows are computed.
             changes.write.save(format="noop", mode="overwrite")
             return
-        if parts and parts[-1] > part:
-            raise RuntimeError(f"{self.name} is ahead of its stream, whose saved progress must have been lost")
-        if len(parts) < self.max_parts:
-            self.store.write(f"{part}-changes", changes)
-        else:
-            self.store.write(f"{part}-whole", self.merge(stacked([changes, *map(self.store.read, parts)])))
-
-    def read(self) -> DataFrame:
-        parts = self._current_parts()
-        if not parts:
-            raise FileNotFoundError(f"no batch of {self.name} has been written under {self.store.root}")
-        return self.merge(stacked(map(self.store.read, parts)))
-
-    def _current_parts(self) -> list[str]:
-        parts = self.store.parts(self.name)
-        return parts[max((at for at, part in enumerate(parts) if part.endswith("-whole")), default=0) :]
+        store.append(self._log, changes, batch_id=batch_id)
+        if len(store.notes(self._log)["parts"]) >= self.max_parts:
+            store.write(self._log, self.read(store), batch_id=batch_id)
+
+    def read(self, store: Store) -> DataFrame:
+        return self.merge(store.read(self._log))

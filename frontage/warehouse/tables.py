@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frontage.functions import cleaning, measures
+from frontage.operators.imputation import fill_mean, fill_median
 from frontage.operators.joins import Lookup, join_lookup
-from frontage.operators.quantiles import column_quantiles, lower_median
 from frontage.operators.rows import latest_per_key, without_repeats
 from frontage.runtime import materialize_with
 
@@ -112,10 +112,9 @@ def demographics(lookups: DataFrame, areas: DataFrame | Lookup) -> DataFrame:
     figures = current.withColumns(
         {"population_density": measures.population_density(), **measures.income_adjusted_spending(mean_income)}
     )
-    medians = column_quantiles(figures, TRACT_FIGURES, {"median": lower_median()}, row_count=overall["rows"])
-    kept = latest_per_key(figures.where("census_tract IS NOT NULL"), "census_tract", "property_id")
-    kept = kept.select("census_tract", demographic_id(), *TRACT_FIGURES)
-    return kept.fillna({name: found["median"] for name, found in medians.items()}) if medians else kept
+    filled = fill_median(figures, TRACT_FIGURES, "property_id", overall["rows"])
+    kept = latest_per_key(filled.where("census_tract IS NOT NULL"), "census_tract", "property_id")
+    return kept.select("census_tract", demographic_id(), *TRACT_FIGURES)
 
 
 def traffic(lookups: DataFrame) -> DataFrame:
@@ -127,10 +126,8 @@ def traffic(lookups: DataFrame) -> DataFrame:
         F.col("nearest_traffic_back_aadt").alias("back"),
         F.col("nearest_traffic_ahead_aadt").alias("ahead"),
     )
-    gappy = ("km", "back", "ahead")
-    means = current.select(F.struct(*(F.avg(name).alias(name) for name in gappy))).scalar()
-    km, back, ahead = (F.coalesce(name, f"mean.{name}") for name in gappy)
-    return current.withColumn("mean", means).select(
+    km, back, ahead = F.col("km"), F.col("back"), F.col("ahead")
+    return fill_mean(current, ["km", "back", "ahead"]).select(
         "property_id",
         F.col("property_id").alias("traffic_id"),
         "nearest_station",

@@ -1,6 +1,6 @@
 """Keeping stored tables current between full loads.
 
-Each update commits a new version or part, so a stop leaves the old state, and repeating an update
+Each update commits a new version, so a stop leaves the old state, and repeating an update
 changes nothing. The ``backfill`` jobs rebuild a table from the raw history in the steps in which
 that history arrived.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from frontage.functions.cleaning import tract_code, utc_date
 from frontage.functions.measures import aggregate_sentiment
 from frontage.operators.merge import merge_newer, merge_with_audit, stamped
-from frontage.operators.rows import stacked, without_repeats
+from frontage.operators.rows import without_repeats
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.warehouse import tables
@@ -71,8 +71,8 @@ def backfill_tract_keys(
 
 
 def loaded_months(store: Store) -> set[date]:
-    """The deliveries that are stored, as noted in the commits that stored them."""
-    return {date.fromisoformat(month) for part in store.parts(DELIVERIES) for month in store.notes(part)["months"]}
+    """The deliveries that are stored, as noted in the commit that stored the last of them."""
+    return set(map(date.fromisoformat, store.notes(DELIVERIES).get("months", [])))
 
 
 def _with_delivery_month(search_results: DataFrame) -> DataFrame:
@@ -86,14 +86,14 @@ def load_deliveries(store: Store, search_results: DataFrame, at_most: int | None
     are loaded. Earlier deliveries are neither read nor rewritten. Copies of a competitor share their
     delivery day, so none can be in two deliveries.
     """
-    offered = _with_delivery_month(search_results)
+    offered, loaded = _with_delivery_month(search_results), loaded_months(store)
     months = {month for (month,) in offered.select("delivery_month").distinct().collect()}
-    months = sorted(months - loaded_months(store))[:at_most]
+    months = sorted(months - loaded)[:at_most]
     if months:
         in_span = F.col("delivered_on").between(months[0], F.last_day(F.lit(months[-1])))
         rows = without_repeats(offered.where(in_span & F.col("delivery_month").isin(months)), "competitor_id")
-        noted = [month.isoformat() for month in months]
-        store.write(f"{DELIVERIES}/from-{months[0]}", rows, split_by=["delivery_month"], months=noted)
+        noted = sorted(month.isoformat() for month in loaded.union(months))
+        store.append(DELIVERIES, rows, split_by=["delivery_month"], months=noted)
     return months
 
 
@@ -123,8 +123,9 @@ def backfill_deliveries(
     search_results, store = RawTables(spark, data_dir)["competitor_places"], Store.at(spark, output_dir)
     load_deliveries(store, search_results, at_most=first_sitting)
     load_deliveries(store, search_results)
-    nothing = _with_delivery_month(search_results).limit(0)
-    return delivery_history(stacked([nothing, *map(store.read, store.parts(DELIVERIES))]))
+    # Nothing is stored only if nothing was delivered.
+    stored = store.read(DELIVERIES) if store.exists(DELIVERIES) else _with_delivery_month(search_results)
+    return delivery_history(stored)
 
 
 def refresh_competition_fact(

@@ -58,4 +58,4 @@ def test_a_stream_catches_up_and_ends(command, places, awkward_dir, store, tmp_p
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/property_listings.parquet", tmp_path / "inbox")
     command("stream", "current_listings", *places, "--inbox", str(tmp_path / "inbox"))
-    assert len(store.parts("current_listings")) == 1
+    assert "previous_price" in command("show", "current_listings", "--store", store.root)

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from frontage.operators import quantiles
 from frontage.operators.distributions import Bins, histograms
+from frontage.operators.imputation import fill_mean, fill_median
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import QUARTILES, column_quantiles, lower_median, quantile
 from frontage.operators.rows import MAX_VOCABULARY, first_rows, literal_table, require_columns, vocabulary
@@ -63,6 +65,22 @@ def test_quantiles_are_exact(spark, configure, rows_per_task):
         assert found[name] == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize("bracket", [quantiles.BRACKET, (0.1, 0.2), (0.8, 0.9)])
+def test_medians_of_large_tables_are_exact_even_if_their_bracket_misses(spark, monkeypatch, bracket):
+    monkeypatch.setattr(quantiles, "BRACKET", bracket)
+    rows = spark.range(50_000).selectExpr(
+        "id", "sin(id) AS spread", "int(id % 2) AS halves", "if(id < 3, id, NULL) AS rare", "double(NULL) AS absent"
+    )
+    expected = rows.toPandas().quantile(0.5, interpolation="lower").dropna().to_dict()
+    assert quantiles.lower_medians(rows, rows.columns, "id", 50_000) == expected
+
+
+def test_gaps_are_filled_with_the_mean_or_the_lower_median(spark):
+    rows = literal_table(spark, [(0, 1, None), (1, 4, None), (2, None, None)], "id int, x int, absent double")
+    assert sorted(fill_mean(rows, ["x", "absent"]).collect()) == [(0, 1, None), (1, 4, None), (2, 2.5, None)]
+    assert sorted(fill_median(rows, ["x", "absent"], "id", 3).collect()) == [(0, 1, None), (1, 4, None), (2, 1, None)]
+
+
 def test_scaling_keeps_null_and_flattens_a_constant_column(spark):
     rows = literal_table(spark, [(2.0, 5), (4.0, 5), (10.0, 5), (None, None)], "varied double, constant int")
     ranges = column_ranges(rows, rows.columns)

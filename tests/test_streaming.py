@@ -11,66 +11,67 @@ from pyspark.sql import functions as F
 from frontage.definitions import definition
 from frontage.models.classifiers import BoostingSize
 from frontage.scoring.prediction import predict_property_success
-from frontage.sources.raw import RawTables
 from frontage.streaming.competitors import CompetitorLoad, CompetitorRollup, DailyLabelCounts
-from frontage.streaming.job import StreamJob, read_inbox
+from frontage.streaming.job import StreamJob
 from frontage.streaming.listings import CurrentListings, ListingScores
 from frontage.streaming.live_table import LiveTable
 from frontage.warehouse.star import star_of
 from tests.comparison import assert_same_rows, by_key, run_sql
 
 
-def feed(job: StreamJob, folder: str, inbox: Path):
-    """Deliver the job's table as three files, which spreads its repeats and scrapes over the batches.
+@pytest.fixture
+def feed(spark, awkward_dir, store, tmp_path):
+    """Deliver a job's table as three files, which spreads its repeats and scrapes over the batches.
 
     The job stops after two, and at the worst moment: its output is written but its progress is not yet saved.
     """
-    rows = pq.read_table(f"{folder}/{job.source}.parquet")
-    inbox.mkdir()
-    for number, part in enumerate(np.array_split(np.arange(rows.num_rows), 3)):
-        pq.write_table(rows.take(part), inbox / f"{number}.parquet")
-        if number > 0:
-            job.catch_up(read_inbox(job.store.spark, job.source, str(inbox), files_per_batch=1))
-        if number == 1:
-            for record in ("1", ".1.crc"):
-                Path(job.store.root, "_progress", job.name, "commits", record).unlink()
-    return job.stored()
 
+    def stored_by(kind: type[StreamJob]):
+        rows, inbox = pq.read_table(f"{awkward_dir}/{kind.source}.parquet"), tmp_path / "inbox"
+        inbox.mkdir()
+        for number, part in enumerate(np.array_split(np.arange(rows.num_rows), 3)):
+            pq.write_table(rows.take(part), inbox / f"{number}.parquet")
+            if number > 0:
+                kind(store, star_of(spark, awkward_dir)).catch_up(str(inbox), files_per_batch=1)
+            if number == 1:
+                for record in ("1", ".1.crc"):
+                    Path(store.root, "_progress", kind.name, "commits", record).unlink()
+        return kind.stored(store)
 
-def test_each_competitor_is_appended_once(spark, awkward_dir, store, tmp_path):
-    job = CompetitorLoad(store, RawTables(spark, awkward_dir)["type_taxonomy"])
-    expected = run_sql(definition("categorized_competitors"), awkward_dir)
-    assert_same_rows(feed(job, awkward_dir, tmp_path / "inbox"), expected)
+    return stored_by
 
 
-def test_the_rollup_counts_each_competitor_once(awkward_dir, store, tmp_path):
-    expected = run_sql(definition("competitor_averages"), awkward_dir)
-    assert_same_rows(feed(CompetitorRollup(store), awkward_dir, tmp_path / "inbox"), expected)
+def test_each_competitor_is_appended_once(awkward_dir, feed):
+    assert_same_rows(feed(CompetitorLoad), run_sql(definition("categorized_competitors"), awkward_dir))
 
 
-def test_late_rows_are_counted_apart_and_set_aside_once(awkward_dir, store, tmp_path):
-    job, expected = DailyLabelCounts(store), run_sql(definition("labels_per_day"), awkward_dir)
-    assert_same_rows(feed(job, awkward_dir, tmp_path / "inbox"), expected)
-    assert len(by_key(job.late_rows.read(), "competitor_id")) == sum(expected["late_count"].to_pylist()) > 0
+def test_the_rollup_counts_each_competitor_once(awkward_dir, feed):
+    assert_same_rows(feed(CompetitorRollup), run_sql(definition("competitor_averages"), awkward_dir))
 
 
-def test_listings_keep_their_latest_scrape_and_its_predecessor(awkward_dir, store, tmp_path):
-    expected = run_sql(definition("listing_histories"), awkward_dir)
-    assert_same_rows(feed(CurrentListings(store), awkward_dir, tmp_path / "inbox"), expected)
+def test_late_rows_are_counted_apart_and_set_aside_once(awkward_dir, store, feed):
+    expected = run_sql(definition("labels_per_day"), awkward_dir)
+    assert_same_rows(feed(DailyLabelCounts), expected)
+    set_aside = by_key(DailyLabelCounts.LATE_ROWS.read(store), "competitor_id")
+    assert len(set_aside) == sum(expected["late_count"].to_pylist()) > 0
 
 
-def test_streamed_listings_score_as_in_a_batch(spark, awkward_dir, store, tmp_path):
+def test_listings_keep_their_latest_scrape_and_its_predecessor(awkward_dir, feed):
+    assert_same_rows(feed(CurrentListings), run_sql(definition("listing_histories"), awkward_dir))
+
+
+def test_streamed_listings_score_as_in_a_batch(spark, awkward_dir, store, feed):
     in_batch = predict_property_success(spark, awkward_dir, store.root, BoostingSize(rounds=2, depth=4))
-    streamed = feed(ListingScores(store, star_of(spark, awkward_dir)), awkward_dir, tmp_path / "inbox")
+    streamed = feed(ListingScores)
     shared = ["competitor_count", "success_prediction", "successful_prob"]
     pd.testing.assert_frame_equal(by_key(streamed, "property_id")[shared], by_key(in_batch, "property_id")[shared])
 
 
 def test_a_live_table_compacts_its_parts_and_ignores_a_repeated_batch(spark, store):
-    table = LiveTable(store, "totals", lambda rows: rows.agg(F.sum("id").alias("id")), max_parts=2)
+    table = LiveTable("totals", lambda rows: rows.agg(F.sum("id").alias("id")), max_parts=2)
     for batch in (0, 0, 1, 2, 2, 3):
-        table.upsert(spark.range(10**batch, 10**batch + 1, numPartitions=1), batch)
-    assert table.read().first().id == 1111
-    assert len(table.read().inputFiles()) == 2
+        table.upsert(store, spark.range(10**batch, 10**batch + 1, numPartitions=1), batch)
+    assert table.read(store).first().id == 1111
+    assert len(table.read(store).inputFiles()) == 2
     with pytest.raises(RuntimeError, match="ahead of its stream"):
-        table.upsert(spark.range(1), 0)
+        table.upsert(store, spark.range(1), 0)

@@ -150,8 +150,9 @@ def test_repeating_a_fact_refresh_moves_no_timestamp(spark, raw, store):
 def test_a_delivery_is_loaded_once_and_then_left_alone(raw, store):
     offered = raw["competitor_places"]
     assert updates.load_deliveries(store, offered, at_most=2) == [date(2024, 1, 1), date(2024, 2, 1)]
-    (part,) = store.parts(updates.DELIVERIES)
-    version = store.current(part)
+    first_files = set(store.read(updates.DELIVERIES).inputFiles())
     assert updates.load_deliveries(store, offered)[0] == date(2024, 3, 1)
     assert updates.load_deliveries(store, offered) == []
-    assert store.current(part) == version
+    stored = store.read(updates.DELIVERIES)
+    assert first_files < set(stored.inputFiles())
+    assert stored.count() == offered.select("competitor_id").distinct().count()
