@@ -129,7 +129,7 @@ def publish(options: Namespace) -> None:
 def stream(options: Namespace) -> None:
     """Keep a stored table current with the Parquet files that arrive in an inbox."""
     stream_job = STREAMS[options.name](_store(options), _star(options))
-    stream_job.start(options.inbox, options.files_per_batch, options.every).awaitTermination()
+    stream_job.start(options.inbox, options.files_per_batch, options.state_partitions, options.every).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -170,6 +170,7 @@ def _parser() -> ArgumentParser:
     one_stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
     one_stream.add_argument("--every", help='as in "5 minutes" (default: process what is there and end)')
     one_stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
+    one_stream.add_argument("--state-partitions", type=int, help="fixed by the first start; about one per core")
     return parser
 
 

@@ -24,7 +24,7 @@ from frontage.runtime import concurrently, materialize
 from frontage.sources.store import Store
 
 SAVED_MODEL = "success_model"
-MOST_EXAMPLES_PER_TASK = 2_000_000
+MOST_EXAMPLES_PER_TASK = 500_000
 
 # The part of Spark ML's saved tree format that is read here. A leaf's children are -1.
 SAVED_NODE = """
@@ -77,13 +77,15 @@ class SuccessModel(ABC):
     size: ForestSize | BoostingSize
 
     @classmethod
-    def examples(cls, prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int) -> DataFrame:
+    def examples(
+        cls, prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int, fits: int = 1
+    ) -> DataFrame:
         """Prepared rows as ``keys``, ``features`` and ``label``, laid out so that a seed gives the same model again.
 
         Spark draws its bootstrap samples and split candidates per partition, so the partitions and their
-        order are fixed by the keys.
+        order are fixed by the keys. ``fits`` is the number of models that will share the cluster.
         """
-        cores = prepared.sparkSession.sparkContext.defaultParallelism
+        cores = math.ceil(prepared.sparkSession.sparkContext.defaultParallelism / fits)
         worthwhile = min(math.ceil(row_count / cls.FEWEST_EXAMPLES_PER_TASK), cores)
         tasks = max(worthwhile, math.ceil(row_count / MOST_EXAMPLES_PER_TASK))
         three_classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}

@@ -75,11 +75,13 @@ class Dataset:
         preparation = Preparation.fit(training, features)
         return training.select("competitor_id", "success_category", *preparation.columns()), preparation
 
-    def examples(self, learner: type[SuccessModel], features: Sequence[str]) -> tuple[DataFrame, Preparation]:
+    def examples(
+        self, learner: type[SuccessModel], features: Sequence[str], fits: int = 1
+    ) -> tuple[DataFrame, Preparation]:
         """The training rows as a learner takes them, and the preparation that was fitted on them."""
         prepared, preparation = self._prepared(features)
         row_count = sum(self.training_counts.values())
-        return learner.examples(prepared, preparation, ["competitor_id"], row_count), preparation
+        return learner.examples(prepared, preparation, ["competitor_id"], row_count, fits), preparation
 
     def fit_forest(self, features: Sequence[str], size: ForestSize) -> Forest:
         return Forest.fit(*self.examples(Forest, features), size)

@@ -34,16 +34,19 @@ def read_inbox(spark: SparkSession, table: str, folder: str, files_per_batch: in
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that are unset, for as long as it takes a starting stream to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for as long as it takes a starting stream to copy them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -69,18 +72,27 @@ class StreamJob(ABC):
     def stored(cls, store: Store) -> DataFrame:
         """The table as it stands, whether or not the job is running."""
 
-    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
-        """Look for new files in ``inbox`` ``every`` so often, as in "5 minutes"; or process what is there and end."""
+    def start(
+        self,
+        inbox: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        state_partitions: int | None = None,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Look for new files in ``inbox`` ``every`` so often, as in "5 minutes"; or process what is there and end.
+
+        The first start fixes ``state_partitions`` for good. About one per core is best; the default is the
+        session's number of shuffle partitions.
+        """
         spark = self.store.spark
+        settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.writer(read_inbox(spark, self.source, inbox, files_per_batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(spark, STATE_SETTINGS):
+        with _applied(spark, settings):
             return writer.start(checkpointLocation=f"{self.store.root}/_progress/{self.name}")
 
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(inbox, files_per_batch).awaitTermination()
-
 
 class UpsertJob(StreamJob):
     """A job whose batches change rows that earlier ones have stored."""

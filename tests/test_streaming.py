@@ -32,7 +32,7 @@ def feed(spark, awkward_dir, store, tmp_path):
         for number, part in enumerate(np.array_split(np.arange(rows.num_rows), 3)):
             pq.write_table(rows.take(part), inbox / f"{number}.parquet")
             if number > 0:
-                kind(store, star_of(spark, awkward_dir)).catch_up(str(inbox), files_per_batch=1)
+                kind(store, star_of(spark, awkward_dir)).start(str(inbox), 1, state_partitions=3).awaitTermination()
             if number == 1:
                 for record in ("1", ".1.crc"):
                     Path(store.root, "_progress", kind.name, "commits", record).unlink()
