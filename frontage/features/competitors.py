@@ -63,10 +63,8 @@ def labelled_competitors(star: Star) -> DataFrame:
 
     An unknown age means a business too new to have one, and an unknown proxy means no station nearby.
     """
-    categories = star.type_categories().select("business_type_name", "category_name")
     return (
-        star["competitors"]
-        .join(categories, "business_type_name")
+        join_lookup(star["competitors"], star.type_categories, ["business_type_name"], "competitor_id", "inner")
         .fillna(0.0, ["business_age", "foot_traffic_proxy"])
         .withColumn("success_category", success_category())
     )

@@ -6,16 +6,17 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from frontage.operators.joins import join_lookup
 from frontage.operators.quantiles import QUARTILES, quantile, ranked_values
 from frontage.operators.rows import long_form
 
 
 def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` for a few non-null groups."""
+    """Count, mean, sample deviation, extremes and exact quartiles of ``value`` for each non-null group."""
     by = list(by)
     ranked = ranked_values(values, by)
     means = ranked.groupBy(*by).agg(F.expr("try_divide(sum(value * frequency), sum(frequency)) AS mean"))
-    return ranked.join(means, by).groupBy(*by).agg(
+    return join_lookup(ranked, means, by, "value").groupBy(*by).agg(
         F.sum("frequency").alias("value_count"),
         F.max("mean").alias("mean_value"),
         F.expr("sqrt(try_divide(sum(frequency * pow(value - mean, 2)), sum(frequency) - 1)) AS std_value"),

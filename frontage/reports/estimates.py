@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from frontage.functions.cleaning import state_name, type_name, utc_date
+from frontage.functions.cleaning import state_name, utc_date
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 
@@ -46,9 +46,7 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different businesses were found per category, in each month and up to it."""
     raw = RawTables(spark, data_dir)
     months = (
-        raw["competitor_places"]
-        .withColumn("business_type_name", type_name())
-        .join(raw["type_taxonomy"], "business_type_name", "left")
+        tables.with_taxonomy(raw["competitor_places"], raw["type_taxonomy"])
         .groupBy(
             F.coalesce("category_name", F.lit("unmapped")).alias("category_name"),
             F.trunc(utc_date("fetched_at"), "month").alias("fetch_month"),

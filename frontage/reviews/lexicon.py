@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from frontage.functions.cleaning import utc_date
 from frontage.functions.measures import aggregate_sentiment
+from frontage.operators.joins import join_lookup
 from frontage.operators.rows import without_repeats
 from frontage.sources.raw import RawTables
 
@@ -24,10 +25,9 @@ def scored_reviews(reviews: DataFrame, word_list: DataFrame) -> DataFrame:
     Dropping the repeats partitions the reviews by id, so their words are summed without another shuffle.
     """
     review = ["review_id", "place_id", "stars", "posted_at"]
+    each_word = without_repeats(reviews, "review_id").select(*review, F.explode_outer(words()).alias("word"))
     return (
-        without_repeats(reviews, "review_id")
-        .select(*review, F.explode_outer(words()).alias("word"))
-        .join(word_list, "word", "left")
+        join_lookup(each_word, word_list, ["word"], "review_id")
         .groupBy(*review)
         .agg(
             F.expr("int(count(polarity)) AS matched_words"),

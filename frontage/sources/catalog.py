@@ -1,12 +1,14 @@
 """Raw CSV sources as named tables, and the figures by which they are reconciled with a delivery."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontage.functions.cleaning import finite_sql
 from frontage.operators.rows import literal_table, require_columns, stacked
+from frontage.runtime import concurrently
 from frontage.sources.csv_files import read_csv
 from frontage.sources.schemas import raw_schema
 
@@ -23,8 +25,9 @@ _SLOTS = {
 
 def register_sources(spark: SparkSession, folders: Mapping[str, str]) -> None:
     """Make each folder of CSV files readable, also in SQL, under its raw table's name and declared schema."""
-    for table, folder in folders.items():
-        read_csv(spark, table, folder).createOrReplaceTempView(table)
+    opened = concurrently(spark, [partial(read_csv, spark, table, folder) for table, folder in folders.items()])
+    for table, rows in zip(folders, opened):
+        rows.createOrReplaceTempView(table)
 
 
 def source(spark: SparkSession, table: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Headered CSV files (RFC 4180) in which any text survives a round trip."""
 
 from collections.abc import Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from frontage.sources.schemas import DISPLAY_HEADERS, raw_schema
+from frontage.sources.schemas import DISPLAY_HEADERS, SchemaError, raw_schema
 
 DIALECT = {
     "header": True,
@@ -29,30 +31,25 @@ def write_csv(rows: DataFrame, table: str, folder: str, nest_by: Sequence[str] =
     )
 
 
-def display_schema(table: str) -> T.StructType:
-    """A raw table's declared schema under the supplier's headers."""
-    headers = DISPLAY_HEADERS.get(table, {})
-    return T.StructType([T.StructField(headers.get(f.name, f.name), f.dataType) for f in raw_schema(table)])
-
-
 def read_csv(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """Read every file under ``folder``, at any depth, as the raw table ``table``.
 
-    Each task compares its file's header with the declared one and fails on a missing or misplaced
-    column, as it does on a value of the wrong type, instead of shifting or blanking data.
+    Columns are found by their headers in one file, in any case and order, and further ones are ignored.
+    A task fails on a file with another header, as on a value of the wrong type, instead of shifting or
+    blanking data.
     """
-    return (
-        spark.read.schema(display_schema(table))
-        .options(**DIALECT, multiLine=True, recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST")
-        .csv(folder)
-        .toDF(*raw_schema(table).names)
-    )
-
-
-def header_faults(spark: SparkSession, table: str, folder: str) -> list[str]:
-    """The declared headers that the first file lacks: a cheap check before a long job starts."""
-    if not read_csv(spark, table, folder).inputFiles():
-        return []
-    found = spark.read.options(**DIALECT, recursiveFileLookup=True).csv(folder).columns
-    headers = {header.lower() for header in found}
-    return [f"column {name} is missing" for name in display_schema(table).names if name.lower() not in headers]
+    reader = partial(spark.read.options(**DIALECT).csv, recursiveFileLookup=True, multiLine=True)
+    declared = raw_schema(table)
+    unchecked = reader(folder, declared)
+    files = unchecked.inputFiles()
+    if not files:
+        return unchecked
+
+    headers = {DISPLAY_HEADERS.get(table, {}).get(field.name, field.name): field for field in declared}
+    found = [header.lower() for header in spark.read.options(**DIALECT).csv(unquote(min(files))).columns]
+    if missing := [f"column {header} is missing" for header in headers if header.lower() not in found]:
+        raise SchemaError(f"{table}: {', '.join(missing)}")
+    types = {header.lower(): field.dataType for header, field in headers.items()}
+    in_file_order = T.StructType([T.StructField(header, types.get(header, T.StringType())) for header in found])
+    rows = reader(folder, in_file_order, enforceSchema=False, mode="FAILFAST")
+    return rows.selectExpr(*(f"`{header.lower()}` AS {field.name}" for header, field in headers.items()))

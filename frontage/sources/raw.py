@@ -1,14 +1,13 @@
 """The folder of raw tables that every job starts from."""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from frontage.functions.cleaning import finite_sql
 from frontage.runtime import concurrently, locate
-from frontage.sources.csv_files import header_faults, read_csv
-from frontage.sources.schemas import raw_schema, schema_faults
+from frontage.sources.csv_files import read_csv
+from frontage.sources.schemas import SchemaError, check_schema, raw_schema
 
 
 def with_missing_as_null(rows: DataFrame) -> DataFrame:
@@ -18,41 +17,48 @@ def with_missing_as_null(rows: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """A folder that holds each raw table as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
+    """A folder that holds each raw table as ``<name>.parquet`` or ``<name>.csv``, file or folder.
 
-    spark: SparkSession
-    folder: str
+    A table is listed and checked when it is first used, so all the steps of a job see the same files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, table: str, file_format: str) -> str:
         return f"{self.folder}/{table}.{file_format}"
 
     def as_delivered(self, table: str) -> DataFrame:
         """A table under its declared schema, with every value as it came."""
-        if self._is_csv(table):
-            return read_csv(self.spark, table, self.path(table, "csv"))
-        return self.spark.read.schema(raw_schema(table)).parquet(self.path(table, "parquet"))
+        if table not in self._opened:
+            self._opened.setdefault(table, self._open(table))
+        return self._opened[table]
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table under its declared schema, with null for every missing number."""
         return with_missing_as_null(self.as_delivered(table))
 
     def check(self, *tables: str) -> None:
-        """Fail with the name of every missing or wrongly typed column.
-
-        Reading with a declared schema alone would turn a missing Parquet column into nulls.
-        """
-        found = concurrently(self.spark, [partial(self._faults, table) for table in tables])
-        faults = [f"{table}: {fault}" for table, of_table in zip(tables, found) for fault in of_table]
-        if faults:
-            raise ValueError("; ".join(faults))
-
-    def _is_csv(self, table: str) -> bool:
-        file_system, path = locate(self.spark, self.path(table, "csv"))
-        return file_system.exists(path)
-
-    def _faults(self, table: str) -> list[str]:
-        if self._is_csv(table):
-            return header_faults(self.spark, table, self.path(table, "csv"))
-        return schema_faults(raw_schema(table), self.spark.read.parquet(self.path(table, "parquet")).schema)
+        """Fail with the name of every missing or wrongly typed column, in all the tables at once."""
+        faults = concurrently(self.spark, [partial(self._fault, table) for table in tables])
+        if any(faults):
+            raise SchemaError("; ".join(filter(None, faults)))
+
+    def _fault(self, table: str) -> str | None:
+        try:
+            self.as_delivered(table)
+        except SchemaError as error:
+            return str(error)
+        return None
+
+    def _open(self, table: str) -> DataFrame:
+        declared = raw_schema(table)
+        file_system, as_csv = locate(self.spark, self.path(table, "csv"))
+        if file_system.exists(as_csv):
+            return read_csv(self.spark, table, self.path(table, "csv"))
+        # Reading with the declared schema alone would turn a missing column into nulls.
+        check_schema(table, self.spark.read.parquet(self.path(table, "parquet")).schema)
+        return self.spark.read.schema(declared).parquet(self.path(table, "parquet"))

@@ -10,6 +10,13 @@ _TYPES = {
     "date": T.DateType(),
     "timestamp": T.TimestampType(),
 }
+# Declared type -> the other stored types that Spark reads as it without loss.
+READABLE_AS = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+    "timestamp": ("timestamp_ntz",),
+}
 
 
 def _schema(**columns: str) -> T.StructType:
@@ -132,20 +139,25 @@ DISPLAY_HEADERS = {
 }
 
 
+class SchemaError(ValueError):
+    """A delivery does not have the columns that are declared for it."""
+
+
 def raw_schema(table: str) -> T.StructType:
     if table not in RAW_SCHEMAS:
         raise ValueError(f"unknown table {table!r}; the raw tables are {', '.join(RAW_SCHEMAS)}")
     return RAW_SCHEMAS[table]
 
 
-def schema_faults(declared: T.StructType, found: T.StructType) -> list[str]:
-    """One sentence for each declared column that is missing or has another type."""
+def check_schema(table: str, found: T.StructType) -> None:
+    """Fail with each declared column that is missing or has another type."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
     faults = []
-    for field in declared:
+    for field in raw_schema(table):
         wanted, actual = field.dataType.simpleString(), types.get(field.name.lower())
         if actual is None:
             faults.append(f"column {field.name} is missing")
-        elif actual != wanted and (wanted, actual) != ("timestamp", "timestamp_ntz"):
+        elif actual != wanted and actual not in READABLE_AS.get(wanted, ()):
             faults.append(f"column {field.name} is {actual}, not {wanted}")
-    return faults
+    if faults:
+        raise SchemaError(f"{table}: {', '.join(faults)}")

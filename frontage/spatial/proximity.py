@@ -24,7 +24,7 @@ def _sites(raw: RawTables) -> DataFrame:
 
 def categorized_places(raw: RawTables) -> DataFrame:
     """Each business with its type's category in the taxonomy; null if the type is not there."""
-    return tables.places(raw["competitor_places"]).join(raw["type_taxonomy"], "business_type_name", "left")
+    return tables.with_taxonomy(tables.places(raw["competitor_places"]), raw["type_taxonomy"])
 
 
 def nearest_on_earth(

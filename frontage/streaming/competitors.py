@@ -8,7 +8,7 @@ from frontage.functions.cleaning import utc_date
 from frontage.functions.labels import success_category
 from frontage.operators.rows import top_per_key
 from frontage.sources.store import Store
-from frontage.streaming.job import StreamJob, UpsertJob
+from frontage.streaming.job import StreamJob, UpsertJob, first_arrivals
 from frontage.streaming.live_table import LiveTable
 from frontage.warehouse.star import Star
 from frontage.warehouse.tables import clean_search_results
@@ -17,7 +17,7 @@ from frontage.warehouse.tables import clean_search_results
 def _new_competitors(arrivals: DataFrame, *columns: str) -> DataFrame:
     """Cleaned, labelled competitors at their first arrival, cut to ``columns`` before they are shuffled."""
     labelled = clean_search_results(arrivals).withColumn("success_category", success_category())
-    return labelled.select("competitor_id", *columns).dropDuplicates(["competitor_id"])
+    return first_arrivals(labelled.select("competitor_id", *columns), ["competitor_id"])
 
 
 class CompetitorLoad(StreamJob):

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,7 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A backlog is taken in batches of this many files, which also bounds the copies of a row that one task can get.
+# A backlog is taken in batches of this many files.
 FILES_PER_BATCH = 1000
 
 
@@ -33,6 +34,20 @@ def read_inbox(spark: SparkSession, table: str, folder: str, files_per_batch: in
     return with_missing_as_null(reader.schema(raw_schema(table)).parquet(folder))
 
 
+def first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Each row of a stream once, where the rows of a ``key`` are copies of each other.
+
+    A stream's ``dropDuplicates`` sends every copy to the task that holds its key. The copies within each
+    Arrow batch are therefore dropped first, so that a row repeated millions of times does not hold one up.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(key)
+
+
 @contextmanager
 def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for as long as it takes a starting stream to copy them."""

@@ -11,7 +11,7 @@ from frontage.operators.rows import latest_per_key, top_per_key
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.prediction import with_prediction
 from frontage.sources.store import Store
-from frontage.streaming.job import UpsertJob
+from frontage.streaming.job import UpsertJob, first_arrivals
 from frontage.warehouse.star import Star
 from frontage.warehouse.tables import LISTING_TERMS, MARKET_FIGURES, clean_scrapes
 
@@ -44,7 +44,7 @@ class CurrentListings(UpsertJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         scrapes = clean_scrapes(arrivals).select("property_id", *LISTING_TERMS, "fetched_at")
-        histories = scrapes.dropDuplicates(["property_id", "fetched_at"]).selectExpr(
+        histories = first_arrivals(scrapes, ["property_id", "fetched_at"]).selectExpr(
             "*",
             "fetched_at AS first_fetched_at",
             "1L AS scrape_count",

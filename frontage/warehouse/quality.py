@@ -66,8 +66,8 @@ def with_broken_rules(search_results: DataFrame, listings: DataFrame, taxonomy:
         "bad_position": ~usable_position(),
     }
     listed = listings.select("property_id").distinct().withColumn("is_listed", F.lit(True))
-    rows = without_repeats(search_results, "competitor_id").withColumn("business_type_name", cleaning.type_name())
-    rows = join_lookup(rows, listed, ["property_id"], "competitor_id").join(taxonomy, "business_type_name", "left")
+    rows = tables.with_taxonomy(without_repeats(search_results, "competitor_id"), taxonomy)
+    rows = join_lookup(rows, listed, ["property_id"], "competitor_id")
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
     return rows.select(*search_results.columns, broken.alias("broken_rules"))
 

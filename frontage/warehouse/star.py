@@ -2,6 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from functools import cached_property
 from threading import Lock
 
@@ -42,9 +43,10 @@ class Star(ABC):
         """The properties, for jobs that need nothing but what their listings say."""
         return self["dim_properties"]
 
-    def type_categories(self) -> DataFrame:
-        """The business types that have a category, with that category. They are no more than the taxonomy's."""
-        return self["business_types"].where("category_name IS NOT NULL")
+    @cached_property
+    def type_categories(self) -> Lookup:
+        """The business types that have a category, with that category."""
+        return Lookup.of(self["business_types"].select("business_type_name", "category_name").dropna())
 
     @cached_property
     def tract_areas(self) -> Lookup:
@@ -107,9 +109,11 @@ class DerivedStar(Star):
     def listings(self) -> DataFrame:
         return tables.current_listings(self.raw["property_listings"])
 
-    def type_categories(self) -> DataFrame:
-        # A semi join keeps the taxonomy's known size, so Spark can plan to broadcast the result.
-        return self.raw["type_taxonomy"].join(self["categories"], "category_name", "semi")
+    @cached_property
+    def type_categories(self) -> Lookup:
+        # A part of the taxonomy is no larger than the whole, so the listings need not be read to measure it.
+        taxonomy = Lookup.of(self.raw["type_taxonomy"])
+        return replace(taxonomy, rows=taxonomy.rows.join(self["categories"], "category_name", "semi"))
 
 
 # What an analysis job reads: a folder of raw tables, or a warehouse that is already loaded.

@@ -207,6 +207,12 @@ def with_competitor_keys(rows: DataFrame, types: DataFrame) -> DataFrame:
     return rows.select("competitor_id", "property_id", "name", *type_ids.columns, *COMPETITOR_FIGURES)
 
 
+def with_taxonomy(search_results: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Add ``business_type_name`` and its ``category_name`` in the taxonomy; null if the type is not there."""
+    named = search_results.withColumn("business_type_name", cleaning.type_name())
+    return join_lookup(named, taxonomy, ["business_type_name"], "competitor_id")
+
+
 def places(search_results: DataFrame) -> DataFrame:
     """One cleaned row per business, which many searches find: the one found last."""
     return clean_search_results(latest_per_key(search_results, "place_id", F.desc("competitor_id")))

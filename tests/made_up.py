@@ -19,7 +19,7 @@ TRACTS = [
     *("01001002037", "1001002037", "1001002037.0", "1.001002037e+09", " 1001002038 ", "010010020389"),
     *("6037000100", "6.0370001E+09", "6037000200.0", "6037000300", "1.0010e+09", "0", "1.5e+00", "N/A", "", None),
 ]
-TEXTS = ['Corner of "A" & B, rear', "back\\slash\\", "two\nlines", "cr\r\nlf", " padded ", "Café 東京 🙂", "", None]
+TEXTS = ['#1 "A" & B, rear', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " padded ", "null", "Café 東京 🙂", "", None]
 # Latitude and longitude of towns, one on the date line and one at a pole.
 TOWNS = [(34.05, -118.25), (34.06, -118.26), (-16.8, 179.9995), (89.9995, 10.0)]
 NO_POSITION = [(0.0, 0.0), (None, -118.0), (34.0, nan), (91.0, 10.0), (34.0, -181.0), (inf, 1.0)]

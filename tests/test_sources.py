@@ -57,15 +57,37 @@ def test_csv_files_keep_every_value(spark, awkward_dir, csv_delivery, table):
     assert_same_rows(csv_delivery[table], with_empty_text_as_null(spark, awkward_dir, table))
 
 
-def test_a_csv_file_that_lacks_a_column_fails(spark, tmp_path):
-    raw = RawTables(spark, str(tmp_path))
-    Path(raw.path("tract_areas", "csv")).write_text("GEOID,Water\n1001002037,0.5\n")
+def area_files(spark, folder: Path, *contents: str) -> RawTables:
+    files = folder / "new delivery" / "tract_areas.csv"
+    files.mkdir(parents=True)
+    for number, content in enumerate(contents):
+        (files / f"{number}.csv").write_text(content)
+    return RawTables(spark, str(files.parent))
+
+
+def test_csv_columns_are_found_by_their_headers(spark, tmp_path):
+    raw = area_files(spark, tmp_path, "Water,AREA (SQ MILES),geoid\n9,0.5,01001002037\n")
+    assert raw["tract_areas"].collect() == [("01001002037", "0.5")]
+
+
+def test_a_csv_header_that_lacks_a_column_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match=r"Area \(sq miles\) is missing"):
-        raw.check("tract_areas")
+        area_files(spark, tmp_path, "GEOID,Water\n1,9\n").check("tract_areas")
+
+
+def test_a_later_csv_file_with_another_header_fails_the_read(spark, tmp_path):
+    raw = area_files(spark, tmp_path, "GEOID,Area (sq miles)\n1,0.5\n", "GEOID,Water\n2,9\n")
     with pytest.raises(Exception, match="header"):
         raw["tract_areas"].collect()
 
 
+def test_narrower_parquet_types_are_read_as_declared(spark, tmp_path):
+    columns = {"station_id": pa.array([1], pa.int32()), "station_name": ["Avon"]}
+    position = {"latitude": pa.array([1.5], pa.float32()), "longitude": pa.array([2], pa.int16())}
+    pq.write_table(pa.table(columns | position), tmp_path / "transit_stations.parquet")
+    assert RawTables(spark, str(tmp_path))["transit_stations"].collect() == [(1, "Avon", 1.5, 2.0)]
+
+
 def test_missing_and_wrongly_typed_parquet_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"geoid": [1001002037]}), tmp_path / "tract_areas.parquet")
     with pytest.raises(ValueError, match="geoid is bigint, not string.*area_sq_miles is missing"):

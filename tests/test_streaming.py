@@ -17,6 +17,7 @@ from frontage.streaming.listings import CurrentListings, ListingScores
 from frontage.streaming.live_table import LiveTable
 from frontage.warehouse.star import star_of
 from tests.comparison import assert_same_rows, by_key, run_sql
+from tests.made_up import write_table
 
 
 @pytest.fixture
@@ -67,6 +68,15 @@ def test_streamed_listings_score_as_in_a_batch(spark, awkward_dir, store, feed):
     pd.testing.assert_frame_equal(by_key(streamed, "property_id")[shared], by_key(in_batch, "property_id")[shared])
 
 
+def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, awkward_dir, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox" / "copies.parquet", CompetitorLoad.source, [{"competitor_id": 1}] * 30_000)
+    stream = CompetitorLoad(store, star_of(spark, awkward_dir)).start(str(tmp_path / "inbox"), state_partitions=2)
+    stream.awaitTermination()
+    assert CompetitorLoad.stored(store).count() == 1
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_live_table_compacts_its_parts_and_ignores_a_repeated_batch(spark, store):
     table = LiveTable("totals", lambda rows: rows.agg(F.sum("id").alias("id")), max_parts=2)
     for batch in (0, 0, 1, 2, 2, 3):
