@@ -72,6 +72,7 @@ SPENDING_FEATURES = ["spending_adjusted", "spending_per_capita", "traffic_weight
 
 
 def with_traffic(properties: DataFrame, star: Star) -> DataFrame:
+    """Add each property's station access and road traffic; null if it had no lookup."""
     return properties.join(star.sql(TRAFFIC_SQL), "property_id", "left")
 
 

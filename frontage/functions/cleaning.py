@@ -59,6 +59,7 @@ def short_tract(column: str = "census_tract") -> Column:
 
 
 def county_code(column: str = "census_tract") -> Column:
+    """The state and county digits of a tract code."""
     return F.substring(column, 1, COUNTY_DIGITS)
 
 
@@ -77,6 +78,7 @@ def price_digits(column: str = "price") -> Column:
 
 
 def price_amount(digits: str) -> Column:
+    """The number that :func:`price_digits` found."""
     return F.expr(finite_sql(f"try_cast({digits} AS double)"))
 
 
@@ -100,6 +102,7 @@ def price_per_sqft(digits: str, square_foot: str) -> Column:
 
 
 def size_category(square_foot: str = "square_foot") -> Column:
+    """Large, Medium or Small. An unknown area counts as Small."""
     area = F.col(square_foot)
     return F.when(area > 5000, "Large").when(area > 3000, "Medium").otherwise("Small")
 

@@ -29,6 +29,7 @@ def success_category_sql() -> str:
 
 
 def success_category() -> Column:
+    """A business's label under the :data:`SUCCESS_RULES`."""
     return F.expr(success_category_sql())
 
 

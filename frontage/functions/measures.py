@@ -25,7 +25,7 @@ BUSINESS_SPENDING = {
     "mixed use": ["other_spending_adjusted"],
 }
 
-# The kind of tract spending that a site of each category is judged by.
+# The kind of tract spending that a site of each category is measured by.
 SITE_SPENDING = {
     "restaurant": "demographic_food_spending",
     "retail": "demographic_spending",

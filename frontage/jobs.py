@@ -45,6 +45,7 @@ TOPICS = {
     ),
     "Models": (
         training.competitor_success_model,
+        training.held_out_leakage_report,
         training.boosted_after_oversampling,
         training.forest_all_features,
         training.forest_site_features,

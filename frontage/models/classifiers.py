@@ -36,6 +36,8 @@ SAVED_NODE = """
 
 @dataclass(frozen=True)
 class ForestSize:
+    """The number of trees, their greatest depth, and the fewest training rows in a leaf."""
+
     trees: int
     depth: int
     min_leaf_rows: int = 1
@@ -43,6 +45,8 @@ class ForestSize:
 
 @dataclass(frozen=True)
 class BoostingSize:
+    """The number of trees in each ensemble, and their greatest depth."""
+
     rounds: int
     depth: int
 

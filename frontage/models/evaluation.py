@@ -41,6 +41,23 @@ def label_report(rows: DataFrame, truth: str = "success_category", prediction: s
     )
 
 
+def accuracy_by_familiarity(rows: DataFrame) -> DataFrame:
+    """The accuracy on businesses that also have training rows, and on the others.
+
+    ``rows`` has a ``place_id`` and a ``success_category``, and a ``success_label`` where it was held out.
+    """
+    businesses = rows.groupBy("place_id").agg(
+        F.expr("bool_or(success_label IS NULL) AS seen_in_training"),
+        F.count("success_label").alias("tested"),
+        F.expr("count_if(success_label = success_category) AS hits"),
+    )
+    return businesses.where("tested > 0").groupBy("seen_in_training").agg(
+        F.count("*").alias("place_count"),
+        F.sum("tested").alias("held_out_rows"),
+        F.expr("sum(hits) / sum(tested) AS accuracy"),
+    )
+
+
 def classification_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report how far the rating alone gets in telling a competitor's label."""
     labelled = labelled_competitors(star_of(spark, source))

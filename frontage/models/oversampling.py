@@ -1,6 +1,5 @@
 """Balancing labels with synthetic rows, after SMOTE (Chawla et al., 2002)."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from frontage.runtime import concurrently, materialize, materialize_with, shuffl
 from frontage.sources.store import Store
 from frontage.warehouse.star import Source, star_of
 
-log = logging.getLogger(__name__)
-
 NEIGHBOURS = 5
 # A base that needs more synthetic rows than this has them made by several tasks.
 COPIES_AT_ONCE = 1000
@@ -40,7 +37,6 @@ def oversample(
         **{label: F.count_if(F.col("success_category") == label) for label in LABELS},
     )
     counts = {label: (count, max(before.values()) if count >= 2 else count) for label, count in before.items()}
-    log.info("rows per label before and after balancing: %s", counts)
 
     balanced = originals.selectExpr("*", "0 AS copy_no", "bigint(NULL) AS neighbour_id", "double(NULL) AS gap")
     if growing := {label: (count, goal) for label, (count, goal) in counts.items() if goal > count}:
@@ -108,9 +104,10 @@ def _synthesize(originals: DataFrame, counts: dict[str, tuple[int, int]], width:
 
 
 def write_balance(store: Store, counts: dict[str, tuple[int, int]]) -> None:
+    """Report each label's rows before and after :func:`oversample`."""
     records = [(label, *sizes) for label, sizes in counts.items()]
     columns = "success_category string, rows_before long, rows_after long"
-    store.write("label_balance", literal_table(store.spark, records, columns))
+    store.report("label_balance", literal_table(store.spark, records, columns))
 
 
 def oversample_minority_labels(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
-"""Training the success models on labelled competitors and judging them on the held-out ones."""
+"""Training the success models on labelled competitors and evaluating them on the held-out ones."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
@@ -8,7 +7,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frontage.features.competitors import training_table
+from frontage.features.competitors import labelled_competitors, training_table
 from frontage.features.properties import SHARED_FEATURES
 from frontage.functions.labels import LABELS
 from frontage.functions.measures import spending_ratios
@@ -23,16 +22,14 @@ from frontage.models.classifiers import (
     ForestSize,
     SuccessModel,
 )
-from frontage.models.evaluation import MACRO_AVERAGE, label_report
+from frontage.models.evaluation import MACRO_AVERAGE, accuracy_by_familiarity, label_report
 from frontage.models.oversampling import oversample, write_balance
 from frontage.models.preparation import Preparation, input_columns
-from frontage.operators.rows import literal_table, stacked
+from frontage.operators.rows import literal_table, stacked, without_repeats
 from frontage.runtime import concurrently, materialize, materialize_with
 from frontage.sources.store import Store
 from frontage.warehouse.star import Source, Star, star_of
 
-log = logging.getLogger(__name__)
-
 PREDICTIONS = "competitor_predictions"
 
 # What is known of a site before any business opens there.
@@ -115,13 +112,9 @@ class Dataset:
 
 
 def write_report(predictions: DataFrame, model: SuccessModel, store: Store, name: str) -> DataFrame:
-    """Log the five report lines on the held-out rows, and store them as ``<name>_report`` with the model's size."""
+    """Report on the held-out rows as ``<name>_report``, together with the model's size."""
     size = {setting: F.lit(value) for setting, value in asdict(model.size).items()}
-    report = store.write(f"{name}_report", label_report(predictions.where("held_out")).withColumns(size))
-    if log.isEnabledFor(logging.INFO):
-        lines = report.toPandas().sort_values("report_line").to_string(index=False)
-        log.info("%s on held-out rows:\n%s", name, lines)
-    return report
+    return store.report(f"{name}_report", label_report(predictions.where("held_out")).withColumns(size))
 
 
 def write_held_out_predictions(data: Dataset, model: SuccessModel, store: Store, **notes: Any) -> DataFrame:
@@ -146,6 +139,26 @@ def competitor_success_model(
     return predictions
 
 
+def held_out_leakage_report(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
+) -> DataFrame:
+    """Split the held-out accuracy by whether the model was trained on another search result of the same business.
+
+    Many searches find one business, so a deep model can score well by remembering it. Its accuracy on
+    unseen businesses is the one to expect at a vacant site. A model is trained if the store has no predictions.
+    """
+    star, store = star_of(spark, source), Store.at(spark, output_dir)
+    if not store.exists(PREDICTIONS):
+        competitor_success_model(spark, star, store.root, boosting_size)
+    labels = labelled_competitors(star).select("competitor_id", "success_category")
+    businesses = star.raw["competitor_places"].select("competitor_id", "place_id")
+    rows = labels.join(without_repeats(businesses, "competitor_id"), "competitor_id")
+    return accuracy_by_familiarity(rows.join(store.read(PREDICTIONS), "competitor_id", "left"))
+
+
 def boosted_after_oversampling(
     spark: SparkSession,
     source: Source,

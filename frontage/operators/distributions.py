@@ -74,6 +74,7 @@ def density_curves(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     shapes = shapes.where("low < high AND bandwidth > 0")
     strip = F.expr(f"floor((value - low) / bandwidth * {STRIPS_PER_BANDWIDTH})")
+    # There is one shape per feature.
     strips = (
         values.join(F.broadcast(shapes), "feature")
         .groupBy(*shapes.columns, strip)

@@ -43,6 +43,14 @@ class Lookup:
         stored, figures = materialize_with(rows, size=F.expr(f"sum(8L + {row_bytes})"))
         return cls(stored, figures["size"] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if their size allows it."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], spread_by: str, how: str = "left"
@@ -56,8 +64,8 @@ def join_lookup(
     """
     keys = list(keys)
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
-    if lookup.size_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(lookup.rows), keys, how)
+    if lookup.is_small:
+        return rows.join(lookup.hinted(), keys, how)
 
     hot = _hot_keys(rows, keys, spread_by)
     dealt = _with_shares(rows, hot, keys).withColumn("_share", F.pmod(F.xxhash64(spread_by), "_shares"))

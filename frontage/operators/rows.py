@@ -59,6 +59,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the frames, which have the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -77,6 +78,7 @@ def vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]
 
 
 def vocabulary(rows: DataFrame, column: str) -> list[str]:
+    """:func:`vocabularies` for one column."""
     return vocabularies(rows, [column])[column]
 
 

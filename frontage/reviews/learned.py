@@ -1,10 +1,9 @@
-"""Review sentiment learned from the stars that reviewers gave, without any word list.
+"""Review sentiment learned from the stars that customers gave, without any word list.
 
 The model is naive Bayes over the distinct words of a review. It is a table of one weight per word, so
 training is one aggregation and scoring one join, for a vocabulary of any size.
 """
 
-import logging
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,8 +18,6 @@ from frontage.runtime import materialize, materialize_with
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 # Weights are whole billionths, so that their sum does not depend on the order in which they are added.
 WEIGHT_UNIT = 1e-9
 
@@ -73,6 +70,5 @@ def review_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str |
     """Score every review text with a model learned from the rated ones, and store how well it does."""
     scored = materialize(learned_sentiment(RawTables(spark, data_dir)["place_reviews"]))
     auc = held_out_auc(scored)
-    log.info("review sentiment on held-out rows: area under the ROC curve %.4f", auc)
-    Store.at(spark, output_dir).write("review_model_report", literal_table(spark, [(auc,)], "held_out_auc double"))
+    Store.at(spark, output_dir).report("review_model_report", literal_table(spark, [(auc,)], "held_out_auc double"))
     return scored

@@ -108,6 +108,7 @@ def scaled_market(profile: DataFrame) -> DataFrame:
 
 
 def with_raw_scores(market: DataFrame, *scores: str) -> DataFrame:
+    """Add the raw values of the named :data:`SCORES` to a :func:`scaled_market`."""
     return market.withColumns({SCORES[name].raw: F.expr(SCORES[name].formula) for name in scores})
 
 

@@ -8,7 +8,7 @@ from frontage.functions.cleaning import county_code
 from frontage.functions.labels import LABELS, NOT_SUCCESSFUL, POTENTIAL, SUCCESSFUL
 from frontage.models.classifiers import BOOSTING_SIZES, BoostedTrees, BoostingSize, SuccessModel
 from frontage.operators.joins import Lookup, join_lookup
-from frontage.operators.rows import top_per_key, vocabulary
+from frontage.operators.rows import vocabulary
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.prediction import profile_and_model, scored_properties, with_prediction
 from frontage.sources.store import Store

@@ -60,5 +60,7 @@ class RawTables:
         if file_system.exists(as_csv):
             return read_csv(self.spark, table, self.path(table, "csv"))
         # Reading with the declared schema alone would turn a missing column into nulls.
-        check_schema(table, self.spark.read.parquet(self.path(table, "parquet")).schema)
-        return self.spark.read.schema(declared).parquet(self.path(table, "parquet"))
+        path = self.path(table, "parquet")
+        rows = self.spark.read.parquet(path)
+        check_schema(table, rows.schema)
+        return rows if rows.schema == declared else self.spark.read.schema(declared).parquet(path)

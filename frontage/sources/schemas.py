@@ -144,6 +144,7 @@ class SchemaError(ValueError):
 
 
 def raw_schema(table: str) -> T.StructType:
+    """The declared schema of a raw table. Fails with the name of an unknown one."""
     if table not in RAW_SCHEMAS:
         raise ValueError(f"unknown table {table!r}; the raw tables are {', '.join(RAW_SCHEMAS)}")
     return RAW_SCHEMAS[table]

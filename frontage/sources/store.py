@@ -9,6 +9,7 @@ Nothing is ever deleted. The folders that are still needed are the current versi
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from frontage.operators.rows import stacked
 from frontage.runtime import locate, scratch_folder
 
+log = logging.getLogger(__name__)
+
 COMMIT_FILE = "_COMMIT.json"
 
 
@@ -43,11 +46,19 @@ class Store:
             name,
             lambda path: rows.write.partitionBy(*split_by).save(path, file_format),
             file_format=file_format,
+            split_by=list(split_by),
             schema=rows.schema.jsonValue(),
             **notes,
         )
         return self.spark.read.load(folder, file_format, rows.schema)
 
+    def report(self, name: str, lines: DataFrame) -> DataFrame:
+        """Write a table of a few lines, and log them."""
+        stored = self.write(name, lines)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s:\n%s", name, stored.toPandas().sort_values(stored.columns[0]).to_string(index=False))
+        return stored
+
     def append(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **notes: Any) -> None:
         """Add ``rows`` to a Parquet table. The new version lists the earlier ones as its ``parts``."""
         earlier = self._latest(name)
@@ -61,7 +72,9 @@ class Store:
             raise ValueError(f"{name} is not a table")
         schema = StructType.fromJson(notes["schema"])
         folders = [*(f"{self.root}/{name}/{part}" for part in notes.get("parts", [])), folder]
-        return stacked(self.spark.read.load(part, notes["file_format"], schema) for part in folders)
+        # One scan can read many folders, unless each has partition folders of its own.
+        scans = folders if notes["split_by"] else [folders]
+        return stacked(self.spark.read.load(scan, notes["file_format"], schema) for scan in scans)
 
     def publish(self, name: str, fill: Callable[[str], Any], **notes: Any) -> str:
         """Let ``fill`` write a new version's folder, then commit it together with ``notes``."""

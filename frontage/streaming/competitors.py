@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from frontage.functions.cleaning import utc_date
 from frontage.functions.labels import success_category
+from frontage.operators.joins import Lookup
 from frontage.operators.rows import top_per_key
 from frontage.sources.store import Store
 from frontage.streaming.job import StreamJob, UpsertJob, first_arrivals
@@ -29,7 +30,7 @@ class CompetitorLoad(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return (
             _new_competitors(arrivals, "property_id", "business_type_name", *self.FIGURES)
-            .join(self.star.raw["type_taxonomy"], "business_type_name", "left")
+            .join(Lookup.of(self.star.raw["type_taxonomy"]).hinted(), "business_type_name", "left")
             .select("competitor_id", "property_id", "business_type_name", "category_name", *self.FIGURES)
             .writeStream.format("parquet")
             .option("path", f"{self.store.root}/{self.name}")
@@ -77,7 +78,8 @@ class DailyLabelCounts(UpsertJob):
     """
 
     name, source = "daily_label_counts", "competitor_places"
-    LATE_ROWS = LiveTable("late_competitors", lambda rows: rows)
+    # These rows are only ever added to, so merging them saves nothing but files.
+    LATE_ROWS = LiveTable("late_competitors", lambda rows: rows, max_parts=1000)
 
     def __init__(self, store: Store, star: Star, allowed_delay_days: int = 7):
         super().__init__(store, star)

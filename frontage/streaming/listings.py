@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from frontage.features.properties import market_profile
 from frontage.functions.measures import SITE_SPENDING
 from frontage.models.classifiers import BoostedTrees
+from frontage.operators.joins import Lookup
 from frontage.operators.rows import latest_per_key, top_per_key
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.prediction import with_prediction
@@ -81,7 +82,10 @@ class ListingScores(UpsertJob):
         return scrapes.writeStream.foreachBatch(self._score_batch)
 
     def _score_batch(self, scrapes: DataFrame, batch_id: int) -> None:
-        sites = latest_per_key(scrapes, "property_id").join(self.surroundings, "property_id", "left")
+        latest = Lookup.of(latest_per_key(scrapes, "property_id"))
+        # Picking out the batch's properties first spares a small batch the shuffle of them all.
+        concerned = self.surroundings.join(latest.hinted(), "property_id", "semi")
+        sites = latest.rows.join(concerned, "property_id", "left")
         scored = with_prediction(sites.fillna(0, ["competitor_count"]), self.model)
         changes = scored.select(*scrapes.columns, "competitor_count", "success_prediction", "successful_prob")
         self.upsert(changes, batch_id)

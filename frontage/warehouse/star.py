@@ -121,4 +121,5 @@ Source = str | Star
 
 
 def star_of(spark: SparkSession, source: Source) -> Star:
+    """The star schema that a job reads: ``source`` itself, or one derived from the raw tables in that folder."""
     return source if isinstance(source, Star) else DerivedStar(RawTables(spark, source))

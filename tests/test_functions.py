@@ -41,7 +41,7 @@ def test_prices(check):
 
 
 def test_price_per_square_foot_rounds_exact_ties_up(check):
-    cases = [("1005", 1000, 1.01), ("1004.9999", 1000, 1.0), ("10", 0, None), (None, 5, None), ("1" + "0" * 30, 1, 1e30)]
+    cases = [("1005", 1000, 1.01), ("1004.9999", 1000, 1.0), ("10", 0, None), (None, 5, None), (str(10**30), 1, 1e30)]
     check(cleaning.price_per_sqft("digits", "area"), "digits string, area int", cases)
 
 

@@ -1,4 +1,4 @@
-"""Training and tuning, judged on held-out competitors."""
+"""Training and tuning, scored on held-out competitors."""
 
 import numpy as np
 import pandas as pd

@@ -24,8 +24,8 @@ def operators(rows) -> list[str]:
 
 def test_labelling_reads_only_the_columns_of_its_rule(spark, sample_dir):
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan(label_competitors(spark, sample_dir)))
-    sentiments = {"top_review_sentiment", "low_review_sentiment"}
-    assert set(re.findall(r"(\w+):", read)) == {"competitor_id", "rating", "user_ratings_total", "business_age"} | sentiments
+    ratings, sentiments = {"rating", "user_ratings_total"}, {"top_review_sentiment", "low_review_sentiment"}
+    assert set(re.findall(r"(\w+):", read)) == {"competitor_id", "business_age"} | ratings | sentiments
 
 
 def test_a_job_without_spending_does_not_compute_the_mean_income(spark, sample_dir):

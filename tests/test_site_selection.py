@@ -8,7 +8,7 @@ import pytest
 
 from frontage.functions.labels import LABELS, PROBABILITIES
 from frontage.models.classifiers import BOOSTING_SIZES, SAVED_MODEL, BoostedTrees, BoostingSize
-from frontage.models.training import PREDICTIONS, competitor_success_model
+from frontage.models.training import PREDICTIONS, competitor_success_model, held_out_leakage_report
 from frontage.plans.site_selection import (
     FACT,
     fact_score_means_by_label,
@@ -65,6 +65,23 @@ def test_the_stored_predictions_beat_the_commonest_label(sample_dir, finished):
     assert (report.accuracy, report.rounds, report.depth) == (pytest.approx(accuracy), 20, 5)
 
 
+def test_held_out_accuracy_is_split_by_whether_the_business_was_seen(spark, sample_dir, finished):
+    rows = defined("training_rows", sample_dir, "competitor_id").join(
+        [
+            defined("cleaned_search_results", sample_dir, "competitor_id")["place_id"],
+            by_key(finished.store.read(PREDICTIONS), "competitor_id"),
+        ]
+    )
+    tested = rows.dropna(subset="success_label")
+    seen = tested["place_id"].isin(rows.drop(tested.index)["place_id"])
+    hits = (tested["success_label"] == tested["success_category"]).groupby(seen)
+
+    found = by_key(held_out_leakage_report(spark, finished, finished.store.root), "seen_in_training")
+
+    assert found["held_out_rows"].to_dict() == hits.size().to_dict()
+    assert found["accuracy"].to_dict() == pytest.approx(hits.mean().to_dict())
+
+
 def test_every_property_gets_its_most_probable_label(finished, predicted, fact):
     chances = predicted[list(PROBABILITIES)]
     assert predicted.notna().all(axis=None) and (chances >= 0).all(axis=None)
@@ -99,7 +116,7 @@ def test_the_fact_follows_the_formulas_with_the_models_probability(sample_dir, f
     expected.update(table("clipped_fallbacks"))
 
     pd.testing.assert_frame_equal(fact[expected.columns], expected, rtol=1e-11, atol=1e-9)
-    assert weight.tolist() == pytest.approx([BoostedTrees.load_importances(finished.store)["category_encoded"]] * len(fact))
+    np.testing.assert_allclose(weight, BoostedTrees.load_importances(finished.store)["category_encoded"])
     assert set(fact["created_at"]) == set(fact["updated_at"]) == {RUN_TIME}
 
 
@@ -118,7 +135,8 @@ def test_mean_scores_come_from_the_stored_fact(spark, sample_dir, finished, fact
 
 def test_categories_are_ranked_and_the_listed_one_scores_as_predicted(predicted, recommended):
     assert len(recommended) == 5 * len(predicted)
-    in_order = recommended.sort_values(["property_id", "successful_prob", "category_name"], ascending=[True, False, True])
+    order = {"property_id": True, "successful_prob": False, "category_name": True}
+    in_order = recommended.sort_values(list(order), ascending=list(order.values()))
     assert in_order.index.equals(recommended.index)
     listed = recommended.query("is_listed_category").droplevel("category_rank")["successful_prob"]
     assert len(listed) > len(predicted) / 2

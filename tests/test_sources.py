@@ -12,7 +12,7 @@ from frontage.sources.csv_files import write_csv
 from frontage.sources.database import Database
 from frontage.sources.raw import RawTables
 from frontage.sources.schemas import RAW_SCHEMAS
-from tests.comparison import assert_same_rows, records
+from tests.comparison import assert_same_rows
 from tests.made_up import TEXTS
 
 CSV_TABLES = ["property_listings", "competitor_places", "property_demographics", "property_traffic", "tract_areas"]
