@@ -21,7 +21,7 @@ def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    return _connection(data_dir).sql(sql).to_arrow_table()
+    return _connection(data_dir).cursor().sql(sql).to_arrow_table()
 
 
 def _agree(a, b) -> bool:

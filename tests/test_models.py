@@ -1,5 +1,7 @@
 """Training and tuning, scored on held-out competitors."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +15,8 @@ from frontage.models import training, tuning
 from frontage.models.classifiers import BoostedTrees, BoostingSize, Forest, ForestSize
 from frontage.models.preparation import UNSEEN_CODE, Preparation
 from frontage.operators.rows import literal_table
+from frontage.runtime import concurrently
+from frontage.sources.store import Store
 from frontage.warehouse.star import star_of
 from tests.comparison import by_key, defined
 
@@ -34,6 +38,27 @@ def awkward_data(spark, awkward_dir) -> training.Dataset:
     return training.Dataset.of(star_of(spark, awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def reports(spark, tmp_path_factory) -> Store:
+    return Store(spark, str(tmp_path_factory.mktemp("reports")))
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir, reports) -> dict:
+    """What each training job returns for the sample. They run side by side, as each leaves most cores idle."""
+    stored = {"output_dir": reports.root}
+    jobs = {
+        training.forest_all_features: stored,
+        training.forest_site_features: stored,
+        training.boosted_after_oversampling: stored,
+        training.feature_importance_ranking: {"boosting_size": TINY},
+        training.model_comparison: {},
+        tuning.forest_grid_search: stored,
+    }
+    runs = [partial(job, spark, sample_dir, **settings) for job, settings in jobs.items()]
+    return dict(zip(jobs, concurrently(spark, runs)))
+
+
 def held_out_hits(predictions, split: pd.DataFrame) -> pd.Series:
     """Whether each held-out competitor was predicted right, by its true label. All must have a prediction."""
     found = by_key(predictions, "competitor_id")
@@ -58,34 +83,33 @@ def test_unknown_station_distances_are_spread_from_one_to_five_kilometres(spark,
     assert known.equals(defined("competitor_details", sample_dir, "competitor_id").loc[known.index, known.name])
 
 
-def test_a_forest_that_sees_the_ratings_is_mostly_right(spark, sample_dir, split, store):
-    accuracy = held_out_hits(training.forest_all_features(spark, sample_dir, store.root), split).mean()
+def test_a_forest_that_sees_the_ratings_is_mostly_right(on_sample, reports, split):
+    accuracy = held_out_hits(on_sample[training.forest_all_features], split).mean()
     assert accuracy >= 0.8
-    report = store.read("all_feature_forest_report").first()
+    report = reports.read("all_feature_forest_report").first()
     assert (report.accuracy, report.trees, report.depth) == (pytest.approx(accuracy), 20, 10)
 
 
-def test_site_models_beat_the_commonest_label(spark, sample_dir, split, majority_share):
-    found = by_key(training.model_comparison(spark, sample_dir), "model_name")
+def test_site_models_beat_the_commonest_label(on_sample, split, majority_share):
+    found = by_key(on_sample[training.model_comparison], "model_name")
     assert found.loc["majority", "accuracy"] == pytest.approx(majority_share)
     assert (found.drop("majority")["accuracy"] >= majority_share + 0.05).all()
     assert set(zip(found["total_rows"], found["held_out_rows"])) == {(len(split), split["held_out"].sum())}
-    retrained = held_out_hits(training.forest_site_features(spark, sample_dir), split)
+    retrained = held_out_hits(on_sample[training.forest_site_features], split)
     assert retrained.sum() == found.loc["random_forest", "correct_rows"]
 
 
-def test_balancing_finds_the_rare_successful_businesses(spark, sample_dir, split, store):
-    hits = held_out_hits(training.boosted_after_oversampling(spark, sample_dir, store.root), split)
+def test_balancing_finds_the_rare_successful_businesses(on_sample, reports, split):
+    hits = held_out_hits(on_sample[training.boosted_after_oversampling], split)
     recalls = hits.groupby(level=0).mean()
     assert recalls["Successful"] >= 0.4 and recalls.mean() >= 0.5
-    balance = by_key(store.read("label_balance"), "success_category")
+    balance = by_key(reports.read("label_balance"), "success_category")
     assert balance["rows_before"].to_dict() == split.query("not held_out")["success_category"].value_counts().to_dict()
     assert set(balance["rows_after"]) == {balance["rows_before"].max()}
 
 
-def test_importances_are_ranked_shares(spark, sample_dir):
-    ranking = training.feature_importance_ranking(spark, sample_dir, boosting_size=TINY)
-    found = by_key(ranking, ["model_name", "importance_rank"])
+def test_importances_are_ranked_shares(on_sample):
+    found = by_key(on_sample[training.feature_importance_ranking], ["model_name", "importance_rank"])
     for model, features in {"random_forest": training.ALL_FEATURES, "gradient_boosting": SHARED_FEATURES}.items():
         assert sorted(found.loc[model, "feature"]) == sorted(features)
         assert found.loc[model, "importance"].is_monotonic_decreasing
@@ -93,8 +117,8 @@ def test_importances_are_ranked_shares(spark, sample_dir):
     assert found.loc[("random_forest", 1), "feature"] in ("weighted_rating", "aggregate_sentiment")
 
 
-def test_the_grid_search_refits_its_best_setting(spark, sample_dir, majority_share):
-    found = by_key(tuning.forest_grid_search(spark, sample_dir), "setting_no")
+def test_the_grid_search_refits_its_best_setting(on_sample, majority_share):
+    found = by_key(on_sample[tuning.forest_grid_search], "setting_no")
     assert found.index.tolist() == found.sort_values(["trees", "max_depth", "min_leaf_rows"]).index.tolist()
     assert len(found) == 27 and found["cv_accuracy"].between(majority_share, 0.9).all()
     best = found["cv_accuracy"].idxmax()
