@@ -15,6 +15,7 @@ from frontage.models.tuning import GRIDS
 from frontage.operators.rows import first_rows
 from frontage.plans.loads import load_warehouse
 from frontage.plans.site_selection import FACT, run_site_selection
+from frontage.plans.stages import close_run
 from frontage.runtime import build_session
 from frontage.sources.database import Database
 from frontage.sources.listing_drops import ingest_lines, read_lines
@@ -76,6 +77,11 @@ def load(options: Namespace) -> None:
     print("ran:", *load_warehouse(_raw(options), _store(options), options.only, options.stop_before))
 
 
+def abandon(options: Namespace) -> None:
+    """Give up a stopped run, so that the next one starts from the beginning."""
+    close_run(_store(options))
+
+
 def jobs(options: Namespace) -> None:
     """List the batch jobs."""
     for topic, members in TOPICS.items():
@@ -158,6 +164,7 @@ def _parser() -> ArgumentParser:
 
     command(run, "--input", "--store", "--run-time", "--model-size", "--stop-before")
     command(load, "--input", "--store", "--stop-before").add_argument("--only", choices=list(TABLE_IDS))
+    command(abandon, "--store")
     command(jobs)
     one_job = command(job, "--input", "--store", "--warehouse", "--run-time", "--model-size", "--rows")
     one_job.add_argument("name", choices=list(JOBS), metavar="NAME")

@@ -226,9 +226,10 @@ def feature_importance_ranking(
 ) -> DataFrame:
     """Rank the features that the all-feature forest and the saved boosted model rely on."""
     data, store = Dataset.of(star_of(spark, source)), Store.at(spark, output_dir)
-    forest, _ = concurrently(
-        spark, [lambda: data.fit_forest(ALL_FEATURES, forest_size), lambda: data.fit_boosted(boosting_size).save(store)]
-    )
+    steps = [lambda: data.fit_forest(ALL_FEATURES, forest_size)]
+    if not store.exists(SAVED_MODEL):
+        steps.append(lambda: data.fit_boosted(boosting_size).save(store))
+    forest, *_ = concurrently(spark, steps)
     shares = {"random_forest": forest.importances(), "gradient_boosting": BoostedTrees.load_importances(store)}
     ranking = [
         (model, feature, share, rank)

@@ -59,6 +59,6 @@ def by_key(rows: DataFrame | pa.Table, key: str | list[str]) -> pd.DataFrame:
     return table.to_pandas().set_index(key, verify_integrity=True).sort_index()
 
 
-def defined(name: str, data_dir: str, key: str) -> pd.DataFrame:
+def defined(name: str, data_dir: str, key: str | list[str]) -> pd.DataFrame:
     """The rows of a SQL definition, indexed by their key."""
     return by_key(run_sql(definition(name), data_dir), key)

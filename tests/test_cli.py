@@ -38,6 +38,14 @@ def test_a_loaded_table_can_be_shown_queried_and_published(spark, command, place
     assert command("publish", "--store", store.root) == "published: categories\n"
 
 
+def test_a_stopped_run_is_resumed_unless_it_is_abandoned(command, places, store):
+    first_stage = ["run", *places, "--stop-before", "business_types"]
+    assert command(*first_stage) == "ran: categories\n"
+    assert command(*first_stage) == "ran:\n"
+    command("abandon", "--store", store.root)
+    assert command(*first_stage) == "ran: categories\n"
+
+
 @pytest.mark.parametrize("name", ["load_tract_areas", "success_label_counts"])
 def test_a_job_stores_its_rows(command, places, store, name):
     command("job", name, *places)

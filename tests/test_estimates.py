@@ -6,7 +6,7 @@ import pytest
 
 from frontage.reports import estimates
 from frontage.reports.charts import CURVE_MEASURES, density_curves
-from tests.comparison import by_key, defined, run_sql
+from tests.comparison import by_key, defined
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -44,20 +44,11 @@ def test_price_quartiles(spark, folder):
 
 
 def test_distinct_places(spark, folder):
-    sightings = run_sql(
-        """SELECT coalesce(category_name, 'unmapped') AS category_name, place_id,
-                  date_trunc('month', make_timestamp(epoch_us(fetched_at)))::DATE AS fetch_month
-           FROM competitor_places LEFT JOIN type_taxonomy ON business_type_name = lower(trim(type, ' '))""",
-        folder,
-    ).to_pandas()
-    groups = sightings.groupby(["category_name", "fetch_month"])
-    found = by_key(estimates.approx_distinct_places(spark, folder), ["category_name", "fetch_month"])
-    assert found["row_count"].to_dict() == groups.size().to_dict()
-    for (category, month), in_month in groups:
-        to_date = sightings[(sightings["category_name"] == category) & (sightings["fetch_month"] <= month)]
-        exact = [rows["place_id"].nunique() for rows in (in_month, to_date)]
-        estimated = found.loc[(category, month), ["places_in_month", "places_to_date"]].tolist()
-        assert estimated == pytest.approx(exact, rel=0.05, abs=2)
+    key = ["category_name", "fetch_month"]
+    found, exact = by_key(estimates.approx_distinct_places(spark, folder), key), defined("distinct_places", folder, key)
+    assert found["row_count"].to_dict() == exact["row_count"].to_dict()
+    for estimate in ("places_in_month", "places_to_date"):
+        assert found[estimate].to_dict() == pytest.approx(exact[estimate].to_dict(), rel=0.05, abs=2)
 
 
 def test_density_curves(spark, folder):

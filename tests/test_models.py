@@ -12,7 +12,7 @@ from frontage.features.competitors import competitor_training_table, split_train
 from frontage.features.properties import SHARED_FEATURES
 from frontage.functions.labels import LABELS, PROBABILITIES
 from frontage.models import training, tuning
-from frontage.models.classifiers import BoostedTrees, BoostingSize, Forest, ForestSize
+from frontage.models.classifiers import SAVED_MODEL, BoostedTrees, BoostingSize, Forest, ForestSize
 from frontage.models.preparation import UNSEEN_CODE, Preparation
 from frontage.operators.rows import literal_table
 from frontage.runtime import concurrently
@@ -117,6 +117,15 @@ def test_importances_are_ranked_shares(on_sample):
     assert found.loc[("random_forest", 1), "feature"] in ("weighted_rating", "aggregate_sentiment")
 
 
+def test_ranking_leaves_a_saved_model_as_it_is(spark, awkward_dir, awkward_data, store):
+    awkward_data.fit_boosted(TINY).save(store)
+    saved = store.current(SAVED_MODEL)
+    ranking = training.feature_importance_ranking(spark, awkward_dir, store.root, ForestSize(2, 2))
+    boosted = by_key(ranking.where("model_name = 'gradient_boosting'"), "feature")["importance"]
+    assert boosted.to_dict() == pytest.approx(BoostedTrees.load_importances(store))
+    assert store.current(SAVED_MODEL) == saved
+
+
 def test_the_grid_search_refits_its_best_setting(on_sample, majority_share):
     found = by_key(on_sample[tuning.forest_grid_search], "setting_no")
     assert found.index.tolist() == found.sort_values(["trees", "max_depth", "min_leaf_rows"]).index.tolist()

@@ -1,9 +1,10 @@
 """Sentiment learned from stars. The review texts here are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from frontage.reviews.learned import review_sentiment_model
-from tests.comparison import by_key, run_sql
+from tests.comparison import by_key
 from tests.made_up import write_tables
 
 
@@ -15,8 +16,8 @@ def scores(spark, tmp_path, reviews: list[tuple]):
 
 def test_held_out_reviews_are_told_apart(spark, sample_dir, store):
     found = by_key(review_sentiment_model(spark, sample_dir, store.root), "review_id")
-    with_text = run_sql("SELECT DISTINCT review_id FROM place_reviews WHERE review_text != '' ORDER BY 1", sample_dir)
-    assert found.index.tolist() == with_text["review_id"].to_pylist()
+    reviews = pq.read_table(f"{sample_dir}/place_reviews.parquet").to_pylist()
+    assert set(found.index) == {review["review_id"] for review in reviews if review["review_text"]}
     assert found["sentiment"].between(-1, 1).all() and found["held_out"].mean() == pytest.approx(0.2, abs=0.03)
 
     bad, good = (rows.to_numpy() for _, rows in found.query("held_out").groupby("is_positive")["sentiment"])
