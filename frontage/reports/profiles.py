@@ -9,7 +9,6 @@ from frontage.operators.rows import long_form, stacked
 from frontage.operators.statistics import correlations, describe, label_counts, null_counts, with_every_feature
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.formulas import scaled_market
-from frontage.warehouse import tables
 from frontage.warehouse.star import Source, star_of
 
 DRIFT_FEATURES = [
@@ -40,15 +39,8 @@ def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     def gaps(dataset: str, rows: DataFrame) -> DataFrame:
         return materialize(null_counts(rows).select(F.lit(dataset).alias("dataset"), "*"))
 
-    return stacked(
-        concurrently(
-            spark,
-            [
-                lambda: gaps("competitors", tables.with_competitor_keys(star["competitors"], star["business_types"])),
-                lambda: gaps("properties", published_profile(star)),
-            ],
-        )
-    )
+    steps = [lambda: gaps("competitors", star["competitors"]), lambda: gaps("properties", published_profile(star))]
+    return stacked(concurrently(spark, steps))
 
 
 def summary_stats(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,19 +34,19 @@ def write_csv(rows: DataFrame, table: str, folder: str, nest_by: Sequence[str] =
 def read_csv(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """Read every file under ``folder``, at any depth, as the raw table ``table``.
 
-    Columns are found by their headers in one file, in any case and order, and further ones are ignored.
+    Columns are found by the first header there is, in any case and order, and further ones are ignored.
     A task fails on a file with another header, as on a value of the wrong type, instead of shifting or
     blanking data.
     """
     reader = partial(spark.read.options(**DIALECT).csv, recursiveFileLookup=True, multiLine=True)
     declared = raw_schema(table)
     unchecked = reader(folder, declared)
-    files = unchecked.inputFiles()
-    if not files:
+    first_lines = (spark.read.options(**DIALECT).csv(unquote(file)).columns for file in sorted(unchecked.inputFiles()))
+    found = [header.lower() for header in next(filter(None, first_lines), [])]
+    if not found:
         return unchecked
 
     headers = {DISPLAY_HEADERS.get(table, {}).get(field.name, field.name): field for field in declared}
-    found = [header.lower() for header in spark.read.options(**DIALECT).csv(unquote(min(files))).columns]
     if missing := [f"column {header} is missing" for header in headers if header.lower() not in found]:
         raise SchemaError(f"{table}: {', '.join(missing)}")
     types = {header.lower(): field.dataType for header, field in headers.items()}

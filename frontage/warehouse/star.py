@@ -84,10 +84,7 @@ class DatabaseStar(Star):
 
 
 class DerivedStar(Star):
-    """The same tables as plans over the raw ones, so that an analysis pays only for the columns it reads.
-
-    They are linked by their natural keys; the ids of other tables are looked up only when they are stored.
-    """
+    """The same tables as plans over the raw ones, so that an analysis pays only for the columns it reads."""
 
     def __getitem__(self, table: str) -> DataFrame:
         raw = self.raw

@@ -32,7 +32,13 @@ TRACT_FIGURES = [*MARKET_FIGURES, *RESIDENT_COUNTS, *measures.SPENDING_RATES]
 
 LISTING_TERMS = ["price", "square_foot", "price_per_sqft", "size_category", "category_name"]
 LISTING_PLACE = ["address", "city", "state", "zip_code", "property_link", "latitude", "longitude"]
-COMPETITOR_FIGURES = [
+PROPERTY_COLUMNS = ["property_id", *LISTING_TERMS, "category_id", *LISTING_PLACE, "census_tract", "demographic_id"]
+COMPETITOR_COLUMNS = [
+    "competitor_id",
+    "property_id",
+    "name",
+    "business_type_name",
+    "business_type_id",
     "rating",
     "user_ratings_total",
     "weighted_rating",
@@ -51,8 +57,8 @@ COMPETITOR_FIGURES = [
 
 
 def name_id(name: str) -> Column:
-    """The surrogate key of a name: a non-negative 63-bit hash."""
-    return F.shiftrightunsigned(F.xxhash64(name), 1)
+    """The surrogate key of a name: a non-negative 63-bit hash. Null has none."""
+    return F.when(F.isnotnull(name), F.shiftrightunsigned(F.xxhash64(name), 1))
 
 
 def demographic_id() -> Column:
@@ -163,14 +169,16 @@ def current_listings(listings: DataFrame) -> DataFrame:
 def properties(current: DataFrame, lookups: DataFrame) -> DataFrame:
     """:func:`current_listings` with the tract that each property's current census lookup names."""
     spelled = lookups.groupBy("property_id").agg(F.max_by("census_tract", "fetched_at").alias("census_tract"))
-    return current.join(spelled.withColumn("census_tract", cleaning.tract_code()), "property_id", "left")
+    rows = current.join(spelled.withColumn("census_tract", cleaning.tract_code()), "property_id", "left")
+    ids = {"category_id": name_id("category_name"), "demographic_id": demographic_id()}
+    return rows.withColumns(ids).select(*PROPERTY_COLUMNS)
 
 
 def with_property_keys(rows: DataFrame, known_categories: DataFrame, tracts: DataFrame) -> DataFrame:
-    """:func:`properties` with the ids that the two dimensions have for them."""
-    rows = join_lookup(rows, known_categories, ["category_name"], "property_id")
+    """:func:`properties` with the ids that two written dimensions have for them; null where they have none."""
+    rows = join_lookup(rows.drop("category_id", "demographic_id"), known_categories, ["category_name"], "property_id")
     rows = join_lookup(rows, tracts.select("census_tract", "demographic_id"), ["census_tract"], "property_id")
-    return rows.select("property_id", *LISTING_TERMS, "category_id", *LISTING_PLACE, "census_tract", "demographic_id")
+    return rows.select(*PROPERTY_COLUMNS)
 
 
 def clean_search_results(search_results: DataFrame) -> DataFrame:
@@ -194,17 +202,17 @@ def competitors(search_results: DataFrame) -> DataFrame:
     mean_income = incomes.agg(F.avg("median_household_income")).scalar()
     return (
         clean_search_results(without_repeats(search_results, "competitor_id"))
-        .withColumn("mean_income", mean_income)
+        .withColumns({"mean_income": mean_income, "business_type_id": name_id("business_type_name")})
         .withColumns(measures.income_adjusted_spending(F.col("mean_income")))
-        .select("competitor_id", "property_id", "name", "business_type_name", *COMPETITOR_FIGURES)
+        .select(*COMPETITOR_COLUMNS)
     )
 
 
 def with_competitor_keys(rows: DataFrame, types: DataFrame) -> DataFrame:
-    """:func:`competitors` with the ids that the type dimension has for them."""
+    """:func:`competitors` with the ids that a written type dimension has for them; null where it has none."""
     type_ids = types.select("business_type_name", "business_type_id")
-    rows = join_lookup(rows, type_ids, ["business_type_name"], "competitor_id")
-    return rows.select("competitor_id", "property_id", "name", *type_ids.columns, *COMPETITOR_FIGURES)
+    rows = join_lookup(rows.drop("business_type_id"), type_ids, ["business_type_name"], "competitor_id")
+    return rows.select(*COMPETITOR_COLUMNS)
 
 
 def with_taxonomy(search_results: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from frontage.runtime import Limit, build_session
+from frontage.runtime import BROADCAST_BYTES, CUBE_POINTS, LINK_POINTS, ROWS_PER_TASK, TILE_POINTS, Limit, build_session
 from frontage.sources.store import Store
-from tests.made_up import awkward_tables, write_tables
+from tests.made_up import awkward_tables, blank_tables, single_row_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,17 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark) -> SparkSession:
+    """A session with limits so low that small tables take the methods meant for large ones."""
+    session = spark.newSession()
+    for limit, value in {BROADCAST_BYTES: 0, ROWS_PER_TASK: 5, TILE_POINTS: 16, CUBE_POINTS: 8, LINK_POINTS: 1}.items():
+        session.conf.set(limit.key, value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with about 15,000 competitors."""
@@ -40,6 +51,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("blank"), **blank_tables())
+
+
+@pytest.fixture(scope="session")
+def single_row_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("single"), **single_row_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -165,3 +165,34 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"word": word, "polarity": polarity} for word, polarity in {"good": 0.6, "bad": -0.5, "déçu": -1.0}.items()
         ],
     }
+
+
+def blank_tables() -> dict[str, list[dict]]:
+    """The awkward tables with nothing but their keys, times, types and categories."""
+    kept = {"category", "type", "business_type_name", "category_name", "word", "polarity", *REQUIRED}
+    return {
+        table: [{name: value for name, value in row.items() if name in kept or name.endswith("_id")} for row in rows]
+        for table, rows in awkward_tables().items()
+    }
+
+
+def single_row_tables() -> dict[str, list[dict]]:
+    """One clean row in each table, so that every column is constant."""
+    by_type = {"string": "retail", "long": 1, "integer": 7, "double": 4.5}
+    own = {**REQUIRED, "census_tract": "1001002037", "geoid": "1001002037", "area_sq_miles": "2", "price": "$900"}
+    return {
+        table: [{field.name: by_type.get(field.dataType.typeName()) for field in schema} | own]
+        for table, schema in RAW_SCHEMAS.items()
+    }
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """The awkward tables, with three times as many further competitors whose success follows from local income."""
+    draw, tables = _Supplier(11), awkward_tables()
+    for number in range(1000, 2500):
+        income = draw.uniform(20_000, 150_000)
+        rating, sentiment = (2.0, 0.0) if income < 75_000 else (4.0, 0.5) if income < 130_000 else (4.8, 0.9)
+        outcome = {"rating": rating, "top_review_sentiment": sentiment, "low_review_sentiment": sentiment}
+        market = {"type": "cafe", "median_household_income": income, "user_ratings_total": 300}
+        tables["competitor_places"].append(draw.search_result(number) | outcome | market)
+    return tables

@@ -9,7 +9,7 @@ from frontage.reports.charts import CURVE_MEASURES, density_curves
 from tests.comparison import by_key, defined
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir", "blank_dir", "empty_dir"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 

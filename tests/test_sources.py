@@ -66,7 +66,7 @@ def area_files(spark, folder: Path, *contents: str) -> RawTables:
 
 
 def test_csv_columns_are_found_by_their_headers(spark, tmp_path):
-    raw = area_files(spark, tmp_path, "Water,AREA (SQ MILES),geoid\n9,0.5,01001002037\n")
+    raw = area_files(spark, tmp_path, "", "Water,AREA (SQ MILES),geoid\n9,0.5,01001002037\n")
     assert raw["tract_areas"].collect() == [("01001002037", "0.5")]
 
 

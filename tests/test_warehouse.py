@@ -17,7 +17,7 @@ from frontage.sources.store import Store
 from frontage.warehouse import updates
 from frontage.warehouse.publishing import publish_tables
 from frontage.warehouse.quality import FOREIGN_IDS, validate_competitors
-from frontage.warehouse.star import TABLE_IDS, DatabaseStar, StoredStar
+from frontage.warehouse.star import TABLE_IDS, DatabaseStar, DerivedStar, StoredStar
 from tests.comparison import assert_same_rows, records, run_sql
 from tests.made_up import write_tables
 
@@ -56,6 +56,12 @@ def test_ids_lead_to_the_rows_own_names(warehouse):
     assert wrong.collect() == []
 
 
+def test_derived_tables_equal_the_loaded_ones(raw, warehouse):
+    derived = DerivedStar(raw)
+    for table in TABLE_IDS:
+        assert_same_rows(derived[table], warehouse[table])
+
+
 def test_a_restart_does_only_what_failed_and_ends_with_the_same_tables(raw, store, warehouse):
     broken = [replace(load, work=fail) if load.name == "business_types" else load for load in LOADS]
     with pytest.raises(InterruptedError):
