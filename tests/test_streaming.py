@@ -77,6 +77,23 @@ def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, awkward_dir, st
     assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_running_stream_takes_up_new_files_and_leaves_the_session_as_it_was(spark, awkward_dir, store, tmp_path):
+    inbox, settings = tmp_path / "inbox", spark.conf.getAll
+    inbox.mkdir()
+    stream = CompetitorRollup(store, star_of(spark, awkward_dir)).start(str(inbox), 1, 2, every="1 second")
+    try:
+        for count in (1, 2):
+            write_table(tmp_path / "next.parquet", "competitor_places", [{"competitor_id": count, "property_id": 7}])
+            (tmp_path / "next.parquet").rename(inbox / f"{count}.parquet")
+            # The first call may return on a look at the inbox that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert CompetitorRollup.stored(store).first().competitor_count == count
+    finally:
+        stream.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_a_live_table_compacts_its_parts_and_ignores_a_repeated_batch(spark, store):
     table = LiveTable("totals", lambda rows: rows.agg(F.sum("id").alias("id")), max_parts=2)
     for batch in (0, 0, 1, 2, 2, 3):
