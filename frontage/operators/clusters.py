@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frontage.functions.geo import AXES, chord_length
-from frontage.operators.components import connected_components
+from frontage.operators.components import regional_components
 from frontage.operators.joins import join_lookup
 from frontage.operators.neighbours import nearest_join, point_in_group
 from frontage.operators.rows import top_per_key
@@ -53,7 +53,7 @@ def with_clusters(points: DataFrame, point_id: str, radius_m: float, within: Seq
 
 def _merged(clusters: DataFrame, links: DataFrame) -> DataFrame:
     """``clusters`` after joining up the cluster ids that ``links`` connects."""
-    merges = connected_components(links).toDF("cluster_id", "merged_id")
+    merges = regional_components(links).toDF("cluster_id", "merged_id")
     merged = join_lookup(clusters, merges, ["cluster_id"], "node")
     return merged.withColumn("cluster_id", F.coalesce("merged_id", "cluster_id")).drop("merged_id")
 

@@ -1,66 +1,91 @@
-"""Connected components of a graph whose edges are mostly local.
+"""Connected components of graphs of any size. No task holds more than a set number of edges at once."""
 
-Edges are partitioned by region and each task joins up what it sees. A node that several tasks saw
-ties their results together, which gives a far smaller graph; that one is solved in the same way over
-wider regions. The number of passes depends on the regions' extent and not on the length of chains.
-"""
-
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frontage.operators.joins import join_lookup
-from frontage.runtime import materialize_with
-
-REGION_GROWTH = 8
+from frontage.operators.joins import Lookup, join_lookup
+from frontage.runtime import ROWS_PER_TASK, materialize, materialize_with, ship_library
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge, with the lowest node of its ``component``.
+    """Each ``node`` that has an edge, with the lowest node of its ``component``. The bigint ends are ``a`` and ``b``.
+
+    While the graph is too large for one task, every node merges into the neighbour with the lowest hash. That
+    removes a constant share of the nodes in each pass, however long the chains, and a hub costs only a minimum.
+    """
+    edges, figures = materialize_with(edges.select("a", "b"), edges=F.count("*"))
+    if figures["edges"] <= ROWS_PER_TASK.of(edges.sparkSession):
+        return materialize(_joined_up(edges.coalesce(1)))
+
+    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    priority = F.xxhash64("neighbour", F.lit(figures["edges"]))
+    parents = Lookup.of(neighbours.groupBy("node").agg(F.min_by("neighbour", priority).alias("parent")))
+    for end, other in ("ab", "ba"):
+        relabelled = join_lookup(edges.withColumnRenamed(end, "node"), parents, ["node"], other)
+        edges = relabelled.select(other, F.col("parent").alias(end))
+    contracted = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+    merged = join_lookup(parents.rows, connected_components(contracted).toDF("parent", "root"), ["parent"], "node")
+    merged = materialize(merged.selectExpr("node", "coalesce(root, parent) AS root"))
+    lowest = merged.groupBy("root").agg(F.min("node").alias("component"))
+    return join_lookup(merged, lowest, ["root"], "node").drop("root")
+
 
-    ``edges`` has bigint ends ``a`` and ``b``, and a ``region``: an array of grid coordinates that is
-    the same or close for edges that meet.
+def regional_components(edges: DataFrame) -> DataFrame:
+    """:func:`connected_components` of a graph whose edges are mostly local, in one pass over them.
+
+    Each edge has a ``region``: an array of grid coordinates that is the same or close for edges that meet. Tasks
+    join up the edges of their regions. A node that several saw ties their results together in a far smaller graph.
     """
     # Unlike repartitioning, rebalancing splits a region that has too many edges for one task.
-    local = edges.select("a", "b", "region").hint("rebalance", "region")
-    seen = local.mapInArrow(_union_find(), "node long, root long, region array<long>")
-    of_node = Window.partitionBy("node")
-    seen = seen.withColumns({"component": F.min("root").over(of_node), "region": F.min("region").over(of_node)})
-    seen, figures = materialize_with(seen, seams=F.expr("count_if(root != component)"))
+    seen = _joined_up(edges.select("a", "b", "region").hint("rebalance", "region").sortWithinPartitions("region"))
+    seen = seen.withColumn("lowest", F.min("component").over(Window.partitionBy("node")))
+    seen, figures = materialize_with(seen, seams=F.expr("count_if(component != lowest)"))
 
-    labels = seen.select("node", "component").distinct()
+    labels = seen.selectExpr("node", "lowest AS component").distinct()
     if figures["seams"] == 0:
         return labels
-    seams = seen.where("root != component").selectExpr(
-        "root AS a", "component AS b", f"transform(region, at -> at div {REGION_GROWTH}) AS region"
-    )
-    merged = connected_components(seams.distinct()).toDF("component", "merged")
-    relabelled = join_lookup(labels, merged, ["component"], "node")
+    seams = seen.where("component != lowest").selectExpr("component AS a", "lowest AS b").distinct()
+    relabelled = join_lookup(labels, connected_components(seams).toDF("component", "merged"), ["component"], "node")
     return relabelled.selectExpr("node", "coalesce(merged, component) AS component")
 
 
-def _union_find() -> Callable:
-    """The work on one partition, as a closure so that workers need not import the library."""
-
-    def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        edges = pa.Table.from_batches(batches)
-        ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-        nodes, first_seen, positions = np.unique(ends, return_index=True, return_inverse=True)
-        a, b = positions.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
-        regions = edges["region"].take(first_seen % edges.num_rows)
-        yield from pa.table({"node": nodes, "root": nodes[root], "region": regions}).to_batches()
-
-    return lowest_connected
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes, the lowest node that the edges from ``a`` to ``b`` connect it with."""
+    root = np.arange(size)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _joined_up(edges: DataFrame) -> DataFrame:
+    """The components within each load of edges that a task takes on."""
+    ship_library(edges.sparkSession)
+    in_loads = partial(_components_by_load, ROWS_PER_TASK.of(edges.sparkSession))
+    return edges.select("a", "b").mapInArrow(in_loads, "node long, component long")
+
+
+def _components_by_load(load_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    load = []
+    for batch in batches:
+        load.append(batch)
+        if sum(map(len, load)) > load_size:
+            yield _components_of(load)
+            load = []
+    if load:
+        yield _components_of(load)
+
+
+def _components_of(load: list[pa.RecordBatch]) -> pa.RecordBatch:
+    edges = pa.Table.from_batches(load)
+    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+    return pa.record_batch({"node": nodes, "component": nodes[lowest_connected(*ends.reshape(2, -1), len(nodes))]})

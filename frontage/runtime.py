@@ -1,11 +1,16 @@
 """What jobs need from the Spark session: size limits, a shared folder and concurrent submission."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -38,6 +43,8 @@ TILE_POINTS = Limit("spark.frontage.tilePoints", 8192)
 CUBE_POINTS = Limit("spark.frontage.cubePoints", 1024)
 LINK_POINTS = Limit("spark.frontage.linkPoints", 24)
 
+_shipping, _shipped_to = threading.Lock(), WeakSet()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Every job also runs in a session made elsewhere."""
@@ -55,6 +62,26 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write or replace a small file wherever Spark can."""
+    file_system, path = locate(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file wherever Spark can read."""
+    file_system, path = locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -79,11 +106,44 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and take whole-table aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    observed, observation = _observed(rows, figures)
     return materialize(observed), observation.get
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: smaller, and later passes read only the columns that they need."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`stored`, and take whole-table aggregates in the same pass."""
+    observed, observation = _observed(rows, figures)
+    return stored(observed), observation.get
+
+
+def _observed(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library. One that runs from an archive was shipped by whoever submitted it."""
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        location = f"{scratch_folder(spark, package.name)}.zip"
+        write_file(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(location)
+        _shipped_to.add(spark.sparkContext)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int = 8) -> list:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from frontage.functions.geo import chord_length
 from frontage.operators.clusters import with_clusters
-from frontage.operators.components import connected_components
+from frontage.operators.components import regional_components
 from frontage.operators.kdtree import KdTree
 from frontage.operators.neighbours import nearest_join, point_in_group
 from frontage.operators.radius import sums_within_radius
@@ -106,5 +106,5 @@ def test_a_long_chain_through_many_regions_is_one_component(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     nodes = np.random.default_rng(7).permutation(5000).tolist()
     edges = [(a, b, [step // 10]) for step, (a, b) in enumerate(zip(nodes, nodes[1:]))] + [(9001, 9000, [3])]
-    found = connected_components(literal_table(spark, edges, "a long, b long, region array<long>"))
+    found = regional_components(literal_table(spark, edges, "a long, b long, region array<long>"))
     assert dict(found.groupBy("component").count().collect()) == {0: 5000, 9000: 2}
