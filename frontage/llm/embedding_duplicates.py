@@ -141,7 +141,8 @@ def _link_tile(settings: PivotSettings, left: pa.Table, right: pa.Table, due: np
     nodes, first_seen, number = np.unique(both["node"].to_numpy(), return_index=True, return_inverse=True)
     copies, a, b = both["copies"].to_numpy()[first_seen], number[i], number[j]
     links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
-    return pa.table({"node": nodes, "links": links, "root": nodes[lowest_connected(a, b, len(nodes))]}).filter(links > 0)
+    roots = nodes[lowest_connected(a, b, len(nodes))]
+    return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
 
 def _shared(ours: np.ndarray, theirs: np.ndarray, below: float = math.inf) -> np.ndarray:

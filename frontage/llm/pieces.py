@@ -124,6 +124,9 @@ class PieceMemo:
         self._ids = Ragged.of_lists([], np.int32)
         self._uses = np.zeros(0, np.int64)
 
+    def __len__(self) -> int:
+        return len(self._pieces)
+
     def encode(self, texts: pa.Array) -> Ragged:
         entries = self._entries(texts)
         ids = self._ids.take(entries.values)

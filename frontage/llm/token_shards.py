@@ -62,7 +62,7 @@ def write_token_shards(
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` among all ids, and its ``ids`` as little-endian unsigned 32-bit bytes."""
+    """Each document's ``doc_id``, its ``start`` among all ids, and its ``ids``, four little-endian bytes each."""
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     one_per_task = manifest.repartition(max(manifest.count(), 1))
     return on_batches(one_per_task, partial(_read_shards, _uri(spark, folder)), "doc_id long, start long, ids binary")
