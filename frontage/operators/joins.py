@@ -1,21 +1,24 @@
 """An equi-join for a large table in which a few keys, or null, may hold much of the rows."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frontage.functions.randomness import uniform
-from frontage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, materialize_with, shuffle_tasks
+from frontage.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, materialize_with, shuffle_tasks, stored
 
 # Beyond this many, a hot key holds under a ten-thousandth of the rows and joins like any other.
 MAX_HOT_KEYS = 10_000
 # Shares are hashed to tasks, and it takes several per task for that to come out even.
 SHARES_PER_TASK = 8
 SAMPLED_PER_TASK = 400
+# The steps of a logical plan that cost more to run twice than to store.
+COSTLY_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Window|\w*(Python|Arrow))\b", re.MULTILINE)
 
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:
@@ -30,6 +33,11 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
     return "8L"
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum(8L + {row_bytes}), 0)")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The side of a join that has few rows per key, computed once and measured."""
@@ -39,9 +47,13 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-        stored, figures = materialize_with(rows, size=F.expr(f"sum(8L + {row_bytes})"))
-        return cls(stored, figures["size"] or 0)
+        rows, figures = materialize_with(rows, size=_total_bytes(rows))
+        return cls(rows, figures["size"])
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> Self:
+        """Measure the columns of a stored table where they are."""
+        return cls(rows, rows.agg(_total_bytes(rows)).first()[0])
 
     @property
     def is_small(self) -> bool:
@@ -53,23 +65,47 @@ class Lookup:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame | Lookup,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup`` onto ``rows`` without sending all the rows of one key to one task.
 
     A lookup whose measured size allows it is broadcast, and ``rows`` are not shuffled at all.
-    Otherwise the rows of each hot key are dealt out among tasks by a hash of ``spread_by``, a column
-    that tells them apart, and only that key's lookup rows are copied to each of those tasks.
-    ``how`` is a join that never keeps unmatched lookup rows: left, inner, semi or anti.
+    Otherwise this is a :func:`salted_join`.
     """
-    keys = list(keys)
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
     if lookup.is_small:
-        return rows.join(lookup.hinted(), keys, how)
+        return rows.join(lookup.hinted(), list(keys), how)
+    return salted_join(rows, lookup.rows, keys, spread_by, how, sample_from)
+
 
-    hot = _hot_keys(rows, keys, spread_by)
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, and deal out the rows of each hot key among tasks.
+
+    They are dealt by a hash of ``spread_by``, a column that tells them apart, and only that key's lookup rows are
+    copied to each of those tasks. ``how`` is a join that never keeps unmatched lookup rows: left, inner, semi or anti.
+
+    Hot keys are found in ``sample_from``, a stored table with about the same keys, such as the one that ``rows``
+    come from. Without it, ``rows`` that are costly to compute are stored first, and so are not computed twice.
+    """
+    keys = list(keys)
+    if sample_from is None:
+        is_costly = COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString())
+        sample_from = rows = stored(rows) if is_costly else rows
+    hot = _hot_keys(sample_from, keys, spread_by)
     dealt = _with_shares(rows, hot, keys).withColumn("_share", F.pmod(F.xxhash64(spread_by), "_shares"))
-    copied = _with_shares(lookup.rows, hot, keys).withColumn("_share", F.expr("explode(sequence(0L, _shares - 1))"))
+    copied = _with_shares(lookup, hot, keys).withColumn("_share", F.expr("explode(sequence(0L, _shares - 1))"))
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
