@@ -157,20 +157,25 @@ def _furniture(page: Page) -> set[Element]:
 
 
 def _bodies(page: Page, unique: list[int], headline: int | None) -> list[Element]:
-    """The article element; without one, the container with the most unique text and those in the same slot."""
-    article_of, container_of = {None: None}, {}
+    """The article element; else the headline's container if prose follows in it; else the container after the
+    headline that has the most unique text, with the others in its slot.
+    """
+    article_of, container_of = {None: None}, {None: None}
     for element in page.elements:
         article_of[element] = element if element.tag == "article" else article_of[element.parent]
         container_of[element] = element if element.tag in CONTAINERS else container_of[element.parent]
-    in_article, in_container = Counter(), Counter()
-    for block in (page.blocks[at] for at in unique):
+    in_article, in_container, paragraphs = Counter(), Counter(), Counter()
+    for block in (page.blocks[at] for at in unique if at >= (headline or 0)):
         in_article[article_of[block.element]] += len(block.text)
         in_container[container_of[block.element]] += len(block.text)
+        paragraphs[container_of[block.element]] += block.element.tag == "p" and not block.element.is_named
 
-    headed = None if headline is None else article_of[page.blocks[headline].element]
-    if article := headed or max(in_article, key=in_article.get):
+    title = None if headline is None else page.blocks[headline].element
+    if article := article_of[title] or max(in_article, key=in_article.get):
         return [article]
-    slot = max(in_container, key=in_container.get).slot
+    headed, fullest = container_of[title], max(in_container, key=in_container.get)
+    is_headed_prose = paragraphs[headed] >= 2 or 2 * paragraphs[headed] * in_container[headed] >= in_container[fullest]
+    slot = (headed if is_headed_prose else fullest).slot
     return [container for container in in_container if container.slot == slot]
 
 

@@ -36,6 +36,7 @@ FURNITURE_NAMES = set(
     "nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+ABOUT_THE_ARTICLE = re.compile(r"(has|with|no|tag|category)[-_]|(article|entry|post|story)[-_]+header")
 
 
 @dataclass(slots=True, eq=False)
@@ -132,7 +133,7 @@ def _traits(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words that name an element, and whether it is hidden or marked as no part of an article."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    own = " ".join(label for label in labels if not re.match(r"(has|with|no|tag|category)[-_]", label))
+    own = " ".join(label for label in labels if not ABOUT_THE_ARTICLE.match(label))
     names = tuple(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own))
     is_hidden = "hidden" in values or re.search(r"display:\s*none|visibility:\s*hidden", values.get("style", ""))
     is_marked = tag not in ("html", "body", "main", "h1") and not FURNITURE_NAMES.isdisjoint(names)

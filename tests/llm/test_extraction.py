@@ -76,13 +76,15 @@ def test_covered_tokens_are_those_of_substrings_on_several_pages(pages, length):
     [
         ("<P>a &amp;\n\t b&nbsp;&#233;&lt;i&gt; <B>bo</B>ld<BR/>next<p>1 < 2", "a & b é<i> bold\nnext\n1 < 2"),
         ('<script>x = "</p>y"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes<!-- open', "yes"),
-        ('<title>t</title><p>a<span hidden><span>x</span>y</span><button>z</button>b<div style="display: none">c', "ab"),
+        ('<title>t</title><p>a<span hidden><span>x</span>y</span><button>z</button>b<p style="display: none">c', "ab"),
         ("<article><ul><li>one<li>two</ul><table><tr><td>3<td>4</table></div></article><p>outside", "one\ntwo\n3\n4"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
+        (f"<div>{BLURB}</div><div><h1>T</h1><p>a<p>b</div><div><div><p>{BLURB}</div></div>", "T\na\nb"),
+        ("<div id=post-header><h1>T</h1><p id=lead>a</div><div id=text><p>bbb<p>c</div><div>d</div>", "T\na\nbbb\nc"),
         ("no markup at all", "no markup at all"),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, "deep"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_shows_it(source, text):
     assert alone(source) == text
