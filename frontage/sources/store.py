@@ -1,16 +1,17 @@
 """The output folder: tables and models that readers see whole or not at all.
 
 Each write goes to a new folder, ``<root>/<name>/v<number>-<token>``, and ends by adding a small
-commit file to it. Readers take the highest committed version. So a rerun replaces a table instead
-of doubling it, a stop in mid-write leaves the old table in force, and a job can read the table it
-is about to replace. One job writes a name at a time.
+file of that number to ``<root>/<name>/_commits``. Readers take the highest commit. So a rerun replaces
+a table instead of doubling it, a stop in mid-write leaves the old table in force, and a job can read
+the table it is about to replace. One job writes a name at a time.
 
-Nothing is ever deleted. The folders that are still needed are the current version and its ``parts``.
+Nothing is ever deleted. What is still needed is the commits, the current version and its ``parts``.
 """
 
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
@@ -19,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from frontage.operators.rows import stacked
-from frontage.runtime import locate, scratch_folder
+from frontage.runtime import locate, read_file, scratch_folder, write_file
 
 log = logging.getLogger(__name__)
 
-COMMIT_FILE = "_COMMIT.json"
-
 
 @dataclass(frozen=True)
 class Store:
@@ -61,28 +60,33 @@ class Store:
 
     def append(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **notes: Any) -> None:
         """Add ``rows`` to a Parquet table. The new version lists the earlier ones as its ``parts``."""
-        earlier = self._latest(name)
-        parts = [*self._notes_in(earlier).get("parts", []), earlier.rsplit("/", 1)[1]] if earlier else []
-        self.write(name, rows, split_by=split_by, parts=parts, **notes)
+        self.write(name, rows, split_by=split_by, parts=_parts(self.notes(name)), **notes)
+
+    def compact(self, name: str, count: int, merge: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
+        """Put what ``merge`` makes of the ``count`` newest parts of a Parquet table in their place."""
+        earlier = self.notes(name)
+        parts = _parts(earlier)
+        merged = merge(self._scan(name, parts[-count:], earlier))
+        self.write(name, merged, split_by=earlier["split_by"], parts=parts[:-count], **notes)
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table, under the schema it was written with."""
-        folder, notes = self.current(name)
+        _, notes = self.current(name)
         if "schema" not in notes:
             raise ValueError(f"{name} is not a table")
-        schema = StructType.fromJson(notes["schema"])
-        folders = [*(f"{self.root}/{name}/{part}" for part in notes.get("parts", [])), folder]
-        # One scan can read many folders, unless each has partition folders of its own.
-        scans = folders if notes["split_by"] else [folders]
-        return stacked(self.spark.read.load(scan, notes["file_format"], schema) for scan in scans)
+        return self._scan(name, _parts(notes), notes)
 
     def publish(self, name: str, fill: Callable[[str], Any], **notes: Any) -> str:
         """Let ``fill`` write a new version's folder, then commit it together with ``notes``."""
-        earlier = self._latest(name)
-        number = int(earlier.rsplit("/v", 1)[1].split("-")[0]) + 1 if earlier else 1
-        folder = f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+        number = self._commits(name) + 1
+        version = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{name}/{version}"
         fill(folder)
-        self._commit(folder, notes)
+        write_file(self.spark, f"{folder}.draft", json.dumps(notes | {"version": version}, indent=1).encode())
+        file_system, commit = locate(self.spark, self._commit_file(name, number))
+        file_system.mkdirs(commit.getParent())
+        if not file_system.rename(locate(self.spark, f"{folder}.draft")[1], commit):
+            raise OSError(f"could not commit {folder}")
         return folder
 
     def record(self, name: str, **notes: Any) -> None:
@@ -90,45 +94,43 @@ class Store:
         self.publish(name, lambda folder: None, **notes)
 
     def exists(self, name: str) -> bool:
-        return self._latest(name) is not None
+        return self._is_committed(name, 1)
 
     def current(self, name: str) -> tuple[str, dict[str, Any]]:
         """The folder of the current version, and what its writer recorded."""
-        folder = self._latest(name)
-        if folder is None:
+        notes = self.notes(name)
+        if not notes:
             raise FileNotFoundError(f"{name} has not been written under {self.root}")
-        return folder, self._notes_in(folder)
+        return f"{self.root}/{name}/{notes['version']}", notes
 
     def notes(self, name: str) -> dict[str, Any]:
         """What the writer of the current version recorded; empty if there is no version."""
-        folder = self._latest(name)
-        return self._notes_in(folder) if folder else {}
-
-    def _latest(self, name: str) -> str | None:
-        """The folder of the highest committed version. Hadoop lists the matches of a pattern by name."""
-        file_system, pattern = locate(self.spark, f"{self.root}/{name}/v[0-9]*")
-        versions = file_system.globStatus(pattern) or []
-        for at in reversed(range(len(versions))):
-            folder = versions[at].getPath()
-            if file_system.exists(folder.suffix(f"/{COMMIT_FILE}")):
-                return folder.toString()
-        return None
-
-    def _commit(self, folder: str, notes: dict[str, Any]) -> None:
-        file_system, final = locate(self.spark, f"{folder}/{COMMIT_FILE}")
-        draft = final.suffix(".draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(notes, indent=1).encode())
-        finally:
-            stream.close()
-        if not file_system.rename(draft, final):
-            raise OSError(f"could not commit {folder}")
+        number = self._commits(name)
+        return json.loads(read_file(self.spark, self._commit_file(name, number))) if number else {}
+
+    def _scan(self, name: str, parts: list[str], notes: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(notes["schema"])
+        folders = [f"{self.root}/{name}/{part}" for part in parts]
+        # One scan can read many folders, unless each has partition folders of its own.
+        scans = folders if notes["split_by"] else [folders]
+        return stacked(self.spark.read.load(scan, notes["file_format"], schema) for scan in scans)
+
+    def _commits(self, name: str) -> int:
+        """Commits are numbered without gaps, so doubling and bisecting finds the last without listing any."""
+        beyond = 1
+        while self._is_committed(name, beyond):
+            beyond *= 2
+        numbers = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(numbers, True, key=lambda number: not self._is_committed(name, number))
+
+    def _is_committed(self, name: str, number: int) -> bool:
+        file_system, commit = locate(self.spark, self._commit_file(name, number))
+        return file_system.exists(commit)
+
+    def _commit_file(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/_commits/{number:08d}.json"
+
 
-    def _notes_in(self, folder: str) -> dict[str, Any]:
-        file_system, path = locate(self.spark, f"{folder}/{COMMIT_FILE}")
-        stream = file_system.open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+def _parts(notes: dict[str, Any]) -> list[str]:
+    """The version folders that make up a table, oldest first."""
+    return [*notes.get("parts", []), notes["version"]] if notes else []

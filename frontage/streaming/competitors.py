@@ -1,105 +1,103 @@
 """Jobs on the stream of competitor search results. Each counts a competitor once, however often it comes."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from frontage.functions.cleaning import utc_date
 from frontage.functions.labels import success_category
-from frontage.operators.joins import Lookup
-from frontage.operators.rows import top_per_key
+from frontage.operators.joins import Lookup, join_lookup
 from frontage.sources.store import Store
-from frontage.streaming.job import StreamJob, UpsertJob, first_arrivals
+from frontage.streaming.job import FirstArrivalsJob
 from frontage.streaming.live_table import LiveTable
 from frontage.warehouse.star import Star
 from frontage.warehouse.tables import clean_search_results
 
+# A rollup's average -> the figure it is taken of.
+AVERAGES = {
+    "avg_competitor_rating": "rating",
+    "avg_competitor_sentiment": "aggregate_sentiment",
+    "avg_competitor_age": "business_age",
+    "avg_competitor_weighted_rating": "weighted_rating",
+}
+
+
+class CompetitorJob(FirstArrivalsJob):
+    """Works on cleaned, labelled competitors, which are cut down to ``columns`` before they are shuffled."""
+
+    source, key = "competitor_places", ["competitor_id"]
+    columns: ClassVar[tuple[str, ...]]
 
-def _new_competitors(arrivals: DataFrame, *columns: str) -> DataFrame:
-    """Cleaned, labelled competitors at their first arrival, cut to ``columns`` before they are shuffled."""
-    labelled = clean_search_results(arrivals).withColumn("success_category", success_category())
-    return first_arrivals(labelled.select("competitor_id", *columns), ["competitor_id"])
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        labelled = clean_search_results(arrivals).withColumn("success_category", success_category())
+        return labelled.select("competitor_id", *self.columns, "delivered_on")
 
 
-class CompetitorLoad(StreamJob):
-    """Appends each competitor, categorized and labelled. The file sink's own log makes that exactly once."""
+class CompetitorLoad(CompetitorJob):
+    """Appends each competitor, categorized and labelled."""
 
-    name, source = "streamed_competitors", "competitor_places"
     FIGURES = ("census_tract", "weighted_rating", "aggregate_sentiment", "foot_traffic_proxy", "success_category")
+    name, columns = "streamed_competitors", ("property_id", "business_type_name", *FIGURES)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return (
-            _new_competitors(arrivals, "property_id", "business_type_name", *self.FIGURES)
-            .join(Lookup.of(self.star.raw["type_taxonomy"]).hinted(), "business_type_name", "left")
-            .select("competitor_id", "property_id", "business_type_name", "category_name", *self.FIGURES)
-            .writeStream.format("parquet")
-            .option("path", f"{self.store.root}/{self.name}")
-        )
+    def __init__(self, store: Store, star: Star):
+        super().__init__(store, star)
+        self.taxonomy = Lookup.of_stored(star.raw["type_taxonomy"])
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        categorized = join_lookup(rows, self.taxonomy, ["business_type_name"], "competitor_id")
+        return categorized.select("competitor_id", "property_id", "business_type_name", "category_name", *self.FIGURES)
 
-    @classmethod
-    def stored(cls, store: Store) -> DataFrame:
-        return store.spark.read.parquet(f"{store.root}/{cls.name}")
 
+class CompetitorRollup(CompetitorJob):
+    """Keeps each property's number of competitors and their averages, as sums and counts that add up over batches."""
 
-class CompetitorRollup(UpsertJob):
-    """Keeps each property's number of competitors and their averages."""
+    name, columns = "competitor_rollup", ("property_id", "fetched_at", *AVERAGES.values())
 
-    name, source = "competitor_rollup", "competitor_places"
-    AVERAGES = {
-        "avg_competitor_rating": "rating",
-        "avg_competitor_sentiment": "aggregate_sentiment",
-        "avg_competitor_age": "business_age",
-        "avg_competitor_weighted_rating": "weighted_rating",
-    }
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return super().prepare(arrivals.where("property_id IS NOT NULL"))
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        known = [f"bigint({figure} IS NOT NULL) AS with_{figure}" for figure in AVERAGES.values()]
+        own = ["property_id", "fetched_at AS last_fetched_at", "1L AS competitor_count"]
+        return self.merge(rows.selectExpr(*own, *AVERAGES.values(), *known))
 
     @staticmethod
     def merge(rows: DataFrame) -> DataFrame:
-        """A property's row changes only when it gains a competitor."""
-        return top_per_key(rows, ["property_id"], [F.desc("competitor_count")], 1)
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        known = arrivals.where("property_id IS NOT NULL")
-        rollup = (
-            _new_competitors(known, "property_id", "fetched_at", *self.AVERAGES.values())
-            .groupBy("property_id")
-            .agg(
-                F.count("*").alias("competitor_count"),
-                *(F.avg(figure).alias(name) for name, figure in self.AVERAGES.items()),
-                F.max("fetched_at").alias("last_fetched_at"),
-            )
-        )
-        return rollup.writeStream.outputMode("update").foreachBatch(self.upsert)
-
-
-class DailyLabelCounts(UpsertJob):
+        totals = [F.sum(name).alias(name) for name in rows.drop("property_id", "last_fetched_at").columns]
+        return rows.groupBy("property_id").agg(F.max("last_fetched_at").alias("last_fetched_at"), *totals)
+
+    @classmethod
+    def stored(cls, store: Store) -> DataFrame:
+        averages = [f"try_divide({figure}, with_{figure}) AS {name}" for name, figure in AVERAGES.items()]
+        return super().stored(store).selectExpr("property_id", "competitor_count", *averages, "last_fetched_at")
+
+
+class DailyLabelCounts(CompetitorJob):
     """Counts competitors by the day they were fetched and by label, and sets aside those delivered late.
 
     Lateness is read from the row and not from a watermark, so it does not depend on how rows were batched.
     """
 
-    name, source = "daily_label_counts", "competitor_places"
-    # These rows are only ever added to, so merging them saves nothing but files.
-    LATE_ROWS = LiveTable("late_competitors", lambda rows: rows, max_parts=1000)
+    name, columns = "daily_label_counts", ("property_id", "place_id", "success_category", "fetched_at")
+    LATE_ROWS = LiveTable("late_competitors", CompetitorJob.merge)
 
     def __init__(self, store: Store, star: Star, allowed_delay_days: int = 7):
         super().__init__(store, star)
-        self.allowed_delay_days = allowed_delay_days
+        self.is_late = F.datediff("delivered_on", "fetch_day") > allowed_delay_days
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return super().prepare(arrivals).withColumn("fetch_day", utc_date("fetched_at"))
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        tallies = {"on_time_count": (~self.is_late).cast("long"), "late_count": self.is_late.cast("long")}
+        return self.merge(rows.withColumns(tallies))
 
     @staticmethod
     def merge(rows: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("on_time_count", "late_count"))
         return rows.groupBy("fetch_day", "success_category").agg(*totals)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = _new_competitors(arrivals, "property_id", "place_id", "success_category", "fetched_at", "delivered_on")
-        return rows.withColumn("fetch_day", utc_date("fetched_at")).writeStream.foreachBatch(self._store_batch)
-
-    def _store_batch(self, rows: DataFrame, batch_id: int) -> None:
-        is_late = F.datediff("delivered_on", "fetch_day") > self.allowed_delay_days
-        rows.persist()
-        try:
-            tallied = rows.withColumns({"on_time_count": (~is_late).cast("long"), "late_count": is_late.cast("long")})
-            self.upsert(self.merge(tallied), batch_id)
-            self.LATE_ROWS.upsert(self.store, rows.where(is_late), batch_id)
-        finally:
-            rows.unpersist()
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
+        super().commit(rows, batch_id)
+        self.LATE_ROWS.upsert(self.store, rows.where(self.is_late), batch_id)

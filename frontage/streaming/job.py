@@ -1,29 +1,22 @@
 """What all streaming jobs share: an inbox of files, saved progress, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from functools import partial
 from typing import ClassVar
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from frontage.operators.rows import top_per_key
+from frontage.runtime import concurrently, materialize_with
 from frontage.sources.raw import with_missing_as_null
 from frontage.sources.schemas import raw_schema
 from frontage.sources.store import Store
 from frontage.streaming.live_table import LiveTable
+from frontage.streaming.seen_keys import SeenKeys
 from frontage.warehouse.star import Star
 
-# A repeat may come at any time, so no watermark can expire the ids that were seen. RocksDB keeps them on
-# disk and uploads only each batch's changes. These apply where the session has not chosen otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 # A backlog is taken in batches of this many files.
 FILES_PER_BATCH = 1000
 
@@ -34,41 +27,11 @@ def read_inbox(spark: SparkSession, table: str, folder: str, files_per_batch: in
     return with_missing_as_null(reader.schema(raw_schema(table)).parquet(folder))
 
 
-def first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Each row of a stream once, where the rows of a ``key`` are copies of each other.
-
-    A stream's ``dropDuplicates`` sends every copy to the task that holds its key. The copies within each
-    Arrow batch are therefore dropped first, so that a row repeated millions of times does not hold one up.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(key)
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for as long as it takes a starting stream to copy them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class StreamJob(ABC):
     """Keeps the table ``name`` in a store current with a stream of the raw table ``source``.
 
     Progress is saved beside the table, so a job that is started again goes on where it stopped.
-    ``star`` holds the tables that do not change while the job runs.
+    ``star`` holds the tables that do not change while the job runs. Spark keeps no state for a job.
     """
 
     name: ClassVar[str]
@@ -79,47 +42,47 @@ class StreamJob(ABC):
         self.star = star
 
     @abstractmethod
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The transformation and its sink."""
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The work on each row of the stream, ending in just the columns that the job needs."""
 
-    @classmethod
     @abstractmethod
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """What a batch of prepared rows adds to the table."""
+
+    @staticmethod
+    def merge(rows: DataFrame) -> DataFrame:
+        """The table's rows, from the changes of any number of batches."""
+        return rows
+
+    @classmethod
     def stored(cls, store: Store) -> DataFrame:
         """The table as it stands, whether or not the job is running."""
+        return LiveTable(cls.name, cls.merge).read(store)
 
-    def start(
-        self,
-        inbox: str,
-        files_per_batch: int = FILES_PER_BATCH,
-        state_partitions: int | None = None,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        """Look for new files in ``inbox`` ``every`` so often, as in "5 minutes"; or process what is there and end.
-
-        The first start fixes ``state_partitions`` for good. About one per core is best; the default is the
-        session's number of shuffle partitions.
-        """
-        spark = self.store.spark
-        settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        writer = self.writer(read_inbox(spark, self.source, inbox, files_per_batch))
+    def take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.commit(rows, batch_id)
+
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
+        LiveTable(self.name, self.merge).upsert(self.store, self.changes(rows), batch_id)
+
+    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
+        """Look for new files in ``inbox`` ``every`` so often, as in "5 minutes"; or process what is there and end."""
+        arrivals = read_inbox(self.store.spark, self.source, inbox, files_per_batch)
+        writer = self.prepare(arrivals).writeStream.foreachBatch(self.take_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _applied(spark, settings):
-            return writer.start(checkpointLocation=f"{self.store.root}/_progress/{self.name}")
+        return writer.start(checkpointLocation=f"{self.store.root}/_progress/{self.name}")
 
 
-class UpsertJob(StreamJob):
-    """A job whose batches change rows that earlier ones have stored."""
+class FirstArrivalsJob(StreamJob):
+    """A job that must see each row once, however late or often it comes. The rows of a ``key`` are copies.
 
-    @staticmethod
-    @abstractmethod
-    def merge(rows: DataFrame) -> DataFrame:
-        """One row per key, from the rows that any number of batches gave."""
+    Prepared rows keep their ``delivered_on``, by which earlier arrivals are looked up.
+    """
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        LiveTable(self.name, self.merge).upsert(self.store, changes, batch_id)
+    key: ClassVar[list[str]]
 
-    @classmethod
-    def stored(cls, store: Store) -> DataFrame:
-        return LiveTable(cls.name, cls.merge).read(store)
+    def take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        seen = SeenKeys(f"{self.store.root}/{self.name}/seen", self.key)
+        rows, found = materialize_with(top_per_key(rows, self.key, self.key, 1), days=F.collect_set("delivered_on"))
+        unseen = seen.unseen(rows, found["days"], batch_id)
+        concurrently(rows.sparkSession, [partial(self.commit, unseen, batch_id), partial(seen.add, rows, batch_id)])

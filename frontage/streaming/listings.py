@@ -2,25 +2,24 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from frontage.features.properties import market_profile
 from frontage.functions.measures import SITE_SPENDING
 from frontage.models.classifiers import BoostedTrees
 from frontage.operators.joins import Lookup
 from frontage.operators.rows import latest_per_key, top_per_key
-from frontage.runtime import concurrently, materialize
+from frontage.runtime import ROWS_PER_TASK, concurrently, materialize_with
 from frontage.scoring.prediction import with_prediction
 from frontage.sources.store import Store
-from frontage.streaming.job import UpsertJob, first_arrivals
+from frontage.streaming.job import FirstArrivalsJob, StreamJob
 from frontage.warehouse.star import Star
 from frontage.warehouse.tables import LISTING_TERMS, MARKET_FIGURES, clean_scrapes
 
 
-class CurrentListings(UpsertJob):
+class CurrentListings(FirstArrivalsJob):
     """Keeps each property's latest cleaned scrape, how often it was scraped, and its price before."""
 
-    name, source = "current_listings", "property_listings"
+    name, source, key = "current_listings", "property_listings", ["property_id", "fetched_at"]
 
     @staticmethod
     def merge(rows: DataFrame) -> DataFrame:
@@ -43,25 +42,27 @@ class CurrentListings(UpsertJob):
         merged = recent.join(totals, "property_id")
         return merged.select("property_id", "latest.*", "first_fetched_at", "scrape_count", "previous")
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        scrapes = clean_scrapes(arrivals).select("property_id", *LISTING_TERMS, "fetched_at")
-        histories = first_arrivals(scrapes, ["property_id", "fetched_at"]).selectExpr(
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return clean_scrapes(arrivals, "delivered_on").select(*self.key, *LISTING_TERMS, "delivered_on")
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("delivered_on").selectExpr(
             "*",
             "fetched_at AS first_fetched_at",
             "1L AS scrape_count",
             "CAST(NULL AS struct<fetched_at: timestamp, price: double>) AS previous",
         )
-        return histories.writeStream.foreachBatch(self.upsert)
 
     @classmethod
     def stored(cls, store: Store) -> DataFrame:
         return super().stored(store).withColumn("previous_price", F.col("previous.price")).drop("previous")
 
 
-class ListingScores(UpsertJob):
+class ListingScores(StreamJob):
     """Predicts each scrape's success under its own category, with the saved model and a fixed warehouse.
 
     A property that the warehouse does not know yet is scored as one without competitors or figures.
+    The properties' surroundings are filed in buckets, and a batch reads only those of its own properties.
     """
 
     name, source = "listing_scores", "property_listings"
@@ -69,26 +70,23 @@ class ListingScores(UpsertJob):
 
     def __init__(self, store: Store, star: Star):
         super().__init__(store, star)
-        self.model, self.surroundings = concurrently(
-            store.spark,
-            [
-                lambda: BoostedTrees.load(store),
-                lambda: materialize(market_profile(star).select("property_id", *self.SURROUNDINGS)),
-            ],
-        )
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        scrapes = clean_scrapes(arrivals).select("property_id", "fetched_at", "category_name")
-        return scrapes.writeStream.foreachBatch(self._score_batch)
-
-    def _score_batch(self, scrapes: DataFrame, batch_id: int) -> None:
-        latest = Lookup.of(latest_per_key(scrapes, "property_id"))
-        # Picking out the batch's properties first spares a small batch the shuffle of them all.
-        concerned = self.surroundings.join(latest.hinted(), "property_id", "semi")
-        sites = latest.rows.join(concerned, "property_id", "left")
+        steps = [lambda: BoostedTrees.load(store), lambda: market_profile(star), star.listings().count]
+        self.model, profile, properties = concurrently(store.spark, steps)
+        self.bucket = F.pmod(F.xxhash64("property_id"), F.lit(1 + properties // ROWS_PER_TASK.of(store.spark)))
+        filed = profile.select("property_id", *self.SURROUNDINGS, self.bucket.alias("bucket")).repartition("bucket")
+        self.surroundings = Store.at(store.spark).write("surroundings", filed, split_by=["bucket"])
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return clean_scrapes(arrivals).select("property_id", "fetched_at", "category_name")
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        latest, found = materialize_with(latest_per_key(rows, "property_id"), buckets=F.collect_set(self.bucket))
+        nearby = self.surroundings.where(F.col("bucket").isin(found["buckets"]))
+        # Picking out the batch's properties first spares a small batch the shuffle of their whole buckets.
+        concerned = nearby.join(Lookup.of_stored(latest.select("property_id")).hinted(), "property_id", "semi")
+        sites = latest.join(concerned, "property_id", "left")
         scored = with_prediction(sites.fillna(0, ["competitor_count"]), self.model)
-        changes = scored.select(*scrapes.columns, "competitor_count", "success_prediction", "successful_prob")
-        self.upsert(changes, batch_id)
+        return scored.select(*rows.columns, "competitor_count", "success_prediction", "successful_prob")
 
     @staticmethod
     def merge(rows: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ class LiveTable:
     """Each batch appends only the rows it changes, and reading merges them with the earlier ones.
 
     ``merge`` reduces any number of stored rows to one per key, in any grouping and order: it may take
-    the latest, or add up counts. When more than ``max_parts`` batches have piled up, the merged
-    whole is stored in their place.
+    the latest, or add up counts. Whenever ``fan_in`` parts of one tier have piled up, they are merged into one
+    part of the next. Older, larger parts stay as they are, so a row is rewritten only once per tier.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
+    fan_in: int = 16
 
     @property
     def _log(self) -> str:
@@ -27,16 +27,17 @@ class LiveTable:
 
     def upsert(self, store: Store, changes: DataFrame, batch_id: int) -> None:
         """Commit a batch's rows, unless a run before a restart already did."""
-        last_batch = store.notes(self._log).get("batch_id", -1)
+        notes = store.notes(self._log)
+        last_batch = notes.get("batch_id", -1)
         if last_batch > batch_id:
             raise RuntimeError(f"{self.name} is ahead of its stream, whose saved progress must have been lost")
         if last_batch == batch_id:
-            # The stream saves its state for a batch only when the batch's rows are computed.
-            changes.write.save(format="noop", mode="overwrite")
             return
-        store.append(self._log, changes, batch_id=batch_id)
-        if len(store.notes(self._log)["parts"]) >= self.max_parts:
-            store.write(self._log, self.read(store), batch_id=batch_id)
+        tiers = [*notes.get("tiers", []), 0]
+        store.append(self._log, changes, batch_id=batch_id, tiers=tiers)
+        while tiers[-self.fan_in :] == [tiers[-1]] * self.fan_in:
+            tiers[-self.fan_in :] = [tiers[-1] + 1]
+            store.compact(self._log, self.fan_in, self.merge, batch_id=batch_id, tiers=tiers)
 
     def read(self, store: Store) -> DataFrame:
         return self.merge(store.read(self._log))

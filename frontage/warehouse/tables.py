@@ -95,13 +95,8 @@ def tract_areas(area_rows: DataFrame) -> DataFrame:
     )
 
 
-def demographics(lookups: DataFrame, areas: DataFrame | Lookup) -> DataFrame:
-    """One row per tract, from the current census lookup of its properties, with medians for gaps.
-
-    Density and spending are derived before the gaps are filled, so a tract without an income gets
-    the median spending and not the spending of a median income.
-    """
-    current = latest_per_key(lookups, "property_id").select(
+def _current_census(lookups: DataFrame) -> DataFrame:
+    return latest_per_key(lookups, "property_id").select(
         "property_id",
         "fetched_at",
         cleaning.tract_code().alias("census_tract"),
@@ -109,8 +104,25 @@ def demographics(lookups: DataFrame, areas: DataFrame | Lookup) -> DataFrame:
         "median_household_income",
         *(F.expr(f"{source} AS {name}") for name, source in RESIDENT_COUNTS.items()),
     )
+
+
+def _latest_of_tract(census: DataFrame) -> DataFrame:
+    return latest_per_key(census.where("census_tract IS NOT NULL"), "census_tract", "property_id")
+
+
+def reported_demographics(lookups: DataFrame) -> DataFrame:
+    """The lookup that :func:`demographics` keeps for each tract, with its gaps."""
+    return _latest_of_tract(_current_census(lookups)).drop("property_id", "fetched_at")
+
+
+def demographics(lookups: DataFrame, areas: DataFrame | Lookup) -> DataFrame:
+    """One row per tract, from the current census lookup of its properties, with medians for gaps.
+
+    Density and spending are derived before the gaps are filled, so a tract without an income gets
+    the median spending and not the spending of a median income.
+    """
     current, overall = materialize_with(
-        join_lookup(current, areas, ["census_tract"], "property_id"),
+        join_lookup(_current_census(lookups), areas, ["census_tract"], "property_id"),
         rows=F.count("*"),
         mean_income=F.avg("median_household_income"),
     )
@@ -119,21 +131,24 @@ def demographics(lookups: DataFrame, areas: DataFrame | Lookup) -> DataFrame:
         {"population_density": measures.population_density(), **measures.income_adjusted_spending(mean_income)}
     )
     filled = fill_median(figures, TRACT_FIGURES, "property_id", overall["rows"])
-    kept = latest_per_key(filled.where("census_tract IS NOT NULL"), "census_tract", "property_id")
-    return kept.select("census_tract", demographic_id(), *TRACT_FIGURES)
+    return _latest_of_tract(filled).select("census_tract", demographic_id(), *TRACT_FIGURES)
 
 
-def traffic(lookups: DataFrame) -> DataFrame:
-    """Station access and road traffic from each property's current lookup, with means for gaps."""
-    current = latest_per_key(lookups, "property_id").select(
+def reported_traffic(lookups: DataFrame) -> DataFrame:
+    """Each property's current lookup, with its gaps: the ``km`` to its station, and vehicles ``back`` and ``ahead``."""
+    return latest_per_key(lookups, "property_id").select(
         "property_id",
         F.coalesce("nearest_station", F.lit("Unknown")).alias("nearest_station"),
         measures.kilometres("distance_to_station_m").alias("km"),
         F.col("nearest_traffic_back_aadt").alias("back"),
         F.col("nearest_traffic_ahead_aadt").alias("ahead"),
     )
+
+
+def traffic(lookups: DataFrame) -> DataFrame:
+    """Station access and road traffic from each property's current lookup, with means for gaps."""
     km, back, ahead = F.col("km"), F.col("back"), F.col("ahead")
-    return fill_mean(current, ["km", "back", "ahead"]).select(
+    return fill_mean(reported_traffic(lookups), ["km", "back", "ahead"]).select(
         "property_id",
         F.col("property_id").alias("traffic_id"),
         "nearest_station",
@@ -144,7 +159,7 @@ def traffic(lookups: DataFrame) -> DataFrame:
     )
 
 
-def clean_scrapes(listings: DataFrame) -> DataFrame:
+def clean_scrapes(listings: DataFrame, *also: str) -> DataFrame:
     """Each scrape with a numeric price and size. The price per square foot is taken before gaps become 0."""
     return (
         listings.withColumns({"price": cleaning.price_digits(), "square_foot": cleaning.whole_square_feet()})
@@ -157,7 +172,7 @@ def clean_scrapes(listings: DataFrame) -> DataFrame:
             }
         )
         .fillna(0, ["price", "square_foot", "latitude", "longitude"])
-        .select("property_id", *LISTING_TERMS, *LISTING_PLACE, "fetched_at")
+        .select("property_id", *LISTING_TERMS, *LISTING_PLACE, "fetched_at", *also)
     )
 
 

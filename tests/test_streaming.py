@@ -1,5 +1,6 @@
 """Streams end with the rows of their batch definitions, whatever the batches and wherever they stop."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 
 from frontage.definitions import definition
 from frontage.models.classifiers import BoostingSize
+from frontage.operators.rows import literal_table
+from frontage.runtime import materialize_with
 from frontage.scoring.prediction import predict_property_success
 from frontage.streaming.competitors import CompetitorLoad, CompetitorRollup, DailyLabelCounts
 from frontage.streaming.job import StreamJob
 from frontage.streaming.listings import CurrentListings, ListingScores
 from frontage.streaming.live_table import LiveTable
+from frontage.streaming.seen_keys import SeenKeys
 from frontage.warehouse.star import star_of
 from tests.comparison import assert_same_rows, by_key, run_sql
 from tests.made_up import write_table
+from tests.test_query_plans import operators
 
 
 @pytest.fixture
@@ -33,7 +38,7 @@ def feed(spark, awkward_dir, store, tmp_path):
         for number, part in enumerate(np.array_split(np.arange(rows.num_rows), 3)):
             pq.write_table(rows.take(part), inbox / f"{number}.parquet")
             if number > 0:
-                kind(store, star_of(spark, awkward_dir)).start(str(inbox), 1, state_partitions=3).awaitTermination()
+                kind(store, star_of(spark, awkward_dir)).start(str(inbox), 1).awaitTermination()
             if number == 1:
                 for record in ("1", ".1.crc"):
                     Path(store.root, "_progress", kind.name, "commits", record).unlink()
@@ -68,19 +73,36 @@ def test_streamed_listings_score_as_in_a_batch(spark, awkward_dir, store, feed):
     pd.testing.assert_frame_equal(by_key(streamed, "property_id")[shared], by_key(in_batch, "property_id")[shared])
 
 
-def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, awkward_dir, store, tmp_path):
+def test_copies_of_one_row_are_dropped_before_the_shuffle(spark, awkward_dir, store, tmp_path, monkeypatch):
+    def planned(rows, **figures):
+        steps.extend(operators(rows))
+        return materialize_with(rows, **figures)
+
+    steps = []
+    monkeypatch.setattr("frontage.streaming.job.materialize_with", planned)
     (tmp_path / "inbox").mkdir()
     write_table(tmp_path / "inbox" / "copies.parquet", CompetitorLoad.source, [{"competitor_id": 1}] * 30_000)
-    stream = CompetitorLoad(store, star_of(spark, awkward_dir)).start(str(tmp_path / "inbox"), state_partitions=2)
+    stream = CompetitorLoad(store, star_of(spark, awkward_dir)).start(str(tmp_path / "inbox"))
     stream.awaitTermination()
     assert CompetitorLoad.stored(store).count() == 1
-    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert "Arrow" not in stream._jsq.explainInternal(False) and not stream.lastProgress.stateOperators
+
+
+def test_a_batch_is_looked_up_only_in_earlier_batches_of_its_own_months(spark, tmp_path):
+    seen, days = SeenKeys(str(tmp_path / "seen"), ["id"]), [date(2024, month, 9) for month in (1, 2, 3)]
+    seen.add(literal_table(spark, enumerate(days), "id int, delivered_on date"), 0)
+    batch = literal_table(spark, [(0, days[0]), (7, days[0])], "id int, delivered_on date")
+    seen.add(batch, 500)
+    unseen = seen.unseen(batch, days[:1], 500)
+    assert unseen.collect() == [(7, days[0])]
+    assert {Path(file).parent.name for file in unseen.inputFiles()} == {"month=2024-01-01"}
 
 
 def test_a_running_stream_takes_up_new_files_and_leaves_the_session_as_it_was(spark, awkward_dir, store, tmp_path):
     inbox, settings = tmp_path / "inbox", spark.conf.getAll
     inbox.mkdir()
-    stream = CompetitorRollup(store, star_of(spark, awkward_dir)).start(str(inbox), 1, 2, every="1 second")
+    stream = CompetitorRollup(store, star_of(spark, awkward_dir)).start(str(inbox), 1, every="1 second")
     try:
         for count in (1, 2):
             write_table(tmp_path / "next.parquet", "competitor_places", [{"competitor_id": count, "property_id": 7}])
@@ -94,11 +116,12 @@ def test_a_running_stream_takes_up_new_files_and_leaves_the_session_as_it_was(sp
     assert spark.conf.getAll == settings
 
 
-def test_a_live_table_compacts_its_parts_and_ignores_a_repeated_batch(spark, store):
-    table = LiveTable("totals", lambda rows: rows.agg(F.sum("id").alias("id")), max_parts=2)
-    for batch in (0, 0, 1, 2, 2, 3):
+def test_a_live_table_compacts_its_newest_parts_and_ignores_a_repeated_batch(spark, store):
+    table, files = LiveTable("totals", lambda rows: rows.agg(F.sum("id").alias("id")), fan_in=2), []
+    for batch in (0, 0, 1, 2, 2, 3, 4, 5):
         table.upsert(store, spark.range(10**batch, 10**batch + 1, numPartitions=1), batch)
-    assert table.read(store).first().id == 1111
-    assert len(table.read(store).inputFiles()) == 2
+        files.append(set(table.read(store).inputFiles()))
+    assert table.read(store).first().id == 111_111
+    assert list(map(len, files)) == [1, 1, 1, 2, 2, 1, 2, 2] and files[5] < files[7]
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         table.upsert(store, spark.range(1), 0)
