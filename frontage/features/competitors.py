@@ -9,9 +9,9 @@ from frontage.functions.randomness import SEED, held_out
 from frontage.operators.imputation import fill_uniform
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import column_quantiles, quantile
-from frontage.operators.rows import vocabularies, without_repeats
-from frontage.operators.scaling import materialize_with_ranges, position_in
-from frontage.runtime import concurrently, materialize_with
+from frontage.operators.rows import without_repeats
+from frontage.operators.scaling import materialize_with_ranges, with_sorted_codes
+from frontage.runtime import concurrently, stored_with
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 from frontage.warehouse.star import Source, Star, star_of
@@ -94,14 +94,14 @@ def training_table(star: Star) -> DataFrame:
     )
     own = own.select("census_tract", *(name for name in own.columns if name in TRAINING_COLUMNS))
 
-    (rows, size), areas = concurrently(
-        star.spark, [lambda: materialize_with(own, rows=F.count("*")), lambda: star.tract_areas]
+    (own, size), areas = concurrently(
+        star.spark, [lambda: stored_with(own, rows=F.count("*")), lambda: star.tract_areas]
     )
     counts, median = concurrently(
-        star.spark, [lambda: Lookup.of(rivalry(rows)), lambda: _median_density(rows, size["rows"], areas)]
+        star.spark, [lambda: Lookup.of(rivalry(own)), lambda: _median_density(own, size["rows"], areas)]
     )
-    rows = join_lookup(rows, areas, ["census_tract"], "competitor_id")
-    rows = join_lookup(rows, counts, ["property_id"], "competitor_id")
+    rows = join_lookup(own, areas, ["census_tract"], "competitor_id")
+    rows = join_lookup(rows, counts, ["property_id"], "competitor_id", sample_from=own)
     density = F.coalesce(measures.population_density(), F.lit(median))
     return rows.withColumn("population_density", density).select(*TRAINING_COLUMNS)
 
@@ -109,10 +109,9 @@ def training_table(star: Star) -> DataFrame:
 def scaled_features(table: DataFrame) -> DataFrame:
     """The :func:`training_table` with its names as codes and its magnitudes from 0 to 1."""
     table, ranges = materialize_with_ranges(table, SCALED_COLUMNS)
-    names = vocabularies(table, list(ENCODED_COLUMNS.values()))
-    codes = {code: position_in(name, names[name]) for code, name in ENCODED_COLUMNS.items()}
+    coded = with_sorted_codes(table, ENCODED_COLUMNS, "competitor_id")
     scaled = {name: extent.unit(name) for name, extent in ranges.items()}
-    return table.withColumns(codes | scaled).withColumns(measures.spending_ratios())
+    return coded.withColumns(scaled).withColumns(measures.spending_ratios())
 
 
 def label_competitors(spark: SparkSession, data_dir: str) -> DataFrame:

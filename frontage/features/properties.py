@@ -119,6 +119,6 @@ def property_model_features(spark: SparkSession, source: Source) -> DataFrame:
     features = with_category_spending(market_profile(star_of(spark, source)))
     features = features.select("property_id", "category_name", "foot_traffic_proxy", "competitor_count", *magnitudes)
     features, ranges = materialize_with_ranges(features, magnitudes)
-    encoded = with_sorted_codes(features, "category_name", "category_encoded", "property_id")
+    encoded = with_sorted_codes(features, {"category_encoded": "category_name"}, "property_id")
     scaled = encoded.withColumns({name: ranges[name].unit(name) for name in magnitudes})
     return scaled.select("property_id", *SHARED_FEATURES)

@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frontage.functions.labels import LABELS, PROBABILITIES, most_probable, success_code
@@ -24,31 +24,46 @@ from frontage.runtime import concurrently, materialize
 from frontage.sources.store import Store
 
 SAVED_MODEL = "success_model"
+# Examples are spread over this many partitions as soon as that is worthwhile, and over more only when they must.
+USUAL_PARTITIONS = 8
 MOST_EXAMPLES_PER_TASK = 500_000
 
 # The part of Spark ML's saved tree format that is read here. A leaf's children are -1.
-SAVED_NODE = """
-    treeID int,
-    nodeData struct<id: int, gain: double, rawCount: bigint, impurityStats: array<double>,
-                    leftChild: int, rightChild: int,
-                    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+SAVED_NODE = "nodeData struct<gain: double, rawCount: bigint, leftChild: int, split: struct<featureIndex: int>>"
 
 
 @dataclass(frozen=True)
 class ForestSize:
-    """The number of trees, their greatest depth, and the fewest training rows in a leaf."""
+    """The number of trees, their greatest depth, the fewest training rows in a leaf, and the bins of a feature."""
 
     trees: int
     depth: int
     min_leaf_rows: int = 1
+    bins: int = 32
 
 
 @dataclass(frozen=True)
 class BoostingSize:
-    """The number of trees in each ensemble, and their greatest depth."""
+    """The number of trees in each ensemble, their greatest depth, and the bins of a feature."""
 
     rounds: int
     depth: int
+    bins: int = 32
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What the data decide about a fit. With the size and the seed it fixes the model, on any cluster.
+
+    ``max_bins`` is the size's ``bins``, raised where an encoded feature needs more to keep its codes apart.
+    """
+
+    partitions: int
+    max_bins: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, preparation: Preparation, size: ForestSize | BoostingSize) -> Self:
+        return cls(examples.rdd.getNumPartitions(), max([size.bins, *map(len, preparation.names.values())]))
 
 
 # Spark's deepest tree has 30 levels, which stands in for an unlimited depth.
@@ -56,12 +71,6 @@ FOREST_SIZES = {"short": ForestSize(20, 10), "full": ForestSize(100, 30), "tuned
 BOOSTING_SIZES = {"short": BoostingSize(20, 5), "full": BoostingSize(200, 10)}
 
 
-def saved_nodes(spark: SparkSession, *folders: str) -> DataFrame:
-    """One row per node of the tree ensembles that are saved in ``folders``."""
-    nodes = spark.read.schema(SAVED_NODE).parquet(*(f"{folder}/data" for folder in folders))
-    return nodes.select("treeID", "nodeData.*")
-
-
 def normalized(importances: dict[str, float]) -> dict[str, float]:
     """Importances as shares of their sum."""
     total = sum(importances.values())
@@ -79,18 +88,16 @@ class SuccessModel(ABC):
 
     preparation: Preparation
     size: ForestSize | BoostingSize
+    layout: Layout
 
     @classmethod
-    def examples(
-        cls, prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int, fits: int = 1
-    ) -> DataFrame:
+    def examples(cls, prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int) -> DataFrame:
         """Prepared rows as ``keys``, ``features`` and ``label``, laid out so that a seed gives the same model again.
 
         Spark draws its bootstrap samples and split candidates per partition, so the partitions and their
-        order are fixed by the keys. ``fits`` is the number of models that will share the cluster.
+        order are fixed by the keys, and their number by ``row_count`` alone.
         """
-        cores = math.ceil(prepared.sparkSession.sparkContext.defaultParallelism / fits)
-        worthwhile = min(math.ceil(row_count / cls.FEWEST_EXAMPLES_PER_TASK), cores)
+        worthwhile = min(math.ceil(row_count / cls.FEWEST_EXAMPLES_PER_TASK), USUAL_PARTITIONS)
         tasks = max(worthwhile, math.ceil(row_count / MOST_EXAMPLES_PER_TASK))
         three_classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
         width = {"ml_attr": {"num_attrs": len(preparation.features)}}
@@ -122,14 +129,20 @@ class Forest(SuccessModel):
 
     @classmethod
     def fit(cls, examples: DataFrame, preparation: Preparation, size: ForestSize, seed: int = SEED) -> Self:
+        layout = Layout.of(examples, preparation, size)
         learner = RandomForestClassifier(
             numTrees=size.trees,
             maxDepth=size.depth,
+            maxBins=layout.max_bins,
             minInstancesPerNode=size.min_leaf_rows,
             cacheNodeIds=True,
             seed=seed,
         )
-        return cls(preparation, size, learner.fit(examples))
+        return cls(preparation, size, layout, learner.fit(examples))
+
+    def accuracy(self, examples: DataFrame) -> float:
+        """The share of ``examples`` whose label is predicted; 0 if there are none."""
+        return self.trees.transform(examples).selectExpr("coalesce(avg(int(prediction = label)), 0)").first()[0]
 
     def importances(self) -> dict[str, float]:
         return normalized(dict(zip(self.preparation.features, self.trees.featureImportances.toArray().tolist())))
@@ -156,31 +169,40 @@ class BoostedTrees(SuccessModel):
 
     @classmethod
     def fit(cls, examples: DataFrame, preparation: Preparation, size: BoostingSize, seed: int = SEED) -> Self:
+        layout = Layout.of(examples, preparation, size)
+
         def fit_step(step: int) -> GBTClassificationModel:
             arrived = examples.where(f"label >= {step}")
             # If no business came this far, all of them serve to learn that none goes further.
             taught_by = examples if arrived.isEmpty() else arrived
-            learner = GBTClassifier(maxIter=size.rounds, maxDepth=size.depth, seed=seed)
+            learner = GBTClassifier(maxIter=size.rounds, maxDepth=size.depth, maxBins=layout.max_bins, seed=seed)
             return learner.fit(taught_by.selectExpr("features", f"double(label > {step}) AS label"))
 
         fits = [partial(fit_step, step) for step in cls.STEPS]
-        return cls(preparation, size, concurrently(examples.sparkSession, fits))
+        return cls(preparation, size, layout, concurrently(examples.sparkSession, fits))
 
     def save(self, store: Store, name: str = SAVED_MODEL, **notes: Any) -> None:
-        """Commit the trees, their size and the fitted preparation as one version."""
+        """Commit the trees, their size and layout, and the fitted preparation as one version."""
 
         def write_ensembles(version: str) -> None:
             saves = [partial(trees.save, folder) for trees, folder in zip(self.ensembles, self._folders(version))]
             concurrently(store.spark, saves)
 
-        store.publish(name, write_ensembles, size=asdict(self.size), preparation=self.preparation.to_json(), **notes)
+        own = {"size": asdict(self.size), "layout": asdict(self.layout), "preparation": self.preparation.to_json()}
+        store.publish(name, write_ensembles, **own, **notes)
+
+    @staticmethod
+    def saved_size(store: Store, name: str = SAVED_MODEL) -> BoostingSize | None:
+        notes = store.notes(name)
+        return BoostingSize(**notes["size"]) if notes else None
 
     @classmethod
     def load(cls, store: Store, name: str = SAVED_MODEL) -> Self:
         version, notes = store.current(name)
         loads = [partial(GBTClassificationModel.load, folder) for folder in cls._folders(version)]
         ensembles = concurrently(store.spark, loads)
-        return cls(Preparation.from_json(notes["preparation"]), BoostingSize(**notes["size"]), ensembles)
+        preparation = Preparation.from_json(notes["preparation"])
+        return cls(preparation, BoostingSize(**notes["size"]), Layout(**notes["layout"]), ensembles)
 
     @classmethod
     def load_importances(cls, store: Store, name: str = SAVED_MODEL) -> dict[str, float]:
@@ -190,7 +212,8 @@ class BoostedTrees(SuccessModel):
         and those would give an ensemble that explains little the weight of the other.
         """
         version, notes = store.current(name)
-        splits = saved_nodes(store.spark, *cls._folders(version)).where("leftChild >= 0")
+        nodes = store.spark.read.schema(SAVED_NODE).parquet(*(f"{folder}/data" for folder in cls._folders(version)))
+        splits = nodes.select("nodeData.*").where("leftChild >= 0")
         gains = dict(splits.groupBy("split.featureIndex").agg(F.expr("sum(gain * rawCount)")).collect())
         features = notes["preparation"]["features"]
         return normalized({feature: gains.get(index, 0.0) for index, feature in enumerate(features)})

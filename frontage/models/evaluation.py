@@ -15,15 +15,24 @@ def _ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0)"
 
 
-def label_report(rows: DataFrame, truth: str = "success_category", prediction: str = "success_label") -> DataFrame:
-    """Precision, recall, F1 and support for each label and on average, with the accuracy. 0/0 counts as 0."""
+def label_report(
+    rows: DataFrame, truth: str = "success_category", prediction: str = "success_label", weight: str = "1"
+) -> DataFrame:
+    """Precision, recall, F1 and support for each label and on average, with the accuracy. 0/0 counts as 0.
+
+    ``weight`` is the number of predictions that a row stands for.
+    """
+
+    def count_if(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, {weight}, 0)), 0)"
+
     tallies = ", ".join(
-        f"""struct('{label}' AS label, count_if({truth} = '{label}') AS support,
-                   count_if({prediction} = '{label}') AS predicted,
-                   count_if({truth} = '{label}' AND {prediction} = '{label}') AS hits)"""
+        f"""struct('{label}' AS label, {count_if(f"{truth} = '{label}'")} AS support,
+                   {count_if(f"{prediction} = '{label}'")} AS predicted,
+                   {count_if(f"{truth} = '{label}' AND {prediction} = '{label}'")} AS hits)"""
         for label in LABELS
     )
-    accuracy = _ratio(f"count_if({truth} = {prediction})", "count(*)")
+    accuracy = _ratio(count_if(f"{truth} = {prediction}"), count_if("true"))
     overall = rows.selectExpr(f"array({tallies}) AS tallies", f"{accuracy} AS accuracy")
     labels = overall.select(F.inline("tallies"), "accuracy")
     weighted_lines = labels.selectExpr(
@@ -44,12 +53,12 @@ def label_report(rows: DataFrame, truth: str = "success_category", prediction: s
 def accuracy_by_familiarity(rows: DataFrame) -> DataFrame:
     """The accuracy on businesses that also have training rows, and on the others.
 
-    ``rows`` has a ``place_id`` and a ``success_category``, and a ``success_label`` where it was held out.
+    ``rows`` are a model's predictions, held out or not, with their ``place_id``.
     """
     businesses = rows.groupBy("place_id").agg(
-        F.expr("bool_or(success_label IS NULL) AS seen_in_training"),
-        F.count("success_label").alias("tested"),
-        F.expr("count_if(success_label = success_category) AS hits"),
+        F.expr("bool_or(NOT held_out) AS seen_in_training"),
+        F.count_if("held_out").alias("tested"),
+        F.expr("count_if(held_out AND success_label = success_category) AS hits"),
     )
     return businesses.where("tested > 0").groupBy("seen_in_training").agg(
         F.count("*").alias("place_count"),

@@ -1,13 +1,13 @@
 """Training the success models on labelled competitors and evaluating them on the held-out ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frontage.features.competitors import labelled_competitors, training_table
+from frontage.features.competitors import training_table
 from frontage.features.properties import SHARED_FEATURES
 from frontage.functions.labels import LABELS
 from frontage.functions.measures import spending_ratios
@@ -26,7 +26,7 @@ from frontage.models.evaluation import MACRO_AVERAGE, accuracy_by_familiarity, l
 from frontage.models.oversampling import oversample, write_balance
 from frontage.models.preparation import Preparation, input_columns
 from frontage.operators.rows import literal_table, stacked, without_repeats
-from frontage.runtime import concurrently, materialize, materialize_with
+from frontage.runtime import concurrently, materialize_with
 from frontage.sources.store import Store
 from frontage.warehouse.star import Source, Star, star_of
 
@@ -46,9 +46,27 @@ SITE_FEATURES = (
 ALL_FEATURES = ("weighted_rating", "aggregate_sentiment", "business_age", *SITE_FEATURES)
 
 
+def split_training_rows(star: Star) -> DataFrame:
+    """The training table, cut down to what models read, and whether each row is ``held_out``."""
+    rows = training_table(star).withColumns({**spending_ratios(), "held_out": held_out("competitor_id")})
+    inputs = dict.fromkeys(input_columns([*ALL_FEATURES, *SHARED_FEATURES]))
+    return rows.select("competitor_id", "success_category", "held_out", *inputs)
+
+
+def with_place(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the ``place_id`` of the business that each search result found."""
+    businesses = star.raw["competitor_places"].select("competitor_id", "place_id")
+    return rows.join(without_repeats(businesses, "competitor_id"), "competitor_id")
+
+
+def _row_counts() -> dict[str, Column]:
+    trained_on = {label: F.expr(f"count_if(NOT held_out AND success_category = '{label}')") for label in LABELS}
+    return {"everything": F.count("*"), **trained_on}
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """The training table, split and computed once for any number of models."""
+    """:func:`split_training_rows`, computed once for any number of models."""
 
     rows: DataFrame
     row_count: int
@@ -56,13 +74,15 @@ class Dataset:
 
     @classmethod
     def of(cls, star: Star) -> Self:
-        rows = training_table(star).withColumns({**spending_ratios(), "held_out": held_out("competitor_id")})
-        inputs = dict.fromkeys(input_columns([*ALL_FEATURES, *SHARED_FEATURES]))
-        rows, counts = materialize_with(
-            rows.select("competitor_id", "success_category", "held_out", *inputs),
-            everything=F.count("*"),
-            **{label: F.expr(f"count_if(NOT held_out AND success_category = '{label}')") for label in LABELS},
-        )
+        return cls._counted(*materialize_with(split_training_rows(star), **_row_counts()))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> Self:
+        figures = _row_counts()
+        return cls._counted(rows, dict(zip(figures, rows.agg(*figures.values()).first())))
+
+    @classmethod
+    def _counted(cls, rows: DataFrame, counts: dict[str, int]) -> Self:
         if not any(counts[label] for label in LABELS):
             raise ValueError("there are no labelled competitors to train on")
         return cls(rows, counts["everything"], {label: counts[label] for label in LABELS})
@@ -72,13 +92,11 @@ class Dataset:
         preparation = Preparation.fit(training, features)
         return training.select("competitor_id", "success_category", *preparation.columns()), preparation
 
-    def examples(
-        self, learner: type[SuccessModel], features: Sequence[str], fits: int = 1
-    ) -> tuple[DataFrame, Preparation]:
+    def examples(self, learner: type[SuccessModel], features: Sequence[str]) -> tuple[DataFrame, Preparation]:
         """The training rows as a learner takes them, and the preparation that was fitted on them."""
         prepared, preparation = self._prepared(features)
         row_count = sum(self.training_counts.values())
-        return learner.examples(prepared, preparation, ["competitor_id"], row_count, fits), preparation
+        return learner.examples(prepared, preparation, ["competitor_id"], row_count), preparation
 
     def fit_forest(self, features: Sequence[str], size: ForestSize) -> Forest:
         return Forest.fit(*self.examples(Forest, features), size)
@@ -86,11 +104,12 @@ class Dataset:
     def fit_boosted(self, size: BoostingSize) -> BoostedTrees:
         return BoostedTrees.fit(*self.examples(BoostedTrees, SHARED_FEATURES), size)
 
-    def fit_balanced(self, size: BoostingSize, store: Store) -> BoostedTrees:
-        """Like :meth:`fit_boosted`, on training rows that oversampling has balanced."""
+    def fit_balanced(self, size: BoostingSize, store: Store | None = None) -> BoostedTrees:
+        """Like :meth:`fit_boosted`, on training rows that oversampling has balanced. ``store`` gets their counts."""
         prepared, preparation = self._prepared(SHARED_FEATURES)
         balanced, counts = oversample(prepared, SHARED_FEATURES)
-        write_balance(store, counts)
+        if store:
+            write_balance(store, counts)
         row_count = sum(after for _, after in counts.values())
         examples = BoostedTrees.examples(balanced, preparation, ["base_id", "copy_no"], row_count)
         return BoostedTrees.fit(examples, preparation, size)
@@ -106,15 +125,15 @@ class Dataset:
 
     def evaluate(self, model: SuccessModel, store: Store, name: str) -> DataFrame:
         """Predict every row, and report on the held-out ones."""
-        predictions = materialize(self.predictions(model))
+        predictions = self.predictions(model)
         write_report(predictions, model, store, name)
         return predictions
 
 
 def write_report(predictions: DataFrame, model: SuccessModel, store: Store, name: str) -> DataFrame:
-    """Report on the held-out rows as ``<name>_report``, together with the model's size."""
-    size = {setting: F.lit(value) for setting, value in asdict(model.size).items()}
-    return store.report(f"{name}_report", label_report(predictions.where("held_out")).withColumns(size))
+    """Report on the held-out rows as ``<name>_report``, together with the model's size and layout."""
+    settings = {setting: F.lit(value) for setting, value in (asdict(model.size) | asdict(model.layout)).items()}
+    return store.report(f"{name}_report", label_report(predictions.where("held_out")).withColumns(settings))
 
 
 def write_held_out_predictions(data: Dataset, model: SuccessModel, store: Store, **notes: Any) -> DataFrame:
@@ -124,6 +143,19 @@ def write_held_out_predictions(data: Dataset, model: SuccessModel, store: Store,
     return predictions
 
 
+def wanted_size(store: Store, size: BoostingSize | None) -> BoostingSize:
+    """The size that was asked for; without one, that of the saved model, or else the short one."""
+    return size or BoostedTrees.saved_size(store) or BOOSTING_SIZES["short"]
+
+
+def saved_model(store: Store, size: BoostingSize | None, data: Callable[[], Dataset]) -> BoostedTrees:
+    """The store's model. One is trained and saved first if there is none, or if another ``size`` is asked for."""
+    size = wanted_size(store, size)
+    if BoostedTrees.saved_size(store) != size:
+        data().fit_boosted(size).save(store)
+    return BoostedTrees.load(store)
+
+
 def competitor_success_model(
     spark: SparkSession,
     source: Source,
@@ -140,23 +172,17 @@ def competitor_success_model(
 
 
 def held_out_leakage_report(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
+    spark: SparkSession, source: Source, output_dir: str | None = None, boosting_size: BoostingSize | None = None
 ) -> DataFrame:
     """Split the held-out accuracy by whether the model was trained on another search result of the same business.
 
     Many searches find one business, so a deep model can score well by remembering it. Its accuracy on
-    unseen businesses is the one to expect at a vacant site. A model is trained if the store has no predictions.
+    unseen businesses is the one to expect at a vacant site.
     """
-    star, store = star_of(spark, source), Store.at(spark, output_dir)
-    if not store.exists(PREDICTIONS):
-        competitor_success_model(spark, star, store.root, boosting_size)
-    labels = labelled_competitors(star).select("competitor_id", "success_category")
-    businesses = star.raw["competitor_places"].select("competitor_id", "place_id")
-    rows = labels.join(without_repeats(businesses, "competitor_id"), "competitor_id")
-    return accuracy_by_familiarity(rows.join(store.read(PREDICTIONS), "competitor_id", "left"))
+    star = star_of(spark, source)
+    data = Dataset.of(star)
+    model = saved_model(Store.at(spark, output_dir), boosting_size, lambda: data)
+    return accuracy_by_familiarity(with_place(data.predictions(model), star))
 
 
 def boosted_after_oversampling(
@@ -222,14 +248,14 @@ def feature_importance_ranking(
     source: Source,
     output_dir: str | None = None,
     forest_size: ForestSize = FOREST_SIZES["short"],
-    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
+    boosting_size: BoostingSize | None = None,
 ) -> DataFrame:
     """Rank the features that the all-feature forest and the saved boosted model rely on."""
     data, store = Dataset.of(star_of(spark, source)), Store.at(spark, output_dir)
-    steps = [lambda: data.fit_forest(ALL_FEATURES, forest_size)]
-    if not store.exists(SAVED_MODEL):
-        steps.append(lambda: data.fit_boosted(boosting_size).save(store))
-    forest, *_ = concurrently(spark, steps)
+    forest, _ = concurrently(
+        spark,
+        [lambda: data.fit_forest(ALL_FEATURES, forest_size), lambda: saved_model(store, boosting_size, lambda: data)],
+    )
     shares = {"random_forest": forest.importances(), "gradient_boosting": BoostedTrees.load_importances(store)}
     ranking = [
         (model, feature, share, rank)

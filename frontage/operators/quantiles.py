@@ -93,6 +93,20 @@ def column_quantiles(
     return {row.feature: {name: row[name] for name in wanted} for row in found.collect()}
 
 
+def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """For each column, the lowest values of up to ``bins`` equally filled bins, and then its highest value.
+
+    Equal values share a bin, so a frequent one leaves fewer. A column without values has no edges.
+    """
+    ranked = ranked_values(long_form(rows, columns).where("value IS NOT NULL"), ["feature"])
+    number = F.expr(f"rows_before * {bins} div group_rows")
+    spans = ranked.groupBy("feature", number).agg(F.min("value"), F.max("value"))
+    edges = {column: [] for column in columns}
+    for column, _, lowest, highest in sorted(spans.collect()):
+        edges[column][-1:] = [lowest, highest]
+    return edges
+
+
 def lower_medians(rows: DataFrame, columns: Sequence[str], key: str, row_count: int) -> dict[str, float]:
     """The exact lower median of each column that has a value. ``rows`` are finite, and are read more than once.
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_VOCABULARY = 10_000
-
 
 def require_columns(rows: DataFrame, columns: Iterable[str], purpose: str) -> None:
     """Fail with the names of all the columns that ``rows`` lacks."""
@@ -69,17 +67,9 @@ def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
     return numbers.unpivot(list(keep), list(features), "feature", "value")
 
 
-def vocabularies(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted distinct values of columns that hold a closed list, such as the taxonomy's types and categories."""
-    entries = rows.select(*columns).distinct().orderBy(*columns).take(MAX_VOCABULARY + 1)
-    if len(entries) > MAX_VOCABULARY:
-        raise ValueError(f"{', '.join(columns)} has more than {MAX_VOCABULARY} values and is not a closed list")
-    return {column: sorted({entry[column] for entry in entries} - {None}) for column in columns}
-
-
-def vocabulary(rows: DataFrame, column: str) -> list[str]:
-    """:func:`vocabularies` for one column."""
-    return vocabularies(rows, [column])[column]
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that tells one collection of rows from another, whatever their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))
 
 
 def literal_table(spark: SparkSession, records: Iterable[Sequence], columns: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Min-max scaling and ordinal encoding."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frontage.operators.joins import join_lookup
+from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import with_ranks
-from frontage.runtime import materialize_with
+from frontage.runtime import concurrently, materialize_with
 
 
 class Range(NamedTuple):
@@ -55,8 +56,20 @@ def position_in(column: str, values: Sequence[str]) -> Column:
     return (F.nullif(F.array_position(listed, F.col(column)), F.lit(0)) - 1).cast("int")
 
 
-def with_sorted_codes(rows: DataFrame, column: str, code: str, spread_by: str) -> DataFrame:
-    """Add the 0-based position of ``column`` among its sorted distinct values, however many there are."""
+def sorted_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+    """Each distinct value of ``column`` with its 0-based position in sorted order, however many there are."""
     values = rows.select(column).dropna().distinct().withColumns({"feature": F.lit(column), "frequency": F.lit(1)})
-    codes = with_ranks(values, ["feature"], column).select(column, F.col("rows_before").cast("int").alias(code))
-    return join_lookup(rows, codes, [column], spread_by)
+    return with_ranks(values, ["feature"], column).select(column, F.col("rows_before").cast("int").alias(code))
+
+
+def with_sorted_codes(rows: DataFrame, columns: Mapping[str, str], spread_by: str) -> DataFrame:
+    """Add the :func:`sorted_codes` of stored ``rows``. ``columns`` maps the name of each code to its column."""
+    lookups = [partial(_code_lookup, rows, column, code) for code, column in columns.items()]
+    coded = rows
+    for column, lookup in zip(columns.values(), concurrently(rows.sparkSession, lookups)):
+        coded = join_lookup(coded, lookup, [column], spread_by, sample_from=rows)
+    return coded
+
+
+def _code_lookup(rows: DataFrame, column: str, code: str) -> Lookup:
+    return Lookup.of(sorted_codes(rows, column, code))

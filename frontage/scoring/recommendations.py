@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from frontage.features.competitors import labelled_competitors
 from frontage.functions.cleaning import county_code
 from frontage.functions.labels import LABELS, NOT_SUCCESSFUL, POTENTIAL, SUCCESSFUL
-from frontage.models.classifiers import BOOSTING_SIZES, BoostedTrees, BoostingSize, SuccessModel
+from frontage.models.classifiers import BoostedTrees, BoostingSize, SuccessModel
 from frontage.operators.joins import Lookup, join_lookup
-from frontage.operators.rows import vocabulary
 from frontage.runtime import concurrently, materialize
 from frontage.scoring.prediction import profile_and_model, scored_properties, with_prediction
 from frontage.sources.store import Store
+from frontage.warehouse import tables
 from frontage.warehouse.star import Source, Star, star_of
 
 OUTLOOKS = {
@@ -19,14 +19,21 @@ OUTLOOKS = {
     POTENTIAL: "shows potential",
     NOT_SUCCESSFUL: "is unlikely to succeed",
 }
+# What a summary calls each figure that may have been filled in -> the column that is null if it was.
+REPORTED_FIGURES = {
+    "floor area": "reported_size",
+    "residents": "reported_population",
+    "income": "reported_income",
+    "station distance": "reported_km",
+    "road traffic": "reported_aadt",
+}
 
 
 def ranked_categories(profile: DataFrame, model: SuccessModel, taxonomy: DataFrame) -> DataFrame:
     """Each property under each category of the taxonomy, ranked by the model's chance of success."""
-    categories = vocabulary(taxonomy, "category_name")
-    as_if = profile.withColumnRenamed("category_name", "listed_category").withColumn(
-        "category_name", F.explode(F.lit(categories).cast("array<string>"))
-    )
+    categories = taxonomy.agg(F.collect_set("category_name")).scalar()
+    listed = profile.withColumnRenamed("category_name", "listed_category").withColumn("categories", categories)
+    as_if = listed.withColumn("category_name", F.explode("categories")).drop("categories")
     chances = with_prediction(as_if, model).selectExpr(
         "property_id", "category_name", "category_name <=> listed_category AS is_listed_category", "successful_prob"
     )
@@ -35,10 +42,7 @@ def ranked_categories(profile: DataFrame, model: SuccessModel, taxonomy: DataFra
 
 
 def recommend_categories(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
+    spark: SparkSession, source: Source, output_dir: str | None = None, boosting_size: BoostingSize | None = None
 ) -> DataFrame:
     """Rank the business categories for each property with the saved model."""
     star = star_of(spark, source)
@@ -81,6 +85,17 @@ def recommend_business_types(spark: SparkSession, source: Source, count: int = 3
     return ranked_business_types(star_of(spark, source), count)
 
 
+def with_reported_figures(profile: DataFrame, star: Star) -> DataFrame:
+    """Add the :data:`REPORTED_FIGURES`. The warehouse does not tell its means, medians and zeros from facts."""
+    traffic = tables.reported_traffic(star.raw["property_traffic"])
+    traffic = traffic.selectExpr("property_id", "km AS reported_km", "back + ahead AS reported_aadt")
+    tracts = tables.reported_demographics(star.raw["property_demographics"]).selectExpr(
+        "census_tract", "total_population AS reported_population", "median_household_income AS reported_income"
+    )
+    rows = join_lookup(profile, tracts, ["census_tract"], "property_id").join(traffic, "property_id", "left")
+    return rows.withColumn("reported_size", F.expr("if(square_foot > 0, lower(size_category), NULL)"))
+
+
 def _sentence(template: str, *values: str, only_if: str = "true") -> Column:
     """A formatted sentence; null, and so left out, if a value is unknown or the condition fails."""
     known = " AND ".join([only_if, *(f"({value}) IS NOT NULL" for value in values)])
@@ -88,11 +103,12 @@ def _sentence(template: str, *values: str, only_if: str = "true") -> Column:
 
 
 def summary_text() -> Column:
-    """A short recommendation, from a scored property and its ``recommended_category``."""
+    """A short recommendation, from a scored property, its reported figures and its ``recommended_category``."""
     phrases = " ".join(f"WHEN '{label}' THEN '{text}'" for label, text in OUTLOOKS.items())
     outlook = f"CASE success_prediction {phrases} END"
-    kind = "concat_ws(' ', lower(size_category), nullif(trim(category_name), ''))"
+    kind = "concat_ws(' ', reported_size, nullif(trim(category_name), ''))"
     town = "coalesce(' in ' || initcap(nullif(trim(city), '')), '')"
+    gaps = ", ".join(f"if({column} IS NULL, '{name}', NULL)" for name, column in REPORTED_FIGURES.items())
     return F.concat_ws(
         " ",
         _sentence("A business at this %s property%s %s.", kind, town, outlook),
@@ -109,32 +125,27 @@ def summary_text() -> Column:
             "market_saturation_index",
             only_if="competitor_count > 0",
         ),
-        _sentence(
-            "Its tract has %,.0f residents, with a median income of $%,.0f.",
-            "total_population",
-            "median_household_income",
-        ),
+        _sentence("Its tract has %,.0f residents.", "reported_population"),
+        _sentence("The median income in its tract is $%,.0f.", "reported_income"),
         _sentence(
             "The nearest station, %s, is about %.1f km away.",
             "nearest_station",
-            "distance_to_station_km",
+            "reported_km",
             only_if="trim(nearest_station) NOT IN ('', 'Unknown')",
         ),
-        _sentence("About %,.0f vehicles pass each day.", "round(total_aadt, -2)"),
+        _sentence("About %,.0f vehicles pass each day.", "round(reported_aadt, -2)"),
         _sentence(
             "The most promising use is %s%s, with a %.0f%% chance of success.",
             "recommended_category",
             "if(recommended_category <=> category_name, ', as listed', '')",
             "100 * recommended_prob",
         ),
+        _sentence("The scores are less certain for lack of: %s.", f"nullif(concat_ws(', ', {gaps}), '')"),
     )
 
 
 def site_recommendation_summaries(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    boosting_size: BoostingSize = BOOSTING_SIZES["short"],
+    spark: SparkSession, source: Source, output_dir: str | None = None, boosting_size: BoostingSize | None = None
 ) -> DataFrame:
     """Write a plain-language recommendation for every property, beside the figures it rests on."""
     star, store = star_of(spark, source), Store.at(spark, output_dir)
@@ -145,7 +156,7 @@ def site_recommendation_summaries(
         .where("category_rank = 1")
         .selectExpr("property_id", "category_name AS recommended_category", "successful_prob AS recommended_prob")
     )
-    return scored.join(best_use, "property_id", "left").select(
+    return with_reported_figures(scored, star).join(best_use, "property_id", "left").select(
         "property_id",
         "success_prediction",
         "business_suitability_score",

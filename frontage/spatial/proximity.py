@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from frontage.functions.geo import AXES, cartesian, great_circle_m, usable_position
 from frontage.functions.measures import foot_traffic_proxy, kilometres
+from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.neighbours import nearest_join, point_in_group
 from frontage.operators.radius import sums_within_radius
-from frontage.operators.rows import latest_per_key, vocabulary
-from frontage.operators.scaling import position_in
+from frontage.operators.rows import latest_per_key
+from frontage.operators.scaling import sorted_codes
 from frontage.runtime import concurrently, materialize
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
@@ -111,9 +112,10 @@ def measure_property_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_rivals(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List each property's nearest businesses of its own category."""
     raw = RawTables(spark, data_dir)
-    category = position_in("category_name", vocabulary(raw["type_taxonomy"], "category_name"))
-    places = categorized_places(raw)
-    return nearest_on_earth(_sites(raw), "property_id", places, ["place_id", "name"], count, category).selectExpr(
+    codes = Lookup.of(sorted_codes(raw["type_taxonomy"], "category_name", "category_no"))
+    sites = join_lookup(_sites(raw), codes, ["category_name"], "property_id")
+    places = join_lookup(categorized_places(raw), codes, ["category_name"], "place_id")
+    return nearest_on_earth(sites, "property_id", places, ["place_id", "name"], count, F.col("category_no")).selectExpr(
         "property_id", "neighbour_rank AS rival_rank", "place_id", "name", "distance AS distance_m"
     )
 

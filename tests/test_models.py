@@ -5,7 +5,8 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from frontage.features.competitors import competitor_training_table, split_train_test
@@ -14,6 +15,7 @@ from frontage.functions.labels import LABELS, PROBABILITIES
 from frontage.models import training, tuning
 from frontage.models.classifiers import SAVED_MODEL, BoostedTrees, BoostingSize, Forest, ForestSize
 from frontage.models.preparation import UNSEEN_CODE, Preparation
+from frontage.models.reports import REPORTS, trained_model_reports
 from frontage.operators.rows import literal_table
 from frontage.runtime import concurrently
 from frontage.sources.store import Store
@@ -54,6 +56,7 @@ def on_sample(spark, sample_dir, reports) -> dict:
         training.feature_importance_ranking: {"boosting_size": TINY},
         training.model_comparison: {},
         tuning.forest_grid_search: stored,
+        trained_model_reports: stored,
     }
     runs = [partial(job, spark, sample_dir, **settings) for job, settings in jobs.items()]
     return dict(zip(jobs, concurrently(spark, runs)))
@@ -135,22 +138,52 @@ def test_the_grid_search_refits_its_best_setting(on_sample, majority_share):
     assert found.loc[best, "held_out_accuracy"] >= majority_share + 0.05
 
 
-def test_a_cut_forest_scores_as_its_first_trees_and_top_levels_do(awkward_data):
-    examples, preparation = awkward_data.examples(Forest, training.ALL_FEATURES)
-    whole, fewer, stumps = ForestSize(6, 4), ForestSize(2, 4), ForestSize(6, 0)
-    forest = Forest.fit(examples, preparation, whole)
-    labels = by_key(examples.drop("features"), "competitor_id")["label"]
-
-    def votes(model) -> np.ndarray:
-        shares = model.transform(examples).select("competitor_id", vector_to_array("probability").alias("shares"))
-        return np.stack(by_key(shares, "competitor_id")["shares"])
-
-    expected = {
-        whole: (votes(forest.trees).argmax(axis=1) == labels).mean(),
-        fewer: (sum(map(votes, forest.trees.trees[:2])).argmax(axis=1) == labels).mean(),
-        stumps: labels.value_counts(normalize=True).max(),
-    }
-    assert tuning.accuracies_when_cut(forest, examples, list(expected)) == pytest.approx(expected)
+def test_a_small_setting_of_the_grid_scores_as_when_it_is_fitted_directly(awkward_data):
+    examples, _ = awkward_data.examples(Forest, training.SITE_FEATURES)
+    learner = RandomForestClassifier(numTrees=2, maxDepth=3, minInstancesPerNode=2, seed=42)
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+    direct = [evaluator.evaluate(learner.fit(taught).transform(tested)) for taught, tested in tuning.folds(examples)]
+    small, _ = tuning.cross_validate(awkward_data, training.SITE_FEATURES, [ForestSize(2, 3, 2), ForestSize(6, 5, 2)])
+    assert small == pytest.approx(np.mean(direct))
+    assert sum(tested.count() for _, tested in tuning.folds(examples)) == examples.count()
+
+
+def test_every_business_type_has_a_bin_of_its_own(on_sample, reports, sample_dir, split):
+    types = defined("training_rows", sample_dir, "competitor_id").loc[~split["held_out"], "business_type_name"]
+    assert reports.read("site_forest_report").first().max_bins == types.nunique() > 32
+
+
+@pytest.mark.parametrize(
+    "job", [training.forest_all_features, training.forest_site_features, training.boosted_after_oversampling]
+)
+def test_a_models_report_follows_from_its_own_predictions(on_sample, job):
+    rows = by_key(on_sample[job], "competitor_id")
+    tested = rows.query("held_out")
+    right = tested.query("success_label == success_category")
+    counts = {"total_rows": rows, "support": tested, "correct_rows": right}
+    counts = pd.DataFrame({name: of["success_category"].value_counts() for name, of in counts.items()})
+    counts["predicted_rows"] = tested["success_label"].value_counts()
+    precision, recall = counts["correct_rows"] / counts["predicted_rows"], counts["correct_rows"] / counts["support"]
+    scores = pd.DataFrame({"precision_score": precision, "recall_score": recall})
+    scores["f1_score"] = 2 * precision * recall / (precision + recall)
+    expected = counts.join(scores)
+    expected.loc["macro avg"] = [*counts.sum(), *scores.mean()]
+    expected.loc["weighted avg"] = [*counts.sum(), *np.average(scores, 0, counts["support"])]
+    expected["accuracy"] = len(right) / len(tested)
+
+    found = by_key(on_sample[trained_model_reports], ["model_name", "split_key", "report_line"])
+
+    np.testing.assert_allclose(found.loc[job.__name__, "competitor_id"].loc[expected.index, expected.columns], expected)
+
+
+def test_a_split_by_business_shares_none_and_every_model_still_learns(on_sample, reports, split):
+    found = by_key(on_sample[trained_model_reports], ["split_key", "report_line", "model_name"])
+    assert len(found) == 40 and found.notna().all(axis=None)
+    assert found.loc["place_id", "shared_places"].max() == 0 < found.loc["competitor_id", "shared_places"].min()
+    averages = found.xs("macro avg", level="report_line")
+    assert averages["recall_score"].min() >= 0.4 and set(averages["total_rows"]) == {len(split)}
+    assert averages.xs("forest_all_features", level="model_name")["accuracy"].min() >= 0.8
+    assert reports.notes(REPORTS)["forest_size"]["trees"] == 20
 
 
 def test_preparation_is_fitted_on_training_rows_and_never_gives_null(spark):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from frontage.operators import quantiles
 from frontage.operators.distributions import Bins, histograms
 from frontage.operators.imputation import fill_mean, fill_median
-from frontage.operators.joins import Lookup, join_lookup
+from frontage.operators.joins import Lookup, join_lookup, salted_join
 from frontage.operators.quantiles import QUARTILES, column_quantiles, lower_median, quantile
-from frontage.operators.rows import MAX_VOCABULARY, first_rows, literal_table, require_columns, vocabulary
+from frontage.operators.rows import first_rows, literal_table, require_columns
 from frontage.operators.scaling import Range, column_ranges, with_sorted_codes
 from frontage.operators.statistics import correlations
 from frontage.runtime import BROADCAST_BYTES, ROWS_PER_TASK
@@ -42,9 +42,23 @@ def test_a_large_lookup_is_not_broadcast_and_hot_keys_are_spread(spark, configur
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_salted_join_computes_a_costly_side_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = skewed(spark, 3000).mapInArrow(counted, "id long, key long")
+    for name in ("first", "second"):
+        rows = salted_join(rows, spark.range(500).selectExpr("id AS key", f"-id AS {name}"), ["key"], "id")
+    assert len(rows.collect()) == computed.value == 3000
+
+
 def test_a_lookup_is_measured_with_its_text(spark):
     rows = spark.range(10).selectExpr("id", "array(struct(repeat('é', 1000) AS text)) AS nested")
-    assert 20_000 < Lookup.of(rows).size_bytes < 21_000
+    assert 20_000 < Lookup.of(rows).size_bytes == Lookup.of_stored(rows).size_bytes < 21_000
 
 
 @pytest.mark.parametrize("rows_per_task", [10, 10_000])
@@ -91,7 +105,7 @@ def test_scaling_keeps_null_and_flattens_a_constant_column(spark):
 def test_codes_follow_code_point_order(spark):
     names = ["b", "É", "10", "2", None, "", "b", "￮", "🙂"]
     rows = literal_table(spark, enumerate(names), "id int, name string")
-    codes = dict(with_sorted_codes(rows, "name", "code", "id").select("name", "code").collect())
+    codes = dict(with_sorted_codes(rows, {"code": "name"}, "id").select("name", "code").collect())
     assert codes == {name: code for code, name in enumerate(sorted(set(names) - {None}))} | {None: None}
 
 
@@ -115,9 +129,10 @@ def test_a_preview_does_not_depend_on_partitions(spark):
     assert [row.id for row in first_rows(spark.range(100).repartition(7), 3).collect()] == [0, 1, 2]
 
 
-def test_an_open_ended_column_is_no_vocabulary(spark):
-    with pytest.raises(ValueError, match="not a closed list"):
-        vocabulary(spark.range(MAX_VOCABULARY + 1), "id")
+def test_any_number_of_names_gets_codes(spark, configure):
+    configure(ROWS_PER_TASK, 5000)
+    rows = spark.range(30_000).selectExpr("id", "format_string('type %05d', id) AS name")
+    assert with_sorted_codes(rows, {"code": "name"}, "id").where("code = id").count() == 30_000
 
 
 def test_all_missing_columns_are_named(spark):

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from frontage.functions.geo import chord_length
 from frontage.operators.clusters import with_clusters
-from frontage.operators.components import regional_components
+from frontage.operators.components import connected_components, regional_components
 from frontage.operators.kdtree import KdTree
 from frontage.operators.neighbours import nearest_join, point_in_group
 from frontage.operators.radius import sums_within_radius
 from frontage.operators.rows import literal_table
-from frontage.runtime import CUBE_POINTS, LINK_POINTS, TILE_POINTS
+from frontage.runtime import CUBE_POINTS, LINK_POINTS, ROWS_PER_TASK, TILE_POINTS
 from tests.comparison import by_key
 
 
@@ -108,3 +108,11 @@ def test_a_long_chain_through_many_regions_is_one_component(spark, configure):
     edges = [(a, b, [step // 10]) for step, (a, b) in enumerate(zip(nodes, nodes[1:]))] + [(9001, 9000, [3])]
     found = regional_components(literal_table(spark, edges, "a long, b long, region array<long>"))
     assert dict(found.groupBy("component").count().collect()) == {0: 5000, 9000: 2}
+
+
+def test_a_chain_and_a_hub_are_joined_up_in_loads_of_few_edges(spark, configure):
+    configure(ROWS_PER_TASK, 150)
+    chain = np.random.default_rng(1).permutation(600).tolist()
+    edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1400)), (3000, 3000)]
+    found = connected_components(literal_table(spark, edges, "a long, b long"))
+    assert dict(found.groupBy("component").count().collect()) == {0: 600, 1000: 401, 3000: 1}
