@@ -1,5 +1,6 @@
 """The folder of raw tables that every job starts from."""
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ class RawTables:
         self.spark = spark
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
 
     def path(self, table: str, file_format: str) -> str:
         return f"{self.folder}/{table}.{file_format}"
@@ -47,6 +49,19 @@ class RawTables:
         if any(faults):
             raise SchemaError("; ".join(filter(None, faults)))
 
+    def fingerprint(self, table: str) -> str:
+        """Tells one delivery of a table from another by the names, total size and date of its files."""
+        if table not in self._fingerprints:
+            file_system, path = locate(self.spark, self.path(table, self._format(table)))
+            size, changed = file_system.getContentSummary(path), file_system.getFileStatus(path)
+            state = sorted(self.as_delivered(table).inputFiles()), size.getLength(), changed.getModificationTime()
+            self._fingerprints.setdefault(table, hashlib.sha256(repr(state).encode()).hexdigest()[:16])
+        return self._fingerprints[table]
+
+    def _format(self, table: str) -> str:
+        file_system, as_csv = locate(self.spark, self.path(table, "csv"))
+        return "csv" if file_system.exists(as_csv) else "parquet"
+
     def _fault(self, table: str) -> str | None:
         try:
             self.as_delivered(table)
@@ -56,8 +71,7 @@ class RawTables:
 
     def _open(self, table: str) -> DataFrame:
         declared = raw_schema(table)
-        file_system, as_csv = locate(self.spark, self.path(table, "csv"))
-        if file_system.exists(as_csv):
+        if self._format(table) == "csv":
             return read_csv(self.spark, table, self.path(table, "csv"))
         # Reading with the declared schema alone would turn a missing column into nulls.
         path = self.path(table, "parquet")

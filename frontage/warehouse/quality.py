@@ -49,6 +49,40 @@ def table_summary(store: Store) -> DataFrame:
     return stacked(summary(table, own_id) for table, own_id in TABLE_IDS.items())
 
 
+def control_totals(store: Store) -> DataFrame:
+    """Rows, nulls, exact distinct values, characters and absolute sums for every column of the stored warehouse.
+
+    Two loads agree in these only if no value was lost or altered on the way, so they can stand in for comparing rows.
+    """
+    return stacked(_column_totals(store.read(table), table) for table in TABLE_IDS)
+
+
+def _column_totals(rows: DataFrame, table: str) -> DataFrame:
+    def totals(name: str, kind: str) -> str:
+        chars = f"coalesce(sum(length({name})), 0)" if kind == "string" else "bigint(NULL)"
+        magnitude = f"coalesce(sum(abs(double({name}))), 0)" if kind in ("int", "double") else "double(NULL)"
+        return f"""struct('{name}' AS column_name, {kind != "double"} AS is_discrete, count(*) AS row_count,
+                          count_if({name} IS NULL) AS null_count, {chars} AS total_chars, {magnitude} AS abs_sum)"""
+
+    sums = rows.selectExpr(f"array({', '.join(totals(*column) for column in rows.dtypes)}) AS columns")
+    discrete = [F.col(name).cast("string") for name, kind in rows.dtypes if kind != "double"]
+    cells = rows.select(*discrete).unpivot([], None, "column_name", "value")
+    different = cells.dropna().distinct().groupBy("column_name").count()
+    return (
+        sums.select(F.inline("columns"))
+        .join(different, "column_name", "left")
+        .selectExpr(
+            f"'{table}' AS table_name",
+            "column_name",
+            "row_count",
+            "null_count",
+            "if(is_discrete, coalesce(count, 0), NULL) AS distinct_count",
+            "total_chars",
+            "abs_sum",
+        )
+    )
+
+
 def _outside(low: float, high: float, *columns: str) -> Column:
     return F.expr(" OR ".join(f"{finite_sql(name)} NOT BETWEEN {low} AND double('{high}')" for name in columns))
 
@@ -67,7 +101,7 @@ def with_broken_rules(search_results: DataFrame, listings: DataFrame, taxonomy:
     }
     listed = listings.select("property_id").distinct().withColumn("is_listed", F.lit(True))
     rows = tables.with_taxonomy(without_repeats(search_results, "competitor_id"), taxonomy)
-    rows = join_lookup(rows, listed, ["property_id"], "competitor_id")
+    rows = join_lookup(rows, listed, ["property_id"], "competitor_id", sample_from=search_results)
     broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
     return rows.select(*search_results.columns, broken.alias("broken_rules"))
 

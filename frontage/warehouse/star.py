@@ -4,7 +4,6 @@ import re
 from abc import ABC, abstractmethod
 from dataclasses import replace
 from functools import cached_property
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +23,6 @@ TABLE_IDS = {
     "competitors": "competitor_id",
 }
 
-# View names belong to the session, and jobs on different warehouses may share one.
-_VIEW_NAMES = Lock()
-
 
 class Star(ABC):
     """The warehouse tables by name, as in ``star["competitors"]``."""
@@ -53,12 +49,13 @@ class Star(ABC):
         return Lookup.of(tables.tract_areas(self.raw["tract_areas"]).select("census_tract", "area_sq_miles"))
 
     def sql(self, text: str) -> DataFrame:
-        """Run SQL text that refers to the warehouse tables by name."""
+        """Run a query that refers to the warehouse tables by name. The session's own views are left alone."""
         named = {table: self[table] for table in TABLE_IDS if re.search(rf"\b{table}\b", text, re.IGNORECASE)}
-        with _VIEW_NAMES:
-            for table, rows in named.items():
-                rows.createOrReplaceTempView(table)
+        if not named:
             return self.spark.sql(text)
+        definitions = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in named)
+        query = text.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {definitions} ({query}\n)", **named)
 
 
 class StoredStar(Star):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from frontage.functions.cleaning import tract_code, utc_date
 from frontage.functions.measures import aggregate_sentiment
 from frontage.operators.merge import merge_newer, merge_with_audit, stamped
-from frontage.operators.rows import without_repeats
+from frontage.operators.rows import fingerprint, without_repeats
+from frontage.runtime import materialize
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.warehouse import tables
@@ -25,12 +26,26 @@ DELIVERIES = "competitor_deliveries"
 COMPETITION_FACT = "property_competition_fact"
 
 
+def _place_in_history(store: Store, table: str, batch: DataFrame, *columns: str) -> tuple[int, list[str] | None]:
+    """A batch's number among those applied to ``table``, from 1, and if it is new the ``batches`` to commit with it.
+
+    A batch is known by its content, so one that comes again is recognised however many have come since.
+    """
+    applied, identity = store.notes(table).get("batches", []), batch.agg(fingerprint(*columns)).first()[0]
+    return (applied.index(identity) + 1, None) if identity in applied else (len(applied) + 1, [*applied, identity])
+
+
 def merge_listings(store: Store, delivery: DataFrame) -> DataFrame:
-    """Merge raw scrapes into the stored properties. A scrape older than the stored one changes nothing."""
+    """Merge raw scrapes into the stored properties. An older scrape changes nothing, nor does a repeated delivery."""
+    number, batches = _place_in_history(store, PROPERTIES, delivery, "property_id", "fetched_at")
+    if batches is None:
+        return store.read(PROPERTIES)
     incoming = tables.current_listings(delivery)
-    if not store.exists(PROPERTIES):
-        return store.write(PROPERTIES, incoming.withColumn("merge_action", F.lit("inserted")))
-    return store.write(PROPERTIES, merge_newer(store.read(PROPERTIES), incoming, "property_id", "fetched_at"))
+    if number == 1:
+        merged = incoming.withColumn("merge_action", F.lit("inserted"))
+    else:
+        merged = merge_newer(store.read(PROPERTIES), incoming, "property_id", "fetched_at")
+    return store.write(PROPERTIES, merged, batches=batches)
 
 
 def backfill_properties(
@@ -45,13 +60,18 @@ def backfill_properties(
 
 
 def add_tract_keys(store: Store, lookups: DataFrame) -> DataFrame:
-    """Give the tracts of raw census lookups a stored key, unless they have one."""
-    codes = lookups.select("census_tract").distinct().select(tract_code().alias("census_tract")).dropna().distinct()
-    keyed = codes.select("census_tract", tables.demographic_id())
-    if not store.exists(TRACT_KEYS):
-        return store.write(TRACT_KEYS, keyed)
-    stored = store.read(TRACT_KEYS)
-    return store.write(TRACT_KEYS, stored.unionByName(keyed.join(stored, "census_tract", "anti")))
+    """Give the tracts of raw census lookups a stored key, unless they have one. Returns the keys after this load.
+
+    Each key is stored with the number of the load that added it, so a repeated load returns what it did at first.
+    """
+    spellings = materialize(lookups.select("census_tract").distinct())
+    number, batches = _place_in_history(store, TRACT_KEYS, spellings, "census_tract")
+    if batches:
+        codes = spellings.select(tract_code().alias("census_tract")).dropna().distinct()
+        unseen = codes if number == 1 else codes.join(store.read(TRACT_KEYS), "census_tract", "anti")
+        keyed = unseen.select("census_tract", tables.demographic_id(), F.lit(number).alias("load_no"))
+        store.append(TRACT_KEYS, keyed, batches=batches)
+    return store.read(TRACT_KEYS).where(F.col("load_no") <= number).drop("load_no")
 
 
 def backfill_tract_keys(
@@ -70,29 +90,26 @@ def backfill_tract_keys(
     )
 
 
-def loaded_months(store: Store) -> set[date]:
-    """The deliveries that are stored, as noted in the commit that stored the last of them."""
-    return set(map(date.fromisoformat, store.notes(DELIVERIES).get("months", [])))
-
-
 def _with_delivery_month(search_results: DataFrame) -> DataFrame:
     return search_results.withColumn("delivery_month", F.trunc("delivered_on", "month"))
 
 
 def load_deliveries(store: Store, search_results: DataFrame, at_most: int | None = None) -> list[date]:
-    """Store the oldest monthly deliveries that are not stored yet, and return their months.
+    """Store what is new in the oldest monthly deliveries, and return their months.
 
-    They are written in one pass, a folder per month, and committed together with the note that they
-    are loaded. Earlier deliveries are neither read nor rewritten. Copies of a competitor share their
-    delivery day, so none can be in two deliveries.
+    They are written in one pass, a folder per month, and committed together with a fingerprint of each. A delivery
+    that comes again unchanged is neither read nor rewritten. One that has changed, as when its month was not over
+    before, is compared with the stored ids of that month alone: copies of a competitor share their delivery day.
     """
-    offered, loaded = _with_delivery_month(search_results), loaded_months(store)
-    months = {month for (month,) in offered.select("delivery_month").distinct().collect()}
-    months = sorted(months - loaded)[:at_most]
+    offered, loaded = _with_delivery_month(search_results), store.notes(DELIVERIES).get("months", {})
+    contents = dict(offered.groupBy("delivery_month").agg(fingerprint("competitor_id")).collect())
+    months = sorted(month for month in contents if loaded.get(month.isoformat()) != contents[month])[:at_most]
     if months:
         in_span = F.col("delivered_on").between(months[0], F.last_day(F.lit(months[-1])))
         rows = without_repeats(offered.where(in_span & F.col("delivery_month").isin(months)), "competitor_id")
-        noted = sorted(month.isoformat() for month in loaded.union(months))
+        if begun := [month for month in months if month.isoformat() in loaded]:
+            rows = rows.join(store.read(DELIVERIES).where(F.col("delivery_month").isin(begun)), "competitor_id", "anti")
+        noted = loaded | {month.isoformat(): contents[month] for month in months}
         store.append(DELIVERIES, rows, split_by=["delivery_month"], months=noted)
     return months
 
@@ -131,17 +148,25 @@ def backfill_deliveries(
 def refresh_competition_fact(
     store: Store, listings: DataFrame, search_results: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Recompute each property's competitor measures; ``updated_at`` moves where the count has changed."""
+    """Recompute each property's competitor measures; ``updated_at`` moves where the count has changed.
+
+    A run from before the stored one would turn the table back, and is skipped.
+    """
+    last_run = store.notes(COMPETITION_FACT).get("run_time")
+    if last_run is not None and run_time.timestamp() < last_run:
+        return store.read(COMPETITION_FACT)
     competition = (
         without_repeats(search_results, "competitor_id")
         .groupBy("property_id")
         .agg(F.count("*").alias("competitor_count"), F.avg(aggregate_sentiment()).alias("avg_competitor_sentiment"))
     )
     fresh = listings.select("property_id").distinct().join(competition, "property_id", "left").fillna(0)
-    if not store.exists(COMPETITION_FACT):
-        return store.write(COMPETITION_FACT, fresh.withColumns(stamped(F.lit(run_time))))
-    merged = merge_with_audit(store.read(COMPETITION_FACT), fresh, "property_id", "competitor_count", F.lit(run_time))
-    return store.write(COMPETITION_FACT, merged)
+    now = F.lit(run_time)
+    if last_run is None:
+        merged = fresh.withColumns(stamped(now))
+    else:
+        merged = merge_with_audit(store.read(COMPETITION_FACT), fresh, "property_id", "competitor_count", now)
+    return store.write(COMPETITION_FACT, merged, run_time=run_time.timestamp())
 
 
 def backfill_competition_fact(

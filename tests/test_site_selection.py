@@ -1,16 +1,19 @@
 """One run from raw tables to the fact table, and the jobs that use its saved model."""
 
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from frontage.functions.labels import LABELS, PROBABILITIES
+from frontage.models import training
 from frontage.models.classifiers import BOOSTING_SIZES, SAVED_MODEL, BoostedTrees, BoostingSize
 from frontage.models.training import PREDICTIONS, competitor_success_model, held_out_leakage_report
 from frontage.plans.site_selection import (
     FACT,
+    TRAINING_ROWS,
     fact_score_means_by_label,
     property_success_fact,
     run_site_selection,
@@ -22,6 +25,7 @@ from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.warehouse.star import TABLE_IDS, StoredStar
 from tests.comparison import by_key, defined
+from tests.made_up import write_tables
 
 RUN_TIME = datetime(2025, 3, 1, 6, tzinfo=UTC)
 TINY = BoostingSize(rounds=2, depth=3)
@@ -32,7 +36,8 @@ def finished(spark, sample_dir, tmp_path_factory) -> StoredStar:
     """A run that was stopped after saving its model, and resumed."""
     raw, store = RawTables(spark, sample_dir), Store(spark, str(tmp_path_factory.mktemp("run")))
     size = BOOSTING_SIZES["short"]
-    assert run_site_selection(raw, store, RUN_TIME, size, stop_before=PREDICTIONS) == [*TABLE_IDS, SAVED_MODEL]
+    first_sitting = run_site_selection(raw, store, RUN_TIME, size, stop_before=PREDICTIONS)
+    assert first_sitting == [*TABLE_IDS, TRAINING_ROWS, SAVED_MODEL]
     assert run_site_selection(raw, store, RUN_TIME, size) == [PREDICTIONS, FACT]
     return StoredStar(raw, store)
 
@@ -154,8 +159,26 @@ def test_summaries_say_what_the_figures_do(spark, finished, fact, recommended):
         assert ("No competitors" in row.summary) == (row.competitor_count == 0)
 
 
-def test_awkward_tables_are_scored_and_read_through_their_dimensions(spark, awkward_dir):
+def test_a_summary_states_no_figure_that_was_filled_in(spark, finished, tmp_path):
+    sizes = {"square_foot": 900.0, "total_population": 1234.0, "median_household_income": 56_000.0}
+    roads = {"distance_to_station_m": 700.0, "nearest_traffic_back_aadt": 4000.0, "nearest_traffic_ahead_aadt": 500.0}
+    complete = {"property_id": 1, "census_tract": "1001000100", "nearest_station": "Avon", **sizes, **roads}
+    gaps = ["square_foot", "median_household_income", "distance_to_station_m", "nearest_traffic_back_aadt"]
+    rows = [complete, complete | dict.fromkeys(gaps) | {"property_id": 2, "census_tract": "1001000200"}]
+    folder = write_tables(tmp_path, property_listings=rows, property_demographics=rows, property_traffic=rows)
+
+    known, filled = by_key(site_recommendation_summaries(spark, folder, finished.store.root), "property_id")["summary"]
+
+    for fact in ("small property", "$56,000", "0.7 km", "4,500 vehicles"):
+        assert fact in known
+    assert not any(word in filled for word in ("small", "$", " km", "vehicles")) and "1,234 residents" in filled
+    assert filled.endswith("lack of: floor area, income, station distance, road traffic.") and "lack" not in known
+
+
+def test_awkward_tables_are_scored_from_one_training_table_and_read_through_dimensions(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(training, "training_table", Mock(wraps=training.training_table))
     found = by_key(site_selection_end_to_end(spark, awkward_dir, boosting_size=TINY), "property_id")
+    training.training_table.assert_called_once()
     expected = defined("property_details", awkward_dir, "property_id")[["category_name", "census_tract"]].join(
         defined("traffic_figures", awkward_dir, "property_id")["nearest_station"]
     )
@@ -168,4 +191,5 @@ def test_training_alone_saves_the_model_and_its_held_out_predictions(spark, awkw
     everyone = by_key(competitor_success_model(spark, awkward_dir, store.root, TINY), "competitor_id")
     stored = by_key(store.read(PREDICTIONS), "competitor_id")
     pd.testing.assert_frame_equal(stored, everyone.query("held_out")[["success_label", "success_label_prob"]])
-    assert store.notes(SAVED_MODEL)["size"] == {"rounds": 2, "depth": 3}
+    assert store.notes(SAVED_MODEL)["size"] == {"rounds": 2, "depth": 3, "bins": 32}
+    assert store.notes(SAVED_MODEL)["layout"] == {"partitions": 1, "max_bins": 32}

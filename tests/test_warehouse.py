@@ -16,7 +16,7 @@ from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.warehouse import updates
 from frontage.warehouse.publishing import publish_tables
-from frontage.warehouse.quality import FOREIGN_IDS, validate_competitors
+from frontage.warehouse.quality import FOREIGN_IDS, control_totals, validate_competitors
 from frontage.warehouse.star import TABLE_IDS, DatabaseStar, DerivedStar, StoredStar
 from tests.comparison import assert_same_rows, records, run_sql
 from tests.made_up import write_tables
@@ -56,6 +56,26 @@ def test_ids_lead_to_the_rows_own_names(warehouse):
     assert wrong.collect() == []
 
 
+def test_a_query_neither_sees_nor_replaces_a_view_of_the_same_name(spark, warehouse):
+    spark.range(1).createOrReplaceTempView("categories")
+    text = "WITH own AS (SELECT '{' || category_name AS name FROM categories) SELECT name FROM own ORDER BY 1 DESC;"
+    assert warehouse.sql(text).first().name == "{services"
+    assert spark.table("categories").columns == ["id"] and not spark.catalog.tableExists("competitors")
+    spark.catalog.dropTempView("categories")
+
+
+def test_control_totals_are_those_of_the_stored_cells(warehouse):
+    found = {(row[0], row[1]): row[2:] for row in control_totals(warehouse.store).collect()}
+    for table in TABLE_IDS:
+        for (name, kind), cells in zip(warehouse[table].dtypes, warehouse[table].toArrow().to_pydict().values()):
+            values = [cell for cell in cells if cell is not None]
+            different = None if kind == "double" else len(set(values))
+            chars = sum(map(len, values)) if kind == "string" else None
+            magnitude = pytest.approx(sum(map(abs, values))) if kind in ("int", "double") else None
+            assert found.pop((table, name)) == (len(cells), len(cells) - len(values), different, chars, magnitude)
+    assert not found
+
+
 def test_derived_tables_equal_the_loaded_ones(raw, warehouse):
     derived = DerivedStar(raw)
     for table in TABLE_IDS:
@@ -75,7 +95,7 @@ def test_a_restart_does_only_what_failed_and_ends_with_the_same_tables(raw, stor
 
 def test_a_stopped_run_is_resumed_and_a_finished_one_is_done_anew(raw, store):
     def stage(name: str, *after: str) -> Stage:
-        return Stage(name, lambda run: run.store.record(name, run_id=run.run_id), after=after)
+        return Stage(name, lambda run: run.store.record(name, **run.stamp(name)), after=after)
 
     stages = [stage("a"), stage("b", "a"), stage("c", "b")]
     for _ in range(2):
