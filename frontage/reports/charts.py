@@ -7,6 +7,7 @@ from frontage.features.competitors import labelled_competitors, rivalry
 from frontage.features.properties import market_profile
 from frontage.operators import distributions
 from frontage.operators.distributions import Bins, histograms, spanning_bins, tally_bins
+from frontage.operators.quantiles import quantile_edges
 from frontage.operators.scaling import column_ranges, materialize_with_ranges
 from frontage.runtime import concurrently, materialize, materialize_with
 from frontage.scoring.formulas import scaled_market, with_raw_scores, with_scores
@@ -18,8 +19,8 @@ COMPETITOR_BINS = {"distance_to_station_km": 20, "weighted_rating": 30, "busines
 RIVALRY_BINS = {"competitor_count": 20}
 SATURATION_BINS = {"competitor_density": 30, "market_saturation_index": 20}
 
-# Figure -> the number of its cell along that axis.
-SCATTER_AXES = {"competitor_density": "density_cell", "business_score": "score_cell"}
+# Figure -> the name of its axis.
+SCATTER_AXES = {"competitor_density": "density", "business_score": "score"}
 
 CURVE_MEASURES = ["weighted_rating", "user_ratings_total", "business_age", "aggregate_sentiment"]
 
@@ -59,21 +60,25 @@ def saturation_histograms(spark: SparkSession, source: Source) -> DataFrame:
     return histograms(market, bins, tallies)
 
 
-def suitability_by_density(spark: SparkSession, source: Source, cells_per_side: int = 50) -> DataFrame:
+def suitability_by_density(spark: SparkSession, source: Source, cells_per_side: int = 20) -> DataFrame:
     """Set the raw business score against competitor density, with the mean category fit as the colour.
 
-    A scatter plot cannot show millions of properties, so they are pooled into the cells of a grid.
+    A scatter plot cannot show millions of properties, so all are pooled into the cells of a grid. Its edges are
+    quantiles, so that one extreme property does not press the rest into a corner. A cell reaches from its lower
+    edges to before its upper ones; the last cell of an axis includes the highest value.
     """
     market = with_raw_scores(baseline_market(spark, source), "business_suitability_score")
     shown = with_scores(market.withColumn("category_weight", F.lit(EQUAL_CATEGORY_WEIGHT)), "category_fit_score")
     shown = shown.where("business_score IS NOT NULL")
-    ranges = column_ranges(shown, list(SCATTER_AXES))
-    bins = {axis: Bins.spanning(extent, cells_per_side) for axis, extent in ranges.items()}
-    cells = [bins[axis].number_of(axis).alias(cell) for axis, cell in SCATTER_AXES.items()]
-    return shown.groupBy(*cells).agg(
-        F.count("*").alias("property_count"),
-        *(F.avg(figure).alias(f"mean_{figure}") for figure in (*SCATTER_AXES, "category_fit_score")),
-    )
+    cells, sides = [], []
+    for figure, edges in quantile_edges(shown, list(SCATTER_AXES), cells_per_side).items():
+        axis, listed = SCATTER_AXES[figure], F.lit(edges).cast("array<double>")
+        cells.append(sum(((F.col(figure) >= edge).cast("int") for edge in edges[1:-1]), F.lit(0)).alias(f"{axis}_cell"))
+        number = F.col(f"{axis}_cell")
+        sides += [F.get(listed, number).alias(f"{axis}_from"), F.get(listed, number + 1).alias(f"{axis}_to")]
+    means = [F.avg(figure).alias(f"mean_{figure}") for figure in (*SCATTER_AXES, "category_fit_score")]
+    grid = shown.groupBy(*cells).agg(F.count("*").alias("property_count"), *means)
+    return grid.select(*grid.columns[: len(cells)], *sides, *grid.columns[len(cells) :])
 
 
 def density_curves(spark: SparkSession, source: Source) -> DataFrame:

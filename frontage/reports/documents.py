@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frontage.operators.rows import top_per_key
+from frontage.runtime import stored
 from frontage.sources.store import Store
 from frontage.warehouse.star import Source, Star, star_of
 
@@ -13,6 +14,7 @@ EXPORT = "site_documents"
 def site_documents(star: Star, strongest: int) -> DataFrame:
     """Each property with its location and its competition: how many, and the best rated of them."""
     competitors = star["competitors"].where("property_id IS NOT NULL")
+    competitors = stored(competitors.select("property_id", "competitor_id", "name", "weighted_rating"))
     counts = competitors.groupBy("property_id").count()
     best_first = [F.desc_nulls_last("weighted_rating"), "competitor_id"]
     best = top_per_key(competitors, ["property_id"], best_first, strongest, "rank")

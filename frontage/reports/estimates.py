@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frontage.functions.cleaning import state_name, utc_date
+from frontage.operators.rows import literal_table, long_form
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 
@@ -14,14 +15,20 @@ HLL_PRECISION = 14
 
 
 def approx_demographic_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median of each census figure to within 0.01% of its rank, as a fill value."""
+    """Estimate the median of each census figure to within 0.01% of its rank, as a fill value.
+
+    So fine a sketch is large. There is therefore one per core and column, whatever the number of files, and each
+    column's sketches are merged on their own.
+    """
     lookups = RawTables(spark, data_dir)["property_demographics"].drop("property_id", "census_tract", "fetched_at")
-    per_column = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS value_count, count(*) - count({name}) AS missing_count,
-                   double(percentile_approx({name}, 0.5, {MEDIAN_ACCURACY})) AS median_value)"""
-        for name in lookups.columns
+    values = long_form(lookups.coalesce(spark.sparkContext.defaultParallelism), lookups.columns)
+    figures = values.groupBy(F.col("feature").alias("column_name")).agg(
+        F.count("value").alias("value_count"),
+        F.count_if(F.isnull("value")).alias("missing_count"),
+        F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median_value"),
     )
-    return lookups.selectExpr(f"array({per_column}) AS columns").select(F.inline("columns"))
+    names = literal_table(spark, zip(lookups.columns), "column_name string")
+    return names.join(figures, "column_name", "left").fillna(0, ["value_count", "missing_count"])
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ def spark_at_scale(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with about 15,000 competitors."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from frontage.reports import estimates
-from frontage.reports.charts import CURVE_MEASURES, density_curves
+from frontage.reports.charts import CURVE_MEASURES, density_curves, suitability_by_density
 from tests.comparison import by_key, defined
+from tests.made_up import write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "blank_dir", "empty_dir"])
@@ -63,3 +64,21 @@ def test_density_curves(spark, folder):
         exact = kernels.mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
         np.testing.assert_allclose(found.loc[name, "grid_x"], grid, atol=1e-12)
         np.testing.assert_allclose(found.loc[name, "density"], exact, rtol=0, atol=0.01 * exact.max())
+
+
+def test_one_extreme_property_leaves_the_rest_spread_over_the_scatter_grid(spark, tmp_path):
+    sites = [
+        {"property_id": at, "price": f"{10 + at * 37 % 100}", "square_foot": 1.0, "total_population": 500.0}
+        | {"census_tract": f"{1001000100 + at}", "geoid": f"{1001000100 + at}", "area_sq_miles": f"{1 + at}"}
+        for at in range(100)
+    ]
+    rivals = [{"competitor_id": at, "property_id": min(at, 99), "rating": 4.0} for at in range(5000)]
+    tables = dict.fromkeys(["property_listings", "property_demographics", "tract_areas"], sites)
+    roads = {"distance_to_station_m": 1.0, "nearest_traffic_back_aadt": 1.0, "nearest_traffic_ahead_aadt": 1.0}
+    folder = write_tables(tmp_path, **tables, competitor_places=rivals, property_traffic=[s | roads for s in sites])
+
+    cells = by_key(suitability_by_density(spark, folder, cells_per_side=10), ["density_cell", "score_cell"])
+
+    assert cells["property_count"].sum() == 100 and len(cells) > 50 and cells["property_count"].max() <= 5
+    assert cells["mean_competitor_density"].between(cells["density_from"], cells["density_to"]).all()
+    assert cells["mean_business_score"].between(cells["score_from"], cells["score_to"]).all()

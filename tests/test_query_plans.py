@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from frontage.features.competitors import label_competitors, split_train_test
+from frontage.reports.documents import site_documents
+from frontage.reports.estimates import approx_demographic_medians
 from frontage.reviews.lexicon import review_sentiment
 from frontage.runtime import materialize, shared_folder
 from frontage.scoring.market import baseline_property_labels
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
+from frontage.warehouse.star import star_of
 
 
 def plan(rows) -> str:
@@ -53,6 +56,15 @@ def test_the_words_of_reviews_are_never_shuffled(spark, sample_dir):
     assert "Exchange" not in steps[steps.index("Generate") :]
 
 
+def test_site_documents_count_and_rank_competitors_that_were_deduplicated_once(spark, sample_dir):
+    assert not any("competitor_places" in file for file in site_documents(star_of(spark, sample_dir), 5).inputFiles())
+
+
+def test_median_sketches_follow_the_cores_and_are_merged_by_column(spark, sample_dir):
+    medians = approx_demographic_medians(spark, sample_dir)
+    assert "Coalesce" in operators(medians) and "SinglePartition" not in plan(medians)
+
+
 def test_materialized_rows_do_not_depend_on_any_executor(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
