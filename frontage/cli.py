@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ from frontage.plans.site_selection import FACT, run_site_selection
 from frontage.plans.stages import close_run
 from frontage.runtime import build_session
 from frontage.sources.database import Database
-from frontage.sources.listing_drops import ingest_lines, read_lines
+from frontage.sources.listing_drops import ingest_listing_files
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.streaming.competitors import CompetitorLoad, CompetitorRollup, DailyLabelCounts
@@ -66,9 +67,20 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _sizes(options: Namespace) -> dict[str, object]:
+    """The model sizes that were asked for, by the names of the parameters that take them."""
+    name = options.model_size or "short"
+    forest, grid = FOREST_SIZES[options.forest_size or name], GRIDS[name]
+    if options.min_leaf_rows:
+        forest = replace(forest, min_leaf_rows=options.min_leaf_rows)
+        grid = [replace(size, min_leaf_rows=size.min_leaf_rows * options.min_leaf_rows) for size in grid]
+    boosting = {"boosting_size": BOOSTING_SIZES[options.model_size]} if options.model_size else {}
+    return {"forest_size": forest, "forest_sizes": grid, **boosting}
+
+
 def run(options: Namespace) -> None:
     """Load the warehouse, train the model and score every property. Resumes a stopped run."""
-    size = BOOSTING_SIZES[options.model_size]
+    size = BOOSTING_SIZES.get(options.model_size)
     print("ran:", *run_site_selection(_raw(options), _store(options), options.run_time, size, options.stop_before))
 
 
@@ -100,9 +112,7 @@ def job(options: Namespace) -> None:
         "source": _star(options),
         "output_dir": options.store,
         "run_time": options.run_time,
-        "boosting_size": BOOSTING_SIZES[options.model_size],
-        "forest_size": FOREST_SIZES[options.model_size],
-        "forest_sizes": GRIDS[options.model_size],
+        **_sizes(options),
     }
     store = _store(options)
     rows = JOBS[options.name](store.spark, **{name: value for name, value in offered.items() if name in parameters})
@@ -123,8 +133,7 @@ def show(options: Namespace) -> None:
 
 def ingest(options: Namespace) -> None:
     """Read a folder of listing CSV drops into the store, and count their lines by status."""
-    store = _store(options)
-    ingest_lines(read_lines(store.spark, options.drops), store).groupBy("status").count().orderBy("status").show()
+    ingest_listing_files(_session(), options.drops, options.store).groupBy("status").count().orderBy("status").show()
 
 
 def publish(options: Namespace) -> None:
@@ -135,7 +144,7 @@ def publish(options: Namespace) -> None:
 def stream(options: Namespace) -> None:
     """Keep a stored table current with the Parquet files that arrive in an inbox."""
     stream_job = STREAMS[options.name](_store(options), _star(options))
-    stream_job.start(options.inbox, options.files_per_batch, options.state_partitions, options.every).awaitTermination()
+    stream_job.start(options.inbox, options.files_per_batch, options.every).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -148,7 +157,7 @@ def _parser() -> ArgumentParser:
             "help": "where the star schema comes from (default: derived from the raw tables)",
         },
         "--run-time": {"type": _moment, "default": datetime.now(UTC), "help": "stamped on fact rows (default: now)"},
-        "--model-size": {"choices": list(BOOSTING_SIZES), "default": "short", "help": "default: short"},
+        "--model-size": {"choices": list(BOOSTING_SIZES), "help": "default: that of the saved model, or short"},
         "--stop-before": {"metavar": "STAGE", "help": "leave this stage and the later ones for the next start"},
         "--rows": {"type": int, "default": 10, "help": "how many rows to print (default: 10)"},
     }
@@ -168,6 +177,8 @@ def _parser() -> ArgumentParser:
     command(jobs)
     one_job = command(job, "--input", "--store", "--warehouse", "--run-time", "--model-size", "--rows")
     one_job.add_argument("name", choices=list(JOBS), metavar="NAME")
+    one_job.add_argument("--forest-size", choices=list(FOREST_SIZES), help="default: as --model-size")
+    one_job.add_argument("--min-leaf-rows", type=int, help="the fewest training rows in a leaf of a forest")
     command(sql, "--input", "--store", "--warehouse", "--rows").add_argument("text")
     command(show, "--store", "--rows").add_argument("table")
     command(ingest, "--store").add_argument("drops")
@@ -177,7 +188,6 @@ def _parser() -> ArgumentParser:
     one_stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
     one_stream.add_argument("--every", help='as in "5 minutes" (default: process what is there and end)')
     one_stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
-    one_stream.add_argument("--state-partitions", type=int, help="fixed by the first start; about one per core")
     return parser
 
 

@@ -1,14 +1,14 @@
 """The batch jobs by topic. Each takes a session and a folder of raw tables, and returns a DataFrame."""
 
 from frontage.features import competitors, properties
-from frontage.models import evaluation, oversampling, training, tuning
+from frontage.models import evaluation, oversampling, reports, training, tuning
 from frontage.plans import loads, site_selection
 from frontage.reports import charts, documents, estimates, markets, profiles
 from frontage.reviews import learned, lexicon
 from frontage.scoring import market, prediction, recommendations
 from frontage.sources import listing_drops
 from frontage.spatial import grouping, proximity
-from frontage.warehouse import publishing, quality, tracts, updates
+from frontage.warehouse import integration, publishing, quality, tracts, updates
 
 TOPICS = {
     "Warehouse": (
@@ -19,6 +19,8 @@ TOPICS = {
         loads.load_properties,
         loads.load_competitors,
         loads.build_warehouse,
+        loads.load_with_control_totals,
+        integration.integrate_competitor_sources,
         listing_drops.ingest_listing_csv,
         publishing.load_properties_to_database,
         tracts.load_tract_areas,
@@ -50,6 +52,7 @@ TOPICS = {
         training.forest_all_features,
         training.forest_site_features,
         training.model_comparison,
+        reports.trained_model_reports,
         training.feature_importance_ranking,
         tuning.forest_grid_search,
         oversampling.oversample_minority_labels,

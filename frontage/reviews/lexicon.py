@@ -12,6 +12,7 @@ from frontage.operators.rows import without_repeats
 from frontage.sources.raw import RawTables
 
 DAYS_PER_YEAR = 365.25
+DEFAULT_AS_OF = date(2025, 2, 1)
 
 
 def words(text: str | Column = "review_text") -> Column:
@@ -42,22 +43,23 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_reviews(raw["place_reviews"], raw["sentiment_words"]).drop("stars", "posted_at")
 
 
-def place_review_summary(spark: SparkSession, data_dir: str, as_of: date = date(2025, 2, 1)) -> DataFrame:
-    """Derive from each business's reviews the rating, sentiment and age that suppliers otherwise provide."""
-    raw = RawTables(spark, data_dir)
+def review_summaries(scored: DataFrame, business: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The rating, sentiment and age that the :func:`scored_reviews` of each ``business`` give it."""
     rated = "stars BETWEEN 1 AND 5"
     telling = f"FILTER (WHERE {rated} AND sentiment IS NOT NULL)"
-    places = (
-        scored_reviews(raw["place_reviews"], raw["sentiment_words"])
-        .groupBy("place_id")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.expr(f"sum(if({rated}, stars, 0)) / (count_if({rated}) + 1) AS weighted_rating"),
-            F.expr(f"max_by(sentiment, (stars, posted_at, review_id)) {telling} AS top_review_sentiment"),
-            F.expr(f"max_by(sentiment, (-bigint(stars), posted_at, review_id)) {telling} AS low_review_sentiment"),
-            F.min("posted_at").alias("first_posted_at"),
-        )
+    businesses = scored.groupBy(business).agg(
+        F.count("*").alias("review_count"),
+        F.expr(f"sum(if({rated}, stars, 0)) / (count_if({rated}) + 1) AS weighted_rating"),
+        F.expr(f"max_by(sentiment, (stars, posted_at, review_id)) {telling} AS top_review_sentiment"),
+        F.expr(f"max_by(sentiment, (-bigint(stars), posted_at, review_id)) {telling} AS low_review_sentiment"),
+        F.min("posted_at").alias("first_posted_at"),
     )
     age = F.datediff(F.lit(as_of), utc_date("first_posted_at")) / DAYS_PER_YEAR
-    summaries = places.withColumns({"aggregate_sentiment": aggregate_sentiment(), "business_age": age})
+    summaries = businesses.withColumns({"aggregate_sentiment": aggregate_sentiment(), "business_age": age})
     return summaries.drop("first_posted_at")
+
+
+def place_review_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Derive from each business's reviews the rating, sentiment and age that suppliers otherwise provide."""
+    raw = RawTables(spark, data_dir)
+    return review_summaries(scored_reviews(raw["place_reviews"], raw["sentiment_words"]), "place_id", as_of)

@@ -16,6 +16,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark reads every field that equals its mark for null as null, so the mark must be one that no text equals.
+NULL_MARK = "\ufdd0"
 
 # A file whose fields may hold line breaks cannot be split among tasks, so files are kept small.
 ROWS_PER_FILE = 500_000
@@ -31,12 +33,12 @@ def write_csv(rows: DataFrame, table: str, folder: str, nest_by: Sequence[str] =
     )
 
 
-def read_csv(spark: SparkSession, table: str, folder: str) -> DataFrame:
+def read_csv(spark: SparkSession, table: str, folder: str, empty_as_null: bool = False) -> DataFrame:
     """Read every file under ``folder``, at any depth, as the raw table ``table``.
 
     Columns are found by the first header there is, in any case and order, and further ones are ignored.
     A task fails on a file with another header, as on a value of the wrong type, instead of shifting or
-    blanking data.
+    blanking data. An empty field is null, and a pair of quotes is empty text unless ``empty_as_null``.
     """
     reader = partial(spark.read.options(**DIALECT).csv, recursiveFileLookup=True, multiLine=True)
     declared = raw_schema(table)
@@ -49,7 +51,14 @@ def read_csv(spark: SparkSession, table: str, folder: str) -> DataFrame:
     headers = {DISPLAY_HEADERS.get(table, {}).get(field.name, field.name): field for field in declared}
     if missing := [f"column {header} is missing" for header in headers if header.lower() not in found]:
         raise SchemaError(f"{table}: {', '.join(missing)}")
-    types = {header.lower(): field.dataType for header, field in headers.items()}
-    in_file_order = T.StructType([T.StructField(header, types.get(header, T.StringType())) for header in found])
-    rows = reader(folder, in_file_order, enforceSchema=False, mode="FAILFAST")
-    return rows.selectExpr(*(f"`{header.lower()}` AS {field.name}" for header, field in headers.items()))
+    in_file_order = T.StructType([T.StructField(header, T.StringType()) for header in found])
+    rows = reader(folder, in_file_order, enforceSchema=False, mode="FAILFAST", nullValue=NULL_MARK)
+    return rows.selectExpr(*(_typed(f"`{header.lower()}`", field, empty_as_null) for header, field in headers.items()))
+
+
+def _typed(text: str, field: T.StructField, empty_as_null: bool) -> str:
+    """SQL for a field's value. Spark's own conversion cannot take a pair of quotes for a missing number."""
+    value = text if field.dataType == T.StringType() and not empty_as_null else f"nullif({text}, '')"
+    kind = field.dataType.simpleString()
+    refusal = f"raise_error('column {field.name} is not {kind}: ' || {text})"
+    return f"coalesce(try_cast({value} AS {kind}), if({text} != '', {refusal}, NULL)) AS {field.name}"

@@ -12,16 +12,23 @@ from frontage.runtime import materialize
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 
+SAME_BUSINESS_M = 50.0
 
-def merge_duplicate_places(spark: SparkSession, data_dir: str, within_m: float = 50.0) -> DataFrame:
-    """Give one id to places that have the same name, spelling aside, and are chained by short distances."""
-    places = tables.places(RawTables(spark, data_dir)["competitor_places"])
+
+def business_ids(search_results: DataFrame, within_m: float = SAME_BUSINESS_M) -> DataFrame:
+    """Each ``place_id`` with its ``business_id``: the lowest id among the places that are the same business."""
+    places = tables.places(search_results)
     places = materialize(places.select("place_id", "latitude", "longitude", name_key().alias("name_key")))
     can_link = usable_position() & F.isnotnull("name_key")
 
     linked = with_clusters(places.where(can_link).withColumns(cartesian()), "place_id", within_m, ["name_key"])
     loners = places.where(~can_link).selectExpr("place_id", "place_id AS business_id")
-    businesses = materialize(linked.selectExpr("place_id", "cluster_id AS business_id").unionByName(loners))
+    return linked.selectExpr("place_id", "cluster_id AS business_id").unionByName(loners)
+
+
+def merge_duplicate_places(spark: SparkSession, data_dir: str, within_m: float = SAME_BUSINESS_M) -> DataFrame:
+    """Give one id to places that have the same name, spelling aside, and are chained by short distances."""
+    businesses = materialize(business_ids(RawTables(spark, data_dir)["competitor_places"], within_m))
     merged = businesses.groupBy("business_id").agg(F.count("*").alias("place_count")).where("place_count > 1")
     return join_lookup(businesses, merged, ["business_id"], "place_id").selectExpr(
         "place_id", "business_id", "coalesce(place_count, 1) AS place_count"

@@ -12,6 +12,7 @@ from frontage.sources.csv_files import write_csv
 from frontage.sources.database import Database
 from frontage.sources.raw import RawTables
 from frontage.sources.schemas import RAW_SCHEMAS
+from frontage.sources.store import Store
 from tests.comparison import assert_same_rows
 from tests.made_up import TEXTS
 
@@ -51,10 +52,19 @@ def test_a_write_that_stops_before_its_commit_is_never_read(spark, store):
         store.read("other")
 
 
+def test_the_current_version_is_found_in_a_few_probes_however_long_the_history(store, monkeypatch):
+    for number in range(70):
+        store.record("counter", number=number)
+        assert store.notes("counter")["number"] == number
+    is_committed, probes = Store._is_committed, []
+    monkeypatch.setattr(Store, "_is_committed", lambda *given: probes.append(given) or is_committed(*given))
+    assert store.notes("counter")["number"] == 69 and len(probes) <= 14
+
+
 @pytest.mark.parametrize("table", CSV_TABLES)
 def test_csv_files_keep_every_value(spark, awkward_dir, csv_delivery, table):
     csv_delivery.check(table)
-    assert_same_rows(csv_delivery[table], with_empty_text_as_null(spark, awkward_dir, table))
+    assert_same_rows(csv_delivery[table], RawTables(spark, awkward_dir)[table])
 
 
 def area_files(spark, folder: Path, *contents: str) -> RawTables:
@@ -81,6 +91,15 @@ def test_a_later_csv_file_with_another_header_fails_the_read(spark, tmp_path):
         raw["tract_areas"].collect()
 
 
+def test_a_pair_of_quotes_is_empty_text_or_a_missing_number_and_a_wrong_type_fails(spark, tmp_path):
+    header = "station_id,station_name,latitude,longitude\n"
+    (tmp_path / "transit_stations.csv").write_text(f'{header}"1","","",\n2,,1e1,-Infinity\n')
+    assert RawTables(spark, str(tmp_path))["transit_stations"].collect() == [(1, "", None, None), (2, None, 10, None)]
+    (tmp_path / "transit_stations.csv").write_text(f"{header}1.5,Avon,,\n")
+    with pytest.raises(Exception, match="station_id is not bigint: 1.5"):
+        RawTables(spark, str(tmp_path))["transit_stations"].collect()
+
+
 def test_narrower_parquet_types_are_read_as_declared(spark, tmp_path):
     columns = {"station_id": pa.array([1], pa.int32()), "station_name": ["Avon"]}
     position = {"latitude": pa.array([1.5], pa.float32()), "longitude": pa.array([2], pa.int16())}
