@@ -3,9 +3,11 @@
 Exact copies are collapsed first. Texts that agree in a band of their signatures share a bucket, and are linked if
 the exact probability Jaccard similarity of their shingles, weighted by count, reaches the threshold.
 
-A bucket is never expanded into all its pairs. Each member is first checked against the bucket's hub, which joins
-up a family of near copies with a check or a few per member. Only members that are then still in different classes
-are compared with each other, in tiles and by signature, and the likely pairs among them are checked.
+A bucket is never expanded into all its pairs. Each text is first checked against one hub of its buckets, which joins
+up a family of near copies at one check per member. Texts that are still apart then compare signatures, and each is
+checked against its likeliest partner, which joins up chains. The likely pairs that remain are the costly ones: texts
+that are nearly similar to many others. They are gathered into neighbourhoods and checked in tiles, so that a text
+travels once per tile and not once per pair.
 """
 
 import math
@@ -19,12 +21,12 @@ from pyspark.sql import functions as F
 
 from frontage.llm.batches import Batches, on_batches, on_texts, slices, whole_text
 from frontage.llm.corpus import content_address, fetch_texts
-from frontage.llm.probminhash import probability_jaccard, signatures
-from frontage.llm.ragged import Ragged, bounds_of
-from frontage.llm.tiles import compare_in_tiles
+from frontage.llm.probminhash import probability_jaccard, signatures, similarity_bounds
+from frontage.llm.ragged import Ragged, bounds_of, run_starts
+from frontage.llm.tiles import TileKernel, compare_in_tiles
 from frontage.llm.words import shingles, words
-from frontage.operators.components import connected_components
-from frontage.operators.joins import Lookup, join_lookup
+from frontage.operators.components import connected_components, lowest_connected
+from frontage.operators.joins import Lookup, join_lookup, salted_join
 from frontage.operators.rows import on_all_cores, top_per_key, without_repeats
 from frontage.runtime import materialize, materialize_with, stored
 
@@ -37,7 +39,7 @@ ROUNDING = 1e-9
 class MinHashSettings:
     """With 36 bands of 7, a pair at a similarity of 0.8 shares a bucket with a probability of 0.9998.
 
-    ``block_size`` and ``first_partners`` steer how the work is cut up, and change no result.
+    A block of a tile has about ``block_size`` texts or ``block_bytes`` at most. Neither changes a result.
     """
 
     shingle_words: int = 5
@@ -45,7 +47,7 @@ class MinHashSettings:
     bands: int = 36
     band_size: int = 7
     block_size: int = 256
-    first_partners: int = 4
+    block_bytes: int = 2**22
 
     @property
     def registers(self) -> int:
@@ -108,26 +110,32 @@ def _classified(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _components(docs: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The ``component`` of each ``node`` that is linked with another."""
     members = stored(_bucket_members(texts, settings))
-    candidates = stored(texts.join(members.select("node").distinct(), "node"))
+    candidates = stored(texts.join(members.groupBy("node").agg(F.min("hub").alias("hub")), "node"))
     bodies = fetch_texts(docs, candidates.select("digest", "holder", "node"), _holder())
-    bodies = Lookup.of(without_repeats(bodies.select("node", "text"), "node"))
-
-    to_hubs = members.where("node != hub").selectExpr("hub AS a", "node AS b").distinct()
-    checked = materialize(_checked(materialize(to_hubs), bodies, settings))
-    components = connected_components(checked.where("linked"))
-    others = members.where("node != hub AND size > 2").select("band", "bucket", "node")
-    for partners in (settings.first_partners, settings.block_size):
-        proposed = _likely_pairs(others, components, candidates, partners, settings)
-        proposed = proposed.join(checked.select("a", "b", "linked"), ["a", "b"], "left")
-        proposed, seen = materialize_with(proposed, new=F.expr("count_if(linked IS NULL)"), more=F.count_if("has_more"))
-        if seen["new"]:
-            found = _checked(proposed.where("linked IS NULL"), bodies, settings)
-            found, outcome = materialize_with(found, links=F.count_if("linked"))
-            checked = checked.unionByName(found)
-            components = connected_components(checked.where("linked")) if outcome["links"] else components
-        if not seen["more"]:
-            break
-    return components
+    bodies = stored(without_repeats(bodies.select("node", "text"), "node"))
+
+    def placed(components: DataFrame) -> DataFrame:
+        known = candidates.join(components, "node", "left")
+        return known.selectExpr("node", "signature", "coalesce(component, node) AS component")
+
+    to_hubs = candidates.select("hub", "node").union(members.where("size = 2").select("hub", "node"))
+    links = _checked(to_hubs.where("hub != node"), bodies, settings)
+    components, crowded = connected_components(links), members.where("size > 2").select("band", "bucket", "node")
+
+    likely = _likely_partners(crowded, placed(components), settings)
+    if likely.isEmpty():
+        return components
+    links = links.union(_checked(likely.groupBy("node").agg(F.max_by("partner", "agreement")), bodies, settings))
+    components = connected_components(links)
+
+    likely = _likely_partners(crowded.join(likely.select("node").distinct(), "node"), placed(components), settings)
+    if likely.isEmpty():
+        return components
+    neighbourhoods = connected_components(likely.selectExpr("root AS a", "node AS b").distinct()).toDF("node", "around")
+    gathered = stored(neighbourhoods.join(placed(components), "node").join(bodies, "node"))
+    load = F.greatest(F.lit(1 / settings.block_size), F.octet_length("text") / settings.block_bytes)
+    found = _across_components(gathered, gathered, "around", load, partial(_link_tile, settings), "a long, b long")
+    return connected_components(links.union(found.distinct()))
 
 
 def _bucket_members(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -141,66 +149,96 @@ def _bucket_members(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     return join_lookup(placed, shared, ["bucket"], "node", "inner").withColumn("band", F.col("bucket") % settings.bands)
 
 
-def _likely_pairs(
-    members: DataFrame, components: DataFrame, texts: DataFrame, partners: int, settings: MinHashSettings
+def _likely_partners(members: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """For each tile and ``node`` with likely partners there: the best ``partner``, and the ``root`` they lead to."""
+    outline = stored(members.join(nodes.drop("signature"), "node"))
+    kernel, returns = partial(_propose, settings), "node long, partner long, agreement int, root long"
+    load = F.lit(1 / settings.block_size)
+    return materialize(_across_components(members.join(nodes, "node"), outline, "bucket", load, kernel, returns))
+
+
+def _across_components(
+    members: DataFrame, outline: DataFrame, group: str, load: Column, kernel: TileKernel, returns: str
 ) -> DataFrame:
-    """Pairs of a bucket's members from different components whose signatures are close.
+    """Run ``kernel`` on tiles in which any two members of a ``group`` meet if their components differ.
 
-    A member proposes its closest ``partners`` in each tile, and says whether it ``has_more``. The blocks of a bucket's
-    largest component meet only those of the others, so a large family with a few outsiders costs linear work.
+    ``outline`` is a stored table of the members, and ``load`` the share of a block that one fills. The blocks of a
+    group's largest component meet only those of the others, so a large family with few outsiders costs linear work.
     """
-    nodes = texts.join(components, "node", "left").selectExpr("node", "coalesce(component, node) AS component")
-    members = members.join(nodes, "node")
-    parts = members.groupBy("bucket", "component").count()
-    mixed = parts.groupBy("bucket").agg(
-        F.expr("max_by(component, count) AS largest"),
-        F.expr(f"ceil(max(count) / {settings.block_size}) AS inside"),
-        F.expr(f"ceil((sum(count) - max(count)) / {settings.block_size}) AS outside"),
+    parts = outline.groupBy(group, "component").agg(F.sum(load).alias("load"))
+    mixed = parts.groupBy(group).agg(
+        F.expr("max_by(component, load) AS largest"),
+        F.expr("ceil(max(load)) AS inside"),
+        F.expr("ceil(sum(load) - max(load)) AS outside"),
     )
-    members = join_lookup(members, mixed.where("outside > 0"), ["bucket"], "node", "inner")
+    members = join_lookup(members, mixed.where("outside > 0"), [group], "node", "inner", sample_from=outline)
     block = F.expr("if(component = largest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))")
     meets = F.expr("if(component = largest, outside, outside + inside)")
-    kernel = partial(_propose, settings, partners)
-    members = members.join(texts.select("node", "signature"), "node")
-    return compare_in_tiles(members, ["bucket"], block, meets, kernel, "a long, b long, has_more boolean")
+    return compare_in_tiles(members, [group], block, meets, kernel, returns)
 
 
-def _checked(pairs: DataFrame, bodies: Lookup, settings: MinHashSettings) -> DataFrame:
-    """``pairs`` of nodes, and whether their texts are ``linked``."""
-    pairs = pairs.select("a", "b")
+def _checked(pairs: DataFrame, bodies: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Those of the ``pairs`` of nodes whose texts are similar enough, as ``a`` and ``b``."""
+    pairs = materialize(pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF("a", "b").distinct())
+    with_texts = pairs
     for end, other in ("ab", "ba"):
-        with_text = join_lookup(pairs.withColumn("node", F.col(end)), bodies, ["node"], other)
-        pairs = with_text.drop("node").withColumnRenamed("text", f"text_{end}")
-    return on_batches(pairs, partial(_check, settings), "a long, b long, linked boolean")
+        with_texts = salted_join(with_texts, bodies.toDF(end, f"text_{end}"), [end], other, "inner", sample_from=pairs)
+    return materialize(on_batches(with_texts, partial(_check, settings), "a long, b long"))
+
+
+def _bags(texts: pa.Array, settings: MinHashSettings) -> Ragged:
+    return shingles(words(texts), settings.shingle_words)
 
 
 def _sign(settings: MinHashSettings, texts: pa.Array) -> pa.Array:
-    bags = shingles(words(texts), settings.shingle_words)
+    bags = _bags(texts, settings)
     has_words = bags.lengths > 0
     signed = signatures(bags.take(np.flatnonzero(has_words)), settings.registers)
     return Ragged(signed.ravel(), bounds_of(has_words * settings.registers)).to_binary()
 
 
-def _propose(settings: MinHashSettings, partners: int, left: pa.Table, right: pa.Table, due: np.ndarray) -> pa.Table:
-    """A pair is proposed only in the first band that it shares, and so only once."""
+def _likely_pairs(settings: MinHashSettings, left: pa.Table, right: pa.Table, due: np.ndarray) -> np.ndarray:
+    """Left row, right row, agreement and first shared band of the due pairs that could join two components."""
     left_bytes, right_bytes = (Ragged.of_bytes(side["signature"].combine_chunks()).values for side in (left, right))
     same = left_bytes.reshape(-1, 1, settings.registers) == right_bytes.reshape(1, -1, settings.registers)
     agreement = same.sum(axis=2, dtype=np.int32)
     apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()
     i, j = np.nonzero(due & apart & (agreement >= settings.least_agreement))
-    first_band = same[i, j].reshape(-1, settings.bands, settings.band_size).all(axis=2).argmax(axis=1)
-    here = np.flatnonzero(first_band == left["band"].to_numpy()[i])
-    order = here[np.lexsort((-agreement[i[here], j[here]], i[here]))]
-    i, j = i[order], j[order]
-
-    closest = np.arange(len(i)) - np.searchsorted(i, i) < partners
-    ends = np.sort([left["node"].to_numpy()[i[closest]], right["node"].to_numpy()[j[closest]]], axis=0)
-    return pa.table({"a": ends[0], "b": ends[1], "has_more": np.bincount(i)[i[closest]] > partners})
+    shared = same[i, j].reshape(-1, settings.bands, settings.band_size).all(axis=2)
+    return np.stack([i, j, agreement[i, j], shared.argmax(axis=1)])[:, shared.any(axis=1)]
+
+
+def _propose(settings: MinHashSettings, left: pa.Table, right: pa.Table, due: np.ndarray) -> pa.Table:
+    """A pair counts only in the first band that it shares."""
+    i, _, _, first_band = pairs = _likely_pairs(settings, left, right, due)
+    i, j, agreement, _ = pairs[:, first_band == left["band"].to_numpy()[i]]
+    nodes, ends = np.unique(np.append(left["node"].to_numpy()[i], right["node"].to_numpy()[j]), return_inverse=True)
+    partners, agreement = np.roll(ends, len(i)), np.tile(agreement, 2).astype(np.int32)
+    order = np.lexsort((-agreement, ends))
+    best = order[run_starts(ends[order])]
+    roots = nodes[lowest_connected(ends, partners, len(nodes))]
+    return pa.table({"node": nodes, "partner": nodes[partners[best]], "agreement": agreement[best], "root": roots})
+
+
+def _link_tile(settings: MinHashSettings, left: pa.Table, right: pa.Table, due: np.ndarray) -> pa.Table:
+    """Enough links to connect all similar pairs of a tile. A pair that is connected already is not checked."""
+    i, j, *_ = _likely_pairs(settings, left, right, due)
+    ours, theirs = (_bags(side["text"].combine_chunks(), settings) for side in (left, right))
+    possible = similarity_bounds(ours, theirs, i, j) >= settings.threshold - ROUNDING
+    components = np.append(left["component"], right["component"])
+    links = {"a": [], "b": []}
+    for row, other in zip(i[possible], j[possible]):
+        one, another = components[row], components[len(left) + other]
+        if one != another and probability_jaccard(ours[row], theirs[other]) >= settings.threshold - ROUNDING:
+            components[components == another] = one
+            links["a"].append(left["node"][row])
+            links["b"].append(right["node"][other])
+    return pa.table({end: pa.array(nodes, pa.int64()) for end, nodes in links.items()})
 
 
 def _check(settings: MinHashSettings, batches: Batches) -> Batches:
     for batch in batches:
         for rows in slices(batch["text_a"], batch["text_b"]):
-            bags = (shingles(words(batch[side][rows]), settings.shingle_words) for side in ("text_a", "text_b"))
+            bags = (_bags(batch[side][rows], settings) for side in ("text_a", "text_b"))
             linked = np.fromiter(map(probability_jaccard, *bags), float) >= settings.threshold - ROUNDING
-            yield pa.record_batch({"a": batch["a"][rows], "b": batch["b"][rows], "linked": linked})
+            yield batch[rows].select(["a", "b"]).filter(linked)

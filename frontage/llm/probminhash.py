@@ -66,3 +66,20 @@ def probability_jaccard(first: np.ndarray, second: np.ndarray) -> float:
     x, y = x[in_x[order]], y[in_y[order]]
     x_after, y_up_to = len(first) - bounds_of(x)[1:], len(second) - y.sum() + bounds_of(y)[1:]
     return float(np.sum(1 / (x_after / x + y_up_to / y)))
+
+
+def similarity_bounds(ours: Ragged, theirs: Ragged, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """An upper bound on the similarity of ``ours[i]`` and ``theirs[j]`` for many pairs; exact for bags without repeats.
+
+    If shared shingles carry the shares p and q of the two bags' weights, the bound is pq / (p + q - pq).
+    """
+    vocabulary, numbers = np.unique(np.append(ours.values, theirs.values), return_inverse=True)
+    our_numbers = Ragged(numbers[: len(ours.values)], ours.bounds)
+    their_numbers, their_weights = weighted(Ragged(numbers[len(ours.values) :], theirs.bounds))
+    p, q = np.zeros(len(i)), np.zeros(len(i))
+    for row in np.unique(i):
+        pairs = np.flatnonzero(i == row)
+        our_weights = np.bincount(our_numbers[row], minlength=len(vocabulary)).take(their_numbers.values)
+        p[pairs] = their_numbers.sums(our_weights)[j[pairs]] / len(ours[row])
+        q[pairs] = their_numbers.sums(their_weights * (our_weights > 0))[j[pairs]] / theirs.lengths[j[pairs]]
+    return np.divide(p * q, p + q - p * q, out=np.zeros(len(i)), where=p > 0)

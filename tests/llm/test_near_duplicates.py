@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from frontage.llm import near_duplicates
 from frontage.llm.near_duplicates import MinHashSettings, near_duplicate_classes, without_near_duplicates
-from frontage.llm.probminhash import probability_jaccard, signatures
+from frontage.llm.probminhash import probability_jaccard, signatures, similarity_bounds
 from frontage.llm.ragged import Ragged
 from frontage.llm.words import GOLDEN, mix
 from tests.llm.made_up import documents, edited, in_order, lowest_reachable, odd_rows, plain_words, prose
@@ -57,6 +57,15 @@ def test_the_exact_similarity_meets_its_definition(first, second):
     assert probability_jaccard(*bags(first, second)) == pytest.approx(by_definition(Counter(first), Counter(second)))
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 8), min_size=1, max_size=25)] * 2)
+def test_the_bound_never_rules_out_a_similar_pair_and_is_exact_without_repeats(first, second):
+    ours, theirs = bags(first, list(set(first))), bags(second, list(set(second)))
+    weighted, plain = similarity_bounds(ours, theirs, np.arange(2), np.arange(2))
+    assert weighted >= probability_jaccard(ours[0], theirs[0]) - 1e-12
+    assert plain == pytest.approx(probability_jaccard(ours[1], theirs[1]))
+
+
 def test_signatures_agree_as_often_as_weighted_bags_are_similar():
     first, second = [*range(100), *[0] * 60], [*range(20, 110), *[0] * 5, *[30] * 20]
     signed = signatures(bags(first, second), 20_000)
@@ -85,14 +94,14 @@ def test_classes_are_those_of_comparing_every_pair(request, families, true_class
     assert 30 < len(set(true_classes.values())) < len(families) - 60
 
 
-def test_a_large_family_costs_a_few_checks_per_member(spark, monkeypatch):
+def test_a_large_family_costs_about_one_check_per_member(spark, monkeypatch):
     draw, checked, sizes = random.Random(8), near_duplicates._checked, []
     monkeypatch.setattr(near_duplicates, "_checked", lambda *given: sizes.append(given[0].count()) or checked(*given))
     original = prose(draw, 300)
     texts = [edited(draw, original, 1) for _ in range(1500)] + [original] * 1500
     found = near_duplicate_classes(documents(spark, enumerate(texts)))
     assert in_order(found.groupBy("class_id", "kept").count()) == [(0, False, 2999), (0, True, 1)]
-    assert sum(sizes) < 5 * 1500
+    assert sum(sizes) < 2 * 1500
 
 
 def test_odd_rows_leave_one_whole_row_of_each_class(spark):
