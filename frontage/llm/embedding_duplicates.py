@@ -112,6 +112,32 @@ def link_embeddings(embeddings: DataFrame, settings: PivotSettings = PivotSettin
     return answered.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(lowest, vec_id) AS component_id")
 
 
+def measure_recall(
+    embeddings: DataFrame, linked: DataFrame, settings: PivotSettings = PivotSettings(), every: int = 50
+) -> float:
+    """The share of true links that :func:`link_embeddings` found for the rows whose id is divisible by ``every``.
+
+    Those rows are compared with all others, block by block. Without any true link, the recall is 1.
+    """
+    is_query = f"coalesce(vec_id % {every} = 0, false)"
+    rows = embeddings.selectExpr("vec_id", "embedding AS vector", f"{is_query} AS is_query").where(IS_USABLE)
+    counts = rows.selectExpr("count_if(is_query)", "count_if(NOT is_query)").first()
+    asking, asked = (1 + count // settings.block_size for count in counts)
+    draw = "xxhash64(vec_id, vector)"
+    block = F.expr(f"if(is_query, pmod({draw}, {asking}), {asking} + pmod({draw}, {asked}))")
+    meets, kernel = F.expr(f"if(is_query, {asking + asked}, {asking})"), partial(_count_true_links, settings)
+    measured = rows.withColumn("length", F.size("vector"))
+    tiles = compare_in_tiles(measured, ["length"], block, meets, kernel, "links long")
+    true_links = tiles.agg(F.sum("links")).first()[0]
+    return linked.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+
+
+def _count_true_links(settings: PivotSettings, left: pa.Table, right: pa.Table, due: np.ndarray) -> pa.Table:
+    if due.any():
+        due &= _cosines(_matrix(left["vector"]), _matrix(right["vector"])) >= settings.threshold
+    return pa.table({"links": [due[left["is_query"].to_numpy()].sum() + due[:, right["is_query"].to_numpy()].sum()]})
+
+
 def _search(vectors: DataFrame, index: PivotIndex) -> DataFrame:
     """For each tile and ``node`` with links there: how many rows it ``links`` with, and the ``root`` of its tree."""
     settings = index.settings

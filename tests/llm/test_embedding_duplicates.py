@@ -5,7 +5,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from frontage.llm.embedding_duplicates import PivotSettings, link_embeddings
+from frontage.llm.embedding_duplicates import PivotSettings, link_embeddings, measure_recall
 from frontage.llm.queries import near_duplicate_embeddings
 from frontage.operators.rows import literal_table
 from tests.comparison import by_key
@@ -37,6 +37,16 @@ def test_nine_in_ten_links_just_above_the_threshold_are_found_and_none_below(spa
     assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum() > 0
 
 
+def test_the_measured_recall_of_a_poor_index_is_that_of_comparing_every_pair(spark):
+    draw = np.random.default_rng(3)
+    originals = unit(draw.normal(size=(300, 16)))
+    vectors, poor = np.vstack([originals, turned(draw, originals, 0.96)]), PivotSettings(posted=1, block_size=70)
+    embeddings = literal_table(spark, enumerate(vectors.tolist()), COLUMNS)
+    linked = link_embeddings(embeddings, poor)
+    expected = by_key(linked, "vec_id")["n_links"][::7].sum() / true_links(vectors)[::7].sum()
+    assert measure_recall(embeddings, linked, poor, every=7) == expected < 0.9
+
+
 @pytest.mark.parametrize(("session", "block_size"), [("spark", 512), ("spark_at_scale", 40)])
 def test_a_large_family_a_chain_and_copies_get_their_exact_links(request, session, block_size):
     draw = np.random.default_rng(2)
