@@ -54,6 +54,7 @@ def write_token_shards(
     writer = partial(_write_shards, _uri(spark, folder), PieceMemo(tokenizer.encode_pieces), end_id, shard_ids)
     written = on_batches(ordered, writer, "file string, documents long, tokens long")
 
+    # The manifest has one row per shard, so one task can add up their sizes.
     earlier = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     listed = written.withColumn("place", F.monotonically_increasing_id())
     manifest = listed.withColumn("start", F.zeroifnull(F.sum("tokens").over(earlier))).drop("place")

@@ -25,6 +25,8 @@ from frontage.operators.rows import on_all_cores
 from frontage.runtime import stored, stored_with
 
 EXAMPLES_PER_TASK = 20_000
+# A huge text is hashed in overlapping stretches of this length, which bounds the memory that it takes.
+CHARACTERS_AT_ONCE = 2**20
 LABELLED_VECTOR = StructType().add("label", "integer").add("features", VectorUDT())
 
 
@@ -148,14 +150,17 @@ def _present(
     texts: pa.Array, settings: ToxicitySettings, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a text's number and the bucket of an n-gram in it, of all buckets or the ``wanted``."""
-    points, pairs = characters(texts), []
-    row_at = points.rows()
-    for size in settings.ngram_sizes:
-        buckets = bucket_of(windows(points.values, size), settings.hash_bits)
-        starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
-        starts = starts[row_at[starts] == row_at[starts + size - 1]]
-        pairs.append(row_at[starts] << settings.hash_bits | buckets[starts])
-    pairs = distinct(np.concatenate(pairs))
+    points, found = characters(texts), []
+    for begin in range(0, len(points.values), CHARACTERS_AT_ONCE):
+        stretch = points.values[begin : begin + CHARACTERS_AT_ONCE + max(settings.ngram_sizes)].astype(np.uint64)
+        row_at, pairs = Ragged(stretch, np.clip(points.bounds - begin, 0, len(stretch))).rows(), []
+        for size in settings.ngram_sizes:
+            buckets = bucket_of(windows(stretch, size), settings.hash_bits)
+            starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
+            starts = starts[row_at[starts] == row_at[starts + size - 1]]
+            pairs.append(row_at[starts] << settings.hash_bits | buckets[starts])
+        found.append(distinct(np.concatenate(pairs)))
+    pairs = found[0] if len(found) == 1 else distinct(np.concatenate(found))
     return pairs >> settings.hash_bits, pairs & ((1 << settings.hash_bits) - 1)
 
 

@@ -50,7 +50,7 @@ def characters(texts: pa.Array) -> Ragged:
     padded = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
     joined = Ragged.of_bytes(padded).values.tobytes().replace(b"\n", b" ").decode()
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    return Ragged(points.astype(np.uint64), bounds_of(pc.utf8_length(padded).to_numpy()))
+    return Ragged(points, bounds_of(pc.utf8_length(padded).to_numpy()))
 
 
 def windows(tokens: np.ndarray, size: int) -> np.ndarray:

@@ -52,6 +52,13 @@ def test_unseen_forms_of_an_insult_are_caught_even_at_the_end_of_a_long_text(spa
     assert found["predicted"].tolist() == [1, 1, 0, 0, 0]
 
 
+def test_hashing_in_stretches_changes_no_score(corpus, model, monkeypatch):
+    texts = pa.array([text for _, text, _ in corpus[:20]])
+    whole = model.probabilities(texts)
+    monkeypatch.setattr("frontage.llm.toxicity.CHARACTERS_AT_ONCE", 7)
+    assert model.probabilities(texts) == whole
+
+
 def test_every_odd_row_is_scored_and_null_scores_as_empty(spark, model):
     found = model.score(documents(spark, odd_rows())).collect()
     assert in_order(row[:1] for row in found) == in_order(row[:1] for row in odd_rows())
