@@ -3,11 +3,11 @@
 Exact copies are collapsed first. Texts that agree in a band of their signatures share a bucket, and are linked if
 the exact probability Jaccard similarity of their shingles, weighted by count, reaches the threshold.
 
-A bucket is never expanded into all its pairs. Each text is first checked against one hub of its buckets, which joins
-up a family of near copies at one check per member. Texts that are still apart then compare signatures, and each is
-checked against its likeliest partner, which joins up chains. The likely pairs that remain are the costly ones: texts
-that are nearly similar to many others. They are gathered into neighbourhoods and checked in tiles, so that a text
-travels once per tile and not once per pair.
+A bucket is never expanded into all its pairs. Each text is first checked against the most central text of its
+buckets, which joins up a family of near copies at one check per member. Texts that are still apart then compare
+signatures, and each is checked against its likeliest partner, which joins up chains. The likely pairs that remain are
+the costly ones: texts that are nearly similar to many others. They are gathered into neighbourhoods and checked in
+tiles, so that a text travels once per tile and not once per pair.
 """
 
 import math
@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frontage.llm.batches import Batches, on_batches, on_texts, slices, whole_text
@@ -110,7 +110,7 @@ def _classified(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _components(docs: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The ``component`` of each ``node`` that is linked with another."""
     members = stored(_bucket_members(texts, settings))
-    candidates = stored(texts.join(members.groupBy("node").agg(F.min("hub").alias("hub")), "node"))
+    candidates = stored(texts.join(members.select("node").distinct(), "node"))
     bodies = fetch_texts(docs, candidates.select("digest", "holder", "node"), _holder())
     bodies = stored(without_repeats(bodies.select("node", "text"), "node"))
 
@@ -118,8 +118,7 @@ def _components(docs: DataFrame, texts: DataFrame, settings: MinHashSettings) ->
         known = candidates.join(components, "node", "left")
         return known.selectExpr("node", "signature", "coalesce(component, node) AS component")
 
-    to_hubs = candidates.select("hub", "node").union(members.where("size = 2").select("hub", "node"))
-    links = _checked(to_hubs.where("hub != node"), bodies, settings)
+    links = _checked(_pairs_with_hubs(members), bodies, settings)
     components, crowded = connected_components(links), members.where("size > 2").select("band", "bucket", "node")
 
     likely = _likely_partners(crowded, placed(components), settings)
@@ -139,14 +138,28 @@ def _components(docs: DataFrame, texts: DataFrame, settings: MinHashSettings) ->
 
 
 def _bucket_members(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The nodes of every bucket that has several, with its ``size`` and its ``hub``, the lowest of them."""
+    """The nodes of every bucket that has several, with its ``size`` and their ``centrality``.
+
+    Every edit moves a copy out of some of its family's large buckets. So the sizes of a text's buckets add up to the
+    most for the text that is closest to all the others.
+    """
     bands = texts.where("length(signature) > 0").selectExpr("*", f"explode(sequence(0, {settings.bands - 1})) AS band")
     content = f"substring(signature, band * {settings.band_size} + 1, {settings.band_size})"
     # The band's number is the bucket's remainder, which spares the shuffle a column.
     bucket = f"shiftrightunsigned(xxhash64({content}), {settings.bands.bit_length() + 1}) * {settings.bands} + band"
     placed = bands.selectExpr("node", f"{bucket} AS bucket")
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    return join_lookup(placed, shared, ["bucket"], "node", "inner").withColumn("band", F.col("bucket") % settings.bands)
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return join_lookup(placed, shared, ["bucket"], "node", "inner").withColumns(
+        {"band": F.col("bucket") % settings.bands, "centrality": F.sum("size").over(Window.partitionBy("node"))}
+    )
+
+
+def _pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """Each node with the most central one in any of its buckets, and the nodes of every bucket of two."""
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub"))
+    with_hub = join_lookup(members, hubs, ["bucket"], "node")
+    chosen = with_hub.groupBy("node", F.expr("if(size = 2, hub.node, NULL)")).agg(F.max("hub").node.alias("hub"))
+    return chosen.where("hub != node").select("hub", "node")
 
 
 def _likely_partners(members: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:

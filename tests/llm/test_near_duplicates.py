@@ -94,14 +94,16 @@ def test_classes_are_those_of_comparing_every_pair(request, families, true_class
     assert 30 < len(set(true_classes.values())) < len(families) - 60
 
 
-def test_a_large_family_costs_about_one_check_per_member(spark, monkeypatch):
+# With five edits, every member is similar enough to the original, and hardly any to another member.
+@pytest.mark.parametrize(("edits", "checks_per_member"), [(1, 2), (5, 3)])
+def test_a_large_family_is_joined_up_by_its_hub_alone(spark, monkeypatch, edits, checks_per_member):
     draw, checked, sizes = random.Random(8), near_duplicates._checked, []
     monkeypatch.setattr(near_duplicates, "_checked", lambda *given: sizes.append(given[0].count()) or checked(*given))
     original = prose(draw, 300)
-    texts = [edited(draw, original, 1) for _ in range(1500)] + [original] * 1500
+    texts = [edited(draw, original, edits) for _ in range(1500)] + [original] * 1500
     found = near_duplicate_classes(documents(spark, enumerate(texts)))
     assert in_order(found.groupBy("class_id", "kept").count()) == [(0, False, 2999), (0, True, 1)]
-    assert sum(sizes) < 2 * 1500
+    assert len(sizes) == 1 and sizes[0] < checks_per_member * 1500
 
 
 def test_odd_rows_leave_one_whole_row_of_each_class(spark):
