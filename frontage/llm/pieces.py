@@ -1,12 +1,14 @@
 """Tokenizing a corpus by encoding each distinct piece of text once.
 
 The tokenizers supported here never let a token, or a step of normalization, reach from a visible character into
-the white space after it. Cutting texts at those places gives pieces, mostly a space and a word, whose encodings
-put end to end are exactly the encoding of the whole. Over nine pieces in ten have been seen before.
+the white space after it, nor from a letter into the punctuation after it. Cutting texts at those places gives pieces,
+mostly a space and a word, whose encodings put end to end are exactly the encoding of the whole. In a large corpus,
+over nine pieces in ten have been seen before.
 """
 
 import json
 import os
+import string
 from collections.abc import Callable
 from functools import cached_property
 from itertools import batched
@@ -25,7 +27,7 @@ MEMO_SLICE_BYTES = 2**22
 MEMO_BYTES = 48 * 2**20
 BYTES_PER_ENTRY = 20
 
-# The tokenizer steps that are known to stop at white space.
+# The tokenizer steps that are known to stop at the cuts.
 LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -37,6 +39,13 @@ WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# A byte's flags tell which cuts it may come after, and which it may come before. Special tokens hold | > ] and _.
+AT_SPACE, AT_MARK = 1, 2
+ENDS_PIECE = bytes(AT_SPACE * (byte > 32) + AT_MARK * (chr(byte) in string.ascii_letters) for byte in range(256))
+STARTS_PIECE = bytes(
+    AT_SPACE * (chr(byte) in " \t\r\n") + AT_MARK * (chr(byte) in set(string.punctuation) - set("|>]_"))
+    for byte in range(256)
+)
 # The last byte but one of every non-ASCII white space character in UTF-8.
 IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -93,21 +102,24 @@ def _check_supported(config: dict) -> None:
         and not to_bytes["add_prefix_space"]
         and splits == ([] if to_bytes["use_regex"] else [WORD_SPLIT]),
         "added_tokens": all(
-            token["content"].split() == [token["content"]] and not any(map(token.get, options))
-            for token in config["added_tokens"]
+            _is_never_cut(token["content"]) and not any(map(token.get, options)) for token in config["added_tokens"]
         ),
     }
     if unsupported := [part for part, is_met in conditions.items() if not is_met]:
         raise ValueError(f"this tokenizer cannot be applied piece by piece, because of its {', '.join(unsupported)}")
 
 
+def _is_never_cut(token: str) -> bool:
+    return len(cut_into_pieces(pa.array([token]))[0]) == 1
+
+
 def cut_into_pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """All pieces of the texts, without copying them, and the number of each text's first piece."""
     text = Ragged.of_bytes(texts)
     content = text.values
     is_cut = np.zeros(len(content) + 1, bool)
-    is_space = (content == ord(" ")) | (content == ord("\n")) | (content == ord("\r"))
-    is_cut[1:-1] = is_space[1:] & (content[:-1] > ord(" "))
+    ends, starts = (np.frombuffer(content.tobytes().translate(flags), np.uint8) for flags in (ENDS_PIECE, STARTS_PIECE))
+    is_cut[1:-1] = ends[:-1] & starts[1:]
     after_wide = np.flatnonzero(is_cut[1:] & (content > 127)) + 1
     is_cut[after_wide[IN_WIDE_SPACE[content[after_wide - 2]]]] = False
     is_cut[text.bounds] = True
