@@ -63,7 +63,7 @@ class Layout:
 
     @classmethod
     def of(cls, examples: DataFrame, preparation: Preparation, size: ForestSize | BoostingSize) -> Self:
-        return cls(examples.rdd.getNumPartitions(), max([size.bins, *map(len, preparation.names.values())]))
+        return cls(examples.rdd.getNumPartitions(), max(size.bins, preparation.most_codes))
 
 
 # Spark's deepest tree has 30 levels, which stands in for an unlimited depth.

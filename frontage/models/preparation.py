@@ -1,9 +1,10 @@
 """Encoding, scaling and filling of features: fitted once on training rows, then applied to anything."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ class Preparation:
     names: dict[str, list[str]]
     ranges: dict[str, Range]
     means: dict[str, float]
+    edges: dict[str, list[float]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> Self:
@@ -50,6 +52,16 @@ class Preparation:
             means={name: figures[name][2] or 0.0 for name in numeric},
         )
 
+    @property
+    def most_codes(self) -> int:
+        return max(map(len, self.names.values()), default=0)
+
+    def binned(self, sample: DataFrame, bins: int) -> Self:
+        """A preparation that gives each number as one of ``bins``, which a small ``sample`` of rows fills equally."""
+        values = sample.select(*(self._prepared(name).alias(name) for name in self.ranges)).toArrow()
+        quantiles = {name: np.quantile(values[name], np.arange(1, bins) / bins, method="lower") for name in self.ranges}
+        return replace(self, edges={name: np.unique(of_feature).tolist() for name, of_feature in quantiles.items()})
+
     def columns(self) -> list[Column]:
         """The prepared features: doubles that are never null."""
         return [self._prepared(name).cast("double").alias(name) for name in self.features]
@@ -57,7 +69,11 @@ class Preparation:
     def _prepared(self, name: str) -> Column:
         if name in self.names:
             return F.coalesce(position_in(ENCODED_COLUMNS[name], self.names[name]), F.lit(UNSEEN_CODE))
-        return self.ranges[name].unit(F.coalesce(name, F.lit(self.means[name])))
+        scaled = self.ranges[name].unit(F.coalesce(name, F.lit(self.means[name])))
+        if name not in self.edges:
+            return scaled
+        edges = F.expr(f"array({', '.join(f'{edge!r}D' for edge in self.edges[name])})")
+        return F.size(F.filter(edges, lambda edge: edge < scaled))
 
     def to_json(self) -> dict[str, Any]:
         return asdict(self)

@@ -11,7 +11,7 @@ from frontage.features.competitors import training_table
 from frontage.features.properties import SHARED_FEATURES
 from frontage.functions.labels import LABELS
 from frontage.functions.measures import spending_ratios
-from frontage.functions.randomness import held_out
+from frontage.functions.randomness import held_out, uniform
 from frontage.models.classifiers import (
     BOOSTING_SIZES,
     FOREST_SIZES,
@@ -31,6 +31,8 @@ from frontage.sources.store import Store
 from frontage.warehouse.star import Source, Star, star_of
 
 PREDICTIONS = "competitor_predictions"
+# Spark's tree learners take the edges of their bins from a sample of this size, too.
+BIN_SAMPLE = 10_000
 
 # What is known of a site before any business opens there.
 SITE_FEATURES = (
@@ -87,26 +89,32 @@ class Dataset:
             raise ValueError("there are no labelled competitors to train on")
         return cls(rows, counts["everything"], {label: counts[label] for label in LABELS})
 
-    def _prepared(self, features: Sequence[str]) -> tuple[DataFrame, Preparation]:
+    def _prepared(self, features: Sequence[str], bins: int) -> tuple[DataFrame, Preparation]:
         training = self.rows.where("NOT held_out")
         preparation = Preparation.fit(training, features)
+        if preparation.most_codes > bins:
+            # Spark would give every feature as many bins as the codes need, and a fit's cost follows the bins.
+            rate = BIN_SAMPLE / sum(self.training_counts.values())
+            preparation = preparation.binned(training.where(uniform("bins", "competitor_id") < rate), bins)
         return training.select("competitor_id", "success_category", *preparation.columns()), preparation
 
-    def examples(self, learner: type[SuccessModel], features: Sequence[str]) -> tuple[DataFrame, Preparation]:
+    def examples(
+        self, learner: type[SuccessModel], features: Sequence[str], bins: int
+    ) -> tuple[DataFrame, Preparation]:
         """The training rows as a learner takes them, and the preparation that was fitted on them."""
-        prepared, preparation = self._prepared(features)
+        prepared, preparation = self._prepared(features, bins)
         row_count = sum(self.training_counts.values())
         return learner.examples(prepared, preparation, ["competitor_id"], row_count), preparation
 
     def fit_forest(self, features: Sequence[str], size: ForestSize) -> Forest:
-        return Forest.fit(*self.examples(Forest, features), size)
+        return Forest.fit(*self.examples(Forest, features, size.bins), size)
 
     def fit_boosted(self, size: BoostingSize) -> BoostedTrees:
-        return BoostedTrees.fit(*self.examples(BoostedTrees, SHARED_FEATURES), size)
+        return BoostedTrees.fit(*self.examples(BoostedTrees, SHARED_FEATURES, size.bins), size)
 
     def fit_balanced(self, size: BoostingSize, store: Store | None = None) -> BoostedTrees:
         """Like :meth:`fit_boosted`, on training rows that oversampling has balanced. ``store`` gets their counts."""
-        prepared, preparation = self._prepared(SHARED_FEATURES)
+        prepared, preparation = self._prepared(SHARED_FEATURES, size.bins)
         balanced, counts = oversample(prepared, SHARED_FEATURES)
         if store:
             write_balance(store, counts)

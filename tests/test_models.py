@@ -139,7 +139,7 @@ def test_the_grid_search_refits_its_best_setting(on_sample, majority_share):
 
 
 def test_a_small_setting_of_the_grid_scores_as_when_it_is_fitted_directly(awkward_data):
-    examples, _ = awkward_data.examples(Forest, training.SITE_FEATURES)
+    examples, _ = awkward_data.examples(Forest, training.SITE_FEATURES, bins=32)
     learner = RandomForestClassifier(numTrees=2, maxDepth=3, minInstancesPerNode=2, seed=42)
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     direct = [evaluator.evaluate(learner.fit(taught).transform(tested)) for taught, tested in tuning.folds(examples)]
@@ -194,6 +194,13 @@ def test_preparation_is_fitted_on_training_rows_and_never_gives_null(spark):
     assert unseen.select(*preparation.columns()).collect() == [(1, 2, 0), (UNSEEN_CODE, 0.5, 0)]
 
 
+def test_binned_numbers_fill_their_bins_equally(spark):
+    rows = spark.range(400).selectExpr("exp(id / 10) AS total_aadt")
+    binned = Preparation.fit(rows, ["total_aadt"]).binned(rows, 4)
+    prepared = rows.select(*Preparation.from_json(binned.to_json()).columns())
+    assert dict(prepared.groupBy("total_aadt").count().collect()) == dict.fromkeys(range(4), 100)
+
+
 def test_held_out_rows_do_not_change_the_model(awkward_data):
     spoiled = awkward_data.rows.withColumns(
         {
