@@ -14,6 +14,8 @@ from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.rows import on_all_cores
 from frontage.runtime import materialize_with
 
+BUCKETS_PER_BATCH = 2**17
+
 Featurizer = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
 
@@ -55,7 +57,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> D
 def bucket_counts(texts: DataFrame, buckets_in: Featurizer, size: int) -> DataFrame:
     """The ``count`` of each ``bucket`` below ``size`` over all rows. A task sends each of its buckets once."""
     counted = on_batches(texts, partial(_count_buckets, buckets_in, size), "bucket int, count long")
-    return counted.groupBy("bucket").agg(F.sum("count").alias("count"))
+    # Shuffling first spares every task a hash table in which no two rows would meet.
+    return counted.repartition("bucket").groupBy("bucket").agg(F.sum("count").alias("count"))
 
 
 def _count_buckets(buckets_in: Featurizer, size: int, batches: Batches) -> Batches:
@@ -64,5 +67,6 @@ def _count_buckets(buckets_in: Featurizer, size: int, batches: Batches) -> Batch
         for rows in slices(batch["text"]):
             for buckets in buckets_in(batch[rows]):
                 np.add.at(counts, buckets, 1)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"bucket": seen.astype(np.int32), "count": counts[seen]})
+    for first in range(0, size, BUCKETS_PER_BATCH):
+        seen = first + np.flatnonzero(counts[first : first + BUCKETS_PER_BATCH])
+        yield pa.record_batch({"bucket": seen.astype(np.int32), "count": counts[seen]})
