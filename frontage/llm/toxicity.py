@@ -1,8 +1,9 @@
 """Toxicity scores from a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-This is NB-SVM (Wang and Manning, 2012) with a logistic loss. A feature is the presence of a hashed n-gram, times
-the log of how much more often toxic texts hold it than others. Character n-grams catch the inflected and
-misspelled forms of an insult, and presence keeps one insult from being diluted by a long text.
+This is NB-SVM (Wang and Manning, 2012) with a logistic loss. A feature is the strength of a hashed n-gram in a text,
+times the log of how much more often toxic texts hold it than others. Character n-grams catch the inflected and
+misspelled forms of an insult. Strength is 1 for an n-gram that is present at all, so a long text does not dilute an
+insult. It grows with the log of the occurrences per passage, which tells abuse from a harmless word that looks alike.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from frontage.llm.batches import Batches, on_batches, on_texts, slices, whole_text
 from frontage.llm.corpus import agreed_labels, bucket_counts, labelled_texts
-from frontage.llm.ragged import Ragged, distinct
+from frontage.llm.ragged import Ragged
 from frontage.llm.words import bucket_of, characters, windows
 from frontage.operators.rows import on_all_cores
 from frontage.runtime import stored, stored_with
@@ -34,12 +35,14 @@ LABELLED_VECTOR = StructType().add("label", "integer").add("features", VectorUDT
 class ToxicitySettings:
     """``rows_per_label`` bounds the training sample. The classifier gets the n-grams whose ratio is at least
     ``min_log_ratio`` and unlikely to be chance (a G statistic of 10.8 is p = 0.001), the surest ``max_features``.
+    In a text longer than ``passage_characters``, occurrences are averaged over passages of that length.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6)
     hash_bits: int = 22
     rows_per_label: int = 50_000
-    min_log_ratio: float = 2.0
+    passage_characters: int = 2000
+    min_log_ratio: float = 1.0
     min_evidence: float = 10.8
     max_features: int = 100_000
     regularization: float = 0.01
@@ -82,23 +85,26 @@ class ScaledNgrams:
         numbers[self.buckets] = np.arange(len(self.buckets))
         return numbers >= 0, numbers
 
-    def present_in(self, texts: pa.Array) -> Ragged:
-        """The sorted numbers of the features that each text holds."""
+    def found_in(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The sorted numbers of the features that each text holds, and their values."""
         is_feature, numbers = self._feature_of_bucket
-        rows, buckets = _present(texts, self.settings, is_feature)
-        order = np.lexsort((numbers[buckets], rows))
-        return Ragged(numbers[buckets[order]], np.searchsorted(rows, np.arange(len(texts) + 1)))
+        points = characters(texts)
+        rows, buckets, counts = _occurrences(points, self.settings, is_feature)
+        passages = np.maximum(points.lengths / self.settings.passage_characters, 1)
+        values = self.ratios[numbers[buckets]] * (1 + np.log(np.maximum(counts / passages[rows], 1)))
+        order = np.argsort(rows * len(self.buckets) + numbers[buckets])
+        return Ragged(numbers[buckets[order]], np.searchsorted(rows, np.arange(len(texts) + 1))), values[order]
 
     def as_vectors(self, batches: Batches) -> Batches:
         """Labelled texts as sparse vectors, in the form in which Spark ML stores them."""
         for batch in batches:
             for rows in slices(batch["text"]):
-                held = self.present_in(batch["text"][rows])
+                held, values = self.found_in(batch["text"][rows])
                 fields = {
                     "type": np.zeros(len(held), np.int8),
                     "size": np.full(len(held), len(self.buckets), np.int32),
                     "indices": held.to_arrow(),
-                    "values": Ragged(self.ratios[held.values], held.bounds).to_arrow(),
+                    "values": Ragged(values, held.bounds).to_arrow(),
                 }
                 vectors = pa.record_batch(fields).to_struct_array()
                 yield pa.record_batch({"label": batch["label"][rows], "features": vectors})
@@ -132,8 +138,8 @@ class ToxicityModel:
         return cls(features, fitted.coefficients.toArray(), fitted.intercept)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        held = self.features.present_in(texts)
-        margins = np.bincount(held.rows(), (self.features.ratios * self.weights)[held.values], len(texts))
+        held, values = self.features.found_in(texts)
+        margins = np.bincount(held.rows(), values * self.weights[held.values], len(texts))
         return pa.array(0.5 + 0.5 * np.tanh((margins + self.intercept) / 2))
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -146,24 +152,33 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _present(
-    texts: pa.Array, settings: ToxicitySettings, wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text's number and the bucket of an n-gram in it, of all buckets or the ``wanted``."""
-    points, found = characters(texts), []
+def _occurrences(
+    points: Ragged, settings: ToxicitySettings, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's number, a bucket, and how many of the text's n-grams fall into it, for all buckets or the ``wanted``."""
+    pairs = counts = np.zeros(0, np.int64)
     for begin in range(0, len(points.values), CHARACTERS_AT_ONCE):
-        stretch = points.values[begin : begin + CHARACTERS_AT_ONCE + max(settings.ngram_sizes)].astype(np.uint64)
-        row_at, pairs = Ragged(stretch, np.clip(points.bounds - begin, 0, len(stretch))).rows(), []
-        for size in settings.ngram_sizes:
-            buckets = bucket_of(windows(stretch, size), settings.hash_bits)
-            starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
-            starts = starts[row_at[starts] == row_at[starts + size - 1]]
-            pairs.append(row_at[starts] << settings.hash_bits | buckets[starts])
-        found.append(distinct(np.concatenate(pairs)))
-    pairs = found[0] if len(found) == 1 else distinct(np.concatenate(found))
-    return pairs >> settings.hash_bits, pairs & ((1 << settings.hash_bits) - 1)
+        more, times = np.unique(_pairs_in_stretch(points, begin, settings, wanted), return_counts=True)
+        if begin == 0:
+            pairs, counts = more, times
+        else:
+            pairs, merged = np.unique(np.append(pairs, more), return_inverse=True)
+            counts = np.bincount(merged, np.append(counts, times))
+    return pairs >> settings.hash_bits, pairs & ((1 << settings.hash_bits) - 1), counts
+
+
+def _pairs_in_stretch(points: Ragged, begin: int, settings: ToxicitySettings, wanted: np.ndarray | None) -> np.ndarray:
+    """The text's number and the bucket, as one integer, of each n-gram that starts in the stretch from ``begin``."""
+    stretch = points.values[begin : begin + CHARACTERS_AT_ONCE + max(settings.ngram_sizes)].astype(np.uint64)
+    row_at, pairs = Ragged(stretch, np.clip(points.bounds - begin, 0, len(stretch))).rows(), []
+    for size in settings.ngram_sizes:
+        buckets = bucket_of(windows(stretch, size)[:CHARACTERS_AT_ONCE], settings.hash_bits)
+        starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
+        starts = starts[row_at[starts] == row_at[starts + size - 1]]
+        pairs.append(row_at[starts] << settings.hash_bits | buckets[starts])
+    return np.concatenate(pairs)
 
 
 def _labelled_buckets(settings: ToxicitySettings, examples: pa.RecordBatch) -> list[np.ndarray]:
-    rows, buckets = _present(examples["text"], settings)
+    rows, buckets, _ = _occurrences(characters(examples["text"]), settings)
     return [2 * buckets + examples["label"].to_numpy()[rows]]

@@ -40,10 +40,21 @@ def test_ratios_are_those_of_counting_ngrams_by_hand(spark):
     features = ScaledNgrams.fit(examples, ToxicitySettings(ngram_sizes=(2,), min_log_ratio=0, min_evidence=0))
     # The toxic texts hold 7 of the 9 pairs of text and bigram. " b" is in no toxic text, "b " in all three.
     expected = [math.log(1 + toxic * 9 / 7) - math.log(1 + other * 9 / 2) for toxic, other in [(0, 1), (2, 1)]]
-    assert sorted(features.ratios[features.present_in(pa.array(["B"]))[0]]) == pytest.approx(expected)
+    assert sorted(features.found_in(pa.array(["B"]))[1]) == pytest.approx(expected)
     assert len(features.buckets) == 5
 
 
+@pytest.mark.parametrize(
+    ("text", "strength"),
+    [("x", 1), ("xxx", 1 + math.log(3)), ("x" * 8 + "." * 10, 1 + math.log(4)), ("xx" + "." * 99, 1)],
+)
+def test_a_feature_grows_with_its_occurrences_per_passage_and_is_never_diluted(spark, text, strength):
+    examples = literal_table(spark, [("x", 1), ("y", 0)], "text string, label int")
+    settings = ToxicitySettings(ngram_sizes=(1,), passage_characters=10, min_evidence=0)
+    _, values = ScaledNgrams.fit(examples, settings).found_in(pa.array([text]))
+    assert values.tolist() == pytest.approx([math.log(3) * strength])
+
+
 def test_unseen_forms_of_an_insult_are_caught_even_at_the_end_of_a_long_text(spark, model):
     draw = random.Random(5)
     toxic = [insulting(draw, "ung").upper(), f"{prose(draw, 100_000)} zubbqish"]
