@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 
 from frontage.jobs import JOBS, TOPICS
 from frontage.models.classifiers import BOOSTING_SIZES, FOREST_SIZES
-from frontage.models.training import PREDICTIONS
 from frontage.models.tuning import GRIDS
 from frontage.operators.rows import first_rows
 from frontage.plans.loads import load_warehouse
-from frontage.plans.site_selection import FACT, run_site_selection
+from frontage.plans.publication import PUBLISHED_TABLES
+from frontage.plans.site_selection import run_site_selection
 from frontage.plans.stages import close_run
 from frontage.runtime import build_session
 from frontage.sources.database import Database
@@ -138,7 +138,7 @@ def ingest(options: Namespace) -> None:
 
 def publish(options: Namespace) -> None:
     """Copy the stored warehouse, predictions and fact table to the database in FRONTAGE_JDBC_URL."""
-    print("published:", *publish_tables(_store(options), [*TABLE_IDS, PREDICTIONS, FACT], _database()))
+    print("published:", *publish_tables(_store(options), PUBLISHED_TABLES, _database()))
 
 
 def stream(options: Namespace) -> None:

@@ -2,7 +2,7 @@
 
 from frontage.features import competitors, properties
 from frontage.models import evaluation, oversampling, reports, training, tuning
-from frontage.plans import loads, site_selection
+from frontage.plans import loads, publication, site_selection
 from frontage.reports import charts, documents, estimates, markets, profiles
 from frontage.reviews import learned, lexicon
 from frontage.scoring import market, prediction, recommendations
@@ -23,6 +23,7 @@ TOPICS = {
         integration.integrate_competitor_sources,
         listing_drops.ingest_listing_csv,
         publishing.load_properties_to_database,
+        publication.publish_warehouse_to_database,
         tracts.load_tract_areas,
         updates.backfill_properties,
         updates.backfill_tract_keys,

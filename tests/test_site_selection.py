@@ -7,10 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from frontage.features.competitors import competitor_training_table
 from frontage.functions.labels import LABELS, PROBABILITIES
 from frontage.models import training
 from frontage.models.classifiers import BOOSTING_SIZES, SAVED_MODEL, BoostedTrees, BoostingSize
 from frontage.models.training import PREDICTIONS, competitor_success_model, held_out_leakage_report
+from frontage.plans.publication import PUBLISHED_TABLES, publish_warehouse_to_database, site_overview
 from frontage.plans.site_selection import (
     FACT,
     TRAINING_ROWS,
@@ -21,10 +23,11 @@ from frontage.plans.site_selection import (
 )
 from frontage.scoring.prediction import predict_property_success
 from frontage.scoring.recommendations import OUTLOOKS, recommend_categories, site_recommendation_summaries
+from frontage.sources.database import Database
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
 from frontage.warehouse.star import TABLE_IDS, StoredStar
-from tests.comparison import by_key, defined
+from tests.comparison import assert_same_rows, by_key, defined
 from tests.made_up import write_tables
 
 RUN_TIME = datetime(2025, 3, 1, 6, tzinfo=UTC)
@@ -193,3 +196,24 @@ def test_training_alone_saves_the_model_and_its_held_out_predictions(spark, awkw
     pd.testing.assert_frame_equal(stored, everyone.query("held_out")[["success_label", "success_label_prob"]])
     assert store.notes(SAVED_MODEL)["size"] == {"rounds": 2, "depth": 3, "bins": 32}
     assert store.notes(SAVED_MODEL)["layout"] == {"partitions": 1, "max_bins": 32}
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_a_published_run_reads_the_same_from_the_database(spark, request, store, folder):
+    folder, database = request.getfixturevalue(folder), Database.in_process(spark)
+    overview = publish_warehouse_to_database(spark, folder, store.root, database, RUN_TIME, TINY).toArrow()
+    own_ids = TABLE_IDS | {PREDICTIONS: "competitor_id", FACT: "property_id"}
+    for table in PUBLISHED_TABLES:
+        assert_same_rows(database.read(spark, table, own_ids[table]), store.read(table))
+    stored = StoredStar(RawTables(spark, folder), store)
+    assert_same_rows(overview, site_overview(stored, store.read(PREDICTIONS), store.read(FACT)))
+
+    sites, rivals = by_key(overview, "property_id"), by_key(competitor_training_table(spark, folder), "competitor_id")
+    counted = {
+        "labelled_count": rivals,
+        "successful_count": rivals.query("success_category == 'Successful'"),
+        "predicted_count": rivals.loc[by_key(store.read(PREDICTIONS), "competitor_id").index],
+    }
+    for name, rows in counted.items():
+        assert sites[name].tolist() == rows["property_id"].value_counts().reindex(sites.index, fill_value=0).tolist()
+    assert (sites["created_at"] == RUN_TIME).all()

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from frontage.operators.rows import literal_table
 from frontage.sources.catalog import reconciliation, register_sources, source
@@ -138,6 +139,27 @@ def test_a_database_keeps_any_text_and_a_rerun_adds_no_copy(spark):
     assert_same_rows(database.read(spark, "texts", "id"), rows)
 
 
+def test_a_failed_publication_changes_no_table_and_leaves_none_behind(spark):
+    database, earlier = Database.in_process(spark), spark.range(3)
+    database.write_together(spark, {"sites": earlier, "scores": earlier})
+    later = {"sites": spark.range(9), "rivals": spark.range(9), "scores": spark.range(9).toDF("unknown")}
+    with pytest.raises(Py4JJavaError, match="unknown"):
+        database.write_together(spark, later)
+    for table in ("sites", "scores"):
+        assert_same_rows(database.read(spark, table, "id"), earlier)
+    listed = spark.read.jdbc(database.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
+    assert sorted(name for (name,) in listed.collect()) == ["SCORES", "SITES"]
+
+
+def test_rows_that_do_not_add_up_are_never_published(spark, monkeypatch):
+    database = Database.in_process(spark)
+    database.write(spark.range(3), "sites")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="does not hold the 9 rows"):
+        patched.setattr(Database, "_figures", lambda *_: [10])
+        database.write(spark.range(9), "sites")
+    assert_same_rows(database.read(spark, "sites", "id"), spark.range(3))
+
+
 def test_credentials_come_from_the_environment_and_are_not_shown(monkeypatch):
     # The address and the password are made up for this test.
     monkeypatch.setenv("FRONTAGE_JDBC_URL", "jdbc:postgresql://warehouse.invalid/sites")
