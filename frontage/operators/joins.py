@@ -1,4 +1,4 @@
-"""An equi-join for a large table in which a few keys, or null, may hold much of the rows."""
+"""Equi-joins for a large table in which a few keys, or null, may hold much of the rows, or few rows match."""
 
 import re
 from collections.abc import Sequence
@@ -17,6 +17,8 @@ MAX_HOT_KEYS = 10_000
 # Shares are hashed to tasks, and it takes several per task for that to come out even.
 SHARES_PER_TASK = 8
 SAMPLED_PER_TASK = 400
+# A row of a bitmap holds the number of a word and its 64 bits.
+BYTES_PER_BITMAP_ROW = 24
 # The steps of a logical plan that cost more to run twice than to store.
 COSTLY_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Window|\w*(Python|Arrow))\b", re.MULTILINE)
 
@@ -83,6 +85,32 @@ def join_lookup(
     return salted_join(rows, lookup.rows, keys, spread_by, how, sample_from)
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str, spread_by: str | None = None
+) -> DataFrame:
+    """Join ``lookup`` onto wide ``rows`` of which few match, and leave most of the others where they are.
+
+    In place of a lookup that is too large for it, a bitmap of its keys' hashes is broadcast, whose size is fixed.
+    Only rows whose bit is set are shuffled, and joined exactly; the fuller the bitmap, the more of them there are.
+    ``how`` is inner, semi, left or anti, and the last two read ``rows`` twice. Give ``spread_by`` if keys may be hot.
+    """
+    keys = list(keys)
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if rows.select(keys).dtypes != lookup.rows.select(keys).dtypes:
+        raise ValueError(f"{', '.join(keys)} must have the same types on both sides, to have the same hashes")
+    if lookup.is_small:
+        return rows.join(lookup.hinted(), keys, how)
+
+    hashed, words = F.xxhash64(*keys), max(BROADCAST_BYTES.of(rows.sparkSession) // BYTES_PER_BITMAP_ROW, 1)
+    word, bit = F.shiftrightunsigned(hashed, 6) % words, hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = materialize(lookup.rows.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    others, likely = (marked.where(F.getbit(F.zeroifnull("_bits"), bit) == on).drop("_word", "_bits") for on in (0, 1))
+    found = salted_join(likely, lookup.rows, keys, spread_by, how) if spread_by else likely.join(lookup.rows, keys, how)
+    return found if how in ("inner", "semi") else found.unionByName(others, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

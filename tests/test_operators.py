@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from frontage.operators import quantiles
 from frontage.operators.distributions import Bins, histograms
 from frontage.operators.imputation import fill_mean, fill_median
-from frontage.operators.joins import Lookup, join_lookup, salted_join
+from frontage.operators.joins import Lookup, join_lookup, salted_join, sparse_join
 from frontage.operators.quantiles import QUARTILES, column_quantiles, lower_median, quantile
 from frontage.operators.rows import first_rows, literal_table, require_columns
 from frontage.operators.scaling import Range, column_ranges, with_sorted_codes
@@ -56,6 +56,28 @@ def test_a_salted_join_computes_a_costly_side_once(spark):
     assert len(rows.collect()) == computed.value == 3000
 
 
+@pytest.mark.parametrize(("how", "spread_by"), [("left", "id"), ("inner", None), ("semi", "id"), ("anti", None)])
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(spark, configure, how, spread_by):
+    configure(BROADCAST_BYTES, 100)
+    rows = skewed(spark, 3000)
+    lookup = literal_table(spark, [(key, "a") for key in (7, 7, None, *range(0, 900, 9))], "key long, value string")
+    assert_same_rows(sparse_join(rows, lookup, ["key"], how, spread_by), rows.join(lookup, "key", how))
+
+
+def test_a_sparse_join_leaves_most_rows_in_their_task(spark, configure):
+    configure(BROADCAST_BYTES, 5000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    kept = sparse_join(spark.range(50_000, numPartitions=1), spark.range(0, 50_000, 50), ["id"], "anti")
+    sizes = [count for _, count in kept.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 49_000 and max(sizes) > 44_000
+
+
+def test_a_sparse_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(ValueError, match="same types"):
+        sparse_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], "semi")
+
+
 def test_a_lookup_is_measured_with_its_text(spark):
     rows = spark.range(10).selectExpr("id", "array(struct(repeat('é', 1000) AS text)) AS nested")
     assert 20_000 < Lookup.of(rows).size_bytes == Lookup.of_stored(rows).size_bytes < 21_000
