@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from frontage.functions.randomness import uniform
 from frontage.llm.batches import Batches, on_batches, slices, whole_text
-from frontage.operators.joins import Lookup, join_lookup
+from frontage.operators.joins import Lookup, join_lookup, sparse_join
 from frontage.operators.rows import on_all_cores
 from frontage.runtime import materialize_with
 
@@ -24,14 +24,14 @@ def content_address() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def fetch_texts(docs: DataFrame, wanted: DataFrame, holder: Column) -> DataFrame:
+def fetch_texts(docs: DataFrame, wanted: DataFrame | Lookup, holder: Column) -> DataFrame:
     """``wanted`` with the ``text`` of each ``digest``, read from the row whose ``holder`` it names.
 
     Naming a holder leaves all other copies of a text where they are, so the join has no hot key. Only a row
     that is repeated in full gives its text more than once.
     """
     texts = docs.select(content_address().alias("digest"), holder.alias("holder"), whole_text().alias("text"))
-    return texts.join(Lookup.of(wanted).hinted(), ["digest", "holder"]).drop("holder")
+    return sparse_join(texts, wanted, ["digest", "holder"], "inner").drop("holder")
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -26,7 +26,7 @@ from frontage.llm.ragged import Ragged, bounds_of, run_starts
 from frontage.llm.tiles import TileKernel, compare_in_tiles
 from frontage.llm.words import shingles, words
 from frontage.operators.components import connected_components, lowest_connected
-from frontage.operators.joins import Lookup, join_lookup, salted_join
+from frontage.operators.joins import join_lookup, salted_join, sparse_join
 from frontage.operators.rows import on_all_cores, top_per_key, without_repeats
 from frontage.runtime import materialize, materialize_with, stored
 
@@ -77,9 +77,9 @@ def without_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHash
     document = F.struct(content_address().alias("digest"), _holder().alias("holder"))
     rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
 
-    kept = rows.join(Lookup.of(affected.drop("kept")).hinted(), "document", "anti")
+    kept = sparse_join(rows, affected.drop("kept"), ["document"], "anti")
     if seen["repeated"]:
-        repeats = rows.join(Lookup.of(affected.where("kept")).hinted(), "document", "semi")
+        repeats = sparse_join(rows, affected.where("kept"), ["document"], "semi")
         kept = kept.unionByName(top_per_key(repeats, ["document"], [F.col("row").cast("string")], 1))
     return kept.select("row.*")
 
