@@ -2,8 +2,8 @@
 
 Every version of every path is addressed by the SHA-256 of its text. A ledger records which rule versions each
 such blob has been scanned with, and what they found. A run scans just the pairs of blob and rule version that the
-ledger lacks, one copy of each blob, and then joins the findings back to every path that holds the blob. The ledger
-keeps positions and never the secrets themselves.
+ledger lacks, and then joins the findings back to every path that holds the blob. The ledger keeps positions and
+never the secrets themselves.
 
 A null text is the empty blob. Every input row gets one result row, whether its path is null, repeated or both.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from frontage.llm.batches import Batches, on_batches, whole_text
 from frontage.llm.corpus import content_address, fetch_texts
 from frontage.llm.secret_rules import RULES, Rule
-from frontage.operators.joins import join_lookup
+from frontage.operators.joins import Lookup, join_lookup, sparse_join
 from frontage.operators.rows import on_all_cores, without_repeats
 from frontage.runtime import stored, stored_with
 from frontage.sources.store import Store
@@ -31,6 +31,8 @@ FINDINGS = "array<struct<rule: string, start: int, end: int>>"
 SECRETS = "array<struct<kind: string, start: int, end: int>>"
 # The rules that are due for a blob travel as the bits of one integer.
 RULES_PER_PASS = 63
+# Up to this many rows for each blob, scanning the copies too costs less than shuffling the corpus to skip them.
+FEW_ROWS_PER_BLOB = 2
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class SecretLedger:
         """All rows and columns, with ``mark`` in place of every secret. A text without one, even null, is unchanged."""
         self._updated(docs, path)
         rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"), *_address(path))
-        found = join_lookup(rows, self._secrets(), ["digest"], "holder")
+        found = sparse_join(rows, self._secrets(), ["digest"], "left", "holder")
         text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(_redacted(mark))
         return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -64,25 +66,28 @@ class SecretLedger:
         addressed = stored(versions.select(F.struct(*path).alias("path"), *_address(path)))
         for first in range(0, len(self.rules), RULES_PER_PASS):
             rules = self.rules[first : first + RULES_PER_PASS]
-            unseen, seen = stored_with(self._unseen(addressed, rules), pairs=F.sum(F.bit_count("due")))
+            blobs, seen = stored_with(
+                self._blobs(addressed, rules),
+                pairs=F.sum(F.bit_count("due")),
+                is_full_pass=F.expr(f"min(due) = max(due) AND avg(copies) <= {FEW_ROWS_PER_BLOB}"),
+            )
             if seen["pairs"]:
-                texts = fetch_texts(on_all_cores(versions.select(*path, "text")), unseen, F.xxhash64(*path))
+                texts = _due_texts(versions, path, blobs, seen["is_full_pass"])
                 scanned = on_batches(texts, partial(_scan, rules), f"digest binary, due long, findings {FINDINGS}")
                 names = F.filter(F.lit([rule.version for rule in rules]), lambda _, bit: F.getbit("due", bit) == 1)
                 entries = without_repeats(scanned, "digest").select("digest", names.alias("rules"), "findings")
                 self.store.append(self.table, entries, scanned_pairs=seen["pairs"])
         return addressed
 
-    def _unseen(self, addressed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs that some rule is ``due`` for, each with one row that holds it."""
-        blobs = addressed.groupBy("digest").agg(F.min("holder").alias("holder"))
+    def _blobs(self, addressed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Each blob with the rules that are ``due`` for it, its number of ``copies`` and one row that holds it."""
+        blobs = addressed.groupBy("digest").agg(F.min("holder").alias("holder"), F.count("*").alias("copies"))
         all_rules = F.lit((1 << len(rules)) - 1).cast("long")
         if not self.store.exists(self.table):
             return blobs.withColumn("due", all_rules)
         bits = sum(F.array_contains("rules", rule.version).cast("long") * (1 << bit) for bit, rule in enumerate(rules))
         done = self.store.read(self.table).groupBy("digest").agg(F.bit_or(bits).alias("done"))
-        due = blobs.join(done, "digest", "left").withColumn("due", all_rules - F.zeroifnull("done"))
-        return due.where("due != 0").drop("done")
+        return blobs.join(done, "digest", "left").withColumn("due", all_rules - F.zeroifnull("done")).drop("done")
 
     def _secrets(self) -> DataFrame:
         """The ``secrets`` that the current rules found, for the blobs that have any."""
@@ -102,6 +107,20 @@ def _address(path: Sequence[str]) -> list[Column]:
     return [content_address().alias("digest"), F.xxhash64(*path).alias("holder")]
 
 
+def _due_texts(versions: DataFrame, path: Sequence[str], blobs: DataFrame, is_full_pass: bool) -> DataFrame:
+    """The ``digest`` and ``text`` of the blobs that rules are ``due`` for, normally one copy of each.
+
+    In a first run, or with a new rule, the same rules are due for all blobs. If these are too many to broadcast and
+    have few copies, every row is taken where it lies.
+    """
+    rows = on_all_cores(versions.select(*path, "text"))
+    unseen = Lookup.of_stored(blobs.where("due != 0").drop("copies"))
+    if unseen.is_small or not is_full_pass:
+        return fetch_texts(rows, unseen, F.xxhash64(*path))
+    due = F.lit(blobs.first()["due"]).cast("long")
+    return rows.select(content_address().alias("digest"), whole_text().alias("text"), due.alias("due"))
+
+
 def _redacted(mark: str) -> Column:
     """``text`` with one mark for each run of overlapping ``secrets``."""
 
