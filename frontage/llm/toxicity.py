@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from frontage.llm.batches import Batches, on_batches, on_texts, slices, whole_text
 from frontage.llm.corpus import agreed_labels, bucket_counts, labelled_texts
 from frontage.llm.ragged import Ragged
-from frontage.llm.words import bucket_of, characters, windows
+from frontage.llm.words import GOLDEN, bucket_of, characters
 from frontage.operators.rows import on_all_cores
 from frontage.runtime import stored, stored_with
 
@@ -170,12 +170,20 @@ def _occurrences(
 def _pairs_in_stretch(points: Ragged, begin: int, settings: ToxicitySettings, wanted: np.ndarray | None) -> np.ndarray:
     """The text's number and the bucket, as one integer, of each n-gram that starts in the stretch from ``begin``."""
     stretch = points.values[begin : begin + CHARACTERS_AT_ONCE + max(settings.ngram_sizes)].astype(np.uint64)
-    row_at, pairs = Ragged(stretch, np.clip(points.bounds - begin, 0, len(stretch))).rows(), []
-    for size in settings.ngram_sizes:
-        buckets = bucket_of(windows(stretch, size)[:CHARACTERS_AT_ONCE], settings.hash_bits)
-        starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
-        starts = starts[row_at[starts] == row_at[starts + size - 1]]
-        pairs.append(row_at[starts] << settings.hash_bits | buckets[starts])
+    row_at = Ragged(stretch, np.clip(points.bounds - begin, 0, len(stretch))).rows()
+    hashes, pairs = np.full(min(len(stretch), CHARACTERS_AT_ONCE), GOLDEN), []
+    for size in range(1, max(settings.ngram_sizes) + 1):
+        # An n-gram's hash extends that of its prefix.
+        last = stretch[size - 1 :][:CHARACTERS_AT_ONCE]
+        hashes = hashes[: len(last)]
+        hashes += last
+        hashes *= GOLDEN
+        if size in settings.ngram_sizes:
+            buckets = bucket_of(hashes, settings.hash_bits)
+            starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
+            rows = row_at.take(starts)
+            found = rows << settings.hash_bits | buckets.take(starts)
+            pairs.append(found[rows == row_at[size - 1 :].take(starts)])
     return np.concatenate(pairs)
 
 
