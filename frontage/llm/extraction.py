@@ -5,29 +5,41 @@ substrings that distinct pages share. Blocks that such repeats cover are the sit
 need more than that. Articles repeat too, as copies and quotations, so a repeat counts as template only in a place
 of the layout that is mostly repeats, or if nearly every page has it. And adverts and comments are often unique, so
 the runs that remain are narrowed to the article by the page's own markup.
+
+A host that is too large for one task is dealt into shards. They count the same substrings by their 64-bit hashes, and
+every count is summed over the whole host before a threshold is applied, so the texts do not depend on the shards.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, batched
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frontage.llm.batches import whole_text
+from frontage.llm.batches import Batches, on_batches, slices, whole_text
 from frontage.llm.html_blocks import CONTAINERS, HEADINGS, Element, Page
 from frontage.llm.ragged import Ragged, bounds_of, ranges
 from frontage.llm.suffix_array import Repeats
-from frontage.llm.words import words
-from frontage.operators.joins import join_lookup
+from frontage.llm.tallies import SENT, Tally, host_totals
+from frontage.llm.words import ngrams, windows, words
+from frontage.operators.joins import Lookup, join_lookup
+from frontage.operators.rows import on_all_cores, stacked, top_per_key
 from frontage.runtime import ship_library, shuffle_tasks
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 UNIQUE, IN_TEMPLATE_SLOT, SITE_WIDE = 0, 1, 2
+# What a host's shards sum, in this order. Each sum needs the totals of those before it.
+SUMS = ("pages", "originals", "slots")
+# The key under which all of a host's original pages are counted.
+EVERY_PAGE = np.uint64(2**64 - 1)
 
 
 @dataclass(frozen=True)
@@ -36,8 +48,7 @@ class TemplateSettings:
     blocks make up ``slot_share`` of its place in the layout, or if ``site_share`` of the pages, and at least
     ``site_pages``, have it. Only pages with ``own_words`` that no other has are counted, so copies prove nothing.
 
-    A host with more than ``shard_bytes`` of HTML is dealt at random into shards of about that size, each with a
-    suffix array of its own. A template recurs on a share of the pages, so it recurs in every shard.
+    A host with more than ``shard_bytes`` of HTML is counted in shards of about that size. This changes no result.
     """
 
     repeat_tokens: int = 8
@@ -60,14 +71,25 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     host = F.coalesce(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"), host.alias("host"))
     sizes = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 100) / settings.shard_bytes).alias("shards"))
-    rows = join_lookup(rows, sizes.where("shards > 1"), ["host"], "url")
+    sizes = Lookup.of(sizes.where("shards > 1"))
+    is_split = F.col("shards").isNotNull() & (F.col("host") != "")
+    whole = join_lookup(rows, sizes, ["host"], "url").where(~is_split)
+    # Here only the pages without a host have several shards, and those are not compared.
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _extract_shard(batches, settings)
 
-    dealt = rows.withColumn("shard", shard).drop("shards").repartition(shuffle_tasks(spark), "host", "shard")
-    return dealt.groupBy("host", "shard").applyInArrow(extract, "page_id long, url string, text string")
+    dealt = whole.withColumn("shard", shard).drop("shards").repartition(shuffle_tasks(spark), "host", "shard")
+    texts = dealt.groupBy("host", "shard").applyInArrow(extract, "page_id long, url string, text string")
+    if not sizes.size_bytes:
+        return texts
+
+    rows = on_all_cores(rows).withColumn("digest", F.unhex(F.sha2(F.concat_ws("/", "host", "html"), 256)))
+    split = join_lookup(rows, sizes, ["host"], "url", "inner").where(is_split)
+    judged = join_lookup(split, _verdicts_across_shards(split, settings), ["digest"], "url", sample_from=rows)
+    judged = judged.select("page_id", "url", "html", "verdicts")
+    return texts.unionByName(on_batches(judged, _extract_judged, texts.schema))
 
 
 def _extract_shard(batches: Iterator[pa.RecordBatch], settings: TemplateSettings) -> Iterator[pa.RecordBatch]:
@@ -86,31 +108,141 @@ def _extract_shard(batches: Iterator[pa.RecordBatch], settings: TemplateSettings
         yield pa.record_batch([page_ids, urls, [texts[source] for source in sources]], EXTRACTED)
 
 
+def _extract_judged(batches: Batches) -> Batches:
+    for batch in batches:
+        for rows in slices(batch["html"]):
+            page_ids, urls, sources, verdicts = (column.to_pylist() for column in batch[rows].columns)
+            texts = {source: main_text(Page(source), list(of_page)) for source, of_page in set(zip(sources, verdicts))}
+            yield pa.record_batch([page_ids, urls, [texts[source] for source in sources]], EXTRACTED)
+
+
+def _verdicts_across_shards(rows: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``digest`` of each distinct page and its ``verdicts``, a byte for each block.
+
+    The pages' blocks are shuffled once, and every sum reads that shuffle again.
+    """
+    keys, tasks = ["host", "shard"], shuffle_tasks(rows.sparkSession)
+    parsed_as = "host string, shards long, digest binary, slots array<long>, texts array<string>"
+    parsed = on_batches(rows.select("host", "shards", "digest", "html"), _parse_distinct, parsed_as)
+    dealt = parsed.withColumn("shard", F.pmod(F.xxhash64("digest"), "shards")).repartition(tasks, *keys)
+    pages = top_per_key(dealt, [*keys, "digest"], ["digest"], 1)
+
+    def begin(shard: pa.Table) -> pa.Table:
+        return _advance_shard(shard, [], settings)
+
+    def advanced(sums: list[DataFrame], returns: str) -> DataFrame:
+        names = SUMS[: len(sums)]
+
+        def advance(shard: pa.Table, totals: pa.Table) -> pa.Table:
+            return _advance_shard(shard, [totals.filter(pc.field("sum") == name) for name in names], settings)
+
+        totals = stacked(of_sum.withColumn("sum", F.lit(name)) for name, of_sum in zip(names, sums))
+        # Both sides stem from the same pages, and Spark tells them apart only if one has columns of its own.
+        shards = pages.toDF(*pages.columns).groupBy(*keys)
+        return shards.cogroup(totals.repartition(tasks, *keys).groupBy(*keys)).applyInArrow(advance, returns)
+
+    sums = [host_totals(pages.groupBy(*keys).applyInArrow(begin, SENT))]
+    while len(sums) < len(SUMS):
+        sums.append(host_totals(advanced(sums, SENT)))
+    return advanced(sums, "digest binary, verdicts binary")
+
+
+def _parse_distinct(batches: Batches) -> Batches:
+    """A task sends each page once, so that its copies do not crowd one shard."""
+    seen = set()
+    for batch in batches:
+        for rows in slices(batch["html"]):
+            digests = enumerate(batch["digest"][rows].to_pylist(), rows.start)
+            if new := {digest: at for at, digest in digests if digest not in seen}:
+                seen.update(new)
+                some = batch.take(list(new.values()))
+                blocks = _block_columns([Page(source) for source in some["html"].to_pylist()])
+                yield pa.record_batch({name: some[name] for name in ("host", "shards", "digest")} | blocks)
+
+
+def _advance_shard(pages: pa.Table, sums: list[pa.Table], settings: TemplateSettings) -> pa.Table:
+    """Given the totals of the ``sums`` so far, a shard's counts for the next one, or its verdicts after the last."""
+    stream = _Stream.of(pages["slots"], pages["texts"], settings.repeat_tokens)
+    judging = _judge(stream, stream.possible_repeats(settings.repeat_tokens), settings)
+    outcome = next(judging)
+    for returned in sums:
+        outcome = judging.send(outcome.totals(returned))
+    if isinstance(outcome, Tally):
+        return outcome.sent(*(pages[name][0].as_py() for name in ("host", "shard", "shards")))
+    return pa.table({"digest": pages["digest"], "verdicts": outcome.to_binary()})
+
+
 def template_verdicts(pages: list[Page], settings: TemplateSettings) -> list[list[int]]:
     """For each block of each of a host's distinct pages: ``UNIQUE``, ``IN_TEMPLATE_SLOT`` or ``SITE_WIDE``."""
-    blocks = [block for page in pages for block in page.blocks]
-    first_block = bounds_of([len(page.blocks) for page in pages])
-    slots = np.array([block.element.slot for block in blocks], np.int64).view(np.uint64)
-    block_words = words(pa.array([block.text for block in blocks], pa.string()))
-
-    # A block's words stand between tokens for its markup, enough of them that even a short block is a long repeat.
-    sizes = np.maximum(block_words.lengths + 2, settings.repeat_tokens)
-    stream = Ragged(np.repeat(slots, sizes), bounds_of(sizes))
-    stream.values[ranges(stream.bounds[:-1] + 1, block_words.lengths)] = block_words.values
-    by_page = Ragged(stream.values, stream.bounds[first_block])
-
-    repeats = Repeats.among(by_page, settings.repeat_tokens)
-    on_one_page = ~repeats.cover(repeats.spread(np.ones(len(pages), bool)) >= 2)
-    is_original = by_page.sums(on_one_page) >= settings.own_words
-    spread = repeats.spread(is_original)
+    stream = _Stream.of(**_block_columns(pages), repeat_tokens=settings.repeat_tokens)
+    judging = _judge(stream, Repeats.among(stream.by_page, settings.repeat_tokens), settings)
+    outcome = next(judging)
+    for _ in SUMS:
+        outcome = judging.send(outcome.counts)
+    return [of_page.tolist() for of_page in outcome]
+
+
+def _block_columns(pages: list[Page]) -> dict[str, pa.Array]:
+    return {
+        "slots": pa.array([[block.element.slot for block in page.blocks] for page in pages], pa.list_(pa.int64())),
+        "texts": pa.array([[block.text for block in page.blocks] for page in pages], pa.list_(pa.string())),
+    }
+
+
+@dataclass(frozen=True)
+class _Stream:
+    """The tokens of some pages, cut by block and by page, and the ``slots`` of each page's blocks."""
+
+    by_block: Ragged
+    by_page: Ragged
+    slots: Ragged
+
+    @classmethod
+    def of(cls, slots: pa.Array | pa.ChunkedArray, texts: pa.Array | pa.ChunkedArray, repeat_tokens: int) -> Self:
+        slots = Ragged.of_arrow(slots)
+        block_words = words(pa.array(pc.list_flatten(texts).to_pylist(), pa.string()))
+        # A block's words stand between tokens for its markup, enough of them that even a short block is a long repeat.
+        sizes = np.maximum(block_words.lengths + 2, repeat_tokens)
+        by_block = Ragged(np.repeat(slots.values.view(np.uint64), sizes), bounds_of(sizes))
+        by_block.values[ranges(by_block.bounds[:-1] + 1, block_words.lengths)] = block_words.values
+        return cls(by_block, Ragged(by_block.values, by_block.bounds[slots.bounds]), slots)
+
+    def possible_repeats(self, length: int) -> Repeats:
+        """All substrings of ``length`` tokens, since one that is alone in this shard may recur in another."""
+        hashes = ngrams(self.by_page, length)
+        starts = ranges(self.by_page.bounds[:-1], hashes.lengths)
+        _, substrings = np.unique(hashes.values, return_inverse=True)
+        return Repeats(length, len(self.by_page.values), starts, substrings, hashes.rows())
+
+
+def _judge(
+    stream: _Stream, repeats: Repeats, settings: TemplateSettings
+) -> Generator[Tally | Ragged, np.ndarray, None]:
+    """Yield these pages' counts for each of ``SUMS`` and be sent the host's totals. Then yield each page's verdicts."""
+    counts = repeats.page_counts(np.ones(len(stream.by_page), bool))
+    keys = np.empty(len(counts), np.uint64)
+    keys[repeats.substrings] = windows(stream.by_page.values, repeats.length)[repeats.starts]
+    is_shared = (yield Tally(keys, counts)) >= 2
+
+    on_one_page = ~repeats.cover(is_shared[repeats.substrings])
+    is_original = stream.by_page.sums(on_one_page) >= settings.own_words
+    spread = repeats.page_counts(is_original)
+    totals = yield Tally(np.append(keys[is_shared], EVERY_PAGE), np.append(spread[is_shared], is_original.sum()))
+    spread[is_shared], originals = totals[:-1], totals[-1]
+
+    sizes = stream.by_block.lengths
     is_repeated, is_site_wide = (
-        stream.sums(repeats.cover(spread >= least)) >= settings.block_share * sizes
-        for least in (2, max(settings.site_pages, settings.site_share * is_original.sum()))
+        stream.by_block.sums(repeats.cover((spread >= least)[repeats.substrings])) >= settings.block_share * sizes
+        for least in (2, max(settings.site_pages, settings.site_share * originals))
     )
-    _, slot = np.unique(slots, return_inverse=True)
-    is_template_slot = np.bincount(slot, sizes * is_repeated) >= settings.slot_share * np.bincount(slot, sizes)
+    slots, slot = np.unique(stream.slots.values.view(np.uint64), return_inverse=True)
+    # A slot's repeated tokens are counted under its hash, and all its tokens under the complement.
+    tokens = np.append(np.bincount(slot, sizes * is_repeated), np.bincount(slot, sizes))
+    repeated_tokens, all_tokens = np.split((yield Tally(np.append(slots, ~slots), tokens)), 2)
+
+    is_template_slot = repeated_tokens >= settings.slot_share * all_tokens
     verdicts = np.select([is_site_wide, is_repeated & is_template_slot[slot]], [SITE_WIDE, IN_TEMPLATE_SLOT], UNIQUE)
-    return [of_page.tolist() for of_page in Ragged(verdicts, first_block)]
+    yield Ragged(verdicts.astype(np.uint8), stream.slots.bounds)
 
 
 def main_text(page: Page, verdicts: list[int]) -> str:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 from typing import Self
 
 MARKUP = re.compile(
@@ -111,7 +112,7 @@ class Page:
         while self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ()):
             self._close()
         names, is_furniture = _traits(tag, attributes)
-        slot = hash((self._current.slot, tag, names))
+        slot = _slot(self._current.slot, tag, names)
         self._current = Element(tag, self._current, slot, bool(names), is_furniture, len(self.blocks))
         self.elements.append(self._current)
         self._open[tag] += 1
@@ -128,6 +129,12 @@ class Page:
             self._pieces, self._linked = [], 0
 
 
+@lru_cache(4096)
+def _slot(parent: int, tag: str, names: tuple[str, ...]) -> int:
+    """Unlike ``hash``, this is the same in every process, so slots can be counted across tasks."""
+    return int.from_bytes(blake2b(repr((parent, tag, names)).encode(), digest_size=8).digest(), signed=True)
+
+
 @lru_cache(4096)
 def _traits(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words that name an element, and whether it is hidden or marked as no part of an article."""

@@ -51,10 +51,14 @@ class Repeats:
         ranks = distinct(np.concatenate([like_next, like_next + 1]))
         return cls(length, len(tokens), order[ranks], np.cumsum(~like_previous[ranks]) - 1, page_at[order[ranks]])
 
-    def spread(self, witnesses: np.ndarray) -> np.ndarray:
-        """For each occurrence, on how many distinct pages its substring occurs, of those that ``witnesses`` marks."""
+    def page_counts(self, witnesses: np.ndarray) -> np.ndarray:
+        """For each substring, on how many distinct pages it occurs, of those that ``witnesses`` marks."""
         substrings, pages = np.divmod(distinct(self.substrings * len(witnesses) + self.pages), len(witnesses))
-        return np.bincount(substrings, witnesses[pages])[self.substrings]
+        return np.bincount(substrings, witnesses[pages])
+
+    def spread(self, witnesses: np.ndarray) -> np.ndarray:
+        """For each occurrence, the :meth:`page_counts` of its substring."""
+        return self.page_counts(witnesses)[self.substrings]
 
     def cover(self, occurrences: np.ndarray) -> np.ndarray:
         """Which tokens lie in one of the marked occurrences."""

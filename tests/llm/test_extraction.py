@@ -113,6 +113,33 @@ def test_a_host_that_is_dealt_into_shards_loses_its_template_and_only_its_own(re
     assert dict(found.collect()) == dict(enumerate([*map("\n".join, wanted), BLURB]))
 
 
+def test_a_template_goes_even_if_each_page_fills_a_shard(spark):
+    draw = random.Random(14)
+    wanted = articles(draw, 20)
+    rows = [(at, f"https://heavy.example/{at}", rendered("bare", blocks, draw)) for at, blocks in enumerate(wanted)]
+    found = extract_main_text(literal_table(spark, rows, PAGE_COLUMNS), TemplateSettings(shard_bytes=2000))
+    assert dict(found.drop("url").collect()) == dict(enumerate(map("\n".join, wanted)))
+
+
+def test_shards_change_no_text_of_a_host_with_rare_boxes_copies_and_odd_pages(spark):
+    draw = random.Random(15)
+    wanted = articles(draw, 60)
+    wanted += [[*wanted[0][:3], edited(draw, wanted[0][3], 1)] for _ in range(8)]
+    sources = [rendered(draw.choice(list(LAYOUTS)), blocks, draw) for blocks in wanted]
+    box = prose(draw, 60)
+    sources += [f"<article><p>{prose(draw, 50)}<div class=c0>{box} day{day}</div></article>" for day in range(3)]
+    sources += [*[sources[1]] * 10, None, "", "<p>x", "no markup"]
+    hosts = ("https://a.example/", "https://b.example/", "no host ")
+    rows = [(at, f"{host}{at}", source) for host in hosts for at, source in enumerate(sources)]
+    rows += [rows[0], (None, hosts[0], sources[2]), *[(0, "https://empty.example/", None)] * 50]
+    pages = literal_table(spark, rows, PAGE_COLUMNS)
+
+    found = in_order(extract_main_text(pages, TemplateSettings(shard_bytes=2000)))
+
+    assert found == in_order(extract_main_text(pages))
+    assert {url for _, url, text in found if box in text} == {"no host 68", "no host 69", "no host 70"}
+
+
 def test_every_odd_page_gets_its_row(spark):
     long = prose(random.Random(13), 200_000)
     rows = [(1, "http://a.example/", None), (2, None, "<p>x"), (None, "no url", ""), (3, "//b.example", f"<p>{long}")]
