@@ -86,6 +86,12 @@ class BlockMaxIndex:
         found = self.terms[numbers] == hashes[at]
         return at[found], numbers[found]
 
+    def best_score(self, hashes: np.ndarray, entries: np.ndarray) -> float:
+        """The highest score among ``entries``, however low, for the one query whose terms have these ``hashes``."""
+        keys = distinct(self.look_up(hashes)[1]) * self.stride + entries[:, None]
+        postings = np.searchsorted(self.keys, keys)
+        return min((self.impacts[postings] * (self.keys[postings] == keys)).sum(axis=1).max() / FULL_SCORE, 1.0)
+
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Every (query, entry, score) that reaches ``threshold``. Query ``queries[i]`` holds term ``terms[i]``."""
         needed, found = max(threshold * FULL_SCORE, 1), []

@@ -3,6 +3,8 @@
 Items are cut into segments, which are the entries of a BM25 index. Every document is cut into passages that overlap
 by a segment's length, so a copied segment lies whole in one of them, and each passage is a query. An item that a
 passage retrieves has leaked if the text around the passage also repeats enough of its question and its answer.
+So has an item of which a document repeats a long run of words. Such a quote may be too small a part of any segment to
+retrieve it, so the runs have an index of their own.
 
 Case, punctuation and spacing are ignored. A null or empty document is clean, and so is every document if there
 are no items. Rows are judged one by one, so repeated rows and null ids need no rule. A null question or answer is
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from frontage.llm.batches import Batches, on_batches, on_texts, slices, whole_text
 from frontage.llm.bm25 import BlockMaxIndex, with_impacts
 from frontage.llm.corpus import content_address
+from frontage.llm.phrases import PhraseIndex
 from frontage.llm.ragged import Ragged, bounds_of, covered
 from frontage.llm.words import ngrams, windows, words
 from frontage.operators.joins import join_lookup
@@ -41,6 +44,7 @@ class LeakSettings:
 
     Overlap is the share of a question's or answer's words that lie in a run of ``overlap_words`` which the document
     repeats. A question of ``telling_words`` or more leaks on its own if its overlap reaches ``question_alone``.
+    Any ``quote_words`` consecutive words of an item are a leak, whatever its overlaps.
     The index is built and broadcast in shards of about ``shard_words``, and the corpus is read once for each.
     """
 
@@ -55,6 +59,7 @@ class LeakSettings:
     telling_words: int = 13
     min_item_words: int = 8
     shard_words: int = 1_000_000
+    quote_words: int = 13
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -149,19 +154,32 @@ class _Shard:
         self.item_words = _hashes(items["words"])
         self.item_of_entry = np.searchsorted(items["item"].to_numpy(), entries["item"].to_numpy())
         self.index = BlockMaxIndex.of(_hashes(entries["terms"]), Ragged.of_arrow(entries["impacts"]).values)
+        entry_counts = np.bincount(self.item_of_entry, minlength=len(items))
+        self.entries_of_item = Ragged(np.argsort(self.item_of_entry), bounds_of(entry_counts))
+        runs = ngrams(self.item_words, settings.quote_words)
+        self.quotes = PhraseIndex(settings.quote_words, runs.values, runs.rows())
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         text_words = words(texts)
         best = [{} for _ in range(len(texts))]
+        for row, item, *figures in self._leaks(text_words):
+            item_id = self.item_ids[item]
+            best[row][item_id] = max(best[row].get(item_id, ()), (item_id, *figures))
+        return pa.array([sorted(leaks.values(), key=_nulls_first) for leaks in best], pa.list_(LEAK))
+
+    def _leaks(self, text_words: Ragged) -> Iterator[tuple[int, int, float, float, float]]:
+        """The text, the item, the score and both overlaps of every leak. One may be found several times."""
+        found = set()
         for row, start, item, score in self._retrieve(text_words):
-            reach = len(self.item_words[item])
-            around = text_words[row][max(start - reach, 0) : start + self.settings.passage_terms + reach]
-            ends = (0, self.asked[item], reach)
-            overlaps = [self._overlap(self.item_words[item][begin:end], around) for begin, end in pairwise(ends)]
+            overlaps = self._overlaps(item, self._around(text_words[row], start, item))
             if self._is_leak(*overlaps, self.asked[item]):
-                item_id = self.item_ids[item]
-                best[row][item_id] = max(best[row].get(item_id, ()), (item_id, score, *overlaps))
-        return pa.array([sorted(leaks.values(), key=_nulls_first) for leaks in best], pa.list_(LEAK))
+                found.add((row, item))
+                yield row, item, score, *overlaps
+        for row, start, item in self.quotes.search(text_words):
+            if (row, item) not in found:
+                around = self._around(text_words[row], start, item)
+                score = self.index.best_score(windows(around, self.settings.term_words), self.entries_of_item[item])
+                yield row, item, score, *self._overlaps(item, around)
 
     def _retrieve(self, text_words: Ragged) -> Iterator[tuple[int, int, int, float]]:
         """The text, the passage's first word, the item and the score of every segment that a passage retrieves."""
@@ -179,6 +197,14 @@ class _Shard:
             row = np.searchsorted(first_passage, passage, "right") - 1
             yield row, (passage - first_passage[row]) * step, self.item_of_entry[entry], score
 
+    def _around(self, text: np.ndarray, start: int, item: int) -> np.ndarray:
+        reach = len(self.item_words[item])
+        return text[max(start - reach, 0) : start + self.settings.passage_terms + reach]
+
+    def _overlaps(self, item: int, text: np.ndarray) -> list[float]:
+        ends = (0, self.asked[item], len(self.item_words[item]))
+        return [self._overlap(self.item_words[item][begin:end], text) for begin, end in pairwise(ends)]
+
     def _overlap(self, part: np.ndarray, text: np.ndarray) -> float:
         if len(part) == 0:
             return 1.0

@@ -76,6 +76,25 @@ def test_planted_items_are_found_wherever_they_lie_and_look_alikes_are_not(spark
     assert dict(found.collect()) == {number: leaked for number, (_, leaked) in enumerate(planted)}
 
 
+def test_a_long_quote_of_any_part_of_an_item_is_a_leak(spark):
+    draw = random.Random(4)
+    item = prose(draw, 59).split()
+    quotes = [item[:40], item[-45:], *(item[at : at + 13] for at in range(47))]
+    too_short = [*(item[at : at + 12] for at in range(48)), [*item[:10], "gap", *item[10:20]]]
+    texts = [f"{prose(draw, 3 * at)} quote {' '.join(run)} unquote" for at, run in enumerate(quotes + too_short)]
+    # Words run on from one text to the next only in memory.
+    texts += [" ".join(item[:7]), " ".join(item[7:14])] * 20
+    benchmark = literal_table(spark, [(1, " ".join(item)), (2, " ".join(item))], "item_id long, text string")
+
+    found = dict(find_leaks(documents(spark, enumerate(texts)), questions_and_answers(benchmark)).collect())
+
+    leaked = {at: [leak.item_id for leak in leaks] for at, leaks in found.items() if leaks}
+    assert leaked == dict.fromkeys(range(len(quotes)), [1, 2])
+    assert (found[0][0].question_overlap, found[0][0].answer_overlap) == pytest.approx((40 / 45, 0))
+    assert (found[1][0].question_overlap, found[1][0].answer_overlap) == pytest.approx((31 / 45, 1))
+    assert 0 < found[2][0].score < LeakSettings.min_score < found[0][0].score == 1
+
+
 def test_odd_rows_stay_with_all_their_columns_and_leaks_go_even_without_an_id(spark):
     item = (None, prose(random.Random(2), 20), None)
     clean, leaking = documents(spark, odd_rows()), documents(spark, [(None, item[1]), (1000, item[1])] * 2)
