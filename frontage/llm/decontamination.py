@@ -8,14 +8,20 @@ retrieve it, so the runs have an index of their own.
 
 Case, punctuation and spacing are ignored. A null or empty document is clean, and so is every document if there
 are no items. Rows are judged one by one, so repeated rows and null ids need no rule. A null question or answer is
-empty, repeated items count once, and an item of fewer than ``min_item_words`` is too common a phrase to search for.
+empty, and repeated items count once.
+
+An item of fewer than ``min_item_words`` leaks only where its whole question is followed by its whole answer, directly
+or after one of ``ANSWER_LABELS``. One that is so short and lacks either part is a mere phrase, which gives no answer
+away. Those are not searched for, and a warning says how many there are.
 """
 
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +42,9 @@ LEAK = pa.struct(
     {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
 )
 LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
+ANSWER_LABELS = ("A:", "Answer:", "The answer is")
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -106,13 +115,18 @@ def _searches(items: DataFrame, settings: LeakSettings) -> Iterator[Column]:
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     hashed_as = "item_id long, asked int, words array<long>, segments array<array<long>>"
     hashed = on_batches(items, partial(_hash_items, settings), hashed_as)
-    hashed = hashed.where(f"size(words) >= {max(settings.min_item_words, settings.term_words)}")
-    hashed = hashed.withColumn("item", F.monotonically_increasing_id())
-    hashed, seen = materialize_with(hashed, words=F.sum(F.size("words")))
+    is_short = F.size("words") < max(settings.min_item_words, settings.term_words)
+    is_phrase = is_short & F.expr("asked IN (0, size(words))")
+    hashed = hashed.withColumns({"item": F.monotonically_increasing_id(), "is_short": is_short})
+    searched_words = F.sum(F.when(~is_phrase, F.size("words")))
+    hashed, seen = materialize_with(hashed, words=searched_words, phrases=F.count_if(is_phrase))
+    if seen["phrases"]:
+        log.warning("short items left out for lack of a question or an answer: %d", seen["phrases"])
     if not seen["words"]:
         return
 
-    segments = hashed.selectExpr("item", "posexplode(segments) AS (segment, terms)")
+    hashed = hashed.where(~is_phrase)
+    segments = hashed.where("NOT is_short").selectExpr("item", "posexplode(segments) AS (segment, terms)")
     entries = materialize(with_impacts(segments.selectExpr("struct(item, segment) AS entry", "terms")))
     shards = math.ceil(seen["words"] / settings.shard_words)
     for shard in range(shards):
@@ -153,11 +167,24 @@ class _Shard:
         self.asked = items["asked"].to_numpy()
         self.item_words = _hashes(items["words"])
         self.item_of_entry = np.searchsorted(items["item"].to_numpy(), entries["item"].to_numpy())
-        self.index = BlockMaxIndex.of(_hashes(entries["terms"]), Ragged.of_arrow(entries["impacts"]).values)
+        self.index = None
+        if len(entries):
+            self.index = BlockMaxIndex.of(_hashes(entries["terms"]), Ragged.of_arrow(entries["impacts"]).values)
         entry_counts = np.bincount(self.item_of_entry, minlength=len(items))
         self.entries_of_item = Ragged(np.argsort(self.item_of_entry), bounds_of(entry_counts))
         runs = ngrams(self.item_words, settings.quote_words)
         self.quotes = PhraseIndex(settings.quote_words, runs.values, runs.rows())
+        self.short_items = self._spelled_out(np.flatnonzero(items["is_short"].to_numpy()))
+
+    def _spelled_out(self, items: np.ndarray) -> list[PhraseIndex]:
+        """Whole items with and without a label before the answer, in an index for each length."""
+        labels = words(pa.array(["", *ANSWER_LABELS]))
+        hashes, owners = defaultdict(list), defaultdict(list)
+        for item, label in product(items, labels):
+            phrase = np.insert(self.item_words[item], self.asked[item], label)
+            hashes[len(phrase)].extend(windows(phrase, len(phrase)))
+            owners[len(phrase)].append(item)
+        return [PhraseIndex(length, np.array(hashes[length]), np.array(owners[length])) for length in hashes]
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         text_words = words(texts)
@@ -169,7 +196,10 @@ class _Shard:
 
     def _leaks(self, text_words: Ragged) -> Iterator[tuple[int, int, float, float, float]]:
         """The text, the item, the score and both overlaps of every leak. One may be found several times."""
-        found = set()
+        found = {(row, item) for phrases in self.short_items for row, _, item in phrases.search(text_words)}
+        yield from ((row, item, 1.0, 1.0, 1.0) for row, item in found)
+        if self.index is None:
+            return
         for row, start, item, score in self._retrieve(text_words):
             overlaps = self._overlaps(item, self._around(text_words[row], start, item))
             if self._is_leak(*overlaps, self.asked[item]):

@@ -95,6 +95,30 @@ def test_a_long_quote_of_any_part_of_an_item_is_a_leak(spark):
     assert 0 < found[2][0].score < LeakSettings.min_score < found[0][0].score == 1
 
 
+@pytest.mark.parametrize("long_items", [0, 1])
+def test_a_short_item_leaks_only_with_its_whole_question_and_answer(spark, caplog, long_items):
+    # The quiz items and the texts are made up for the test.
+    items = ["Who wrote Hamlet? William Shakespeare", "Capital of Peru? Answer: Lima", "of the", "Why not?"]
+    items += [prose(random.Random(5), 30)] * long_items
+    planted = [
+        ("Who wrote Hamlet? William Shakespeare", [0]),
+        ("Q: WHO WROTE HAMLET\nA: William Shakespeare. Capital of Peru? Lima, of course.", [0, 1]),
+        ("Next one. Capital of Peru? Answer: Lima", [1]),
+        ("Capital of Peru? The answer is Lima.", [1]),
+        ("Who wrote Hamlet? William Blake", []),
+        ("Who wrote Hamlet?", []),
+        ("William Shakespeare, who wrote Hamlet", []),
+        ("Why not one of the others?", []),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(planted)])
+    benchmark = questions_and_answers(literal_table(spark, enumerate(items), "item_id long, text string"))
+
+    found = dict(find_leaks(docs, benchmark).collect())
+
+    assert found == {at: [(item, 1, 1, 1) for item in leaked] for at, (_, leaked) in enumerate(planted)}
+    assert "short items left out for lack of a question or an answer: 2" in caplog.messages
+
+
 def test_odd_rows_stay_with_all_their_columns_and_leaks_go_even_without_an_id(spark):
     item = (None, prose(random.Random(2), 20), None)
     clean, leaking = documents(spark, odd_rows()), documents(spark, [(None, item[1]), (1000, item[1])] * 2)
