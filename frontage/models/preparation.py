@@ -20,6 +20,20 @@ def input_columns(features: Sequence[str]) -> list[str]:
     return [ENCODED_COLUMNS.get(feature, feature) for feature in features]
 
 
+def edges_below(value: Column, edges: Sequence[float]) -> Column:
+    """How many of the sorted ``edges`` are less than the value, found by bisection."""
+    levels = len(edges).bit_length()
+    # Spark orders NaN above every number, so the padding is never counted.
+    padded = [*(f"{edge!r}D" for edge in edges), *["double('NaN')"] * (2**levels - len(edges))]
+    listed = F.expr(f"array({', '.join(padded)})")
+    steps = F.lit([2**level for level in reversed(range(levels))]).cast("array<int>")
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.element_at(listed, below + step) < value, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Names become their position among the training names. Numbers are scaled by the training range,
@@ -70,10 +84,7 @@ class Preparation:
         if name in self.names:
             return F.coalesce(position_in(ENCODED_COLUMNS[name], self.names[name]), F.lit(UNSEEN_CODE))
         scaled = self.ranges[name].unit(F.coalesce(name, F.lit(self.means[name])))
-        if name not in self.edges:
-            return scaled
-        edges = F.expr(f"array({', '.join(f'{edge!r}D' for edge in self.edges[name])})")
-        return F.size(F.filter(edges, lambda edge: edge < scaled))
+        return edges_below(scaled, self.edges[name]) if name in self.edges else scaled
 
     def to_json(self) -> dict[str, Any]:
         return asdict(self)

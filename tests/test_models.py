@@ -14,7 +14,7 @@ from frontage.features.properties import SHARED_FEATURES
 from frontage.functions.labels import LABELS, PROBABILITIES
 from frontage.models import training, tuning
 from frontage.models.classifiers import SAVED_MODEL, BoostedTrees, BoostingSize, Forest, ForestSize
-from frontage.models.preparation import UNSEEN_CODE, Preparation
+from frontage.models.preparation import UNSEEN_CODE, Preparation, edges_below
 from frontage.models.reports import REPORTS, trained_model_reports
 from frontage.operators.rows import literal_table
 from frontage.runtime import concurrently
@@ -201,6 +201,14 @@ def test_binned_numbers_fill_their_bins_equally(spark):
     assert dict(prepared.groupBy("total_aadt").count().collect()) == dict.fromkeys(range(4), 100)
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 5, 31, 32])
+def test_bisection_counts_the_edges_below_a_value(spark, count):
+    edges, values = np.arange(count, dtype=float), [*np.arange(-1, 34, 0.5), -np.inf, np.inf, np.nan]
+    rows = literal_table(spark, [(value,) for value in values], "value double")
+    found = rows.select("value", edges_below(F.col("value"), edges.tolist())).collect()
+    assert [below for _, below in found] == np.searchsorted(edges, [value for value, _ in found]).tolist()
+
+
 def test_held_out_rows_do_not_change_the_model(awkward_data):
     spoiled = awkward_data.rows.withColumns(
         {
