@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frontage.functions import cleaning, measures
 from frontage.functions.labels import success_category
-from frontage.operators.joins import Lookup, join_lookup
+from frontage.operators.joins import Lookup, join_lookup, sparse_join
 from frontage.operators.rows import top_per_key
 from frontage.reviews.lexicon import review_summaries, scored_reviews
 from frontage.runtime import concurrently, stored
@@ -23,11 +23,16 @@ SOURCES = ("competitor_places", "place_reviews", "sentiment_words", "transit_sta
 OWN_COLUMNS = ["competitor_id", "property_id", "business_id", "name", "rating", "user_ratings_total", "census_tract"]
 REVIEW_COLUMNS = ["top_review_sentiment", "low_review_sentiment", "business_age"]
 TRACT_COLUMNS = ["total_population", "median_household_income"]
+FIGURES = [*REVIEW_COLUMNS, "distance_to_station", "total_aadt", *TRACT_COLUMNS]
+# All that the other sources are matched by. Searches around many properties find the same site.
+SITE_COLUMNS = ["business_id", "latitude", "longitude", "census_tract"]
 
 
 def _once_per_property(raw: RawTables, businesses: Lookup) -> DataFrame:
     """The latest search result for each property and business, however many ids the business goes by."""
-    results = join_lookup(raw["competitor_places"], businesses, ["place_id"], "competitor_id")
+    found, aliases = raw["competitor_places"], businesses.rows.where("business_id != place_id")
+    results = sparse_join(found, aliases, ["place_id"], "left", "competitor_id", sample_from=found)
+    results = results.withColumn("business_id", F.coalesce("business_id", "place_id"))
     kept = top_per_key(results, ["property_id", "business_id"], [F.desc("fetched_at"), F.desc("competitor_id")], 1)
     return kept.withColumn("census_tract", cleaning.tract_code()).select(*OWN_COLUMNS, "latitude", "longitude")
 
@@ -38,6 +43,26 @@ def _pooled_reviews(raw: RawTables, businesses: Lookup) -> Lookup:
     return Lookup.of(review_summaries(pooled, "business_id").select("business_id", *REVIEW_COLUMNS))
 
 
+def _site_figures(kept: DataFrame, raw: RawTables, reviews: Lookup, tracts: Lookup) -> Lookup:
+    """The :data:`FIGURES` of each distinct ``site``."""
+    sites = stored(kept.select(*SITE_COLUMNS).distinct().withColumn("site_no", F.monotonically_increasing_id()))
+    nearest = partial(nearest_on_earth, sites, "site_no", k=1)
+    stations, points = concurrently(
+        raw.spark,
+        [
+            lambda: nearest(raw["transit_stations"], ["station_id"]),
+            lambda: nearest(raw["traffic_points"], ["point_id", "back_aadt", "ahead_aadt"]),
+        ],
+    )
+    rows = join_lookup(sites, reviews, ["business_id"], "site_no")
+    return Lookup.of(
+        join_lookup(rows, tracts, ["census_tract"], "site_no", sample_from=sites)
+        .join(stations.selectExpr("site_no", "distance AS distance_to_station"), "site_no", "left")
+        .join(points.selectExpr("site_no", "back_aadt + ahead_aadt AS total_aadt"), "site_no", "left")
+        .select(F.struct(*SITE_COLUMNS).alias("site"), *FIGURES)
+    )
+
+
 def integrated_competitors(star: Star) -> DataFrame:
     """Each business once per property, with what its reviews, its position and its tract say, and its label."""
     raw = star.raw
@@ -51,20 +76,12 @@ def integrated_competitors(star: Star) -> DataFrame:
             lambda: Lookup.of(star["dim_demographics"].select("census_tract", *TRACT_COLUMNS)),
         ],
     )
-    nearest = partial(nearest_on_earth, kept, "competitor_id", k=1)
-    stations, points = concurrently(
-        star.spark,
-        [
-            lambda: nearest(raw["transit_stations"], ["station_id"]),
-            lambda: nearest(raw["traffic_points"], ["point_id", "back_aadt", "ahead_aadt"]),
-        ],
-    )
-    rows = join_lookup(kept, reviews, ["business_id"], "competitor_id")
+    # As one struct, the key also matches where some of its parts are null.
+    keyed = kept.withColumn("site", F.struct(*SITE_COLUMNS)).drop(*SITE_COLUMNS)
     rows = (
-        join_lookup(rows, tracts, ["census_tract"], "competitor_id", sample_from=kept)
-        .join(stations.selectExpr("competitor_id", "distance AS distance_to_station"), "competitor_id", "left")
-        .join(points.selectExpr("competitor_id", "back_aadt + ahead_aadt AS total_aadt"), "competitor_id", "left")
-        .select(*OWN_COLUMNS, *REVIEW_COLUMNS, "distance_to_station", "total_aadt", *TRACT_COLUMNS)
+        join_lookup(keyed, _site_figures(kept, raw, reviews, tracts), ["site"], "competitor_id", sample_from=keyed)
+        .select("*", "site.*")
+        .select(*OWN_COLUMNS, *FIGURES)
     )
     derived = {
         "weighted_rating": measures.weighted_rating(),
