@@ -10,8 +10,8 @@ from frontage.operators.imputation import fill_uniform
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import column_quantiles, quantile
 from frontage.operators.rows import without_repeats
-from frontage.operators.scaling import materialize_with_ranges, with_sorted_codes
-from frontage.runtime import concurrently, stored_with
+from frontage.operators.scaling import column_ranges, with_sorted_codes
+from frontage.runtime import concurrently, stored, stored_with
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 from frontage.warehouse.star import Source, Star, star_of
@@ -108,7 +108,8 @@ def training_table(star: Star) -> DataFrame:
 
 def scaled_features(table: DataFrame) -> DataFrame:
     """The :func:`training_table` with its names as codes and its magnitudes from 0 to 1."""
-    table, ranges = materialize_with_ranges(table, SCALED_COLUMNS)
+    table = stored(table)
+    ranges = column_ranges(table, SCALED_COLUMNS)
     coded = with_sorted_codes(table, ENCODED_COLUMNS, "competitor_id")
     scaled = {name: extent.unit(name) for name, extent in ranges.items()}
     return coded.withColumns(scaled).withColumns(measures.spending_ratios())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frontage.features.competitors import scaled_features, training_table
+from frontage.features.competitors import ENCODED_COLUMNS, SCALED_COLUMNS, scaled_features, training_table
 from frontage.features.properties import SHARED_FEATURES
 from frontage.functions.labels import LABELS, success_code
 from frontage.functions.randomness import SEED, held_out, uniform
@@ -14,7 +14,7 @@ from frontage.operators.neighbours import nearest_join, point_in_group
 from frontage.operators.quantiles import with_ranks
 from frontage.operators.rows import literal_table
 from frontage.operators.scaling import column_ranges
-from frontage.runtime import concurrently, materialize, materialize_with, shuffle_tasks
+from frontage.runtime import concurrently, materialize, shuffle_tasks, stored_with
 from frontage.sources.store import Store
 from frontage.warehouse.star import Source, star_of
 
@@ -31,11 +31,12 @@ def oversample(
     A synthetic row lies at a random ``gap`` on the line from a base to one of that base's five nearest
     rows of the same label. Originals have ``copy_no`` 0. The features must be finite and never null.
     """
-    values = F.array(*features).cast("array<double>").alias("base")
-    originals, before = materialize_with(
-        rows.select(F.col("competitor_id").alias("base_id"), "success_category", values),
+    rows, before = stored_with(
+        rows.select("competitor_id", "success_category", *features),
         **{label: F.count_if(F.col("success_category") == label) for label in LABELS},
     )
+    values = F.array(*features).cast("array<double>").alias("base")
+    originals = rows.select(F.col("competitor_id").alias("base_id"), "success_category", values)
     counts = {label: (count, max(before.values()) if count >= 2 else count) for label, count in before.items()}
 
     balanced = originals.selectExpr("*", "0 AS copy_no", "bigint(NULL) AS neighbour_id", "double(NULL) AS gap")
@@ -89,7 +90,7 @@ def _synthesize(originals: DataFrame, counts: dict[str, tuple[int, int]], width:
     neighbours = originals.selectExpr("base_id AS neighbour_id", "base AS neighbour")
     nearest, neighbours = concurrently(
         originals.sparkSession,
-        [lambda: materialize(_nearest_of_same_label(bases, originals, width)), lambda: Lookup.of(neighbours)],
+        [lambda: materialize(_nearest_of_same_label(bases, originals, width)), lambda: Lookup.of_stored(neighbours)],
     )
     copies = _numbered_copies(bases.join(nearest, "base_id"), max(goal // count for count, goal in counts.values()))
     pick = F.floor(uniform("neighbour", "base_id", "copy_no", seed=seed) * F.size("nearest"))
@@ -112,7 +113,10 @@ def write_balance(store: Store, counts: dict[str, tuple[int, int]]) -> None:
 
 def oversample_minority_labels(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Balance the scaled training rows, and store the label counts before and after."""
-    training = scaled_features(training_table(star_of(spark, source))).where(~held_out("competitor_id"))
+    table = training_table(star_of(spark, source))
+    needed = {"competitor_id", "success_category", *SHARED_FEATURES, *SCALED_COLUMNS, *ENCODED_COLUMNS.values()}
+    table = table.select(*(name for name in table.columns if name in needed))
+    training = scaled_features(table).where(~held_out("competitor_id"))
     density = column_ranges(training, ["population_density"])["population_density"].unit("population_density")
     complete = training.withColumn("population_density", density).fillna(0.0, SHARED_FEATURES)
     balanced, counts = oversample(complete, SHARED_FEATURES)

@@ -66,11 +66,13 @@ class KdTree:
         asker, node = np.arange(len(queries)), np.zeros(len(queries), dtype=int)
         found = [(asker[:0], node[:0])]
         while len(asker):
-            position = queries[asker]
-            under, over = self.low[node] - position, position - self.high[node]
+            under, over = self.low.take(node, axis=0), queries.take(asker, axis=0)
+            under -= over
+            over -= self.high.take(node, axis=0)
             enough = self.size[node] >= k
             np.minimum.at(reach, asker[enough], _length(np.minimum(under, over))[enough])
-            near = _length(np.maximum(np.maximum(under, over), 0)) <= reach[asker] + TIE_MARGIN
+            outside = np.maximum(np.maximum(under, over, out=over), 0, out=over)
+            near = _length(outside) <= reach[asker] + TIE_MARGIN
             asker, node = asker[near], node[near]
             is_leaf = self.child[node] == node
             found.append((asker[is_leaf], node[is_leaf]))
@@ -98,9 +100,13 @@ class KdTree:
         sizes = self.size[leaf]
         slots = np.repeat(self.start[leaf] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         asker, point = np.repeat(asker, sizes), self.order[slots]
-        distance = _length(points[point] - queries[asker])
+        offsets = points.take(point, axis=0)
+        offsets -= queries.take(asker, axis=0)
+        distance = _length(offsets)
         close = np.flatnonzero(distance <= reach[asker] + TIE_MARGIN)
-        close = close[np.lexsort((distance[close], asker[close]))]
+        close = close[np.argsort(distance[close])]
+        # NumPy sorts 16-bit integers in linear time, which makes two sorts several times faster than one by both keys.
+        close = close[np.argsort(asker[close].astype(np.min_scalar_type(len(queries))), kind="stable")]
         asker, point, distance = asker[close], point[close], distance[close]
         is_kth = np.arange(len(asker)) - np.searchsorted(asker, asker) == k - 1
         np.minimum.at(reach, asker[is_kth], distance[is_kth])

@@ -11,6 +11,7 @@ from frontage.models.oversampling import NEIGHBOURS, oversample, oversample_mino
 from frontage.operators.rows import literal_table
 from frontage.runtime import ROWS_PER_TASK, TILE_POINTS
 from tests.comparison import by_key, defined
+from tests.test_query_plans import plan
 
 FEATURES = ["a", "b", "c"]
 KEY = ["base_id", "copy_no"]
@@ -72,3 +73,10 @@ def test_the_sample_is_balanced_from_its_scaled_training_rows_alone(spark, sampl
     assert balanced["success_category"].value_counts().nunique() == 1
     assert balanced["gap"].mean() == pytest.approx(0.5, abs=0.02)
     assert_interpolated(balanced, list(SHARED_FEATURES))
+
+
+def test_a_pass_over_the_originals_reads_only_the_labels_and_columns_that_it_needs(spark):
+    balanced, _ = oversample(labelled_rows(spark, (4, 4, 4)), FEATURES)
+    described = plan(balanced.where("success_category = 'Potential'").select("base_id"))
+    assert "EqualTo(success_category,Potential)" in described
+    assert "ReadSchema: struct<competitor_id:bigint,success_category:string>" in described
