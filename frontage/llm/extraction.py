@@ -8,12 +8,13 @@ the runs that remain are narrowed to the article by the page's own markup.
 
 A host that is too large for one task is dealt into shards. They count the same substrings by their 64-bit hashes, and
 every count is summed over the whole host before a threshold is applied, so the texts do not depend on the shards.
+Most substrings are on one page only. Short fingerprints are summed first to rule those out, so their hashes stay put.
 """
 
 from collections import Counter
 from collections.abc import Generator, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, batched
 from typing import Self
 
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 
 from frontage.llm.batches import Batches, on_batches, slices, whole_text
 from frontage.llm.html_blocks import CONTAINERS, HEADINGS, Element, Page
-from frontage.llm.ragged import Ragged, bounds_of, ranges
+from frontage.llm.ragged import Ragged, bounds_of, ranges, run_starts
 from frontage.llm.suffix_array import Repeats
 from frontage.llm.tallies import SENT, Tally, host_totals
-from frontage.llm.words import ngrams, windows, words
+from frontage.llm.words import mix, windows, words
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.rows import on_all_cores, stacked, top_per_key
 from frontage.runtime import ship_library, shuffle_tasks
@@ -36,8 +37,11 @@ from frontage.runtime import ship_library, shuffle_tasks
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 UNIQUE, IN_TEMPLATE_SLOT, SITE_WIDE = 0, 1, 2
-# What a host's shards sum, in this order. Each sum needs the totals of those before it.
+# What is summed over a host, in this order. Each sum needs the totals of those before it.
 SUMS = ("pages", "originals", "slots")
+SHARD_SUMS = ("fingerprints", *SUMS)
+# A substring's fingerprint is the least hash of this many overlapping parts, so its neighbours often have the same.
+FINGERPRINT_PARTS = 3
 # The key under which all of a host's original pages are counted.
 EVERY_PAGE = np.uint64(2**64 - 1)
 
@@ -119,10 +123,10 @@ def _extract_judged(batches: Batches) -> Batches:
 def _verdicts_across_shards(rows: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``digest`` of each distinct page and its ``verdicts``, a byte for each block.
 
-    The pages' blocks are shuffled once, and every sum reads that shuffle again.
+    The pages' blocks are shuffled once, compressed, and every sum reads that shuffle again.
     """
     keys, tasks = ["host", "shard"], shuffle_tasks(rows.sparkSession)
-    parsed_as = "host string, shards long, digest binary, slots array<long>, texts array<string>"
+    parsed_as = "host string, shards long, digest binary, slots array<long>, texts binary, text_bytes long"
     parsed = on_batches(rows.select("host", "shards", "digest", "html"), _parse_distinct, parsed_as)
     dealt = parsed.withColumn("shard", F.pmod(F.xxhash64("digest"), "shards")).repartition(tasks, *keys)
     pages = top_per_key(dealt, [*keys, "digest"], ["digest"], 1)
@@ -131,18 +135,20 @@ def _verdicts_across_shards(rows: DataFrame, settings: TemplateSettings) -> Data
         return _advance_shard(shard, [], settings)
 
     def advanced(sums: list[DataFrame], returns: str) -> DataFrame:
-        names = SUMS[: len(sums)]
+        names = SHARD_SUMS[: len(sums)]
 
         def advance(shard: pa.Table, totals: pa.Table) -> pa.Table:
             return _advance_shard(shard, [totals.filter(pc.field("sum") == name) for name in names], settings)
 
-        totals = stacked(of_sum.withColumn("sum", F.lit(name)) for name, of_sum in zip(names, sums))
+        # Each sum returns by a shuffle of its own, which later passes read again without repeating the sum.
+        named = (of_sum.withColumn("sum", F.lit(name)) for name, of_sum in zip(names, sums))
+        totals = stacked(of_sum.repartition(tasks, *keys) for of_sum in named)
         # Both sides stem from the same pages, and Spark tells them apart only if one has columns of its own.
         shards = pages.toDF(*pages.columns).groupBy(*keys)
-        return shards.cogroup(totals.repartition(tasks, *keys).groupBy(*keys)).applyInArrow(advance, returns)
+        return shards.cogroup(totals.groupBy(*keys)).applyInArrow(advance, returns)
 
     sums = [host_totals(pages.groupBy(*keys).applyInArrow(begin, SENT))]
-    while len(sums) < len(SUMS):
+    while len(sums) < len(SHARD_SUMS):
         sums.append(host_totals(advanced(sums, SENT)))
     return advanced(sums, "digest binary, verdicts binary")
 
@@ -156,25 +162,41 @@ def _parse_distinct(batches: Batches) -> Batches:
             if new := {digest: at for at, digest in digests if digest not in seen}:
                 seen.update(new)
                 some = batch.take(list(new.values()))
-                blocks = _block_columns([Page(source) for source in some["html"].to_pylist()])
+                blocks = _packed_blocks([Page(source) for source in some["html"].to_pylist()])
                 yield pa.record_batch({name: some[name] for name in ("host", "shards", "digest")} | blocks)
 
 
+def _packed_blocks(pages: list[Page]) -> dict[str, pa.Array]:
+    """Each page's ``slots``, and its ``texts`` as compressed lines. No block holds a line break."""
+    lines = ["".join(f"{block.text}\n" for block in page.blocks).encode() for page in pages]
+    return {
+        "slots": _slots(pages).to_arrow(),
+        "texts": pa.array([pa.compress(of_page, "zstd", asbytes=True) for of_page in lines], pa.binary()),
+        "text_bytes": pa.array(map(len, lines), pa.int64()),
+    }
+
+
+def _unpacked_texts(pages: pa.Table) -> list[bytes]:
+    packed = zip(pages["texts"].to_pylist(), pages["text_bytes"].to_pylist())
+    return b"".join(pa.decompress(texts, size, "zstd", asbytes=True) for texts, size in packed).split(b"\n")[:-1]
+
+
 def _advance_shard(pages: pa.Table, sums: list[pa.Table], settings: TemplateSettings) -> pa.Table:
     """Given the totals of the ``sums`` so far, a shard's counts for the next one, or its verdicts after the last."""
-    stream = _Stream.of(pages["slots"], pages["texts"], settings.repeat_tokens)
-    judging = _judge(stream, stream.possible_repeats(settings.repeat_tokens), settings)
+    host, shard, shards = (pages[name][0].as_py() for name in ("host", "shard", "shards"))
+    stream = _Stream.of(Ragged.of_arrow(pages["slots"]), _unpacked_texts(pages), settings.repeat_tokens)
+    judging = _judge_shard(stream, shards, settings)
     outcome = next(judging)
     for returned in sums:
         outcome = judging.send(outcome.totals(returned))
     if isinstance(outcome, Tally):
-        return outcome.sent(*(pages[name][0].as_py() for name in ("host", "shard", "shards")))
+        return outcome.sent(host, shard, shards)
     return pa.table({"digest": pages["digest"], "verdicts": outcome.to_binary()})
 
 
 def template_verdicts(pages: list[Page], settings: TemplateSettings) -> list[list[int]]:
     """For each block of each of a host's distinct pages: ``UNIQUE``, ``IN_TEMPLATE_SLOT`` or ``SITE_WIDE``."""
-    stream = _Stream.of(**_block_columns(pages), repeat_tokens=settings.repeat_tokens)
+    stream = _Stream.of(_slots(pages), [block.text for page in pages for block in page.blocks], settings.repeat_tokens)
     judging = _judge(stream, Repeats.among(stream.by_page, settings.repeat_tokens), settings)
     outcome = next(judging)
     for _ in SUMS:
@@ -182,11 +204,8 @@ def template_verdicts(pages: list[Page], settings: TemplateSettings) -> list[lis
     return [of_page.tolist() for of_page in outcome]
 
 
-def _block_columns(pages: list[Page]) -> dict[str, pa.Array]:
-    return {
-        "slots": pa.array([[block.element.slot for block in page.blocks] for page in pages], pa.list_(pa.int64())),
-        "texts": pa.array([[block.text for block in page.blocks] for page in pages], pa.list_(pa.string())),
-    }
+def _slots(pages: list[Page]) -> Ragged:
+    return Ragged.of_lists([[block.element.slot for block in page.blocks] for page in pages], np.int64)
 
 
 @dataclass(frozen=True)
@@ -198,21 +217,41 @@ class _Stream:
     slots: Ragged
 
     @classmethod
-    def of(cls, slots: pa.Array | pa.ChunkedArray, texts: pa.Array | pa.ChunkedArray, repeat_tokens: int) -> Self:
-        slots = Ragged.of_arrow(slots)
-        block_words = words(pa.array(pc.list_flatten(texts).to_pylist(), pa.string()))
+    def of(cls, slots: Ragged, texts: list[str] | list[bytes], repeat_tokens: int) -> Self:
+        block_words = words(pa.array(texts, pa.string()))
         # A block's words stand between tokens for its markup, enough of them that even a short block is a long repeat.
         sizes = np.maximum(block_words.lengths + 2, repeat_tokens)
         by_block = Ragged(np.repeat(slots.values.view(np.uint64), sizes), bounds_of(sizes))
         by_block.values[ranges(by_block.bounds[:-1] + 1, block_words.lengths)] = block_words.values
         return cls(by_block, Ragged(by_block.values, by_block.bounds[slots.bounds]), slots)
 
-    def possible_repeats(self, length: int) -> Repeats:
-        """All substrings of ``length`` tokens, since one that is alone in this shard may recur in another."""
-        hashes = ngrams(self.by_page, length)
-        starts = ranges(self.by_page.bounds[:-1], hashes.lengths)
-        _, substrings = np.unique(hashes.values, return_inverse=True)
-        return Repeats(length, len(self.by_page.values), starts, substrings, hashes.rows())
+    def fingerprints(self, length: int, bits: int) -> tuple[Ragged, np.ndarray]:
+        """Where each page's substrings of ``length`` tokens start, and for each the leading ``bits`` of a hash."""
+        counts = np.maximum(self.by_page.lengths - length + 1, 0)
+        starts = Ragged(ranges(self.by_page.bounds[:-1], counts), bounds_of(counts))
+        parts = min(FINGERPRINT_PARTS, length)
+        hashes = windows(self.by_page.values, length - parts + 1)
+        least = reduce(np.minimum, (hashes[part:][starts.values] for part in range(parts)))
+        return starts, mix(least) & np.uint64(2**64 - 2 ** (64 - bits))
+
+
+def _judge_shard(
+    stream: _Stream, shards: int, settings: TemplateSettings
+) -> Generator[Tally | Ragged, np.ndarray, None]:
+    """:func:`_judge` for one of a host's ``shards``, after one more sum that tells which substrings may recur.
+
+    Equal substrings have equal fingerprints, so none is missed. One that passes by chance is counted by its full hash.
+    """
+    length, tokens = settings.repeat_tokens, stream.by_page.values
+    starts, fingerprints = stream.fingerprints(length, (2 * shards * settings.shard_bytes).bit_length())
+    pages = starts.rows()
+    opens_run = run_starts(fingerprints) | run_starts(pages)
+    keys, key, runs = np.unique(fingerprints[opens_run], return_inverse=True, return_counts=True)
+    may_recur = ((yield Tally(keys, runs)) >= 2)[key][np.cumsum(opens_run) - 1]
+
+    starts = starts.values[may_recur]
+    _, substrings = np.unique(windows(tokens, length)[starts], return_inverse=True)
+    yield from _judge(stream, Repeats(length, len(tokens), starts, substrings, pages[may_recur]), settings)
 
 
 def _judge(

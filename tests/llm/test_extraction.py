@@ -3,12 +3,16 @@
 import html
 import random
 import re
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from frontage.llm import extraction, tallies
 from frontage.llm.extraction import UNIQUE, TemplateSettings, extract_main_text, main_text, template_verdicts
 from frontage.llm.html_blocks import Page
 from frontage.llm.queries import page_texts, table
@@ -140,6 +144,22 @@ def test_shards_change_no_text_of_a_host_with_rare_boxes_copies_and_odd_pages(sp
     assert {url for _, url, text in found if box in text} == {"no host 68", "no host 69", "no host 70"}
 
 
+def test_shards_send_little_more_than_a_byte_for_each_word_of_unique_prose():
+    draw, shards = random.Random(16), []
+    for shard in range(4):
+        pages = [Page(f"<p>{' '.join(f'w{draw.randrange(5000)}' for _ in range(1000))}") for _ in range(25)]
+        keys = {"host": ["a.example"] * 25, "shard": [shard] * 25, "shards": [4] * 25}
+        shards.append(pa.table(keys | extraction._packed_blocks(pages)))
+    advance = partial(extraction._advance_shard, settings=TemplateSettings(shard_bytes=150_000))
+
+    fingerprints = pa.concat_tables(advance(shard, []) for shard in shards)
+    totals = tallies._sum_range(fingerprints)
+    answered = [totals.filter(pc.field("shard") == shard) for shard in range(4)]
+    hashes = pa.concat_tables(advance(shard, [of_shard]) for shard, of_shard in zip(shards, answered))
+
+    assert fingerprints.nbytes + hashes.nbytes < 1.5 * 100_000
+
+
 def test_every_odd_page_gets_its_row(spark):
     long = prose(random.Random(13), 200_000)
     rows = [(1, "http://a.example/", None), (2, None, "<p>x"), (None, "no url", ""), (3, "//b.example", f"<p>{long}")]
