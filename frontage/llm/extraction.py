@@ -9,11 +9,12 @@ the runs that remain are narrowed to the article by the page's own markup.
 A host that is too large for one task is dealt into shards. They count the same substrings by their 64-bit hashes, and
 every count is summed over the whole host before a threshold is applied, so the texts do not depend on the shards.
 Most substrings are on one page only. Short fingerprints are summed first to rule those out, so their hashes stay put.
+With its counts a shard sends a short memo of what it has found, so that the next pass need not start over.
 """
 
 from collections import Counter
 from collections.abc import Generator, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import accumulate, batched
 from typing import Self
@@ -28,8 +29,8 @@ from frontage.llm.batches import Batches, on_batches, slices, whole_text
 from frontage.llm.html_blocks import CONTAINERS, HEADINGS, Element, Page
 from frontage.llm.ragged import Ragged, bounds_of, ranges, run_starts
 from frontage.llm.suffix_array import Repeats
-from frontage.llm.tallies import SENT, Tally, host_totals
-from frontage.llm.words import mix, windows, words
+from frontage.llm.tallies import SENT, Tally, host_totals, memo_of, totals_of
+from frontage.llm.words import mix, plain_lines, windows, windows_at, words, words_of_lines
 from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.rows import on_all_cores, stacked, top_per_key
 from frontage.runtime import ship_library, shuffle_tasks
@@ -39,7 +40,13 @@ EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.str
 UNIQUE, IN_TEMPLATE_SLOT, SITE_WIDE = 0, 1, 2
 # What is summed over a host, in this order. Each sum needs the totals of those before it.
 SUMS = ("pages", "originals", "slots")
-SHARD_SUMS = ("fingerprints", *SUMS)
+# Each sum over shards -> the sums that the pass after it reads. Memos stand in for the earlier ones.
+SHARD_SUMS = {
+    "fingerprints": ["fingerprints"],
+    "pages": ["pages"],
+    "originals": ["pages", "originals"],
+    "slots": ["slots"],
+}
 # A substring's fingerprint is the least hash of this many overlapping parts, so its neighbours often have the same.
 FINGERPRINT_PARTS = 3
 # The key under which all of a host's original pages are counted.
@@ -132,16 +139,18 @@ def _verdicts_across_shards(rows: DataFrame, settings: TemplateSettings) -> Data
     pages = top_per_key(dealt, [*keys, "digest"], ["digest"], 1)
 
     def begin(shard: pa.Table) -> pa.Table:
-        return _advance_shard(shard, [], settings)
+        return _advance_shard(shard.sort_by("digest"), [], settings)
 
     def advanced(sums: list[DataFrame], returns: str) -> DataFrame:
-        names = SHARD_SUMS[: len(sums)]
+        by_name = dict(zip(SHARD_SUMS, sums))
+        names = list(by_name)
 
         def advance(shard: pa.Table, totals: pa.Table) -> pa.Table:
-            return _advance_shard(shard, [totals.filter(pc.field("sum") == name) for name in names], settings)
+            returned = [totals.filter(pc.equal(totals["sum"], name)) for name in names]
+            return _advance_shard(shard.sort_by("digest"), returned, settings)
 
         # Each sum returns by a shuffle of its own, which later passes read again without repeating the sum.
-        named = (of_sum.withColumn("sum", F.lit(name)) for name, of_sum in zip(names, sums))
+        named = (by_name[name].withColumn("sum", F.lit(name)) for name in SHARD_SUMS[names[-1]])
         totals = stacked(of_sum.repartition(tasks, *keys) for of_sum in named)
         # Both sides stem from the same pages, and Spark tells them apart only if one has columns of its own.
         shards = pages.toDF(*pages.columns).groupBy(*keys)
@@ -167,8 +176,9 @@ def _parse_distinct(batches: Batches) -> Batches:
 
 
 def _packed_blocks(pages: list[Page]) -> dict[str, pa.Array]:
-    """Each page's ``slots``, and its ``texts`` as compressed lines. No block holds a line break."""
-    lines = ["".join(f"{block.text}\n" for block in page.blocks).encode() for page in pages]
+    """Each page's ``slots``, and the words of its ``texts`` as compressed lines. No block holds a line break."""
+    texts = ["".join([f"{block.text}\n" for block in page.blocks]) for page in pages]
+    lines = plain_lines(pa.array(texts, pa.string()))
     return {
         "slots": _slots(pages).to_arrow(),
         "texts": pa.array([pa.compress(of_page, "zstd", asbytes=True) for of_page in lines], pa.binary()),
@@ -176,27 +186,30 @@ def _packed_blocks(pages: list[Page]) -> dict[str, pa.Array]:
     }
 
 
-def _unpacked_texts(pages: pa.Table) -> list[bytes]:
-    packed = zip(pages["texts"].to_pylist(), pages["text_bytes"].to_pylist())
-    return b"".join(pa.decompress(texts, size, "zstd", asbytes=True) for texts, size in packed).split(b"\n")[:-1]
+def _unpacked_words(pages: pa.Table) -> Ragged:
+    codec, packed = pa.Codec("zstd"), zip(pages["texts"].to_pylist(), pages["text_bytes"].to_pylist())
+    return words_of_lines(b"".join([codec.decompress(texts, size, asbytes=True) for texts, size in packed]))
 
 
 def _advance_shard(pages: pa.Table, sums: list[pa.Table], settings: TemplateSettings) -> pa.Table:
-    """Given the totals of the ``sums`` so far, a shard's counts for the next one, or its verdicts after the last."""
+    """Given the totals of the ``sums`` so far, a shard's counts for the next one, or its verdicts after the last.
+
+    Memos go by position, so every pass must get the pages in the same order.
+    """
     host, shard, shards = (pages[name][0].as_py() for name in ("host", "shard", "shards"))
-    stream = _Stream.of(Ragged.of_arrow(pages["slots"]), _unpacked_texts(pages), settings.repeat_tokens)
-    judging = _judge_shard(stream, shards, settings)
-    outcome = next(judging)
-    for returned in sums:
-        outcome = judging.send(outcome.totals(returned))
-    if isinstance(outcome, Tally):
-        return outcome.sent(host, shard, shards)
-    return pa.table({"digest": pages["digest"], "verdicts": outcome.to_binary()})
+    slots, returned = Ragged.of_arrow(pages["slots"]), dict(zip(SHARD_SUMS, sums))
+    if "slots" in returned:
+        slot_totals = totals_of(_slot_keys(slots)[0], returned["slots"])
+        verdicts = _confirmed(memo_of(returned["slots"]), slots, slot_totals, settings)
+        return pa.table({"digest": pages["digest"], "verdicts": verdicts.to_binary()})
+    stream = _Stream.of(slots, _unpacked_words(pages), settings.repeat_tokens)
+    return _next_tally(stream, shards, returned, settings).sent(host, shard, shards)
 
 
 def template_verdicts(pages: list[Page], settings: TemplateSettings) -> list[list[int]]:
     """For each block of each of a host's distinct pages: ``UNIQUE``, ``IN_TEMPLATE_SLOT`` or ``SITE_WIDE``."""
-    stream = _Stream.of(_slots(pages), [block.text for page in pages for block in page.blocks], settings.repeat_tokens)
+    texts = pa.array([block.text for page in pages for block in page.blocks], pa.string())
+    stream = _Stream.of(_slots(pages), words(texts), settings.repeat_tokens)
     judging = _judge(stream, Repeats.among(stream.by_page, settings.repeat_tokens), settings)
     outcome = next(judging)
     for _ in SUMS:
@@ -217,8 +230,7 @@ class _Stream:
     slots: Ragged
 
     @classmethod
-    def of(cls, slots: Ragged, texts: list[str] | list[bytes], repeat_tokens: int) -> Self:
-        block_words = words(pa.array(texts, pa.string()))
+    def of(cls, slots: Ragged, block_words: Ragged, repeat_tokens: int) -> Self:
         # A block's words stand between tokens for its markup, enough of them that even a short block is a long repeat.
         sizes = np.maximum(block_words.lengths + 2, repeat_tokens)
         by_block = Ragged(np.repeat(slots.values.view(np.uint64), sizes), bounds_of(sizes))
@@ -226,32 +238,46 @@ class _Stream:
         return cls(by_block, Ragged(by_block.values, by_block.bounds[slots.bounds]), slots)
 
     def fingerprints(self, length: int, bits: int) -> tuple[Ragged, np.ndarray]:
-        """Where each page's substrings of ``length`` tokens start, and for each the leading ``bits`` of a hash."""
+        """The starts of substrings of ``length`` tokens, in runs on one page that share a fingerprint of ``bits``."""
         counts = np.maximum(self.by_page.lengths - length + 1, 0)
-        starts = Ragged(ranges(self.by_page.bounds[:-1], counts), bounds_of(counts))
+        starts = ranges(self.by_page.bounds[:-1], counts)
         parts = min(FINGERPRINT_PARTS, length)
         hashes = windows(self.by_page.values, length - parts + 1)
-        least = reduce(np.minimum, (hashes[part:][starts.values] for part in range(parts)))
-        return starts, mix(least) & np.uint64(2**64 - 2 ** (64 - bits))
+        whole = max(len(hashes) - parts + 1, 0)
+        least = reduce(np.minimum, (hashes[part : part + whole] for part in range(parts)))[starts]
+        is_bound = np.append(run_starts(least), True)
+        is_bound[bounds_of(counts)] = True
+        bounds = np.flatnonzero(is_bound)
+        return Ragged(starts, bounds), mix(least[bounds[:-1]]) & np.uint64(2**64 - 2 ** (64 - bits))
 
+    def repeats_at(self, starts: np.ndarray, length: int) -> Repeats:
+        """The substrings that begin at ``starts``, told apart by their hashes."""
+        _, substrings = np.unique(windows_at(self.by_page.values, length, starts), return_inverse=True)
+        pages = Ragged(starts, np.searchsorted(starts, self.by_page.bounds)).rows()
+        return Repeats(length, len(self.by_page.values), starts, substrings, pages)
 
-def _judge_shard(
-    stream: _Stream, shards: int, settings: TemplateSettings
-) -> Generator[Tally | Ragged, np.ndarray, None]:
+
+def _next_tally(stream: _Stream, shards: int, returned: dict[str, pa.Table], settings: TemplateSettings) -> Tally:
     """:func:`_judge` for one of a host's ``shards``, after one more sum that tells which substrings may recur.
 
     Equal substrings have equal fingerprints, so none is missed. One that passes by chance is counted by its full hash.
     """
-    length, tokens = settings.repeat_tokens, stream.by_page.values
-    starts, fingerprints = stream.fingerprints(length, (2 * shards * settings.shard_bytes).bit_length())
-    pages = starts.rows()
-    opens_run = run_starts(fingerprints) | run_starts(pages)
-    keys, key, runs = np.unique(fingerprints[opens_run], return_inverse=True, return_counts=True)
-    may_recur = ((yield Tally(keys, runs)) >= 2)[key][np.cumsum(opens_run) - 1]
+    if "pages" in returned:
+        starts = np.cumsum(memo_of(returned["pages"]))
+    else:
+        bits = (2 * shards * settings.shard_bytes).bit_length()
+        runs, fingerprints = stream.fingerprints(settings.repeat_tokens, bits)
+        if not returned:
+            return Tally(*np.unique(fingerprints, return_counts=True))
+        keys, key = np.unique(fingerprints, return_inverse=True)
+        may_recur = (totals_of(keys, returned["fingerprints"]) >= 2)[key]
+        starts = runs.values[np.repeat(may_recur, runs.lengths)]
 
-    starts = starts.values[may_recur]
-    _, substrings = np.unique(windows(tokens, length)[starts], return_inverse=True)
-    yield from _judge(stream, Repeats(length, len(tokens), starts, substrings, pages[may_recur]), settings)
+    judging = _judge(stream, stream.repeats_at(starts, settings.repeat_tokens), settings)
+    tally = replace(next(judging), memo=np.diff(starts, prepend=0))
+    for name in SUMS[: len(returned) - 1]:
+        tally = judging.send(totals_of(tally.keys, returned[name]))
+    return tally
 
 
 def _judge(
@@ -260,28 +286,42 @@ def _judge(
     """Yield these pages' counts for each of ``SUMS`` and be sent the host's totals. Then yield each page's verdicts."""
     counts = repeats.page_counts(np.ones(len(stream.by_page), bool))
     keys = np.empty(len(counts), np.uint64)
-    keys[repeats.substrings] = windows(stream.by_page.values, repeats.length)[repeats.starts]
+    keys[repeats.substrings] = windows_at(stream.by_page.values, repeats.length, repeats.starts)
     is_shared = (yield Tally(keys, counts)) >= 2
 
-    on_one_page = ~repeats.cover(is_shared[repeats.substrings])
-    is_original = stream.by_page.sums(on_one_page) >= settings.own_words
+    shared_tokens = repeats.covered_between(stream.by_page.bounds, is_shared[repeats.substrings])
+    is_original = stream.by_page.lengths - shared_tokens >= settings.own_words
     spread = repeats.page_counts(is_original)
     totals = yield Tally(np.append(keys[is_shared], EVERY_PAGE), np.append(spread[is_shared], is_original.sum()))
     spread[is_shared], originals = totals[:-1], totals[-1]
 
-    sizes = stream.by_block.lengths
+    blocks, sizes = stream.by_block.bounds, stream.by_block.lengths
     is_repeated, is_site_wide = (
-        stream.by_block.sums(repeats.cover((spread >= least)[repeats.substrings])) >= settings.block_share * sizes
+        repeats.covered_between(blocks, (spread >= least)[repeats.substrings]) >= settings.block_share * sizes
         for least in (2, max(settings.site_pages, settings.site_share * originals))
     )
-    slots, slot = np.unique(stream.slots.values.view(np.uint64), return_inverse=True)
-    # A slot's repeated tokens are counted under its hash, and all its tokens under the complement.
+    suspicions = np.select([is_site_wide, is_repeated], [SITE_WIDE, IN_TEMPLATE_SLOT], UNIQUE)
+    slot_keys, slot = _slot_keys(stream.slots)
     tokens = np.append(np.bincount(slot, sizes * is_repeated), np.bincount(slot, sizes))
-    repeated_tokens, all_tokens = np.split((yield Tally(np.append(slots, ~slots), tokens)), 2)
+    slot_totals = yield Tally(slot_keys, tokens, suspicions)
+    yield _confirmed(suspicions, stream.slots, slot_totals, settings)
+
+
+def _slot_keys(slots: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the distinct slots, and each block's position among those slots.
+
+    A slot's repeated tokens are counted under its hash, and all its tokens under the complement.
+    """
+    hashes, slot = np.unique(slots.values.view(np.uint64), return_inverse=True)
+    return np.append(hashes, ~hashes), slot
+
 
-    is_template_slot = repeated_tokens >= settings.slot_share * all_tokens
-    verdicts = np.select([is_site_wide, is_repeated & is_template_slot[slot]], [SITE_WIDE, IN_TEMPLATE_SLOT], UNIQUE)
-    yield Ragged(verdicts.astype(np.uint8), stream.slots.bounds)
+def _confirmed(suspicions: np.ndarray, slots: Ragged, slot_totals: np.ndarray, settings: TemplateSettings) -> Ragged:
+    """Each page's verdicts. A repeated block is ``IN_TEMPLATE_SLOT`` only if its slot is mostly repeats."""
+    repeated_tokens, all_tokens = np.split(slot_totals, 2)
+    in_template_slot = (repeated_tokens >= settings.slot_share * all_tokens)[_slot_keys(slots)[1]]
+    verdicts = np.where(in_template_slot | (suspicions == SITE_WIDE), suspicions, UNIQUE)
+    return Ragged(verdicts.astype(np.uint8), slots.bounds)
 
 
 def main_text(page: Page, verdicts: list[int]) -> str:

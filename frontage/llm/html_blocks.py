@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
@@ -69,7 +69,7 @@ class Page:
     def __init__(self, source: str):
         self.blocks: list[Block] = []
         self.elements = [Element("body", None, 0, False, False, 0)]
-        self._current, self._open = self.elements[0], Counter()
+        self._current, self._open = self.elements[0], defaultdict(int)
         self._pieces, self._linked, self._in_link, self._muted = [], 0, False, []
         parts = MARKUP.split(source)
         self._text(parts[0])
@@ -85,8 +85,9 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(html.unescape(text))
-            self._linked += len(self._pieces[-1].strip()) if self._in_link else 0
+            self._pieces.append(html.unescape(text) if "&" in text else text)
+            if self._in_link:
+                self._linked += len(self._pieces[-1].strip())
 
     def _inline_tag(self, tag: str, is_end: str, attributes: str) -> None:
         if tag == "a":

@@ -5,7 +5,7 @@ from typing import Self
 
 import numpy as np
 
-from frontage.llm.ragged import Ragged, covered, distinct, run_starts
+from frontage.llm.ragged import Ragged, bounds_of, covered, distinct, run_starts
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -63,3 +63,11 @@ class Repeats:
     def cover(self, occurrences: np.ndarray) -> np.ndarray:
         """Which tokens lie in one of the marked occurrences."""
         return covered(self.starts[occurrences], self.length, self.tokens)
+
+    def covered_between(self, bounds: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """How many tokens of the :meth:`cover` lie between each two ``bounds``, without a pass over all tokens."""
+        starts = np.sort(np.append(-self.length, self.starts[occurrences]))
+        # An occurrence counts up to where the next begins, so no token counts twice.
+        widths = np.minimum(np.diff(starts, append=self.tokens), self.length)
+        last = np.searchsorted(starts, bounds) - 1
+        return np.diff(bounds_of(widths)[last] + np.minimum(bounds - starts[last], widths[last]))

@@ -2,13 +2,15 @@
 
 A shard sends its sorted keys in ranges, and one task sums one range of one host. A larger host has more ranges, so
 no task grows with it. Totals return in the order in which the keys were sent, so the keys travel only once.
+A shard may add a memo of what it has worked out so far. That is a range of its own, below 0, and returns as it is.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from frontage.llm.ragged import Ragged, bounds_of, run_starts
@@ -21,34 +23,45 @@ SHARDS_PER_RANGE = 4
 
 @dataclass(frozen=True)
 class Tally:
-    """One shard's ``counts`` of ``keys``, which are unsigned 64-bit hashes."""
+    """One shard's ``counts`` of ``keys``, which are unsigned 64-bit hashes, and its ``memo`` of natural numbers."""
 
     keys: np.ndarray
     counts: np.ndarray
+    memo: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def sent(self, host: str, shard: int, shards: int) -> pa.Table:
         """The rows for :func:`host_totals`, from one of a host's ``shards``."""
         order = np.argsort(self.keys, kind="stable")
         keys, counts = self.keys[order], self.counts[order]
         key_ranges = ((keys >> 32) * (shards // SHARDS_PER_RANGE + 1) >> 32).view(np.int64)
-        starts = np.flatnonzero(run_starts(key_ranges))
-        parts = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
+        rows = [
+            (key_ranges[start], end - start, np.diff(keys[start:end], prepend=np.uint64(0)), counts[start:end])
+            for start, end in pairwise([*np.flatnonzero(run_starts(key_ranges)), len(keys)])
+        ]
+        key_ranges, sizes, key_gaps, counts = zip(*rows, (-1 - shard, len(self.memo), keys[:0], self.memo))
         return pa.table(
             {
-                "host": pa.repeat(host, len(parts)),
-                "shard": pa.repeat(shard, len(parts)),
-                "key_range": key_ranges[starts],
-                "size": np.diff(starts, append=len(keys)),
-                "key_gaps": pa.array([_packed(np.diff(keys[at], prepend=np.uint64(0))) for at in parts], pa.binary()),
-                "counts": pa.array([_packed(counts[at]) for at in parts], pa.binary()),
+                "host": pa.repeat(host, len(sizes)),
+                "shard": pa.repeat(shard, len(sizes)),
+                "key_range": pa.array(key_ranges, pa.int64()),
+                "size": pa.array(sizes, pa.int64()),
+                "key_gaps": pa.array(map(_packed, key_gaps), pa.binary()),
+                "counts": pa.array(map(_packed, counts), pa.binary()),
             }
         )
 
-    def totals(self, returned: pa.Table) -> np.ndarray:
-        """The host's total for each key, given this shard's rows of :func:`host_totals`."""
-        totals = np.empty(len(self.keys), np.int64)
-        totals[np.argsort(self.keys, kind="stable")] = _unpacked(returned.sort_by("key_range"), "totals")
-        return totals
+
+def totals_of(keys: np.ndarray, returned: pa.Table) -> np.ndarray:
+    """The host's total for each of the keys that a shard sent, given its rows of :func:`host_totals`."""
+    summed = returned.filter(pc.greater_equal(returned["key_range"], 0)).sort_by("key_range")
+    totals = np.empty(len(keys), np.int64)
+    totals[np.argsort(keys, kind="stable")] = _unpacked(summed, "totals")
+    return totals
+
+
+def memo_of(returned: pa.Table) -> np.ndarray:
+    """The memo that a shard sent, given its rows of :func:`host_totals`."""
+    return _unpacked(returned.filter(pc.less(returned["key_range"], 0)), "totals").view(np.int64)
 
 
 def host_totals(sent: DataFrame) -> DataFrame:
@@ -58,23 +71,35 @@ def host_totals(sent: DataFrame) -> DataFrame:
 
 
 def _sum_range(sent: pa.Table) -> pa.Table:
+    senders = sent.select(["host", "shard", "key_range", "size"])
+    memos = pc.less(sent["key_range"], 0)
+    answers = [senders.append_column("totals", sent["counts"]).filter(memos)]
+    if len(tallied := sent.filter(pc.invert(memos))):
+        answers.append(tallied.select(senders.column_names).append_column("totals", _totals(tallied)))
+    return pa.concat_tables(answers).combine_chunks()
+
+
+def _totals(sent: pa.Table) -> pa.Array:
     sizes = sent["size"].to_numpy()
     bounds = bounds_of(sizes)
     running = np.cumsum(np.append(np.uint64(0), _unpacked(sent, "key_gaps")))
     _, key = np.unique(running[1:] - np.repeat(running[bounds[:-1]], sizes), return_inverse=True)
     totals = Ragged(np.bincount(key, _unpacked(sent, "counts"))[key], bounds)
-    packed = pa.array([_packed(of_row) for of_row in totals], pa.binary())
-    return sent.select(["host", "shard", "key_range", "size"]).append_column("totals", packed)
+    return pa.array([_packed(of_row) for of_row in totals], sent["counts"].type)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Bytes of equal significance are put side by side, where the zeros of small numbers compress to nothing."""
-    return pa.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """The bytes that the largest value takes, then those of all values, with equal significance side by side."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return bytes([width]) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(rows: pa.Table, column: str) -> np.ndarray:
     bounds = bounds_of(rows["size"].to_numpy()).tolist()
-    values = np.empty((bounds[-1], 8), np.uint8)
+    values = np.zeros((bounds[-1], 8), np.uint8)
     for (start, end), packed in zip(pairwise(bounds), rows[column].to_pylist()):
-        values[start:end] = np.frombuffer(pa.decompress(packed, 8 * (end - start), "zstd"), np.uint8).reshape(8, -1).T
+        if width := packed[0]:
+            planes = pa.decompress(packed[1:], width * (end - start), "zstd")
+            values[start:end, :width] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
     return values.view("<u8").ravel()

@@ -13,6 +13,8 @@ MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 SPACE, WORD, MARK = 0, 1, 2
 BYTE_KINDS = bytes(WORD if byte > 127 or chr(byte).isalnum() else MARK if byte > 32 else SPACE for byte in range(256))
 NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pN\pM]"
+BLANK, LINE_BREAK = b" \n"
+PLAIN_BYTES = bytes(byte if kind == WORD or byte == LINE_BREAK else BLANK for byte, kind in enumerate(BYTE_KINDS))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -40,6 +42,22 @@ def words(texts: pa.Array) -> Ragged:
     return _runs(folded(texts), with_marks=False)
 
 
+def plain_lines(texts: pa.Array) -> list[bytes]:
+    """Each text with nothing left but its line breaks, its folded words, and blanks between those."""
+    spaced = pc.replace_substring_regex(folded(texts), NON_ASCII_SEPARATOR, " ").cast(pa.binary())
+    return [text.translate(PLAIN_BYTES).replace(b"  ", b" ") for text in spaced.to_pylist()]
+
+
+def words_of_lines(lines: bytes) -> Ragged:
+    """The :func:`words` of each of some :func:`plain_lines`, at a fraction of the cost. Every line must be ended."""
+    content = np.frombuffer(lines, np.uint8)
+    ends = np.flatnonzero(content <= BLANK)
+    starts, line_ends = np.append(0, ends + 1)[:-1], ends[content[ends] == LINE_BREAK]
+    is_word = starts < ends
+    starts = starts[is_word]
+    return Ragged(_span_hashes(lines, starts, ends[is_word]), np.append(0, np.searchsorted(starts, line_ends)))
+
+
 def words_and_marks(texts: pa.Array) -> Ragged:
     """The words of each text as they are written, and the runs of ASCII punctuation between them."""
     return _runs(texts, with_marks=True)
@@ -63,6 +81,15 @@ def windows(tokens: np.ndarray, size: int) -> np.ndarray:
     return mix(hashes)
 
 
+def windows_at(tokens: np.ndarray, size: int, starts: np.ndarray) -> np.ndarray:
+    """The :func:`windows` that begin at ``starts``."""
+    hashes = tokens[starts]
+    for step in range(1, size):
+        hashes *= GOLDEN
+        hashes += tokens[step:][starts]
+    return mix(hashes)
+
+
 def ngrams(tokens: Ragged, size: int) -> Ragged:
     """:func:`windows` within each row. A row with fewer tokens has none."""
     counts = np.maximum(tokens.lengths - size + 1, 0)

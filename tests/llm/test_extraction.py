@@ -4,6 +4,7 @@ import html
 import random
 import re
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from frontage.llm.html_blocks import Page
 from frontage.llm.queries import page_texts, table
 from frontage.llm.ragged import Ragged
 from frontage.llm.suffix_array import Repeats, suffix_array
+from frontage.llm.words import plain_lines, words, words_of_lines
 from frontage.operators.rows import literal_table
 from tests.llm.made_up import edited, in_order, prose, with_clashes
 
@@ -160,6 +162,42 @@ def test_shards_send_little_more_than_a_byte_for_each_word_of_unique_prose():
     assert fingerprints.nbytes + hashes.nbytes < 1.5 * 100_000
 
 
+def test_later_passes_over_a_shard_do_not_start_over():
+    draw, limits = random.Random(17), TemplateSettings()
+    pages = [Page(rendered("boxes", blocks, draw)) for blocks in articles(draw, 12)]
+    keys = {"host": ["a.example"] * 12, "shard": [0] * 12, "shards": [1] * 12, "digest": list(range(12))}
+    shard, sums = pa.table(keys | extraction._packed_blocks(pages)), []
+    stream = extraction._Stream
+
+    with (
+        patch.object(stream, "of", wraps=stream.of) as tokenized,
+        patch.object(stream, "fingerprints", autospec=True, side_effect=stream.fingerprints) as fingerprinted,
+    ):
+        for _ in extraction.SHARD_SUMS:
+            sums.append(tallies._sum_range(extraction._advance_shard(shard, sums, limits)))
+        verdicts = extraction._advance_shard(shard, sums, limits)["verdicts"].to_pylist()
+
+    assert list(map(list, verdicts)) == template_verdicts(pages, limits)
+    assert (tokenized.call_count, fingerprinted.call_count) == (4, 2)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aZ9 ,\t\0ßİé—字", max_size=30), max_size=6))
+def test_plain_lines_keep_the_words_of_each_block(texts):
+    (lines,) = plain_lines(pa.array(["".join(f"{text}\n" for text in texts)]))
+    assert words_of_lines(lines).to_arrow() == words(pa.array(texts, pa.string())).to_arrow()
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=20), min_size=1, max_size=5), st.integers(1, 5))
+def test_covered_tokens_are_counted_once_between_any_bounds(pages, length):
+    tokens = Ragged.of_lists(pages, np.uint64)
+    repeats = Repeats.among(tokens, length)
+    shared = repeats.spread(np.ones(len(pages), bool)) >= 2
+    assert repeats.covered_between(np.arange(repeats.tokens + 1), shared).tolist() == repeats.cover(shared).tolist()
+    assert repeats.covered_between(tokens.bounds, shared).tolist() == tokens.sums(repeats.cover(shared)).tolist()
+
+
 def test_every_odd_page_gets_its_row(spark):
     long = prose(random.Random(13), 200_000)
     rows = [(1, "http://a.example/", None), (2, None, "<p>x"), (None, "no url", ""), (3, "//b.example", f"<p>{long}")]
