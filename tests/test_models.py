@@ -71,6 +71,23 @@ def held_out_hits(predictions, split: pd.DataFrame) -> pd.Series:
     return (tested["success_label"] == tested["success_category"]).set_axis(tested["success_category"])
 
 
+def watched_fits(monkeypatch, learner: type, cores: int) -> list[str]:
+    """The starts and ends of a learner's fits from now on. Examples get the partitions of a very large input."""
+    events, fit = [], learner.fit
+
+    def watched(*arguments):
+        events.append("start")
+        model = fit(*arguments)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(learner, "fit", watched)
+    monkeypatch.setattr("frontage.models.classifiers.USUAL_PARTITIONS", 4 * cores)
+    for model in (Forest, BoostedTrees):
+        monkeypatch.setattr(model, "FEWEST_EXAMPLES_PER_TASK", 1)
+    return events
+
+
 def test_a_fifth_of_every_label_is_held_out(sample_dir, split):
     assert split["success_category"].equals(defined("training_rows", sample_dir, "competitor_id")["success_category"])
     for _, rows in split.groupby("success_category"):
@@ -148,6 +165,20 @@ def test_a_small_setting_of_the_grid_scores_as_when_it_is_fitted_directly(awkwar
     assert sum(tested.count() for _, tested in tuning.folds(examples)) == examples.count()
 
 
+def test_large_forests_of_the_grid_are_fitted_one_after_another(spark, awkward_data, monkeypatch):
+    events = watched_fits(monkeypatch, RandomForestClassifier, spark.sparkContext.defaultParallelism)
+    tuning.cross_validate(awkward_data, training.SITE_FEATURES, [ForestSize(1, 1)])
+    assert events == ["start", "end"] * tuning.FOLDS
+
+
+def test_a_shallow_forest_grows_the_same_trees_without_caching_nodes(awkward_data):
+    examples, preparation = awkward_data.examples(Forest, training.SITE_FEATURES, bins=32)
+    walked = Forest.fit(examples, preparation, ForestSize(2, 8)).trees
+    cached = RandomForestClassifier(numTrees=2, maxDepth=8, cacheNodeIds=True, seed=42).fit(examples)
+    assert not walked.getCacheNodeIds()
+    assert walked.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
+
+
 def test_every_business_type_has_a_bin_of_its_own(on_sample, reports, sample_dir, split):
     types = defined("training_rows", sample_dir, "competitor_id").loc[~split["held_out"], "business_type_name"]
     assert reports.read("site_forest_report").first().max_bins == types.nunique() > 32
