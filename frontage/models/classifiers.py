@@ -194,7 +194,7 @@ class BoostedTrees(SuccessModel):
             return learner.fit(taught_by.selectExpr("features", f"double(label > {step}) AS label"))
 
         fits = [partial(fit_step, step) for step in cls.STEPS]
-        return cls(preparation, size, layout, concurrently(examples.sparkSession, fits))
+        return cls(preparation, size, layout, concurrently(examples.sparkSession, fits, fits_side_by_side(examples)))
 
     def save(self, store: Store, name: str = SAVED_MODEL, **notes: Any) -> None:
         """Commit the trees, their size and layout, and the fitted preparation as one version."""

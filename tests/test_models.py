@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -252,6 +252,12 @@ def test_held_out_rows_do_not_change_the_model(awkward_data):
     pd.testing.assert_frame_equal(by_key(first, "competitor_id"), by_key(second, "competitor_id"))
 
 
+def test_large_ensembles_are_boosted_one_after_another(spark, awkward_data, monkeypatch):
+    events = watched_fits(monkeypatch, GBTClassifier, spark.sparkContext.defaultParallelism)
+    awkward_data.fit_boosted(BoostingSize(rounds=1, depth=1))
+    assert events == ["start", "end"] * 2
+
+
 def test_a_reloaded_model_predicts_what_it_did_before(awkward_data, store):
     model = awkward_data.fit_boosted(TINY)
     model.save(store)
