@@ -193,7 +193,10 @@ def held_out_leakage_report(
     star = star_of(spark, source)
     data = Dataset.of(star)
     model = saved_model(Store.at(spark, output_dir), boosting_size, lambda: data)
-    return accuracy_by_familiarity(with_place(data.predictions(model), star))
+    # A training row only marks its business as seen, so it needs no prediction.
+    trained_on = data.rows.where("NOT held_out").select("competitor_id", "held_out")
+    rows = data.predictions(model).where("held_out").unionByName(trained_on, allowMissingColumns=True)
+    return accuracy_by_familiarity(with_place(rows, star))
 
 
 def boosted_after_oversampling(

@@ -281,6 +281,20 @@ def test_a_model_of_one_label_predicts_it_and_has_no_importances(awkward_data, s
         BoostedTrees.load_importances(store)
 
 
+def test_the_leakage_report_predicts_only_held_out_rows(spark, awkward_dir, awkward_data, store, monkeypatch):
+    model = awkward_data.fit_boosted(TINY)
+    model.save(store)
+    every_row = training.with_place(awkward_data.predictions(model), star_of(spark, awkward_dir))
+    predicted, predict = spark.sparkContext.accumulator(0), BoostedTrees.predict
+    counted = F.udf(lambda label: predicted.add(1) or label)("success_prediction")
+    monkeypatch.setattr(BoostedTrees, "predict", lambda *on: predict(*on).withColumn("success_prediction", counted))
+
+    report = training.held_out_leakage_report(spark, awkward_dir, store.root).collect()
+
+    assert sorted(report) == sorted(training.accuracy_by_familiarity(every_row).collect())
+    assert predicted.value == awkward_data.rows.where("held_out").count()
+
+
 def test_training_without_competitors_fails_plainly(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled competitors"):
         training.competitor_success_model(spark, empty_dir)
