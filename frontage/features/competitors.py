@@ -11,7 +11,7 @@ from frontage.operators.joins import Lookup, join_lookup
 from frontage.operators.quantiles import column_quantiles, quantile
 from frontage.operators.rows import without_repeats
 from frontage.operators.scaling import column_ranges, with_sorted_codes
-from frontage.runtime import concurrently, stored, stored_with
+from frontage.runtime import concurrently, stored
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 from frontage.warehouse.star import Source, Star, star_of
@@ -94,11 +94,9 @@ def training_table(star: Star) -> DataFrame:
     )
     own = own.select("census_tract", *(name for name in own.columns if name in TRAINING_COLUMNS))
 
-    (own, size), areas = concurrently(
-        star.spark, [lambda: stored_with(own, rows=F.count("*")), lambda: star.tract_areas]
-    )
+    own, areas = concurrently(star.spark, [lambda: star.rereadable(own), lambda: star.tract_areas])
     counts, median = concurrently(
-        star.spark, [lambda: Lookup.of(rivalry(own)), lambda: _median_density(own, size["rows"], areas)]
+        star.spark, [lambda: Lookup.of(rivalry(own)), lambda: _median_density(own, own.count(), areas)]
     )
     rows = join_lookup(own, areas, ["census_tract"], "competitor_id")
     rows = join_lookup(rows, counts, ["property_id"], "competitor_id", sample_from=own)

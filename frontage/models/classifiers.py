@@ -113,12 +113,11 @@ class SuccessModel(ABC):
         tasks = max(worthwhile, math.ceil(row_count / MOST_EXAMPLES_PER_TASK))
         three_classes = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
         width = {"ml_attr": {"num_attrs": len(preparation.features)}}
-        examples = prepared.select(
-            *keys,
-            array_to_vector(F.array(*preparation.features)).alias("features", metadata=width),
-            success_code().cast("double").alias("label", metadata=three_classes),
-        )
-        return materialize(examples.repartition(tasks, *keys).sortWithinPartitions(*keys))
+        label = success_code().cast("double").alias("label", metadata=three_classes)
+        vector = array_to_vector(F.array(*preparation.features)).alias("features", metadata=width)
+        # Plain numbers take less room in the shuffle and the sort than a vector of them.
+        numbers = prepared.select(*keys, *preparation.features, label)
+        return materialize(numbers.repartition(tasks, *keys).sortWithinPartitions(*keys).select(*keys, vector, "label"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each label's probability, the most probable label and its probability to unprepared rows."""
@@ -179,6 +178,8 @@ class BoostedTrees(SuccessModel):
 
     FEWEST_EXAMPLES_PER_TASK = 30_000
     STEPS: ClassVar[range] = range(len(LABELS) - 1)
+    # A checkpoint writes out every example's running prediction, which pays only once the lineage is long.
+    TREES_PER_CHECKPOINT: ClassVar[int] = 25
 
     ensembles: list[GBTClassificationModel]
 
@@ -191,6 +192,7 @@ class BoostedTrees(SuccessModel):
             # If no business came this far, all of them serve to learn that none goes further.
             taught_by = examples if arrived.isEmpty() else arrived
             learner = GBTClassifier(maxIter=size.rounds, maxDepth=size.depth, maxBins=layout.max_bins, seed=seed)
+            learner.setCheckpointInterval(cls.TREES_PER_CHECKPOINT)
             return learner.fit(taught_by.selectExpr("features", f"double(label > {step}) AS label"))
 
         fits = [partial(fit_step, step) for step in cls.STEPS]

@@ -48,20 +48,17 @@ class Preparation:
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> Self:
-        """Learn everything in one pass. The names come from the taxonomy, so they are few."""
+        """Learn the names, ranges and means. The names come from the taxonomy, so they are few."""
         require_columns(training, input_columns(features), "training")
-        figures = training.selectExpr(
-            *(
-                f"array_sort(collect_set({ENCODED_COLUMNS[name]})) AS {name}"
-                if name in ENCODED_COLUMNS
-                else f"array(double(min({name})), double(max({name})), avg({name})) AS {name}"
-                for name in features
-            )
-        ).first()
+        encoded = [name for name in features if name in ENCODED_COLUMNS]
         numeric = [name for name in features if name not in ENCODED_COLUMNS]
+        # Collecting the names beside the figures would keep Spark from compiling the aggregation of either.
+        names = {name: training.select(ENCODED_COLUMNS[name]).dropna().distinct().collect() for name in encoded}
+        summaries = [f"array(double(min({name})), double(max({name})), avg({name})) AS {name}" for name in numeric]
+        figures = training.selectExpr(*summaries).first()
         return cls(
             features=list(features),
-            names={name: figures[name] for name in features if name in ENCODED_COLUMNS},
+            names={name: sorted(value for (value,) in found) for name, found in names.items()},
             ranges={name: Range(*figures[name][:2]) for name in numeric},
             means={name: figures[name][2] or 0.0 for name in numeric},
         )

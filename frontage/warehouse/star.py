@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from frontage.operators.joins import Lookup
+from frontage.runtime import stored
 from frontage.sources.database import Database
 from frontage.sources.raw import RawTables
 from frontage.sources.store import Store
@@ -39,6 +40,10 @@ class Star(ABC):
         """The properties, for jobs that need nothing but what their listings say."""
         return self["dim_properties"]
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Rows that follow one by one from those of a table, in a form that is cheap to pass over several times."""
+        return stored(rows)
+
     @cached_property
     def type_categories(self) -> Lookup:
         """The business types that have a category, with that category."""
@@ -68,6 +73,10 @@ class StoredStar(Star):
     def __getitem__(self, table: str) -> DataFrame:
         return self.store.read(table)
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        # The tables are Parquet already, and a version of one never changes.
+        return rows
+
 
 class DatabaseStar(Star):
     """The tables as they were published to a relational database."""

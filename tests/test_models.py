@@ -258,6 +258,15 @@ def test_large_ensembles_are_boosted_one_after_another(spark, awkward_data, monk
     assert events == ["start", "end"] * 2
 
 
+def test_a_short_boosted_fit_grows_the_same_trees_without_checkpoints(awkward_data):
+    examples, preparation = awkward_data.examples(BoostedTrees, SHARED_FEATURES, bins=32)
+    found = BoostedTrees.fit(examples, preparation, BoostingSize(rounds=20, depth=1)).ensembles[0]
+    two_classes = examples.selectExpr("features", "double(label > 0) AS label")
+    checkpointed = GBTClassifier(maxIter=20, maxDepth=1, checkpointInterval=10, seed=42).fit(two_classes)
+    assert found.getCheckpointInterval() > found.getNumTrees
+    assert found.toDebugString.splitlines()[1:] == checkpointed.toDebugString.splitlines()[1:]
+
+
 def test_a_reloaded_model_predicts_what_it_did_before(awkward_data, store):
     model = awkward_data.fit_boosted(TINY)
     model.save(store)

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from frontage.features.competitors import label_competitors, split_train_test
+from frontage.features.competitors import label_competitors, split_train_test, training_table
+from frontage.plans.loads import load
+from frontage.plans.stages import Run
 from frontage.reports.documents import site_documents
 from frontage.reports.estimates import approx_demographic_medians
 from frontage.reviews.lexicon import review_sentiment
@@ -14,6 +16,7 @@ from frontage.scoring.market import baseline_property_labels
 from frontage.sources.raw import RawTables
 from frontage.warehouse import tables
 from frontage.warehouse.star import star_of
+from tests.comparison import assert_same_rows
 
 
 def plan(rows) -> str:
@@ -51,6 +54,14 @@ def test_competitors_are_aggregated_before_they_meet_their_property(spark, sampl
     assert "HashAggregate" in steps[:join] and "HashAggregate" not in steps[join:]
 
 
+def test_the_training_table_reads_a_stored_warehouse_in_place(spark, awkward_dir, store):
+    run = Run.over(spark, awkward_dir, store.root)
+    competitors = load(run, "competitors")
+    table = training_table(run.star)
+    assert set(table.inputFiles()) == set(competitors.inputFiles())
+    assert_same_rows(table, training_table(star_of(spark, awkward_dir)))
+
+
 def test_the_words_of_reviews_are_never_shuffled(spark, sample_dir):
     steps = operators(review_sentiment(spark, sample_dir))
     assert "Exchange" not in steps[steps.index("Generate") :]
