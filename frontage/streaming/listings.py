@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frontage.features.properties import market_profile
-from frontage.functions.measures import SITE_SPENDING
+from frontage.features.properties import SURROUNDINGS, market_profile
 from frontage.models.classifiers import BoostedTrees
 from frontage.operators.joins import Lookup
 from frontage.operators.rows import latest_per_key, top_per_key
@@ -13,7 +12,7 @@ from frontage.scoring.prediction import with_prediction
 from frontage.sources.store import Store
 from frontage.streaming.job import FirstArrivalsJob, StreamJob
 from frontage.warehouse.star import Star
-from frontage.warehouse.tables import LISTING_TERMS, MARKET_FIGURES, clean_scrapes
+from frontage.warehouse.tables import LISTING_TERMS, clean_scrapes
 
 
 class CurrentListings(FirstArrivalsJob):
@@ -66,14 +65,17 @@ class ListingScores(StreamJob):
     """
 
     name, source = "listing_scores", "property_listings"
-    SURROUNDINGS = ("competitor_count", "foot_traffic_proxy", "total_aadt", *MARKET_FIGURES, *SITE_SPENDING.values())
 
     def __init__(self, store: Store, star: Star):
         super().__init__(store, star)
-        steps = [lambda: BoostedTrees.load(store), lambda: market_profile(star), star.listings().count]
+        steps = [
+            lambda: BoostedTrees.load(store),
+            lambda: market_profile(star, columns=SURROUNDINGS),
+            star.listings().count,
+        ]
         self.model, profile, properties = concurrently(store.spark, steps)
         self.bucket = F.pmod(F.xxhash64("property_id"), F.lit(1 + properties // ROWS_PER_TASK.of(store.spark)))
-        filed = profile.select("property_id", *self.SURROUNDINGS, self.bucket.alias("bucket")).repartition("bucket")
+        filed = profile.select("property_id", *SURROUNDINGS, self.bucket.alias("bucket")).repartition("bucket")
         self.surroundings = Store.at(store.spark).write("surroundings", filed, split_by=["bucket"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
