@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from frontage.features.competitors import competitor_training_table
 from frontage.functions.labels import LABELS, PROBABILITIES
@@ -217,3 +218,14 @@ def test_a_published_run_reads_the_same_from_the_database(spark, request, store,
     for name, rows in counted.items():
         assert sites[name].tolist() == rows["property_id"].value_counts().reindex(sites.index, fill_value=0).tolist()
     assert (sites["created_at"] == RUN_TIME).all()
+
+
+def test_each_held_out_competitor_is_predicted_once(spark, finished, store, monkeypatch):
+    data, model = training.Dataset.of_stored(finished.store.read(TRAINING_ROWS)), BoostedTrees.load(finished.store)
+    calls, predict = spark.sparkContext.accumulator(0), BoostedTrees.predict
+    counted = F.udf(lambda label: calls.add(1) or label)("success_prediction")
+    monkeypatch.setattr(BoostedTrees, "predict", lambda *on: predict(*on).withColumn("success_prediction", counted))
+
+    training.write_held_out_predictions(data, model, store)
+
+    assert calls.value == store.read(PREDICTIONS).count() == data.rows.where("held_out").count()
