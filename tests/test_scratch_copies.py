@@ -5,6 +5,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from frontage.models.classifiers import BoostingSize
 from frontage.scoring.prediction import predict_property_success
+from frontage.scoring.recommendations import site_recommendation_summaries
 
 TINY = BoostingSize(rounds=2, depth=2)
 OWN_MEASURES = {"rating", "weighted_rating", "aggregate_sentiment", "business_age"}
@@ -23,3 +24,9 @@ def test_predicting_copies_no_prices_or_ratings(spark, awkward_dir, copied):
     predict_property_success(spark, awkward_dir, boosting_size=TINY)
     assert {"success_category", "total_aadt"} <= copied
     assert not copied & {*OWN_MEASURES, "price_per_sqft", "avg_competitor_rating"}
+
+
+def test_summaries_copy_the_ratings_of_competitors_only_as_averages(spark, awkward_dir, copied):
+    site_recommendation_summaries(spark, awkward_dir, boosting_size=TINY)
+    assert {"success_category", "avg_competitor_rating"} <= copied
+    assert not copied & OWN_MEASURES
