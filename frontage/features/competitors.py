@@ -87,10 +87,11 @@ def _median_density(labelled: DataFrame, row_count: int, areas: Lookup) -> float
     return found["density"]["median"] if found else None
 
 
-def training_table(star: Star, columns: Collection[str] = TRAINING_COLUMNS) -> DataFrame:
+def training_table(star: Star, columns: Collection[str] = TRAINING_COLUMNS, reread: bool = False) -> DataFrame:
     """:func:`labelled_competitors` with the market around each: rivals, density and category spending.
 
-    Only those of the :data:`TRAINING_COLUMNS` that are among ``columns`` are computed.
+    Only those of the :data:`TRAINING_COLUMNS` that are among ``columns`` are computed. A table that the caller will
+    ``reread`` is stored if its lookups are too large to broadcast, as every pass would shuffle it anew.
     """
     wanted = [name for name in TRAINING_COLUMNS if name in columns]
     own = labelled_competitors(star).withColumns(
@@ -109,7 +110,8 @@ def training_table(star: Star, columns: Collection[str] = TRAINING_COLUMNS) -> D
     rows = join_lookup(own, areas, ["census_tract"], "competitor_id")
     rows = join_lookup(rows, counts, ["property_id"], "competitor_id", sample_from=own)
     density = F.coalesce(measures.population_density(), F.lit(median))
-    return rows.withColumn("population_density", density).select(*wanted)
+    table = rows.withColumn("population_density", density).select(*wanted)
+    return stored(table) if reread and not (areas.is_small and counts.is_small) else table
 
 
 def scaled_features(table: DataFrame) -> DataFrame:

@@ -104,6 +104,11 @@ class SuccessModel(ABC):
 
     @classmethod
     def examples(cls, prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int) -> DataFrame:
+        """The rows of :meth:`laid_out`, computed once for any number of fits."""
+        return materialize(cls.laid_out(prepared, preparation, keys, row_count))
+
+    @classmethod
+    def laid_out(cls, prepared: DataFrame, preparation: Preparation, keys: list[str], row_count: int) -> DataFrame:
         """Prepared rows as ``keys``, ``features`` and ``label``, laid out so that a seed gives the same model again.
 
         Spark draws its bootstrap samples and split candidates per partition, so the partitions and their
@@ -117,7 +122,7 @@ class SuccessModel(ABC):
         vector = array_to_vector(F.array(*preparation.features)).alias("features", metadata=width)
         # Plain numbers take less room in the shuffle and the sort than a vector of them.
         numbers = prepared.select(*keys, *preparation.features, label)
-        return materialize(numbers.repartition(tasks, *keys).sortWithinPartitions(*keys).select(*keys, vector, "label"))
+        return numbers.repartition(tasks, *keys).sortWithinPartitions(*keys).select(*keys, vector, "label")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each label's probability, the most probable label and its probability to unprepared rows."""
@@ -243,7 +248,9 @@ class BoostedTrees(SuccessModel):
         rows, arrives, chances = featured, F.lit(1.0), []
         for step, trees in enumerate(self.ensembles):
             goes_on = f"beyond_label_{step}"
-            rows = trees.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(goes_on))
+            # Without these two columns, Spark goes from features to probabilities with no vector in between.
+            predicted = trees.transform(rows, {trees.rawPredictionCol: "", trees.predictionCol: ""})
+            rows = predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(goes_on))
             chances.append(arrives * (1 - F.col(goes_on)))
             arrives *= F.col(goes_on)
         return rows.withColumns(dict(zip(PROBABILITIES, [*chances, arrives])))

@@ -26,7 +26,7 @@ from frontage.models.evaluation import MACRO_AVERAGE, accuracy_by_familiarity, l
 from frontage.models.oversampling import oversample, write_balance
 from frontage.models.preparation import Preparation, input_columns
 from frontage.operators.rows import literal_table, stacked, without_repeats
-from frontage.runtime import concurrently, materialize_with, stored
+from frontage.runtime import cached_on_disk, concurrently, materialize_with, stored
 from frontage.sources.store import Store
 from frontage.warehouse.star import Source, Star, star_of
 
@@ -48,10 +48,12 @@ SITE_FEATURES = (
 ALL_FEATURES = ("weighted_rating", "aggregate_sentiment", "business_age", *SITE_FEATURES)
 
 
-def split_training_rows(star: Star, features: Sequence[str] = (*ALL_FEATURES, *SHARED_FEATURES)) -> DataFrame:
+def split_training_rows(
+    star: Star, features: Sequence[str] = (*ALL_FEATURES, *SHARED_FEATURES), reread: bool = False
+) -> DataFrame:
     """The training table, cut down to what models of these ``features`` read, and whether each row is ``held_out``."""
     inputs = dict.fromkeys(input_columns(features))
-    table = training_table(star, ["competitor_id", "success_category", *inputs, *RATIO_INPUTS])
+    table = training_table(star, ["competitor_id", "success_category", *inputs, *RATIO_INPUTS], reread)
     rows = table.withColumns({**spending_ratios(), "held_out": held_out("competitor_id")})
     return rows.select("competitor_id", "success_category", "held_out", *inputs)
 
@@ -81,8 +83,8 @@ class Dataset:
 
     @classmethod
     def for_one_fit(cls, star: Star, features: Sequence[str]) -> Self:
-        """Every row, with the inputs of ``features`` alone. One fit reads them too few times to repay a copy."""
-        return cls.of_stored(split_training_rows(star, features))
+        """Every row, with the inputs of ``features`` alone. One fit repays a copy only if that spares it shuffles."""
+        return cls.of_stored(split_training_rows(star, features, reread=True))
 
     @classmethod
     def of_stored(cls, rows: DataFrame) -> Self:
@@ -116,7 +118,11 @@ class Dataset:
         return Forest.fit(*self.examples(Forest, features, size.bins), size)
 
     def fit_boosted(self, size: BoostingSize) -> BoostedTrees:
-        return BoostedTrees.fit(*self.examples(BoostedTrees, SHARED_FEATURES, size.bins), size)
+        prepared, preparation = self._prepared(SHARED_FEATURES, size.bins)
+        examples = BoostedTrees.laid_out(prepared, preparation, ["competitor_id"], sum(self.training_counts.values()))
+        # Each ensemble reads the examples three times before it grows its first tree.
+        with cached_on_disk(examples.select("features", "label")) as cached:
+            return BoostedTrees.fit(cached, preparation, size)
 
     def fit_balanced(self, size: BoostingSize, store: Store | None = None) -> BoostedTrees:
         """Like :meth:`fit_boosted`, on training rows that oversampling has balanced. ``store`` gets their counts."""

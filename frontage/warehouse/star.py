@@ -106,6 +106,8 @@ class DerivedStar(Star):
             case "dim_properties":
                 return tables.properties(self.listings(), raw["property_demographics"])
             case "competitors":
+                if (unique := raw.skipping_repeats("competitor_places", "competitor_id")) is not None:
+                    return tables.competitors_of_unique(unique)
                 return tables.competitors(raw["competitor_places"])
         raise ValueError(f"unknown table {table!r}; the warehouse has {', '.join(TABLE_IDS)}")
 

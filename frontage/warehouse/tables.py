@@ -214,9 +214,18 @@ def clean_search_results(search_results: DataFrame) -> DataFrame:
 def competitors(search_results: DataFrame) -> DataFrame:
     """One cleaned row per competitor, with spending relative to the mean income of them all."""
     incomes = search_results.select("competitor_id", "median_household_income").distinct()
+    return _cleaned_competitors(without_repeats(search_results, "competitor_id"), incomes)
+
+
+def competitors_of_unique(search_results: DataFrame) -> DataFrame:
+    """:func:`competitors`, from search results that hold each of them once."""
+    return _cleaned_competitors(search_results, search_results)
+
+
+def _cleaned_competitors(search_results: DataFrame, incomes: DataFrame) -> DataFrame:
     mean_income = incomes.agg(F.avg("median_household_income")).scalar()
     return (
-        clean_search_results(without_repeats(search_results, "competitor_id"))
+        clean_search_results(search_results)
         .withColumns({"mean_income": mean_income, "business_type_id": name_id("business_type_name")})
         .withColumns(measures.income_adjusted_spending(F.col("mean_income")))
         .select(*COMPETITOR_COLUMNS)
